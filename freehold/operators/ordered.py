@@ -121,6 +121,10 @@ class OrderedGroups:
         return replace(self, frame=frame.drop("_own", "_carried"))
 
 
+def _before(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, -1)
+
+
 def asof_join(rows: DataFrame, versions: DataFrame, keys: Sequence[str], on: str, ties: Sequence[str]) -> DataFrame:
     """Give each row the latest of the ``versions`` with its keys whose ``on`` is not after its own.
 

@@ -36,10 +36,15 @@ def load_feeds(lines: DataFrame, warehouse: Warehouse, run_time: datetime, feeds
     return run.rows_loaded
 
 
-def stage_feed(lines: DataFrame, feed: Feed, release: Release, run_time: datetime) -> DataFrame:
-    """Replace one feed's staging table and quarantine. ``stg_id`` counts rows by file name, then line."""
+def number_feed(lines: DataFrame, feed: Feed) -> DataFrame:
+    """One feed's screened lines. ``stg_id`` counts the accepted ones by file name, then line."""
     screened = screen_lines(lines.filter(F.col("feed") == feed.name), feed)
-    numbered = number_accepted(screened, ["source_file", "line_no"], "stg_id")
+    return number_accepted(screened, ["source_file", "line_no"], "stg_id")
+
+
+def stage_feed(lines: DataFrame, feed: Feed, release: Release, run_time: datetime) -> DataFrame:
+    """Replace one feed's staging table and its quarantine, and return the staged rows."""
+    numbered = number_feed(lines, feed)
     return _replace_stamped(
         release,
         run_time,

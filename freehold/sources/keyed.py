@@ -1,0 +1,55 @@
+"""Stored tables with one row per key, which batches update without rewriting all of them."""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from freehold.schemas import Table
+from freehold.sources.warehouse import Release
+
+
+@dataclass(frozen=True)
+class KeyedTable:
+    """A table divided into at most ``parts`` parts by spans of its first key, a bigint id.
+
+    Senders hand out ids in rising order, so a batch mostly touches the few parts with recent ids.
+    Neither ``span`` nor ``parts`` may change once the table holds rows.
+    """
+
+    table: Table
+    keys: tuple[str, ...]
+    span: int = 1 << 26
+    parts: int = 256
+
+    def part(self) -> Column:
+        return F.pmod(F.floor(F.col(self.keys[0]) / self.span), F.lit(self.parts)).cast("string")
+
+    def edit(self, release: Release, touched: DataFrame) -> Edit:
+        """Begin to replace the rows whose keys occur in ``touched``, which is read several times."""
+        parts = {row[0] for row in touched.select(self.part()).distinct().collect()}
+        keys = touched.select(*self.keys).distinct()
+        return Edit(self, release, parts, keys, release.warehouse.read(self.table, parts))
+
+
+@dataclass(frozen=True)
+class Edit:
+    """The parts of a keyed table that one batch touches."""
+
+    target: KeyedTable
+    release: Release
+    parts: set[str]
+    keys: DataFrame
+    stored: DataFrame
+
+    @property
+    def current(self) -> DataFrame:
+        """The stored rows that have the touched keys."""
+        return self.stored.join(self.keys, list(self.target.keys), "left_semi")
+
+    def save(self, rows: DataFrame) -> None:
+        """Put ``rows`` in the place of ``current``."""
+        untouched = self.stored.join(self.keys, list(self.target.keys), "left_anti")
+        self.release.replace_parts(self.target.table, untouched.unionByName(rows), self.target.part(), self.parts)

@@ -30,10 +30,10 @@ _PART = "part"
 
 
 class Batch(NamedTuple):
-    """What identifies one batch: its source, and its position if the source sends many in order."""
+    """What identifies a batch: its name, or the name of a series and its rising position in that."""
 
-    source: str
-    sequence: int = 0
+    name: str
+    position: int = 0
 
 
 class Warehouse:
@@ -42,8 +42,8 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str, database: str = "freehold"):
         self.spark = spark
         self.database = database
-        self._files = Folder(spark, root)
-        self.root = self._files.path
+        self.files = Folder(spark, root)
+        self.root = self.files.path
         self._publishing = threading.Lock()
 
     @classmethod
@@ -54,43 +54,61 @@ class Warehouse:
     @property
     def version(self) -> int:
         """The number of releases so far."""
-        return self._files.count(_RELEASES)
+        return self.files.count(_RELEASES)
 
     def table_names(self) -> list[str]:
         return sorted(self._manifest(self.version)["tables"])
 
     def folders(self, table: Table) -> list[str]:
-        """Where the table's current rows lie."""
-        return [f"{self.root}/{name}" for name in self._manifest(self.version)["tables"].get(table.name, [])]
+        """Where the table's current rows lie, relative to the root."""
+        return self._manifest(self.version)["tables"].get(table.name, [])
+
+    def scan(self, table: Table, folders: Sequence[str]) -> DataFrame:
+        """The rows of a table in the given folders."""
+        if not folders:
+            return empty(self.spark, table)
+        return self.spark.read.schema(table.ddl).parquet(*(f"{self.root}/{folder}" for folder in folders))
 
     def read(self, table: Table, parts: Collection[str] | None = None) -> DataFrame:
         """The table as published now, or only some of its parts. Later releases do not change the result."""
-        folders = [folder for folder in self.folders(table) if parts is None or _part_of(folder) in parts]
-        return _scan(self.spark, table, folders)
+        return self.scan(table, [folder for folder in self.folders(table) if parts is None or _part_of(folder) in parts])
 
-    def has_applied(self, batch: Batch) -> bool:
-        return self._manifest(self.version)["applied"].get(batch.source, -1) >= batch.sequence
+    def read_all(self) -> dict[str, DataFrame]:
+        """Every table that has been written, by name, all as of the same release."""
+        return {
+            name: self.spark.read.parquet(*(f"{self.root}/{folder}" for folder in folders))
+            for name, folders in self._manifest(self.version)["tables"].items()
+            if folders
+        }
 
     @contextmanager
     def release(self, batch: Batch | None = None) -> Iterator[Release]:
         """Collect writes, and publish them together with the mark for ``batch`` unless the block fails."""
-        release = Release(self.spark, self._files)
+        release = Release(self, batch)
         yield release
         with self._publishing:
             version = self.version
             manifest = self._manifest(version)
-            for name, change in release.changes:
-                manifest["tables"][name] = change(manifest["tables"].get(name, []))
+            for change in release.changes:
+                manifest["tables"][change.table] = change.apply(manifest["tables"].get(change.table, []))
             if batch:
-                manifest["applied"][batch.source] = batch.sequence
-            self._files.create_text(_manifest_name(version + 1), json.dumps(manifest, indent=1))
+                manifest["applied"][batch.name] = batch.position
+            self.files.create_text(_manifest_name(version + 1), json.dumps(manifest, indent=1))
+
+    def apply_once(self, batch: Batch, load: Callable[[Release], object]) -> bool:
+        """Run ``load`` in a release unless the batch has been published before. Tell whether it ran."""
+        if self._manifest(self.version)["applied"].get(batch.name, -1) >= batch.position:
+            return False
+        with self.release(batch) as release:
+            load(release)
+        return True
 
     def ensure(self, *tables: Table) -> None:
         """Create the tables that are missing, empty, and leave the others as they are."""
         missing = {table.name for table in tables}.difference(self.table_names())
         if missing:
             with self.release() as release:
-                release.changes.extend((name, list) for name in sorted(missing))
+                release.changes.extend(_Change(name, added=[], keeps=lambda _: True) for name in sorted(missing))
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Publish new contents for one table and return them as stored."""
@@ -98,58 +116,84 @@ class Warehouse:
             return release.replace(table, rows)
 
     def superseded_folders(self) -> list[str]:
-        """Folders that the current release does not use. Ask while no job is writing."""
+        """Folders that the current release does not use, relative to the root. Ask while no job is writing."""
         tables = self._manifest(self.version)["tables"]
         in_use = {folder.partition(f"/{_PART}=")[0] for folders in tables.values() for folder in folders}
-        written = (f"{table}/{name}" for table in tables for name in self._files.names(table))
-        return [f"{self.root}/{folder}" for folder in written if folder not in in_use]
+        written = (f"{table}/{name}" for table in tables for name in self.files.names(table))
+        return [folder for folder in written if folder not in in_use]
 
     def _manifest(self, version: int) -> dict:
         if version == 0:
             return {"tables": {}, "applied": {}}
-        return json.loads(self._files.read_text(_manifest_name(version)))
+        return json.loads(self.files.read_text(_manifest_name(version)))
+
+
+class _Change(NamedTuple):
+    table: str
+    added: list[str]
+    keeps: Callable[[str], bool]
+
+    def apply(self, folders: list[str]) -> list[str]:
+        return [*filter(self.keeps, folders), *self.added]
 
 
 class Release:
     """Writes that are stored at once but not yet visible. Each returns the rows it stored."""
 
-    def __init__(self, spark: SparkSession, files: Folder):
-        self.spark = spark
-        self._files = files
-        self.changes: list[tuple[str, Callable[[list[str]], list[str]]]] = []
+    def __init__(self, warehouse: Warehouse, batch: Batch | None):
+        self.warehouse = warehouse
+        self.batch = batch
+        self.changes: list[_Change] = []
+
+    def read(self, table: Table) -> DataFrame:
+        """The table as it will be once the writes so far are published."""
+        folders = self.warehouse.folders(table)
+        for change in self.changes:
+            if change.table == table.name:
+                folders = change.apply(folders)
+        return self.warehouse.scan(table, folders)
 
     def replace(self, table: Table, rows: DataFrame, partition_by: Collection[str] = ()) -> DataFrame:
         """Replace all rows of the table."""
         folder = self._write(table, conform(rows, table), partition_by)
-        return self._record(table, [folder], keep=lambda _: False)
-
-    def replace_all(self, contents: Sequence[tuple[Table, DataFrame]]) -> dict[str, DataFrame]:
-        """Replace several tables, writing them side by side. The result is keyed by table name."""
-        stored = in_parallel(self.spark, *(partial(self.replace, table, rows) for table, rows in contents))
-        return {table.name: rows for (table, _), rows in zip(contents, stored, strict=True)}
+        return self._record(table, [folder], keeps=lambda _: False)
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add rows to the table."""
-        folder = self._write(table, conform(rows, table))
-        return self._record(table, [folder], keep=lambda _: True)
+        return self._record(table, [self._write(table, conform(rows, table))], keeps=lambda _: True)
+
+    def replace_all(self, contents: Sequence[tuple[Table, DataFrame]]) -> dict[str, DataFrame]:
+        """Replace several tables side by side. The result is keyed by table name."""
+        return self._side_by_side(self.replace, contents)
+
+    def append_all(self, contents: Sequence[tuple[Table, DataFrame]]) -> dict[str, DataFrame]:
+        """Add rows to several tables side by side. The result is keyed by table name."""
+        return self._side_by_side(self.append, contents)
 
     def replace_parts(self, table: Table, rows: DataFrame, part: Column, parts: Collection[str]) -> DataFrame:
         """Replace the named parts of a table that is divided by the plain text label ``part``.
 
         ``rows`` must all belong to those parts. A named part that gets no rows disappears.
         """
-        folder = self._write(table, conform(rows, table).withColumn(_PART, part), [_PART])
-        written = [f"{folder}/{name}" for name in self._files.names(folder) if name.startswith(f"{_PART}=")]
-        return self._record(table, written, keep=lambda old: _part_of(old) not in parts)
+        # Rebalancing gives each part few files, and still spreads a large part over many tasks.
+        folder = self._write(table, conform(rows, table).withColumn(_PART, part).hint("rebalance", _PART), [_PART])
+        written = [f"{folder}/{name}" for name in self.warehouse.files.names(folder) if name.startswith(f"{_PART}=")]
+        return self._record(table, written, keeps=lambda old: _part_of(old) not in parts)
+
+    def _side_by_side(
+        self, write: Callable[[Table, DataFrame], DataFrame], contents: Sequence[tuple[Table, DataFrame]]
+    ) -> dict[str, DataFrame]:
+        stored = in_parallel(self.warehouse.spark, *(partial(write, table, rows) for table, rows in contents))
+        return {table.name: rows for (table, _), rows in zip(contents, stored, strict=True)}
 
     def _write(self, table: Table, rows: DataFrame, partition_by: Collection[str] = ()) -> str:
         folder = f"{table.name}/{uuid.uuid4().hex}"
-        rows.write.parquet(f"{self._files.path}/{folder}", partitionBy=list(partition_by))
+        rows.write.parquet(f"{self.warehouse.root}/{folder}", partitionBy=list(partition_by))
         return folder
 
-    def _record(self, table: Table, written: list[str], keep: Callable[[str], bool]) -> DataFrame:
-        self.changes.append((table.name, lambda current: [*filter(keep, current), *written]))
-        return _scan(self.spark, table, [f"{self._files.path}/{folder}" for folder in written])
+    def _record(self, table: Table, written: list[str], keeps: Callable[[str], bool]) -> DataFrame:
+        self.changes.append(_Change(table.name, written, keeps))
+        return self.warehouse.scan(table, written)
 
 
 def _manifest_name(version: int) -> str:
@@ -158,7 +202,3 @@ def _manifest_name(version: int) -> str:
 
 def _part_of(folder: str) -> str:
     return folder.rpartition(f"/{_PART}=")[2]
-
-
-def _scan(spark: SparkSession, table: Table, folders: list[str]) -> DataFrame:
-    return spark.read.schema(table.ddl).parquet(*folders) if folders else empty(spark, table)

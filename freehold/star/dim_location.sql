@@ -3,8 +3,4 @@ SELECT row_number() OVER (ORDER BY city, country_code) AS location_key, city, co
 FROM (SELECT DISTINCT city, trim(country_code, ' ') AS country_code
       FROM stg_listings
       WHERE trim(city, ' ') <> '' AND country_code IS NOT NULL)
-LEFT JOIN (VALUES ('US', 'United States', 'North America'),
-                  ('UK', 'United Kingdom', 'Europe'),
-                  ('UAE', 'UAE', 'Middle East'),
-                  ('SA', 'Saudi Arabia', 'Middle East'),
-                  ('EG', 'Egypt', 'Middle East')) AS countries (country_code, country_name, region) USING (country_code)
+LEFT JOIN $countries USING (country_code)

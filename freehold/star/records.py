@@ -8,6 +8,7 @@ from freehold.functions.cleaning import clean_payment_method, clean_property_typ
 from freehold.functions.dates import CALENDAR, Calendar, date_key
 from freehold.functions.parsing import as_date, as_id, as_integer, as_number, as_positive_number
 from freehold.operators.dedup import first_per_key
+from freehold.operators.joins import lookup
 from freehold.operators.validation import filter_required
 from freehold.schemas import LINEAGE, STG_LISTINGS, STG_TRANSACTIONS
 from freehold.sources.tables import read_table
@@ -41,11 +42,15 @@ def typed_transactions(transactions: DataFrame, *extra: Column) -> DataFrame:
     )
 
 
+def complete_transactions(transactions: DataFrame) -> DataFrame:
+    """The staged transactions that name a transaction, a property and a date, readable or not."""
+    return filter_required(transactions, not_null=["transaction_id", "property_id"], not_blank=["transaction_date"])
+
+
 def tidy_transactions(transactions: DataFrame) -> DataFrame:
-    """Typed transactions that name a transaction, a property and a date, flagged ``is_valid`` or not."""
-    complete = filter_required(transactions, not_null=["transaction_id", "property_id"], not_blank=["transaction_date"])
+    """The complete transactions, typed, and flagged ``is_valid`` if price, commission and date are usable."""
     is_valid = (F.col("sale_price_local") > 0) & (F.col("commission_pct") > 0) & F.isnotnull("transaction_date")
-    return typed_transactions(complete).select(
+    return typed_transactions(complete_transactions(transactions)).select(
         "stg_id",
         "transaction_id",
         "property_id",
@@ -98,6 +103,17 @@ def first_listings(listings: DataFrame) -> DataFrame:
     return first_per_key(typed_listings(listings), ["property_id"], ["stg_id"])
 
 
+def with_closing_date(homes: DataFrame, deals: DataFrame) -> DataFrame:
+    """Add ``closed_on``: the day of the home's first deal on or after its listing date, if there is one.
+
+    Deals are reduced to each property's distinct days, whose number the calendar bounds.
+    """
+    deal_days = deals.select("property_id", "transaction_date").distinct()
+    per_property = deal_days.groupBy("property_id").agg(F.collect_list("transaction_date").alias("deal_days"))
+    closed_on = F.array_min(F.filter("deal_days", lambda day: day >= F.col("listing_date")))
+    return lookup(homes, per_property, ["property_id"]).withColumn("closed_on", closed_on).drop("deal_days")
+
+
 def first_roster_lines(agents: DataFrame, *within: str) -> DataFrame:
     """For each agent id, and each value of the ``within`` columns, the roster line that arrived first."""
     identified = agents.withColumn("agent_id", as_id("agent_id")).filter(F.isnotnull("agent_id"))
