@@ -20,7 +20,8 @@ def value_homes(deals: DataFrame, homes: DataFrame) -> DataFrame:
     """A hedonic ``predicted_price`` for every sale of a sized home, from its listing, currency and year.
 
     Asking price and commission would give the answer away and are not used. A property's sales in one
-    currency and year make one example, so a much-traded block cannot dominate the fit.
+    currency and year make one example, so a much-traded block cannot dominate the fit. With no
+    example at all, every price is 1.
     """
     sales = deals.filter((F.col("transaction_type") == SALE) & has_text("currency_code")).select(
         "stg_id", "property_id", "currency_code", F.col("sale_price_local").alias("sale_price"), "transaction_date"
@@ -42,9 +43,8 @@ def value_homes(deals: DataFrame, homes: DataFrame) -> DataFrame:
         described.withColumn("measures", size),
         "log_price",
     )
-    return scored.select(
-        "stg_id", "property_id", "currency_code", "sale_price", "held_out", F.exp("log_price").alias("predicted_price")
-    )
+    price = F.exp(F.coalesce("log_price", F.lit(0.0))).alias("predicted_price")
+    return scored.select("stg_id", "property_id", "currency_code", "sale_price", "held_out", price)
 
 
 def estimate_sizes(homes: DataFrame) -> DataFrame:

@@ -28,7 +28,9 @@ def segment_homes(homes: DataFrame, segments: int = 6, seed: int = 0) -> DataFra
     distinct = materialize(points.groupBy(*_AXES).agg(F.count("*").cast("double").alias("homes")))
     if distinct.isEmpty():
         return points.select("property_id", F.lit(1).alias("segment"), F.lit(0.0).alias("distance"))
-    model = KMeans(k=segments, seed=seed, weightCol="homes", maxIter=50, tol=0.01).fit(distinct.withColumn("features", features))
+    # The block solver fails when there are fewer distinct points than segments.
+    k_means = KMeans(k=segments, seed=seed, weightCol="homes", maxIter=50, tol=0.01, solver="row")
+    model = k_means.fit(distinct.withColumn("features", features))
 
     def assign(rows: DataFrame) -> DataFrame:
         return model.transform(rows.withColumn("features", features)).withColumn("segment", F.col("prediction") + 1)

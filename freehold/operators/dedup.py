@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 from freehold.functions.parsing import ColumnOrName
 
 
-def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **totals: Column) -> DataFrame:
+def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], /, **totals: Column) -> DataFrame:
     """The first row of each key under a unique ``order``, with ``totals`` aggregated over all its rows."""
     return _pick(F.min_by, rows, keys, order, totals)
 
 
-def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **totals: Column) -> DataFrame:
+def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], /, **totals: Column) -> DataFrame:
     """The last row of each key under a unique ``order``, with ``totals`` aggregated over all its rows."""
     return _pick(F.max_by, rows, keys, order, totals)
 

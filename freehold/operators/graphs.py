@@ -7,6 +7,8 @@ from freehold.operators.execution import materialize
 from freehold.operators.frames import union_all
 from freehold.operators.joins import lookup
 
+_LINKS_PER_FAN = 20_000
+
 
 def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """Add ``component``, the lowest id connected to ``node``, and its ``component_size``.
@@ -57,25 +59,41 @@ def page_rank(links: DataFrame, iterations: int = 20, damping: float = 0.85) ->
     """``node``, ``weight_in``, ``weight_out`` and ``score`` for the nodes of weighted ``source``-``target`` links.
 
     Scores start equal and always sum to 1: a node without outgoing links shares its score with all.
+    The links are partitioned once and stay in place; each iteration moves only scores. A hub's links
+    are split into several fans, each of which gets a copy of its score.
     """
     links = materialize(links)
-    ends = F.array(
-        F.struct(F.col("source").alias("node"), F.lit(0).alias("incoming"), F.col("weight").alias("outgoing")),
-        F.struct(F.col("target").alias("node"), F.col("weight").alias("incoming"), F.lit(0).alias("outgoing")),
-    )
+    ends = links.select(F.posexplode(F.array("target", "source")).alias("is_source", "node"), "weight")
     state = materialize(
-        links.select(F.inline(ends))
-        .groupBy("node")
-        .agg(F.sum("incoming").alias("weight_in"), F.sum("outgoing").alias("weight_out"), F.lit(0.0).alias("inflow"))
-    )
-    for _ in range(iterations):
-        shares = _with_score(state).select(F.col("node").alias("source"), F.try_divide("score", "weight_out").alias("share"))
-        flows = lookup(links, shares, ["source"]).select(
-            F.col("target").alias("node"), (damping * F.col("share") * F.col("weight")).alias("inflow")
+        ends.groupBy("node").agg(
+            F.sum(F.col("weight") * (1 - F.col("is_source"))).alias("weight_in"),
+            F.sum(F.col("weight") * F.col("is_source")).alias("weight_out"),
+            F.ceil(F.sum("is_source") / _LINKS_PER_FAN).alias("fans"),
+            F.lit(0.0).alias("inflow"),
         )
-        totals = (F.sum(name).alias(name) for name in ("weight_in", "weight_out", "inflow"))
-        state = materialize(union_all([state.drop("inflow"), flows]).groupBy("node").agg(*totals))
-    return _with_score(state).drop("inflow")
+    )
+    fanned = (
+        lookup(links, state.select(F.col("node").alias("source"), "fans"), ["source"])
+        .select("source", F.pmod(F.xxhash64("target"), "fans").alias("fan"), "target", "weight")
+        .repartition("source", "fan")
+        .sortWithinPartitions("source", "fan")
+        .persist()
+    )
+    share = [
+        F.col("node").alias("source"),
+        F.explode(F.sequence(F.lit(0), F.col("fans") - 1)).alias("fan"),
+        (damping * F.col("score") / F.col("weight_out")).alias("share"),
+    ]
+    flow = [F.col("target").alias("node"), (F.col("share") * F.col("weight")).alias("inflow")]
+    totals = [F.sum(name).alias(name) for name in state.columns if name != "node"]
+    try:
+        for _ in range(iterations):
+            shares = _with_score(state).filter(F.col("fans") > 0).select(*share)
+            flows = fanned.join(shares, ["source", "fan"]).select(*flow)
+            state = materialize(union_all([state.withColumn("inflow", F.lit(0.0)), flows]).groupBy("node").agg(*totals))
+    finally:
+        fanned.unpersist()
+    return _with_score(state).drop("fans", "inflow")
 
 
 def _with_score(state: DataFrame) -> DataFrame:

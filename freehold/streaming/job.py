@@ -31,7 +31,9 @@ class StreamJob:
         """Start or resume the job. ``trigger`` is as for Spark's writer, such as ``processingTime="1 minute"``."""
 
         def load_once(rows: DataFrame, batch_id: int) -> None:
-            warehouse.apply_once(Batch(self.name, batch_id), partial(self.load, rows))
+            if not warehouse.apply_once(Batch(self.name, batch_id), partial(self.load, rows)):
+                # Spark saves a stateful stream's state only when its batch is evaluated.
+                rows.write.format("noop").mode("append").save()
 
         writer = (
             self.stream.writeStream.outputMode(self.output_mode)

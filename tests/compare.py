@@ -38,7 +38,9 @@ def _columns(table: pa.Table) -> list[tuple[str, str]]:
 
 
 def _tuples(table: pa.Table) -> list[tuple]:
-    return list(zip(*(column.to_pylist() for column in table.columns), strict=True))
+    """Dates are compared as day numbers, because Python has none before the year 1."""
+    columns = (column.cast(pa.int32()) if pa.types.is_date32(column.type) else column for column in table.columns)
+    return list(zip(*(column.to_pylist() for column in columns), strict=True))
 
 
 def _sorted(rows: DataFrame | Iterable[tuple]) -> list[tuple]:
