@@ -9,6 +9,7 @@ from freehold.operators.execution import materialize
 from freehold.operators.graphs import page_rank
 from freehold.operators.joins import lookup
 from freehold.operators.ordered import ordered_groups
+from freehold.star.records import with_home
 
 _MARKET = ["country_code", "year_number"]
 
@@ -91,7 +92,7 @@ def referral_scores(deals: DataFrame, homes: DataFrame) -> DataFrame:
     """PageRank of agents, where each deal is a referral from the home's listing agent to the closing agent."""
     listers = homes.select("property_id", F.col("agent_id").alias("source"))
     referrals = (
-        lookup(deals.select("property_id", F.col("agent_id").alias("target")), listers, ["property_id"], "inner")
+        with_home(deals.withColumnRenamed("agent_id", "target"), listers)
         .filter(F.col("source") != F.col("target"))
         .groupBy("source", "target")
         .agg(F.count("*").alias("weight"))

@@ -19,7 +19,7 @@ from freehold.operators.frames import union_all
 from freehold.operators.joins import lookup
 from freehold.operators.ordered import asof_join
 from freehold.operators.validation import filter_required
-from freehold.star.records import SALE
+from freehold.star.records import SALE, with_home
 
 # The look-back window is cut into equal periods so that shelves need indexing per period, not per day.
 _PERIOD_DAYS = 73
@@ -60,10 +60,10 @@ def _thinned_sales(deals: DataFrame, subjects: DataFrame, count: int) -> DataFra
     sold = deals.filter(F.col("transaction_type") == SALE).select(
         "property_id",
         F.unix_date("transaction_date").alias("day"),
-        F.col("stg_id").alias("sale_stg_id"),
+        "stg_id",
         F.col("sale_price_local").alias("sale_price"),
     )
-    sales = lookup(sold, subjects.drop("listed"), ["property_id"], "inner")
+    sales = with_home(sold, subjects.drop("listed")).withColumnRenamed("stg_id", "sale_stg_id")
     per_property = top_per_key(sales, ["property_id", "day"], ["sale_stg_id"], count)
     return top_per_key(per_property, [*_SHELF, "day"], ["sale_stg_id"], 2 * count).drop("rank")
 

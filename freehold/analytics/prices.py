@@ -10,7 +10,7 @@ from freehold.operators.joins import lookup
 from freehold.operators.ordered import asof_join
 from freehold.operators.quantiles import exact_quantiles
 from freehold.operators.validation import filter_required
-from freehold.star.records import SALE
+from freehold.star.records import SALE, with_home
 
 MARKET = ["city", "currency_code", "transaction_type", "year_number"]
 
@@ -18,7 +18,7 @@ MARKET = ["city", "currency_code", "transaction_type", "year_number"]
 def _priced_deals(deals: DataFrame, homes: DataFrame) -> DataFrame:
     """The deals of homes that have a city and a size, with their ``price_per_sqm``."""
     sized = filter_required(homes, not_null=["size_sqm"], not_blank=["city"])
-    return lookup(deals, sized.select("property_id", "city", "bedrooms", "size_sqm"), ["property_id"], "inner").withColumns(
+    return with_home(deals, sized.select("property_id", "city", "bedrooms", "size_sqm")).withColumns(
         {"price_per_sqm": F.col("sale_price_local") / F.col("size_sqm"), "year_number": year_number("transaction_date")}
     )
 

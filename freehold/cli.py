@@ -53,7 +53,7 @@ def _sql(options: argparse.Namespace) -> None:
     for name, rows in warehouse.read_all().items():
         rows.createOrReplaceTempView(name)
     for mart in MARTS:
-        mart.evaluate(spark, warehouse.read).createOrReplaceTempView(mart.name)
+        mart.from_star(spark, warehouse.read).createOrReplaceTempView(mart.name)
     spark.sql(options.statement).show(options.rows, truncate=False)
 
 

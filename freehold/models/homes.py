@@ -9,8 +9,7 @@ from freehold.functions.cleaning import clip_code, fold
 from freehold.functions.parsing import has_text
 from freehold.models.learning import clamp, home_traits, measures, predict_amount, predict_chance, trait
 from freehold.operators.execution import materialize
-from freehold.operators.joins import lookup
-from freehold.star.records import CURRENCY_CODE_WIDTH, SALE, with_closing_date
+from freehold.star.records import CURRENCY_CODE_WIDTH, SALE, with_closing_date, with_home
 
 # One property in this many, by id, is kept out of training so that the predictions can be judged.
 HOLD_OUT_EVERY = 5
@@ -29,7 +28,7 @@ def value_homes(deals: DataFrame, homes: DataFrame) -> DataFrame:
     sized = homes.filter(F.isnotnull("size_sqm")).drop("stg_id", "currency_code")
     currency = F.upper(clip_code("currency_code", CURRENCY_CODE_WIDTH))
     described = materialize(
-        lookup(sales, sized, ["property_id"], "inner").select(
+        with_home(sales, sized).select(
             *sales.drop("transaction_date").columns,
             (F.col("property_id") % HOLD_OUT_EVERY == 0).alias("held_out"),
             home_traits(trait("currency", currency), trait("market", currency, F.year("transaction_date"))).alias("traits"),

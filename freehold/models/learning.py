@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from freehold.functions.cleaning import amenity_set, fold
 from freehold.functions.parsing import ColumnOrName
+from freehold.operators.execution import materialize
 
 # Bounds the model, and with it the matrix that each task of the one-pass regression adds up.
 MAX_TRAITS = 1000
@@ -57,7 +58,7 @@ def predict_amount(examples: DataFrame, rows: DataFrame, name: str) -> DataFrame
     if low == high:
         return rows.withColumn(name, F.lit(low).cast("double"))
     encoder = _encoder().fit(examples)
-    encoded = encoder.transform(examples)
+    encoded = materialize(encoder.transform(examples).select("features", "label"))
     # A penalty worth a fifth of an example steadies rare traits and leaves common ones free.
     regression = LinearRegression(solver="normal", regParam=0.2 / count, standardization=False, predictionCol=name)
     errors = regression.fit(encoded).transform(encoded).withColumn("error", F.abs(F.col(name) - F.col("label"))).drop(name)

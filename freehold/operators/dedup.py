@@ -23,16 +23,21 @@ def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], /,
 
 
 def _pick(
-    choose: Callable[[str, Column], Column],
+    choose: Callable[[Column, Column], Column],
     rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
     totals: dict[str, Column],
 ) -> DataFrame:
-    # One aggregate per column, not one struct, so that Catalyst can prune what nobody reads.
-    position = F.struct(*order) if len(order) > 1 else F.col(order[0])
-    chosen = {name: choose(name, position) for name in rows.columns if name not in keys} | totals
-    return rows.groupBy(*keys).agg(*(value.alias(name) for name, value in chosen.items()))
+    others = [name for name in rows.columns if name not in keys]
+    if len(order) == 1:
+        # One aggregate per column lets Catalyst prune the columns that nobody reads.
+        chosen = {name: choose(F.col(name), F.col(order[0])) for name in others}
+    else:
+        # A compound order is too wide to keep once per column.
+        winner = choose(F.struct(*others), F.struct(*order))
+        chosen = {name: winner[name] for name in others}
+    return rows.groupBy(*keys).agg(*(value.alias(name) for name, value in (chosen | totals).items()))
 
 
 def mark_first(rows: DataFrame, keys: Sequence[ColumnOrName], row_id: str) -> DataFrame:

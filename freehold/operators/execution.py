@@ -1,4 +1,4 @@
-"""Durable intermediate results, and running independent Spark actions side by side."""
+"""Durable intermediate results, the size of a task, and running independent Spark actions side by side."""
 
 import tempfile
 import uuid
@@ -9,6 +9,24 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SMALL_TASK_SETTING = "spark.freehold.smallTaskRows"
+
+_SMALL_TASK_ROWS = 50_000
+_SLICES_PER_TASK = 4
+
+
+def small_task_rows(spark: SparkSession) -> int:
+    """The number of rows up to which a key or a task is never worth splitting."""
+    return int(spark.conf.get(SMALL_TASK_SETTING, str(_SMALL_TASK_ROWS)))
+
+
+def shuffle_tasks(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def slice_count(spark: SparkSession) -> int:
+    """Into how many pieces hot data is cut: several per task, so that hashing deals them out evenly."""
+    return shuffle_tasks(spark) * _SLICES_PER_TASK
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -1,30 +1,46 @@
-"""Gap-free row numbers, for surrogate keys and arrival order, without sorting in a single task."""
+"""Gap-free row numbers, for surrogate keys and arrival order, without sorting in a single task.
 
-from collections.abc import Sequence
+The rows are sorted into ranges and stored, which fixes each row's place in its range. Adding the
+sizes of the earlier ranges gives numbers that do not depend on how the input was partitioned. Only
+one count per range is collected. The result is durable and cheap to read many times.
+"""
+
+from collections.abc import Callable, Sequence
 from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from freehold.functions.parsing import ColumnOrName
 from freehold.operators.execution import materialize
 
 # monotonically_increasing_id() counts rows in this many low bits and keeps the partition above them.
 _ROW_BITS = 33
 
 
-def number_rows(rows: DataFrame, order: Sequence[ColumnOrName], name: str, start: int = 1) -> DataFrame:
-    """Add the bigint column ``name``, counting from ``start`` along an ``order`` without ties.
+def number_rows(rows: DataFrame, order: Sequence[str], name: str, start: int = 1) -> DataFrame:
+    """Add the bigint column ``name``, counting from ``start`` along an ``order`` without ties."""
+    return _number(rows.repartitionByRange(*order).sortWithinPartitions(*order), F.lit(True), name, start)
+
+
+def number_accepted(
+    rows: DataFrame, screen: Callable[[DataFrame], DataFrame], order: Sequence[str], name: str
+) -> DataFrame:
+    """Apply ``screen``, which gives each row a ``reason`` or none, and number the rows without one from 1.
 
-    The rows are sorted into ranges and stored, which fixes each row's place in its range. Adding the
-    sizes of the earlier ranges gives numbers that do not depend on how the input was partitioned.
-    Only one count per range is collected. The result is durable and cheap to read many times.
+    Rejected rows stay, without a number. ``screen`` must work row by row. It runs after the shuffle
+    because choosing ranges evaluates their input twice, and the rules are the costly part.
     """
-    ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    screened = screen(rows.repartitionByRange(*order))
+    return _number(screened.sortWithinPartitions(F.isnotnull("reason"), *order), F.isnull("reason"), name, start=1)
+
+
+def _number(ranged: DataFrame, counted: Column, name: str, start: int) -> DataFrame:
+    """Number the ``counted`` rows of sorted ranges in which they come first."""
     placed = materialize(ranged.withColumn(name, F.monotonically_increasing_id()))
     range_no = F.shiftright(name, _ROW_BITS).cast("int")
 
-    sizes = dict(placed.groupBy(range_no).count().collect())
+    sizes = dict(placed.filter(counted).groupBy(range_no).count().collect())
     range_sizes = (sizes.get(number, 0) for number in range(max(sizes, default=0)))
     range_starts = F.expr(f"array({', '.join(f'{first}L' for first in accumulate(range_sizes, initial=start))})")
-    return placed.withColumn(name, range_starts[range_no] + F.col(name).bitwiseAND((1 << _ROW_BITS) - 1))
+    number = F.get(range_starts, range_no) + F.col(name).bitwiseAND((1 << _ROW_BITS) - 1)
+    return placed.withColumn(name, F.when(counted, number))

@@ -14,16 +14,11 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from freehold.operators.execution import materialize
+from freehold.operators.execution import materialize, shuffle_tasks, slice_count, small_task_rows
 from freehold.operators.frames import union_all
 from freehold.operators.joins import lookup
 
-# A task with at most this many rows is never worth splitting. The session setting overrides it.
-SMALL_TASK_SETTING = "spark.freehold.smallTaskRows"
-SMALL_TASK_ROWS = 100_000
-
 _TOLERATED_IMBALANCE = 2
-_SLICES_PER_TASK = 4
 
 
 def ordered_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> OrderedGroups:
@@ -31,19 +26,18 @@ def ordered_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
 
     The rows are read more than once, so materialize them first if they are costly to compute.
     """
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    if not _overloads_a_task(rows, keys, tasks):
+    if not _overloads_a_task(rows, keys):
         return OrderedGroups(rows, keys, order, cut_groups=None)
-    ranged = rows.repartitionByRange(tasks * _SLICES_PER_TASK, *keys, *order)
+    ranged = rows.repartitionByRange(slice_count(rows.sparkSession), *keys, *order)
     sliced = materialize(ranged.withColumn("_slice", F.spark_partition_id()))
     # A group that crosses a cut is the first group of the slice after it.
     openers = sliced.groupBy("_slice").agg(F.min(F.struct(*keys)).alias("group"))
     return OrderedGroups(sliced, keys, order, cut_groups=materialize(openers.select("group.*").distinct()))
 
 
-def _overloads_a_task(rows: DataFrame, keys: Sequence[str], tasks: int) -> bool:
+def _overloads_a_task(rows: DataFrame, keys: Sequence[str]) -> bool:
     """Whether a shuffle on ``keys`` would give one task far more than its share of the rows."""
-    small_task = int(rows.sparkSession.conf.get(SMALL_TASK_SETTING, str(SMALL_TASK_ROWS)))
+    tasks, small_task = shuffle_tasks(rows.sparkSession), small_task_rows(rows.sparkSession)
     loads = [task["count"] for task in rows.groupBy(F.pmod(F.hash(*keys), F.lit(tasks))).count().collect()]
     return max(loads, default=0) > max(small_task, _TOLERATED_IMBALANCE * sum(loads) / tasks)
 

@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from freehold.functions.parsing import has_text
-from freehold.operators.numbering import number_rows
 
 
 class Screened(NamedTuple):
@@ -24,6 +23,16 @@ def filter_required(rows: DataFrame, not_null: Sequence[str] = (), not_blank: Se
     return rows.filter(reduce(and_, [*map(F.isnotnull, not_null), *map(has_text, not_blank)], F.lit(True)))
 
 
+def filter_derived(rows: DataFrame, condition: Column) -> DataFrame:
+    """``rows.filter(condition)`` for a condition on columns that are costly to compute.
+
+    Catalyst moves a filter below a projection by copying the projected expressions into it, so each
+    value would be parsed once per mention and again for the output. Exploding an array of one
+    element or none keeps the same rows and stays in place. Other filters and column pruning pass it.
+    """
+    return rows.withColumn("_kept", F.explode(F.when(condition, F.array(F.lit(True))))).drop("_kept")
+
+
 def first_unmet(requirements: Mapping[str, Column]) -> Column:
     """The name of the first requirement that is false or null; null when all of them hold."""
     return F.coalesce(*(F.when(~met.eqNullSafe(True), reason) for reason, met in requirements.items()))
@@ -31,18 +40,9 @@ def first_unmet(requirements: Mapping[str, Column]) -> Column:
 
 def accepted(rows: DataFrame) -> DataFrame:
     """The rows without a ``reason`` to reject them."""
-    return rows.filter(F.isnull("reason")).drop("reason")
+    return filter_derived(rows, F.isnull("reason")).drop("reason")
 
 
 def rejected(rows: DataFrame) -> DataFrame:
     """The rows with a ``reason`` to reject them."""
-    return rows.filter(F.isnotnull("reason"))
-
-
-def number_accepted(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
-    """Number the accepted rows from 1 along ``order``; rejected rows stay, without a number.
-
-    Numbering stores its input, so both outputs of a screening then share one evaluation of the rules.
-    """
-    numbered = number_rows(rows, [F.isnotnull("reason"), *order], name)
-    return numbered.withColumn(name, F.when(F.isnull("reason"), F.col(name)))
+    return filter_derived(rows, F.isnotnull("reason"))

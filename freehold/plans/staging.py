@@ -11,7 +11,8 @@ from freehold import schemas
 from freehold.feeds import FEEDS, Feed
 from freehold.operators.execution import in_parallel
 from freehold.operators.frames import conform, union_all
-from freehold.operators.validation import accepted, number_accepted, rejected
+from freehold.operators.numbering import number_accepted
+from freehold.operators.validation import accepted, rejected
 from freehold.schemas import Table, quarantine_table, staging_table
 from freehold.sources.delimited import screen_lines, split_fields
 from freehold.sources.rates import screen_payloads
@@ -38,8 +39,9 @@ def load_feeds(lines: DataFrame, warehouse: Warehouse, run_time: datetime, feeds
 
 def number_feed(lines: DataFrame, feed: Feed) -> DataFrame:
     """One feed's screened lines. ``stg_id`` counts the accepted ones by file name, then line."""
-    screened = screen_lines(lines.filter(F.col("feed") == feed.name), feed)
-    return number_accepted(screened, ["source_file", "line_no"], "stg_id")
+    own = lines.filter(F.col("feed") == feed.name).select("file_name", "line_no", "line_text")
+    numbered = number_accepted(own, partial(screen_lines, feed=feed), ["file_name", "line_no"], "stg_id")
+    return numbered.withColumnRenamed("file_name", "source_file")
 
 
 def stage_feed(lines: DataFrame, feed: Feed, release: Release, run_time: datetime) -> DataFrame:

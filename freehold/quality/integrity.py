@@ -6,9 +6,8 @@ from pyspark.sql import functions as F
 from freehold.functions.dates import CALENDAR, Calendar
 from freehold.functions.parsing import as_id, has_text
 from freehold.operators.frames import one_row, union_all
-from freehold.operators.joins import lookup
 from freehold.sources.tables import Staging
-from freehold.star.records import first_listings, typed_transactions
+from freehold.star.records import first_listings, typed_transactions, with_home
 
 
 def missing_ids(staging: Staging) -> DataFrame:
@@ -50,7 +49,7 @@ def foreign_key_counts(staging: Staging, currency_names: DataFrame, calendar: Ca
     in_calendar = {name: calendar.contains(used[name]) for name in ("date", "listing_date")}
     values = union_all(
         [
-            _values(lookup(typed_transactions(staging.transactions), homes, ["property_id"]), used, 1, in_calendar),
+            _values(with_home(typed_transactions(staging.transactions), homes, "left"), used, 1, in_calendar),
             _values(staging.listings, {"property": as_id("property_id"), "location": _location()}),
             _values(staging.agents, {"agent": as_id("agent_id")}),
             _values(currency_names, {"currency": F.col("currency_code")}),

@@ -55,7 +55,7 @@ def listing_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_control_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each delivered transaction file reconciled with the fact, in rows and money."""
-    return audits.control_totals(StarBuild(Staging.from_folder(spark, data_dir), dense_keys=False).transactions)
+    return audits.control_totals(StarBuild(Staging.from_folder(spark, data_dir), dense=()).transactions)
 
 
 def commission_audit(spark: SparkSession, data_dir: str) -> DataFrame:

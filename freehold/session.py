@@ -11,8 +11,12 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Splitting a hot join key is worth an extra shuffle further up the plan.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # With over 2000 partitions Spark otherwise reports average block sizes, which hide the skew.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
     # Spark clears a checkpoint once no DataFrame uses it any more.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A load runs several hundred stages; keeping their compiled code saves warming it up again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -67,12 +67,7 @@ def screen_lines(lines: DataFrame, feed: Feed) -> DataFrame:
     separator = re.escape(feed.separator)
     layout = separator.join(f"[^{separator}]{{0,{min(width, FILE_FIELD_WIDTH)}}}+" for width in feed.widths.values())
     fault = F.when(has_all_fields(feed), "too_wide").otherwise("ragged")
-    return data_lines(lines).select(
-        F.col("file_name").alias("source_file"),
-        "line_no",
-        "line_text",
-        F.when(~F.col("line_text").rlike(rf"\A{layout}\z"), fault).alias("reason"),
-    )
+    return data_lines(lines).withColumn("reason", F.when(~F.col("line_text").rlike(rf"\A{layout}\z"), fault))
 
 
 def has_all_fields(feed: Feed) -> Column:

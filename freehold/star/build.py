@@ -1,8 +1,8 @@
 """The star and its rejects as DataFrames over the staging tables."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Collection, Sequence
 from datetime import datetime
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,95 +11,114 @@ from freehold import schemas
 from freehold.functions.dates import CALENDAR, Calendar
 from freehold.operators.execution import in_parallel
 from freehold.operators.frames import conform
-from freehold.operators.validation import accepted, number_accepted, rejected
-from freehold.schemas import LINEAGE, Table
+from freehold.operators.numbering import number_accepted, number_rows
+from freehold.operators.validation import accepted
+from freehold.schemas import DIM_AGENT, DIM_LOCATION, DIM_PROPERTY, FACT_SALES, STAR_TABLES, Table
 from freehold.sources.run_log import now
 from freehold.sources.tables import Staging
 from freehold.star import dimensions
-from freehold.star.fact import FactLookups, fact_rows, screen_transactions
+from freehold.star.fact import FactLookups, fact_rows, find_dimensions, screen_transactions
+from freehold.star.screening import rejects_as_delivered
 
 
 class StarBuild:
     """Derives each table of the star on first use, sharing the work that tables have in common.
 
-    With ``dense_keys``, surrogate keys count from 1 without gaps, which takes a sort of each table.
-    Without, a row's key is the ``stg_id`` it came from: just as unique and free to compute, so the
-    better choice for a report that joins on the keys but does not show them.
+    The keys of the ``dense`` tables count from 1 without gaps, which takes a sort. In the others a
+    row's key is the ``stg_id`` it came from: just as unique and free to compute, so the better choice
+    for a report that does not show the key. ``carry`` names property attributes that ``facts`` should
+    bring along from the lookup, which saves a report a second join of the two largest tables.
     """
 
     def __init__(
-        self, staging: Staging, run_time: datetime | None = None, calendar: Calendar = CALENDAR, dense_keys: bool = True
+        self,
+        staging: Staging,
+        run_time: datetime | None = None,
+        calendar: Calendar = CALENDAR,
+        dense: Collection[Table] = STAR_TABLES,
+        carry: Sequence[str] = (),
     ):
         self.spark = staging.listings.sparkSession
         self.staging = staging
         self.run_time = run_time or now()
         self.calendar = calendar
-        self.dense_keys = dense_keys
+        self.dense = dense
+        self.carry = carry
 
     def rows(self, table: Table) -> DataFrame:
         """The rows of a star table or of one of the three reject tables, with audit times and defaults."""
         derive = {
             schemas.DIM_DATE.name: lambda: dimensions.calendar_days(self.spark, self.calendar),
-            schemas.DIM_PROPERTY.name: lambda: accepted(self.listings),
+            schemas.DIM_PROPERTY.name: lambda: accepted(self.first_listings),
             schemas.DIM_AGENT.name: lambda: accepted(self.agents),
             schemas.DIM_LOCATION.name: lambda: self.locations,
-            schemas.FACT_SALES.name: lambda: fact_rows(self.transactions, "fact_id"),
-            schemas.REJECTED_LISTINGS.name: lambda: as_delivered(rejected(self.listings)),
-            schemas.REJECTED_AGENTS.name: lambda: as_delivered(rejected(self.agents)),
-            schemas.REJECTED_TRANSACTIONS.name: lambda: as_delivered(rejected(self.transactions)),
+            schemas.FACT_SALES.name: lambda: self.facts,
+            schemas.REJECTED_LISTINGS.name: lambda: rejects_as_delivered(self.listings),
+            schemas.REJECTED_AGENTS.name: lambda: rejects_as_delivered(self.agents),
+            schemas.REJECTED_TRANSACTIONS.name: lambda: rejects_as_delivered(self.transactions),
         }
         return conform(derive[table.name](), table, self.run_time)
 
     @cached_property
     def listings(self) -> DataFrame:
         """Screened listings; the accepted ones have a ``property_key``."""
-        screened = dimensions.screen_listings(self.staging.listings)
-        return self._with_key(screened, "property_key", ["property_id", "stg_id"])
+        marked = dimensions.mark_listings(self.staging.listings)
+        return self._keyed(DIM_PROPERTY, marked, dimensions.screen_listings, ["property_id", "stg_id"])
+
+    @cached_property
+    def first_listings(self) -> DataFrame:
+        """Each property's first screened listing. Unless all are stored anyway, the others are never looked at."""
+        if DIM_PROPERTY in self.dense:
+            return self.listings.filter("is_first")
+        firsts = dimensions.identify_first_listings(self.staging.listings)
+        return _keyed_by_arrival(dimensions.screen_listings(firsts), DIM_PROPERTY)
 
     @cached_property
     def agents(self) -> DataFrame:
         """Screened roster lines; the accepted ones have an ``agent_key``."""
-        return self._with_key(dimensions.screen_agents(self.staging.agents), "agent_key", ["agent_id", "stg_id"])
+        marked = dimensions.mark_agents(self.staging.agents)
+        return self._keyed(DIM_AGENT, marked, dimensions.screen_agents, ["agent_id", "stg_id"])
 
     @cached_property
     def locations(self) -> DataFrame:
         """Locations with their ``location_key``."""
-        places = dimensions.locations(self.staging.listings).withColumn("reason", F.lit(None).cast("string"))
-        return self._with_key(places, "location_key", ["city", "country_code"])
+        places = dimensions.locations(self.staging.listings)
+        if DIM_LOCATION in self.dense:
+            return number_rows(places, ["city", "country_code"], DIM_LOCATION.key)
+        return places.withColumn(DIM_LOCATION.key, F.col("stg_id"))
 
     @cached_property
     def lookups(self) -> FactLookups:
         """The three dimensions, built side by side and cut down to what the fact needs."""
         listings, agents, locations = in_parallel(
-            self.spark, lambda: self.listings, lambda: self.agents, lambda: self.locations
+            self.spark, lambda: self.first_listings, lambda: self.agents, lambda: self.locations
         )
+        needed = ["property_id", "property_key", "city", "size_sqm", "listed_on", *self.carry]
         return FactLookups(
-            properties=listings.filter("is_first").select(
-                "property_id", "property_key", "city", "size_sqm", "listed_on", F.lit(True).alias("is_listed")
-            ),
+            properties=listings.select(*needed, F.lit(True).alias("is_listed")),
             agents=accepted(agents).groupBy("agent_id").agg(F.min("agent_key").alias("agent_key")),
             locations=locations.select("city", "country_code", "location_key"),
-            calendar=self.calendar,
         )
 
     @cached_property
     def transactions(self) -> DataFrame:
         """Screened transactions; the accepted ones have a ``fact_id``."""
-        return self._with_key(screen_transactions(self.staging.transactions, self.lookups), "fact_id", ["stg_id"])
-
-    def _with_key(self, screened: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
-        if not self.dense_keys:
-            return screened.withColumn(key, F.when(F.isnull("reason"), F.col("stg_id")))
-        return number_accepted(without_accepted_text(screened), order, key)
+        found = find_dimensions(self.staging.transactions, self.lookups)
+        return self._keyed(FACT_SALES, found, partial(screen_transactions, calendar=self.calendar), ["stg_id"])
 
+    @cached_property
+    def facts(self) -> DataFrame:
+        """The fact's columns, without the audit time, and the carried property attributes."""
+        own = (name for name in FACT_SALES.columns if name not in schemas.AUDIT_COLUMNS)
+        return fact_rows(self.transactions).select(*own, *self.carry)
 
-def without_accepted_text(screened: DataFrame) -> DataFrame:
-    """Blank the delivered text of accepted rows, which nothing reads, before they are sorted or stored."""
-    if "raw" not in screened.columns:
-        return screened
-    return screened.withColumn("raw", F.when(F.isnotnull("reason"), F.col("raw")))
+    def _keyed(
+        self, table: Table, rows: DataFrame, screen: Callable[[DataFrame], DataFrame], order: Sequence[str]
+    ) -> DataFrame:
+        if table in self.dense:
+            return number_accepted(rows, screen, order, table.key)
+        return _keyed_by_arrival(screen(rows), table)
 
 
-def as_delivered(rejects: DataFrame) -> DataFrame:
-    """Rejected rows as they stood in staging, with their reason."""
-    return rejects.select(*LINEAGE, "raw.*", "reason")
+def _keyed_by_arrival(screened: DataFrame, table: Table) -> DataFrame:
+    return screened.withColumn(table.key, F.when(F.isnull("reason"), F.col("stg_id")))

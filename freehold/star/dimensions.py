@@ -5,35 +5,57 @@ from pyspark.sql import functions as F
 
 from freehold.feeds import AGENTS, LISTINGS
 from freehold.functions import cleaning, dates
-from freehold.functions.parsing import as_date, as_id, as_number, as_smallint, as_tinyint, has_text, is_malformed
-from freehold.operators.dedup import mark_first
-from freehold.operators.validation import filter_required, first_unmet
-from freehold.schemas import DIM_DATE, LINEAGE
-from freehold.star.records import raw_fields
-
-_COUNTS = {"bedrooms": as_tinyint, "bathrooms": as_tinyint, "floor_number": as_smallint, "year_built": as_smallint}
-
-PROPERTY_ATTRIBUTES = (
-    "property_type",
-    "city",
-    "country_code",
-    "size_sqm",
-    *_COUNTS,
-    "amenities",
-    "listing_date",
-    "status",
+from freehold.functions.parsing import (
+    as_date,
+    as_id,
+    as_number,
+    as_smallint,
+    as_tinyint,
+    column,
+    has_text,
+    is_malformed,
 )
+from freehold.operators.dedup import first_per_key, mark_first
+from freehold.operators.validation import filter_derived, filter_required
+from freehold.schemas import DIM_DATE
+from freehold.star.screening import judged, packed
+
+# How each attribute of a dimension is read from the staged field of the same name.
+_COUNT_READERS = {
+    "bedrooms": as_tinyint,
+    "bathrooms": as_tinyint,
+    "floor_number": as_smallint,
+    "year_built": as_smallint,
+}
+_PROPERTY_READERS = {
+    "property_type": cleaning.clean_property_type,
+    "city": column,
+    "country_code": F.trim,
+    "size_sqm": as_number,
+    **_COUNT_READERS,
+    "amenities": column,
+    "listing_date": cleaning.clean_dimension_date,
+    "status": cleaning.clean_status,
+}
+_AGENT_READERS = {
+    "agent_name": column,
+    "agency": column,
+    "specialization": column,
+    "country": F.trim,
+    "phone": cleaning.clean_phone,
+    "email": column,
+    "hire_date": cleaning.clean_dimension_date,
+    "active": cleaning.clean_flag,
+    "experience_years": as_tinyint,
+}
+
+PROPERTY_ATTRIBUTES = tuple(_PROPERTY_READERS)
 
 
 def calendar_days(spark: SparkSession, calendar: dates.Calendar = dates.CALENDAR) -> DataFrame:
     """The date dimension: one row per day of the calendar."""
     offsets = spark.range(0, (calendar.last - calendar.first).days + 1, numPartitions=1)
     days = offsets.select(F.date_add(F.lit(calendar.first), F.col("id").cast("int")).alias("full_date"))
-    return describe_days(days).select(*DIM_DATE.columns)
-
-
-def describe_days(days: DataFrame) -> DataFrame:
-    """Add the attributes of the date dimension for ``full_date``."""
     return days.withColumns(
         {
             "date_key": dates.date_key("full_date"),
@@ -42,72 +64,62 @@ def describe_days(days: DataFrame) -> DataFrame:
             **dates.calendar_names("full_date"),
             **dates.weekend_flags("full_date"),
         }
-    )
+    ).select(*DIM_DATE.columns)
+
+
+def identify_listings(listings: DataFrame) -> DataFrame:
+    """Packed listings with their ``property_id``, each to be judged on its own."""
+    return packed(listings, LISTINGS).withColumns({"property_id": as_id("raw.property_id"), "is_first": F.lit(True)})
+
+
+def mark_listings(listings: DataFrame) -> DataFrame:
+    """Identified listings of which only a property's first to arrive ``is_first``.
+
+    The later ones are duplicates even when the first is bad, so a property never falls back to them.
+    """
+    marked = mark_first(identify_listings(listings).drop("is_first"), ["property_id"], "stg_id")
+    return marked.withColumn("is_first", F.col("is_first") & F.isnotnull("property_id"))
+
 
+def identify_first_listings(listings: DataFrame) -> DataFrame:
+    """Only the listings that ``mark_listings`` marks as first, which takes one aggregation and no join."""
+    firsts = first_per_key(listings.withColumn("id", as_id("property_id")), ["id"], ["stg_id"])
+    return identify_listings(filter_derived(firsts, F.isnotnull("id")))
 
-def check_listings(listings: DataFrame) -> DataFrame:
-    """Clean each listing on its own and give the first ``reason`` that keeps it out of the dimension.
+
+def screen_listings(marked: DataFrame) -> DataFrame:
+    """Clean marked or identified listings and give the first ``reason`` that keeps each out of the dimension.
 
     The price is never a reason, nor is a size of zero or less. ``listed_on`` is the listing date as
     the fact reads it: it takes one-digit months and days, and has no stand-in for a missing date.
     """
-    cleaned = listings.select(
-        *LINEAGE,
-        raw_fields(LISTINGS),
-        as_id("property_id").alias("property_id"),
-        cleaning.clean_property_type("property_type").alias("property_type"),
-        "city",
-        F.trim("country_code").alias("country_code"),
-        as_number("size_sqm").alias("size_sqm"),
-        *(read(name).alias(name) for name, read in _COUNTS.items()),
-        "amenities",
-        cleaning.clean_dimension_date("listing_date").alias("listing_date"),
-        cleaning.clean_status("status").alias("status"),
-        as_date("listing_date").alias("listed_on"),
+    cleaned = marked.withColumns(
+        {name: read(f"raw.{name}") for name, read in _PROPERTY_READERS.items()} | {"listed_on": as_date("raw.listing_date")}
     )
-    bad_count = F.greatest(*(is_malformed(f"raw.{name}", name) for name in _COUNTS))
+    bad_count = F.greatest(*(is_malformed(f"raw.{name}", name) for name in _COUNT_READERS))
     requirements = {
         "missing_id": F.isnotnull("property_id"),
+        "duplicate": F.col("is_first"),
         "missing_city": has_text("city"),
         "missing_size": has_text("raw.size_sqm"),
-        "missing_required": F.isnotnull("property_type") & F.isnotnull("country_code"),
+        "missing_required": F.isnotnull("raw.property_type") & F.isnotnull("raw.country_code"),
         "malformed_number": F.isnotnull("size_sqm") & ~bad_count,
         "malformed_date": F.isnotnull("listing_date"),
     }
-    return cleaned.withColumn("reason", first_unmet(requirements))
-
+    return judged(cleaned, requirements)
 
-def screen_listings(listings: DataFrame) -> DataFrame:
-    """Checked listings of which only a property's first, flagged ``is_first``, can be accepted.
 
-    Later rows are duplicates even when the first is bad, so a property never falls back to them.
-    """
-    marked = mark_first(check_listings(listings), ["property_id"], "stg_id")
-    has_id = F.isnotnull("property_id")
-    return marked.withColumns(
-        {
-            "reason": F.when(has_id & ~F.col("is_first"), "duplicate").otherwise(F.col("reason")),
-            "is_first": has_id & F.col("is_first"),
-        }
-    )
+def mark_agents(agents: DataFrame) -> DataFrame:
+    """Packed roster lines with their ``agent_id``. Of lines that are exact copies, only one ``is_first``."""
+    return mark_first(packed(agents, AGENTS), ["raw"], "stg_id").withColumn("agent_id", as_id("raw.agent_id"))
 
 
-def screen_agents(agents: DataFrame) -> DataFrame:
-    """Cleaned roster lines with the first ``reason`` against each.
+def screen_agents(marked: DataFrame) -> DataFrame:
+    """Clean marked roster lines and give the first ``reason`` against each.
 
-    Only exact copies are duplicates: differing lines for one id all stay, and so do inactive agents.
+    Differing lines for one id all stay, and so do inactive agents.
     """
-    cleaned = mark_first(agents, AGENTS.fields, "stg_id").withColumns(
-        {
-            "raw": raw_fields(AGENTS),
-            "agent_id": as_id("agent_id"),
-            "country": F.trim("country"),
-            "phone": cleaning.clean_phone("phone"),
-            "hire_date": cleaning.clean_dimension_date("hire_date"),
-            "active": cleaning.clean_flag("active"),
-            "experience_years": as_tinyint("experience_years"),
-        }
-    )
+    cleaned = marked.withColumns({name: read(f"raw.{name}") for name, read in _AGENT_READERS.items()})
     requirements = {
         "duplicate": F.col("is_first"),
         "missing_id": F.isnotnull("agent_id"),
@@ -115,7 +127,7 @@ def screen_agents(agents: DataFrame) -> DataFrame:
         "malformed_date": F.isnotnull("hire_date"),
         "malformed_number": ~is_malformed("raw.experience_years", "experience_years"),
     }
-    return cleaned.withColumn("reason", first_unmet(requirements))
+    return judged(cleaned, requirements)
 
 
 def locations(listings: DataFrame) -> DataFrame:

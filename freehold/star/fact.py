@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,16 +12,15 @@ from freehold.feeds import TRANSACTIONS
 from freehold.functions.dates import Calendar, date_key
 from freehold.functions.measures import days_on_market, price_per_area
 from freehold.operators.execution import in_parallel, materialize
-from freehold.operators.joins import lookup
-from freehold.operators.validation import accepted, first_unmet
-from freehold.schemas import FACT_SALES
-from freehold.star.records import raw_fields, typed_transactions
+from freehold.operators.joins import find_hot_keys, lookup
+from freehold.operators.validation import accepted
+from freehold.star.records import TRANSACTION_READERS
+from freehold.star.screening import judged, packed
 
-FACT_VALUES = [name for name in FACT_SALES.columns if name not in ("fact_id", "dwh_insert_date")]
+_NATURAL_KEYS = ("property_id", "agent_id", "country_code")
 
 
-@dataclass(frozen=True)
-class FactLookups:
+class FactLookups(NamedTuple):
     """What the fact needs from the dimensions, with one row per natural key.
 
     ``properties`` also holds the properties whose first listing was rejected, with a null key, so
@@ -31,25 +30,30 @@ class FactLookups:
     properties: DataFrame
     agents: DataFrame
     locations: DataFrame
-    calendar: Calendar
 
     def materialized(self) -> FactLookups:
         """The same lookups, computed once for use by many batches."""
-        frames = (self.properties, self.agents, self.locations)
-        stored = in_parallel(self.properties.sparkSession, *(partial(materialize, frame) for frame in frames))
-        return replace(self, **dict(zip(("properties", "agents", "locations"), stored, strict=True)))
-
-
-def screen_transactions(transactions: DataFrame, lookups: FactLookups) -> DataFrame:
-    """Every staged transaction, typed, with its dimension keys and the first ``reason`` against it."""
-    typed = typed_transactions(transactions, raw_fields(TRANSACTIONS))
-    return screen_listed(lookup(typed, lookups.properties, ["property_id"]), lookups)
-
-
-def screen_listed(transactions: DataFrame, lookups: FactLookups) -> DataFrame:
-    """Finish the screening of typed transactions that already carry the columns of their listing."""
-    with_agent = lookup(transactions, lookups.agents, ["agent_id"])
-    with_location = lookup(with_agent, lookups.locations, ["city", "country_code"])
+        return FactLookups(*in_parallel(self.properties.sparkSession, *(partial(materialize, rows) for rows in self)))
+
+
+def find_dimensions(transactions: DataFrame, lookups: FactLookups) -> DataFrame:
+    """Every staged transaction with what its natural keys find. Its other fields stay raw, to keep the joins narrow."""
+    keyed = packed(transactions, TRANSACTIONS).withColumns(
+        {name: TRANSACTION_READERS[name](f"raw.{name}") for name in _NATURAL_KEYS}
+    )
+    hot_properties, hot_agents = in_parallel(
+        transactions.sparkSession, *(partial(find_hot_keys, keyed, key, "stg_id") for key in ("property_id", "agent_id"))
+    )
+    with_property = lookup(keyed, lookups.properties, ["property_id"], hot=hot_properties)
+    with_agent = lookup(with_property, lookups.agents, ["agent_id"], hot=hot_agents)
+    return lookup(with_agent, lookups.locations, ["city", "country_code"])
+
+
+def screen_transactions(found: DataFrame, calendar: Calendar) -> DataFrame:
+    """Type the other fields of rows from ``find_dimensions``, and give the first ``reason`` against each."""
+    typed = found.withColumns(
+        {name: read(f"raw.{name}") for name, read in TRANSACTION_READERS.items() if name not in _NATURAL_KEYS}
+    )
     requirements = {
         "missing_id": F.isnotnull("transaction_id") & F.isnotnull("property_id"),
         "orphan": F.col("is_listed"),
@@ -58,19 +62,20 @@ def screen_listed(transactions: DataFrame, lookups: FactLookups) -> DataFrame:
         "invalid_date": F.isnotnull("transaction_date"),
         "rejected_property": F.isnotnull("property_key"),
         "unknown_agent": F.isnotnull("agent_key"),
-        "date_out_of_range": lookups.calendar.contains("transaction_date"),
+        "date_out_of_range": calendar.contains("transaction_date"),
         "unknown_location": F.isnotnull("location_key"),
-        "bad_listing_date": lookups.calendar.contains("listed_on"),
-    }
-    return with_location.withColumn("reason", first_unmet(requirements))
-
-
-def fact_rows(screened: DataFrame, row_id: str) -> DataFrame:
-    """The accepted transactions as facts identified by ``row_id``. The stated commission is kept as it is."""
-    measures = {
-        "date_key": date_key("transaction_date"),
-        "listing_date_key": date_key("listed_on"),
-        "days_on_market": days_on_market("listed_on", "transaction_date"),
-        "price_per_sqm_local": price_per_area("sale_price_local", "size_sqm"),
+        "bad_listing_date": calendar.contains("listed_on"),
     }
-    return accepted(screened).withColumns(measures).select(row_id, *FACT_VALUES)
+    return judged(typed, requirements)
+
+
+def fact_rows(screened: DataFrame) -> DataFrame:
+    """The accepted transactions with the fact's date keys and measures. The stated commission is kept as it is."""
+    return accepted(screened).withColumns(
+        {
+            "date_key": date_key("transaction_date"),
+            "listing_date_key": date_key("listed_on"),
+            "days_on_market": days_on_market("listed_on", "transaction_date"),
+            "price_per_sqm_local": price_per_area("sale_price_local", "size_sqm"),
+        }
+    )

@@ -7,6 +7,7 @@ metre a dollar amount although it was in local currency.
 """
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,12 +15,13 @@ from pyspark.sql import functions as F
 from freehold.functions.cleaning import clip_code
 from freehold.functions.parsing import as_id
 from freehold.operators.frames import conform
-from freehold.operators.joins import lookup
-from freehold.operators.validation import number_accepted
+from freehold.operators.joins import find_hot_keys, lookup
+from freehold.operators.numbering import number_accepted
+from freehold.operators.validation import filter_derived
 from freehold.schemas import DIM_PROPERTY, FACT_SALES
 from freehold.sources.tables import Staging
 from freehold.star.build import StarBuild
-from freehold.star.fact import fact_rows, screen_listed
+from freehold.star.fact import fact_rows, find_dimensions, screen_transactions
 from freehold.star.records import typed_listings, typed_transactions
 
 LEGACY_COUNTRY_WIDTH = 2
@@ -35,13 +37,15 @@ def legacy_tables(staging: Staging, run_time: datetime | None = None) -> dict[st
         "property_id", "city", F.col("listing_date").alias("listed_on"), F.col("stg_id").alias("listing_stg_id")
     )
     paired = (
-        lookup(typed_transactions(staging.transactions), star.lookups.properties, ["property_id"])
-        .drop("city", "listed_on")
+        find_dimensions(staging.transactions, star.lookups)
+        .drop("city", "listed_on", "location_key")
         .join(listings, "property_id")
         .withColumn("country_code", clip_code("country_code", LEGACY_COUNTRY_WIDTH))
     )
-    screened = number_accepted(screen_listed(paired, star.lookups), ["stg_id", "listing_stg_id"], "fact_id")
-    facts = conform(fact_rows(screened, "fact_id"), FACT_SALES, star.run_time)
+    located = lookup(paired, star.lookups.locations, ["city", "country_code"])
+    screen = partial(screen_transactions, calendar=star.calendar)
+    screened = number_accepted(located, screen, ["stg_id", "listing_stg_id"], "fact_id")
+    facts = conform(fact_rows(screened), FACT_SALES, star.run_time)
 
     listing_agents = star.listings.select("stg_id", "property_key").join(
         staging.listings.select("stg_id", as_id("agent_id").alias("listing_agent")), "stg_id"
@@ -59,7 +63,7 @@ def fact_differences(staging: Staging) -> DataFrame:
     The old rows are counted, never built: listings are totalled per property and reachable country
     first, so a property with many listings and many transactions costs their sum, not their product.
     """
-    star = StarBuild(staging, dense_keys=False)
+    star = StarBuild(staging, dense=())
     reachable = star.locations.filter(F.length("country_code") <= LEGACY_COUNTRY_WIDTH).select("city", "country_code")
     pairings = (
         typed_listings(staging.listings)
@@ -70,11 +74,11 @@ def fact_differences(staging: Staging) -> DataFrame:
         .groupBy("property_id", "country_code")
         .agg(F.sum("count").alias("legacy_rows"))
     )
-    candidates = star.transactions.filter(F.isnull("reason") | F.col("reason").isin(*_PAIRING_REASONS)).withColumn(
-        "country_code", clip_code("country_code", LEGACY_COUNTRY_WIDTH)
-    )
+    candidates = filter_derived(star.transactions, F.isnull("reason") | F.col("reason").isin(*_PAIRING_REASONS))
+    clipped = candidates.withColumn("country_code", clip_code("country_code", LEGACY_COUNTRY_WIDTH))
+    hot = find_hot_keys(typed_transactions(staging.transactions), "property_id", "stg_id")
     return (
-        lookup(candidates, pairings, ["property_id", "country_code"])
+        lookup(clipped, pairings, ["property_id", "country_code"], hot=hot)
         .select(
             "stg_id",
             "transaction_id",

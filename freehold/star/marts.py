@@ -4,12 +4,22 @@ Amounts are in local currency and are not converted. ``avg_days_on_market`` is a
 days, truncated toward zero.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from freehold.schemas import STAR_TABLES, Table
+from freehold.schemas import FACT_SALES, STAR_TABLES, Table
+from freehold.sources.tables import Staging
+from freehold.star.build import StarBuild
+
+# {property_sales} stands for the facts with these attributes of their property.
+PROPERTY_DETAILS = ("property_type", "bedrooms", "bathrooms", "year_built", "status")
+_PROPERTY_SALES = f"""(
+        SELECT sale.*, {", ".join(PROPERTY_DETAILS)}
+        FROM {{fact_sales}} AS sale
+        JOIN {{dim_property}} USING (property_key)
+    )"""
 
 
 @dataclass(frozen=True)
@@ -20,13 +30,23 @@ class Mart:
     facts_per_row: str
     query: str
 
-    @property
-    def tables(self) -> list[Table]:
-        return [table for table in STAR_TABLES if f"{{{table.name}}}" in self.query]
+    def sql(self, table_names: Mapping[str, str]) -> str:
+        """The mart's text over a stored star whose tables have the given names."""
+        return self.query.format(property_sales=_PROPERTY_SALES.format(**table_names), **table_names)
+
+    def from_star(self, spark: SparkSession, read: Callable[[Table], DataFrame]) -> DataFrame:
+        """The mart over the star tables that ``read`` gives, such as ``Warehouse.read``."""
+        return _run(spark, self.sql({table.name: f"{{{table.name}}}" for table in STAR_TABLES}), read)
+
+    def from_staging(self, staging: Staging) -> DataFrame:
+        """The mart straight from staging, doing only the part of the load that it needs."""
+        shown = [FACT_SALES] if FACT_SALES.key in self.query else []
+        star = StarBuild(staging, dense=shown, carry=PROPERTY_DETAILS)
+        return _run(star.spark, self.query.replace("{fact_sales}", "{property_sales}"), star.rows, property_sales=star.facts)
+
 
-    def evaluate(self, spark: SparkSession, read: Callable[[Table], DataFrame]) -> DataFrame:
-        """The mart over the tables that ``read`` gives, such as ``Warehouse.read`` or ``StarBuild.rows``."""
-        return spark.sql(self.query, **{table.name: read(table) for table in self.tables})
+def _run(spark: SparkSession, query: str, read: Callable[[Table], DataFrame], **given: DataFrame) -> DataFrame:
+    return spark.sql(query, **given, **{table.name: read(table) for table in STAR_TABLES if f"{{{table.name}}}" in query})
 
 
 SALES_BY_LOCATION = Mart(
@@ -54,13 +74,12 @@ SALES_BY_PROPERTY_TYPE = Mart(
     SELECT property_type, country_name, transaction_type,
            count(*) AS total_transactions,
            avg(sale_price_local) AS avg_price,
-           avg(sale.size_sqm) AS avg_size_sqm,
+           avg(size_sqm) AS avg_size_sqm,
            avg(price_per_sqm_local) AS avg_price_per_sqm,
            avg(bedrooms) AS avg_bedrooms,
            int(sum(days_on_market) div count(*)) AS avg_days_on_market,
            sum(commission_amount) AS total_commission
-    FROM {fact_sales} AS sale
-    JOIN {dim_property} USING (property_key)
+    FROM {property_sales}
     JOIN {dim_location} USING (location_key)
     GROUP BY ALL
     """,
@@ -120,8 +139,7 @@ BUYER_ANALYSIS = Mart(
            avg(sale_price_local) AS avg_price,
            sum(sale_price_local) AS total_value,
            int(sum(days_on_market) div count(*)) AS avg_days_on_market
-    FROM {fact_sales}
-    JOIN {dim_property} USING (property_key)
+    FROM {property_sales}
     JOIN {dim_location} USING (location_key)
     WHERE trim(buyer_nationality) <> ''
     GROUP BY ALL
@@ -133,13 +151,12 @@ FULL_DASHBOARD = Mart(
     facts_per_row="1",
     query="""
     SELECT fact_id, transaction_id, transaction_type, payment_method, buyer_nationality,
-           home.property_id, property_type, bedrooms, bathrooms, home.size_sqm, year_built, status,
-           place.city, place.country_code, country_name, region,
+           property_id, property_type, bedrooms, bathrooms, size_sqm, year_built, status,
+           city, place.country_code, country_name, region,
            agent_name, agency, specialization,
            full_date AS transaction_date, year_number, month_name, quarter_name, is_weekend,
            sale_price_local, commission_pct, commission_amount, days_on_market, price_per_sqm_local, currency_code
-    FROM {fact_sales}
-    JOIN {dim_property} AS home USING (property_key)
+    FROM {property_sales}
     JOIN {dim_agent} USING (agent_key)
     JOIN {dim_location} AS place USING (location_key)
     JOIN {dim_date} USING (date_key)

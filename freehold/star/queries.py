@@ -9,7 +9,7 @@ from freehold import schemas
 from freehold.functions.parsing import as_id
 from freehold.operators.execution import in_parallel
 from freehold.operators.frames import conform
-from freehold.schemas import AUDIT_COLUMNS, Table
+from freehold.schemas import AUDIT_COLUMNS, STAR_TABLES, Table
 from freehold.sources.run_log import now
 from freehold.sources.tables import Staging, read_table
 from freehold.sources.warehouse import Warehouse
@@ -20,17 +20,13 @@ from freehold.star.records import tidy_transactions, valid_deals
 from freehold.star.slicers import slicer_totals
 
 
-def _load(spark: SparkSession, data_dir: str, *tables: Table, dense_keys: bool = True) -> DataFrame:
-    """Publish the tables together and return the first."""
-    star = StarBuild(Staging.from_folder(spark, data_dir), dense_keys=dense_keys)
+def _load(spark: SparkSession, data_dir: str, *tables: Table) -> DataFrame:
+    """Publish the tables together and return the first. Rejects alone need no dense keys."""
+    star = StarBuild(Staging.from_folder(spark, data_dir), dense=STAR_TABLES if tables[0] in STAR_TABLES else ())
     with Warehouse.scratch(spark).release() as release:
         return release.replace_all([(table, star.rows(table)) for table in tables])[tables[0].name]
 
 
-def _report(spark: SparkSession, data_dir: str, mart: marts.Mart, dense_keys: bool = False) -> DataFrame:
-    return mart.evaluate(spark, StarBuild(Staging.from_folder(spark, data_dir), dense_keys=dense_keys).rows)
-
-
 def _currency_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     return currency.currency_dimension(
         read_table(spark, data_dir, schemas.STG_CURRENCY), read_table(spark, data_dir, schemas.CURRENCY_NAMES)
@@ -69,13 +65,13 @@ def fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def listing_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged listings that do not reach the property dimension, each with its first failing reason."""
-    rejects = _load(spark, data_dir, schemas.REJECTED_LISTINGS, dense_keys=False)
+    rejects = _load(spark, data_dir, schemas.REJECTED_LISTINGS)
     return rejects.select("stg_id", "source_file", as_id("property_id").alias("property_id"), "reason")
 
 
 def transaction_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged transactions that do not reach the fact, each with its first failing reason."""
-    rejects = _load(spark, data_dir, schemas.REJECTED_TRANSACTIONS, dense_keys=False)
+    rejects = _load(spark, data_dir, schemas.REJECTED_TRANSACTIONS)
     return rejects.select("stg_id", "source_file", as_id("transaction_id").alias("transaction_id"), "reason")
 
 
@@ -86,39 +82,39 @@ def clean_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mart_sales_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deal counts, prices, sizes and time on market per city and transaction type."""
-    return _report(spark, data_dir, marts.SALES_BY_LOCATION)
+    return marts.SALES_BY_LOCATION.from_staging(Staging.from_folder(spark, data_dir))
 
 
 def mart_sales_by_property_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volumes, prices, sizes, bedrooms and commission per property type and country."""
-    return _report(spark, data_dir, marts.SALES_BY_PROPERTY_TYPE)
+    return marts.SALES_BY_PROPERTY_TYPE.from_staging(Staging.from_folder(spark, data_dir))
 
 
 def mart_agent_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each agent's deals, value, commission and speed, with sales and rentals counted apart."""
-    return _report(spark, data_dir, marts.AGENT_PERFORMANCE)
+    return marts.AGENT_PERFORMANCE.from_staging(Staging.from_folder(spark, data_dir))
 
 
 def mart_monthly_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly volumes, prices and commission per country and transaction type."""
-    return _report(spark, data_dir, marts.MONTHLY_TRENDS)
+    return marts.MONTHLY_TRENDS.from_staging(Staging.from_folder(spark, data_dir))
 
 
 def mart_buyer_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     """What buyers of each nationality buy or rent, where, and how they pay."""
-    return _report(spark, data_dir, marts.BUYER_ANALYSIS)
+    return marts.BUYER_ANALYSIS.from_staging(Staging.from_folder(spark, data_dir))
 
 
 def mart_full_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """One wide row per fact, with its property, location, agent and calendar attributes."""
-    return _report(spark, data_dir, marts.FULL_DASHBOARD, dense_keys=True)
+    return marts.FULL_DASHBOARD.from_staging(Staging.from_folder(spark, data_dir))
 
 
 def fact_sales_usd(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every fact with its currency key and dollar amounts at the rate in force on its day."""
     facts, rates = in_parallel(
         spark,
-        lambda: StarBuild(Staging.from_folder(spark, data_dir)).rows(schemas.FACT_SALES),
+        lambda: StarBuild(Staging.from_folder(spark, data_dir), dense=[schemas.FACT_SALES]).facts,
         lambda: _currency_dimension(spark, data_dir),
     )
     return currency.facts_in_usd(facts, currency.daily_rates(rates)).select(
@@ -143,9 +139,9 @@ def agent_performance_usd(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dashboard_slicer_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dollar totals for every choice of the region, year and property type slicers."""
-    star = StarBuild(Staging.from_folder(spark, data_dir), dense_keys=False)
-    facts = currency.facts_in_usd(star.rows(schemas.FACT_SALES), _daily_rates(spark, data_dir))
-    return slicer_totals(facts, star.rows(schemas.DIM_PROPERTY), star.rows(schemas.DIM_LOCATION))
+    star = StarBuild(Staging.from_folder(spark, data_dir), dense=(), carry=["property_type"])
+    facts = currency.facts_in_usd(star.facts, _daily_rates(spark, data_dir))
+    return slicer_totals(facts, star.rows(schemas.DIM_LOCATION))
 
 
 def legacy_fact_differences(spark: SparkSession, data_dir: str) -> DataFrame:

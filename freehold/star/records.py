@@ -3,43 +3,38 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from freehold.feeds import Feed
 from freehold.functions.cleaning import clean_payment_method, clean_property_type, clean_status, clip_code
 from freehold.functions.dates import CALENDAR, Calendar, date_key
-from freehold.functions.parsing import as_date, as_id, as_integer, as_number, as_positive_number
+from freehold.functions.parsing import as_date, as_id, as_integer, as_number, as_positive_number, column
 from freehold.operators.dedup import first_per_key
-from freehold.operators.joins import lookup
-from freehold.operators.validation import filter_required
+from freehold.operators.joins import find_hot_keys, lookup
+from freehold.operators.validation import filter_derived, filter_required
 from freehold.schemas import LINEAGE, STG_LISTINGS, STG_TRANSACTIONS
 from freehold.sources.tables import read_table
 
 CURRENCY_CODE_WIDTH = 3
 SALE, RENT = "Sale", "Rent"
 
-
-def raw_fields(feed: Feed) -> Column:
-    """The delivered text of a row as the struct ``raw``, kept for the case that the row is rejected."""
-    return F.struct(*feed.fields).alias("raw")
-
-
-def typed_transactions(transactions: DataFrame, *extra: Column) -> DataFrame:
+# How each field of a staged transaction is read.
+TRANSACTION_READERS = {
+    "transaction_id": as_id,
+    "property_id": as_id,
+    "agent_id": as_id,
+    "transaction_type": column,
+    "sale_price_local": as_number,
+    "currency_code": F.trim,
+    "commission_pct": as_number,
+    "commission_amount": as_number,
+    "transaction_date": as_date,
+    "buyer_nationality": column,
+    "payment_method": clean_payment_method,
+    "country_code": F.trim,
+}
+
+
+def typed_transactions(transactions: DataFrame) -> DataFrame:
     """Every staged transaction with typed values and trimmed codes. Unreadable values are null."""
-    return transactions.select(
-        *LINEAGE,
-        as_id("transaction_id").alias("transaction_id"),
-        as_id("property_id").alias("property_id"),
-        as_id("agent_id").alias("agent_id"),
-        "transaction_type",
-        as_number("sale_price_local").alias("sale_price_local"),
-        F.trim("currency_code").alias("currency_code"),
-        as_number("commission_pct").alias("commission_pct"),
-        as_number("commission_amount").alias("commission_amount"),
-        as_date("transaction_date").alias("transaction_date"),
-        "buyer_nationality",
-        clean_payment_method("payment_method").alias("payment_method"),
-        F.trim("country_code").alias("country_code"),
-        *extra,
-    )
+    return transactions.withColumns({name: read(name) for name, read in TRANSACTION_READERS.items()})
 
 
 def complete_transactions(transactions: DataFrame) -> DataFrame:
@@ -49,7 +44,6 @@ def complete_transactions(transactions: DataFrame) -> DataFrame:
 
 def tidy_transactions(transactions: DataFrame) -> DataFrame:
     """The complete transactions, typed, and flagged ``is_valid`` if price, commission and date are usable."""
-    is_valid = (F.col("sale_price_local") > 0) & (F.col("commission_pct") > 0) & F.isnotnull("transaction_date")
     return typed_transactions(complete_transactions(transactions)).select(
         "stg_id",
         "transaction_id",
@@ -65,7 +59,7 @@ def tidy_transactions(transactions: DataFrame) -> DataFrame:
         "buyer_nationality",
         "payment_method",
         "country_code",
-        is_valid.eqNullSafe(True).alias("is_valid"),
+        (_has_amounts() & F.isnotnull("transaction_date")).eqNullSafe(True).alias("is_valid"),
     )
 
 
@@ -74,16 +68,32 @@ def valid_deals(transactions: DataFrame, calendar: Calendar = CALENDAR) -> DataF
 
     Re-sent and corrected transactions each count; no listing or agent needs to be known.
     """
-    return typed_transactions(transactions).filter(
-        (F.col("sale_price_local") > 0) & (F.col("commission_pct") > 0) & calendar.contains("transaction_date")
-    )
+    return filter_derived(typed_transactions(transactions), _has_amounts() & calendar.contains("transaction_date"))
+
+
+def _has_amounts() -> Column:
+    return (F.col("sale_price_local") > 0) & (F.col("commission_pct") > 0)
+
+
+def with_id(staged: DataFrame, name: str) -> DataFrame:
+    """The rows whose column ``name`` is an id, with that column read as one."""
+    return filter_derived(staged.withColumn(name, as_id(name)), F.isnotnull(name))
 
 
 def typed_listings(listings: DataFrame) -> DataFrame:
     """Every staged listing that has a property id, read leniently. Sizes and prices are positive or null."""
-    return listings.select(
+    return _read_listings(with_id(listings, "property_id"))
+
+
+def first_listings(listings: DataFrame) -> DataFrame:
+    """The *homes*: for each property id, the typed listing that arrived first, good or bad."""
+    return _read_listings(first_per_key(with_id(listings, "property_id"), ["property_id"], ["stg_id"]))
+
+
+def _read_listings(identified: DataFrame) -> DataFrame:
+    return identified.select(
+        "property_id",
         *LINEAGE,
-        as_id("property_id").alias("property_id"),
         clean_property_type("property_type").alias("property_type"),
         "city",
         F.trim("country_code").alias("country_code"),
@@ -95,12 +105,17 @@ def typed_listings(listings: DataFrame) -> DataFrame:
         as_date("listing_date").alias("listing_date"),
         clean_status("status").alias("status"),
         as_id("agent_id").alias("agent_id"),
-    ).filter(F.isnotnull("property_id"))
+    )
 
 
-def first_listings(listings: DataFrame) -> DataFrame:
-    """The *homes*: for each property id, the typed listing that arrived first, good or bad."""
-    return first_per_key(typed_listings(listings), ["property_id"], ["stg_id"])
+def first_roster_lines(agents: DataFrame, *within: str) -> DataFrame:
+    """For each agent id, and each value of the ``within`` columns, the roster line that arrived first."""
+    return first_per_key(with_id(agents, "agent_id"), [*within, "agent_id"], ["stg_id"])
+
+
+def with_home(transactions: DataFrame, homes: DataFrame, how: str = "inner") -> DataFrame:
+    """Give typed transactions the columns of their home, spreading those of much-traded properties."""
+    return lookup(transactions, homes, ["property_id"], how, find_hot_keys(transactions, "property_id", "stg_id"))
 
 
 def with_closing_date(homes: DataFrame, deals: DataFrame) -> DataFrame:
@@ -108,18 +123,11 @@ def with_closing_date(homes: DataFrame, deals: DataFrame) -> DataFrame:
 
     Deals are reduced to each property's distinct days, whose number the calendar bounds.
     """
-    deal_days = deals.select("property_id", "transaction_date").distinct()
-    per_property = deal_days.groupBy("property_id").agg(F.collect_list("transaction_date").alias("deal_days"))
+    per_property = deals.groupBy("property_id").agg(F.collect_set("transaction_date").alias("deal_days"))
     closed_on = F.array_min(F.filter("deal_days", lambda day: day >= F.col("listing_date")))
     return lookup(homes, per_property, ["property_id"]).withColumn("closed_on", closed_on).drop("deal_days")
 
 
-def first_roster_lines(agents: DataFrame, *within: str) -> DataFrame:
-    """For each agent id, and each value of the ``within`` columns, the roster line that arrived first."""
-    identified = agents.withColumn("agent_id", as_id("agent_id")).filter(F.isnotnull("agent_id"))
-    return first_per_key(identified, [*within, "agent_id"], ["stg_id"])
-
-
 def read_deals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The deals of a folder of staging tables."""
     return valid_deals(read_table(spark, data_dir, STG_TRANSACTIONS))

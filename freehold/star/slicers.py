@@ -8,17 +8,16 @@ from freehold.functions.dates import date_of_key, year_number
 SLICERS = ("region", "year_number", "property_type")
 
 
-def slicer_totals(converted_facts: DataFrame, properties: DataFrame, locations: DataFrame) -> DataFrame:
+def slicer_totals(converted_facts: DataFrame, locations: DataFrame) -> DataFrame:
     """Totals and exact distinct counts per combination of slicers. ``slice_level`` has a bit per slicer left out.
 
-    Each fact is counted once under its property and once under its agent, and those members are
-    totalled before the cube. The cube then multiplies members rather than facts, and a single
-    distinct count per cell is left to do.
+    The facts must carry their ``property_type``. Each is counted once under its property and once
+    under its agent, and those members are totalled before the cube. The cube then multiplies members
+    rather than facts, and a single distinct count per cell is left to do.
     """
     members = F.create_map(F.lit(True), "property_id", F.lit(False), "agent_id")
     per_member = (
-        converted_facts.join(properties.select("property_key", "property_type"), "property_key")
-        .join(locations.select("location_key", "region"), "location_key")
+        converted_facts.join(locations.select("location_key", "region"), "location_key")
         .select(
             "region",
             year_number(date_of_key("date_key")).alias("year_number"),

@@ -29,7 +29,8 @@ def stage_files(lines: DataFrame, feed: Feed) -> StreamJob:
     staged = streamed_table(feed)
 
     def load(batch: DataFrame, release: Release) -> None:
-        screened, run_time = screen_lines(number_lines(batch), feed), now()
+        run_time = now()
+        screened = screen_lines(number_lines(batch), feed).withColumnRenamed("file_name", "source_file")
         outputs = [(staged, split_fields(accepted(screened), feed)), (quarantine_table(staged.name), rejected(screened))]
         release.append_all([(table, conform(rows, table, run_time)) for table, rows in outputs])
 

@@ -4,17 +4,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from freehold.feeds import TRANSACTIONS
-from freehold.functions.dates import week_start
+from freehold.functions.dates import CALENDAR, Calendar, week_start
 from freehold.operators.execution import in_parallel, materialize
 from freehold.operators.frames import conform, union_all
 from freehold.quality.audits import arrival_lag
 from freehold.schemas import FACT_SALES, LINEAGE, STG_TRANSACTIONS, Table, rejects_table
 from freehold.sources.run_log import now
 from freehold.sources.warehouse import Release
-from freehold.star.build import as_delivered, without_accepted_text
 from freehold.star.currency import deals_in_usd
-from freehold.star.fact import FactLookups, fact_rows, screen_transactions
+from freehold.star.fact import FactLookups, fact_rows, find_dimensions, screen_transactions
 from freehold.star.records import valid_deals
+from freehold.star.screening import rejects_as_delivered
 from freehold.streaming.job import StreamJob
 
 STREAMED_FACTS = Table(
@@ -46,20 +46,20 @@ LATE_DEALS = Table(
 )
 
 
-def load_facts(transactions: DataFrame, lookups: FactLookups) -> StreamJob:
+def load_facts(transactions: DataFrame, lookups: FactLookups, calendar: Calendar = CALENDAR) -> StreamJob:
     """Screen arriving transactions by the rules of the batch load, against dimensions that stay fixed meanwhile."""
     lookups = lookups.materialized()
 
     def load(batch: DataFrame, release: Release) -> None:
-        screened, run_time = materialize(without_accepted_text(screen_transactions(batch, lookups))), now()
+        screened, run_time = materialize(screen_transactions(find_dimensions(batch, lookups), calendar)), now()
         counts = screened.agg(
             F.lit(release.batch.position).alias("batch_id"),
             F.count_if(F.isnull("reason")).alias("rows_loaded"),
             F.count("reason").alias("rows_rejected"),
         )
         outputs = [
-            (STREAMED_FACTS, fact_rows(screened, "stg_id")),
-            (STREAMED_REJECTS, as_delivered(screened.filter(F.isnotnull("reason")))),
+            (STREAMED_FACTS, fact_rows(screened)),
+            (STREAMED_REJECTS, rejects_as_delivered(screened)),
             (FACT_BATCH_LOG, counts),
         ]
         release.append_all([(table, conform(rows, table, run_time)) for table, rows in outputs])

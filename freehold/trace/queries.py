@@ -10,7 +10,17 @@ from freehold.functions import cleaning, dates, measures, parsing
 from freehold.operators.frames import union_all
 from freehold.operators.validation import accepted
 from freehold.plans.staging import number_feed
-from freehold.schemas import LANDED_LINES, STG_AGENTS, STG_LISTINGS, STG_TRANSACTIONS, Table
+from freehold.schemas import (
+    DIM_AGENT,
+    DIM_LOCATION,
+    DIM_PROPERTY,
+    FACT_SALES,
+    LANDED_LINES,
+    STG_AGENTS,
+    STG_LISTINGS,
+    STG_TRANSACTIONS,
+    Table,
+)
 from freehold.sources.tables import Staging, read_table
 from freehold.star.build import StarBuild
 from freehold.star.dimensions import calendar_days
@@ -30,8 +40,8 @@ def _day_rule(spark: SparkSession, data_dir: str, **results: Column) -> DataFram
     return steps.rule_effect(_transactions(spark, data_dir), ["transaction_date"], **results)
 
 
-def _star(spark: SparkSession, data_dir: str, dense_keys: bool = True) -> StarBuild:
-    return StarBuild(Staging.from_folder(spark, data_dir), dense_keys=dense_keys)
+def _star(spark: SparkSession, data_dir: str, *dense: Table) -> StarBuild:
+    return StarBuild(Staging.from_folder(spark, data_dir), dense=dense)
 
 
 def clean_property_type(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -153,12 +163,12 @@ def dedup_keep_first(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def split_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each delivered listing file's rows by outcome: accepted, or the reason for rejection."""
-    return steps.outcomes_by_file(_star(spark, data_dir, dense_keys=False).listings)
+    return steps.outcomes_by_file(_star(spark, data_dir).listings)
 
 
 def split_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each delivered transaction file's rows by outcome: accepted, or the reason for rejection."""
-    return steps.outcomes_by_file(_star(spark, data_dir, dense_keys=False).transactions)
+    return steps.outcomes_by_file(_star(spark, data_dir).transactions)
 
 
 def join_listings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -180,13 +190,13 @@ def price_per_area(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lookup_property(spark: SparkSession, data_dir: str) -> DataFrame:
     """The property key that each property id of the transactions finds."""
-    properties = accepted(_star(spark, data_dir).listings)
+    properties = accepted(_star(spark, data_dir, DIM_PROPERTY).listings)
     return steps.lookup_effect(_transactions(spark, data_dir), properties, ["property_id"], "property_key")
 
 
 def lookup_agent(spark: SparkSession, data_dir: str) -> DataFrame:
     """The agent key that each agent id of the transactions finds: the lowest, if it has several."""
-    agents = _star(spark, data_dir).lookups.agents
+    agents = _star(spark, data_dir, DIM_AGENT).lookups.agents
     return steps.lookup_effect(_transactions(spark, data_dir), agents, ["agent_id"], "agent_key")
 
 
@@ -198,16 +208,16 @@ def lookup_date(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lookup_location(spark: SparkSession, data_dir: str) -> DataFrame:
     """The location key that each pair of a listing's city and a transaction's country finds."""
-    locations = _star(spark, data_dir).locations
+    locations = _star(spark, data_dir, DIM_LOCATION).locations
     return steps.lookup_effect(join_listings(spark, data_dir), locations, ["city", "country_code"], "location_key")
 
 
 def lookup_misses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every dimension lookup that a staged transaction misses, not only its first."""
-    star = _star(spark, data_dir, dense_keys=False)
+    star = _star(spark, data_dir)
     return steps.failed_lookups(star.transactions, star.calendar)
 
 
 def surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged row and delivered file behind every ``fact_id``."""
-    return accepted(_star(spark, data_dir).transactions).select("fact_id", "stg_id", "source_file")
+    return accepted(_star(spark, data_dir, FACT_SALES).transactions).select("fact_id", "stg_id", "source_file")

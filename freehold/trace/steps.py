@@ -10,7 +10,7 @@ from freehold.functions.dates import Calendar
 from freehold.operators.joins import lookup
 from freehold.quality.checks import convert_strictly, malformed_values
 from freehold.sources.tables import Staging
-from freehold.star.records import first_listings, typed_transactions
+from freehold.star.records import first_listings, typed_transactions, with_home
 
 
 def rule_effect(rows: DataFrame, inputs: Sequence[str], **results: Column) -> DataFrame:
@@ -34,7 +34,7 @@ def listed_transactions(staging: Staging) -> DataFrame:
     sales = typed_transactions(staging.transactions).select(
         "stg_id", "property_id", "country_code", "sale_price_local", "transaction_date"
     )
-    return lookup(sales, homes, ["property_id"], "inner")
+    return with_home(sales, homes)
 
 
 def failed_lookups(screened_transactions: DataFrame, calendar: Calendar) -> DataFrame:

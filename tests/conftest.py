@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from freehold.operators.ordered import SMALL_TASK_SETTING
+from freehold.operators.execution import SMALL_TASK_SETTING
 from freehold.session import build_session
 from freehold.sources.warehouse import Warehouse
 from tests.messy import messy_tables

@@ -16,11 +16,11 @@ from pyspark.sql import functions as F
 from freehold.operators.constraints import ConstraintError, constraint_report, enforce_constraints
 from freehold.operators.dedup import first_per_key, last_per_key, mark_first, top_per_key
 from freehold.operators.deliveries import delivery_filters
-from freehold.operators.execution import CHECKPOINT_SETTING, in_parallel, scratch_folder, shared_folder
+from freehold.operators.execution import CHECKPOINT_SETTING, SMALL_TASK_SETTING, in_parallel, scratch_folder, shared_folder
 from freehold.operators.frames import conform
 from freehold.operators.graphs import connected_components, page_rank
-from freehold.operators.joins import lookup
-from freehold.operators.numbering import number_rows
+from freehold.operators.joins import find_hot_keys, lookup
+from freehold.operators.numbering import number_accepted, number_rows
 from freehold.operators.ordered import asof_join, ordered_groups
 from freehold.operators.quantiles import exact_quantiles
 from freehold.operators.series import fill_months
@@ -95,6 +95,30 @@ def test_numbers_are_dense_whatever_the_partitioning(spark, configure, partition
     assert values(number_rows(frame, ["id"], "key", start=10), "key", "id") == list(enumerate(sorted(ids), start=10))
 
 
+def test_rejected_rows_stay_without_taking_a_number(spark, configure):
+    def screen(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("reason", F.when((F.col("id") % 3 == 0) | (F.col("id") > 150), "odd one out"))
+
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    kept = [key for key in range(151) if key % 3]
+    expected = [kept.index(key) + 1 if key in kept else None for key in range(300)]
+    assert values(number_accepted(spark.range(300), screen, ["id"], "key"), "key", by="id") == expected
+
+
+@pytest.mark.parametrize("hot_key", [7, None])
+def test_a_salted_lookup_spreads_a_hot_key_without_adaptive_execution(spark, as_if_large, configure, hot_key):
+    configure("spark.sql.adaptive.enabled", False)
+    configure(SMALL_TASK_SETTING, 2000)
+    rows = spark.range(30_000).withColumn("key", F.when(F.col("id") % 2 == 0, F.col("id")).otherwise(hot_key))
+    hot = find_hot_keys(rows, "key", "id")
+    assert hot.values == [hot_key]
+
+    table = spark.range(20_000).select(F.col("id").alias("key"), (-F.col("id")).alias("found"))
+    salted = lookup(rows, table, ["key"], hot=hot)
+    assert_same_rows(salted, rows.join(table, "key", "left").select("id", "key", "found"))
+    assert max(values(salted.groupBy(F.spark_partition_id()).count(), "count")) < 30_000 / 4
+
+
 def test_lookup_lets_adaptive_execution_split_a_hot_key(spark, as_if_large, configure, capsys):
     configure("spark.sql.adaptive.forceOptimizeSkewedJoin", False)
     configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")

@@ -74,14 +74,14 @@ def test_a_longer_calendar_admits_later_deals(spark):
 def test_average_days_are_truncated_toward_zero_and_zero_sizes_count(spark):
     listings = [listing(), listing(property_id="2", size_sqm="0")]
     transactions = [transaction(transaction_date="2024-01-07"), transaction(property_id="2", transaction_date="2024-01-06")]
-    mart = marts.SALES_BY_LOCATION.evaluate(spark, StarBuild(staging(spark, listings, transactions)).rows)
+    mart = marts.SALES_BY_LOCATION.from_staging(staging(spark, listings, transactions))
     assert values(mart, "avg_days_on_market", "avg_price_per_sqm") == [(-3, 1250.0)]
 
 
-def test_reports_do_not_depend_on_the_kind_of_keys(spark, messy_dir):
-    dense, sparse = (StarBuild(Staging.from_folder(spark, messy_dir), dense_keys=choice) for choice in (True, False))
+def test_marts_straight_from_staging_equal_those_over_the_full_star(spark, messy_dir):
+    star = StarBuild(Staging.from_folder(spark, messy_dir))
     for mart in marts.MARTS:
-        assert_same_rows(*(mart.evaluate(spark, star.rows).drop("fact_id") for star in (dense, sparse)))
+        assert_same_rows(mart.from_staging(star.staging), mart.from_star(spark, star.rows))
 
 
 def test_a_fact_takes_the_last_rate_before_it_and_never_a_later_one(spark):
