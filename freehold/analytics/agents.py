@@ -46,7 +46,9 @@ def commission_statements(deals: DataFrame) -> DataFrame:
     account = ["agent_id", "currency_code"]
     commission = F.col("sale_price_local") * F.col("commission_pct") / 100
     entries = materialize(
-        _agent_deals(deals).select("stg_id", *account, "year_number", "transaction_date", commission.alias("commission"))
+        _agent_deals(deals).select(
+            "stg_id", *account, "year_number", "transaction_date", commission.alias("commission")
+        )
     )
     recent = Window.partitionBy(*account).orderBy(F.unix_date("transaction_date")).rangeBetween(-89, 0)
     activity = (

@@ -51,7 +51,9 @@ def comparable_sales(deals: DataFrame, homes: DataFrame, count: int = 3) -> Data
         .select("property_id", "size_gap", F.explode(F.filter("latest.sales", is_candidate)).alias("sale"))
         .select("property_id", "size_gap", "sale.day", "sale.sale_stg_id", "sale.sale_price")
     )
-    ranked = top_per_key(candidates, ["property_id"], ["size_gap", F.desc("day"), "sale_stg_id"], count, "comparable_rank")
+    ranked = top_per_key(
+        candidates, ["property_id"], ["size_gap", F.desc("day"), "sale_stg_id"], count, "comparable_rank"
+    )
     return ranked.select("property_id", "comparable_rank", "sale_stg_id", "sale_price", "size_gap")
 
 

@@ -66,7 +66,9 @@ def trailing_benchmark(deals: DataFrame, homes: DataFrame, days: int = 180) -> D
             (F.sum("total").over(before) / peers).alias("peer_price_per_sqm"),
         )
     )
-    return lookup(sales, benchmarks, [*peer_group, "day"]).select("stg_id", "price_per_sqm", "peers", "peer_price_per_sqm")
+    return lookup(sales, benchmarks, [*peer_group, "day"]).select(
+        "stg_id", "price_per_sqm", "peers", "peer_price_per_sqm"
+    )
 
 
 def sales_against_asking(deals: DataFrame, listings: DataFrame) -> DataFrame:

@@ -82,7 +82,9 @@ def price_index(pairs: DataFrame) -> DataFrame:
 
     return (
         pairs.groupBy(
-            "currency_code", F.trunc("previous_date", "quarter").alias("bought"), F.trunc("sale_date", "quarter").alias("sold")
+            "currency_code",
+            F.trunc("previous_date", "quarter").alias("bought"),
+            F.trunc("sale_date", "quarter").alias("sold"),
         )
         .agg(F.count("*").alias("pairs"), F.sum(F.ln("sale_price") - F.ln("previous_price")).alias("log_gain"))
         .filter(F.col("bought") != F.col("sold"))
@@ -104,4 +106,5 @@ def rental_yields(deals: DataFrame) -> DataFrame:
     )
     group = ["currency_code", "year_number"]
     counts = yields.groupBy(*group).agg(F.count("*").alias("rentals"), F.count("gross_yield").alias("with_purchase"))
-    return lookup(counts, exact_quantiles(yields, group, "gross_yield", {"median_yield": 0.5}), group).drop("observations")
+    medians = exact_quantiles(yields, group, "gross_yield", {"median_yield": 0.5})
+    return lookup(counts, medians.drop("observations"), group)

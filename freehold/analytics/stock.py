@@ -21,9 +21,8 @@ def inventory_by_month(deals: DataFrame, homes: DataFrame, calendar: Calendar =
         .agg(*(F.count_if(F.col("event") == event).alias(event) for event in ("listed", "closed")))
     )
     so_far = Window.partitionBy(*location).orderBy("month_start")
-    return fill_months(monthly, location, through=monthly.select(F.max("month_start")).scalar()).withColumn(
-        "open_at_end", F.sum(F.col("listed") - F.col("closed")).over(so_far)
-    )
+    filled = fill_months(monthly, location, through=monthly.select(F.max("month_start")).scalar())
+    return filled.withColumn("open_at_end", F.sum(F.col("listed") - F.col("closed")).over(so_far))
 
 
 def survival_by_country(deals: DataFrame, homes: DataFrame, calendar: Calendar = CALENDAR) -> DataFrame:
@@ -36,7 +35,9 @@ def survival_by_country(deals: DataFrame, homes: DataFrame, calendar: Calendar =
         .groupBy("country_code", "listing_date", "closed_on")
         .count()
     )
-    last_day = F.greatest(deals.select(F.max("transaction_date")).scalar(), spells.select(F.max("listing_date")).scalar())
+    last_day = F.greatest(
+        deals.select(F.max("transaction_date")).scalar(), spells.select(F.max("listing_date")).scalar()
+    )
     country = Window.partitionBy("country_code")
     return (
         spells.withColumn("duration_days", F.datediff(F.coalesce("closed_on", last_day), "listing_date"))

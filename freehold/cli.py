@@ -90,7 +90,9 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True)
 
     def command(run, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
-        added = commands.add_parser(run.__name__.lstrip("_"), help=run.__doc__, description=run.__doc__, parents=parents)
+        added = commands.add_parser(
+            run.__name__.lstrip("_"), help=run.__doc__, description=run.__doc__, parents=parents
+        )
         added.set_defaults(run=run)
         return added
 

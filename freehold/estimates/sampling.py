@@ -18,9 +18,8 @@ def stratified_sample(rows: DataFrame, strata: Sequence[str], row_id: str, one_i
     partitioning play no part. Counting tickets per lot tells which lots can win; only their rows
     are shuffled and ranked.
     """
-    ticketed = rows.withColumn("ticket", F.xxhash64(row_id, F.lit(seed))).withColumn(
-        "lot", F.shiftright("ticket", 64 - _LOT_BITS)
-    )
+    ticket = F.xxhash64(row_id, F.lit(seed))
+    ticketed = rows.withColumns({"ticket": ticket, "lot": F.shiftright(ticket, 64 - _LOT_BITS)})
     stratum = Window.partitionBy(*strata)
     quota = F.ceil(F.col("stratum_rows") / one_in)
     winning_lots = (

@@ -71,9 +71,15 @@ def heavy_keys(rows: DataFrame, keys: Mapping[str, Column], min_share: float = 0
         .filter(F.isnotnull("key_id"))
         .withColumn("merge_group", F.pmod(F.xxhash64("key_id"), F.lit(_MERGE_GROUPS)))
         .groupBy("column_name", "merge_group")
-        .agg(F.count("*").alias("rows"), F.call_function("approx_top_k_accumulate", F.col("key_id"), tracked).alias("sketch"))
+        .agg(
+            F.count("*").alias("rows"),
+            F.call_function("approx_top_k_accumulate", F.col("key_id"), tracked).alias("sketch"),
+        )
         .groupBy("column_name")
-        .agg(F.sum("rows").alias("total_rows"), F.call_function("approx_top_k_estimate", merged, most_possible).alias("top"))
+        .agg(
+            F.sum("rows").alias("total_rows"),
+            F.call_function("approx_top_k_estimate", merged, most_possible).alias("top"),
+        )
         .select("column_name", F.inline("top").alias("key_id", "estimated_rows"), "total_rows")
         .filter(F.col("estimated_rows") >= F.col("total_rows") * min_share)
     )

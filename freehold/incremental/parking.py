@@ -44,7 +44,9 @@ def load_or_park(delivery: Staging, release: Release) -> None:
         lambda: _learn_ids(delivery.agents, KNOWN_AGENTS, release).withColumnRenamed("known_since", "rostered_on"),
     )
     arrived = conform(valid_deals(delivery.transactions).withColumn("arrived_on", utc_day("load_date")), PARKED_DEALS)
-    waiting = lookup(lookup(union_all([release.read(PARKED_DEALS), arrived]), properties, ["property_id"]), agents, ["agent_id"])
+    waiting = lookup(
+        lookup(union_all([release.read(PARKED_DEALS), arrived]), properties, ["property_id"]), agents, ["agent_id"]
+    )
     loadable = F.isnotnull("listed_on") & F.isnotnull("rostered_on")
     tried = materialize(waiting.withColumn("loaded_on", F.greatest("arrived_on", "listed_on", "rostered_on")))
     in_parallel(

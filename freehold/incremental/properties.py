@@ -64,7 +64,9 @@ def listing_versions(*deliveries: DataFrame) -> DataFrame:
 
     Rows are ordered by load date, then by the order of the tables given, then by ``stg_id``.
     """
-    rows = union_all(typed_listings(table).withColumn("table_no", F.lit(number)) for number, table in enumerate(deliveries))
+    rows = union_all(
+        typed_listings(table).withColumn("table_no", F.lit(number)) for number, table in enumerate(deliveries)
+    )
     offer = F.struct("asking_price", "status")
     order = ["load_date", "table_no", "stg_id"]
     return (

@@ -30,7 +30,9 @@ def upsert_dim_property(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def listing_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each property's asking price and status as versions with validity periods."""
-    versions = properties.listing_versions(*(read_table(spark, data_dir, table) for table in (STG_LISTINGS, LISTING_UPDATES)))
+    versions = properties.listing_versions(
+        *(read_table(spark, data_dir, table) for table in (STG_LISTINGS, LISTING_UPDATES))
+    )
     return Warehouse.scratch(spark).replace(properties.LISTING_HISTORY, versions)
 
 

@@ -33,7 +33,11 @@ SYNCED_AGENTS = Table(
 )
 
 _DIMENSION = Type1Dimension(
-    "agent_key", "agent_id", ("agent_name", "agency", "phone", "email", "active", "in_roster"), "inserted_on", "updated_on"
+    "agent_key",
+    "agent_id",
+    ("agent_name", "agency", "phone", "email", "active", "in_roster"),
+    "inserted_on",
+    "updated_on",
 )
 
 
@@ -57,7 +61,9 @@ def merge_roster(roster: DataFrame, day: date, release: Release) -> None:
     )
     absent = members.join(present, "agent_id", "left_anti").withColumn("in_roster", F.lit(False))
     changes = union_all(_DIMENSION.changes(rows, "agent_id", F.lit(day)) for rows in (present, absent))
-    changes, next_key = in_parallel(roster.sparkSession, partial(materialize, changes), partial(_DIMENSION.next_key, members))
+    changes, next_key = in_parallel(
+        roster.sparkSession, partial(materialize, changes), partial(_DIMENSION.next_key, members)
+    )
     release.replace(SYNCED_AGENTS, _DIMENSION.merge(members, changes, next_key))
 
 

@@ -32,7 +32,13 @@ CURRENT_DEALS = KeyedTable(
 )
 MONTHLY_TOTALS = Table(
     "monthly_totals",
-    {"month_start": "date", "currency_code": "string", "deals": "bigint", "total_value": "double", "max_price": "double"},
+    {
+        "month_start": "date",
+        "currency_code": "string",
+        "deals": "bigint",
+        "total_value": "double",
+        "max_price": "double",
+    },
 )
 
 
@@ -42,7 +48,9 @@ def merge_deals(transactions: DataFrame, release: Release) -> DataFrame:
     Returns the versions that competed: the delivery's best and the stored one for each of its ids.
     """
     deals = valid_deals(transactions).filter(F.isnotnull("transaction_id"))
-    versions = conform(deals.withColumns({"first_load_date": F.col("load_date"), "deliveries": F.lit(1)}), CURRENT_DEALS.table)
+    versions = conform(
+        deals.withColumns({"first_load_date": F.col("load_date"), "deliveries": F.lit(1)}), CURRENT_DEALS.table
+    )
     delivered = materialize(_current_versions(versions))
     edit = CURRENT_DEALS.edit(release, delivered)
     competing = union_all([edit.current, delivered])
@@ -80,4 +88,6 @@ def restate_months(transactions: DataFrame, release: Release) -> None:
             F.max("sale_price_local").alias("max_price"),
         )
     )
-    release.replace_parts(MONTHLY_TOTALS, totals, F.col("month_start").cast("string"), {day.isoformat() for day in touched})
+    release.replace_parts(
+        MONTHLY_TOTALS, totals, F.col("month_start").cast("string"), {day.isoformat() for day in touched}
+    )

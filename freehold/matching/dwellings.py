@@ -24,7 +24,9 @@ _TWINS = ["description", "size", "day"]
 
 def _describe(homes: DataFrame) -> DataFrame:
     """The homes that can match at all: a digest of what must be equal, the whole size and the listing day."""
-    complete = filter_required(homes, not_null=[*_COUNTS, "size_sqm", "listing_date"], not_blank=["city", "country_code"])
+    complete = filter_required(
+        homes, not_null=[*_COUNTS, "size_sqm", "listing_date"], not_blank=["city", "country_code"]
+    )
     description = F.struct(fold("city").alias("city"), fold("country_code").alias("country"), *_COUNTS, "amenity_set")
     return (
         complete.withColumn("amenity_set", amenity_set("amenities"))
@@ -71,7 +73,9 @@ def relisting_pairs(homes: DataFrame) -> DataFrame:
     for side in "ab":
         ids = members.select(F.col("twin_set").alias(f"set_{side}"), F.col("property_id").alias(f"property_id_{side}"))
         matches = matches.join(ids, f"set_{side}")
-    return matches.filter(F.col("property_id_a") < F.col("property_id_b")).select("property_id_a", "property_id_b", "days_apart")
+    return matches.filter(F.col("property_id_a") < F.col("property_id_b")).select(
+        "property_id_a", "property_id_b", "days_apart"
+    )
 
 
 def dwellings(homes: DataFrame) -> DataFrame:

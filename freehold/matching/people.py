@@ -25,5 +25,9 @@ def people(agents: DataFrame, switchboard_above: int = 10) -> DataFrame:
         .agg(F.count("*").alias("holders"), F.min("node").alias("first_holder"))
         .filter(F.col("holders").between(2, switchboard_above))
     )
-    links = lookup(holdings, personal, ["contact"], "inner").select(F.col("node").alias("a"), F.col("first_holder").alias("b"))
-    return connected_components(identified.select("node").distinct(), links).toDF("agent_id", "person_id", "person_size")
+    links = lookup(holdings, personal, ["contact"], "inner").select(
+        F.col("node").alias("a"), F.col("first_holder").alias("b")
+    )
+    return connected_components(identified.select("node").distinct(), links).toDF(
+        "agent_id", "person_id", "person_size"
+    )

@@ -30,7 +30,9 @@ def forecast_year(deals: DataFrame, year: int = 2025) -> DataFrame:
     country = Window.partitionBy("country_code")
     series = materialize(
         fill_months(monthly, ["country_code"], through=F.lit(date(year, 12, 1)))
-        .withColumns({"step": (F.year("month_start") - year) * 12 + F.month("month_start"), "month": F.month("month_start")})
+        .withColumns(
+            {"step": (F.year("month_start") - year) * 12 + F.month("month_start"), "month": F.month("month_start")}
+        )
         .withColumn("active_months", F.count_if(in_history & (F.col("actual_deals") > 0)).over(country))
         .filter(F.col("active_months") >= MIN_ACTIVE_MONTHS)
     )
@@ -38,7 +40,10 @@ def forecast_year(deals: DataFrame, year: int = 2025) -> DataFrame:
     season = F.coalesce("season", F.lit(1.0))
     recent_level = F.when(in_history & (step > -TREND_MONTHS), F.try_divide("actual_deals", season))
     damped_steps = DAMPING * (1 - F.pow(F.lit(DAMPING), step)) / (1 - DAMPING)
-    trend = F.regr_intercept(recent_level, step).over(country) + F.regr_slope(recent_level, step).over(country) * damped_steps
+    trend = (
+        F.regr_intercept(recent_level, step).over(country)
+        + F.regr_slope(recent_level, step).over(country) * damped_steps
+    )
     # The pattern has twelve rows.
     return (
         series.join(F.broadcast(_seasonal_pattern(series.filter(in_history))), "month", "left")

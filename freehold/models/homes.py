@@ -27,11 +27,12 @@ def value_homes(deals: DataFrame, homes: DataFrame) -> DataFrame:
     )
     sized = homes.filter(F.isnotnull("size_sqm")).drop("stg_id", "currency_code")
     currency = F.upper(clip_code("currency_code", CURRENCY_CODE_WIDTH))
+    traits = home_traits(trait("currency", currency), trait("market", currency, F.year("transaction_date")))
     described = materialize(
         with_home(sales, sized).select(
             *sales.drop("transaction_date").columns,
             (F.col("property_id") % HOLD_OUT_EVERY == 0).alias("held_out"),
-            home_traits(trait("currency", currency), trait("market", currency, F.year("transaction_date"))).alias("traits"),
+            traits.alias("traits"),
             "size_sqm",
         )
     )

@@ -17,7 +17,7 @@ _AXES = ["log_size", *PLAUSIBLE]
 
 
 def segment_homes(homes: DataFrame, segments: int = 6, seed: int = 0) -> DataFrame:
-    """Each plausible home's k-means ``segment``, from 1, and its ``distance`` to the segment's mean in standard units."""
+    """Each plausible home's k-means ``segment``, from 1, and its standardized ``distance`` to that one's mean."""
     plausible = homes.filter(F.isnotnull("size_sqm"))
     for name, bounds in PLAUSIBLE.items():
         plausible = plausible.filter(F.col(name).between(*bounds))
@@ -40,7 +40,9 @@ def segment_homes(homes: DataFrame, segments: int = 6, seed: int = 0) -> DataFra
     )
     distance = F.sqrt(reduce(add, ((F.col(axis) - F.col(f"mean_{axis}")) ** 2 for axis in _AXES)))
     # The means are one row per segment.
-    return assign(points).join(F.broadcast(means), "segment").select("property_id", "segment", distance.alias("distance"))
+    return (
+        assign(points).join(F.broadcast(means), "segment").select("property_id", "segment", distance.alias("distance"))
+    )
 
 
 def _standardize(points: DataFrame) -> DataFrame:

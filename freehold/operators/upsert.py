@@ -47,7 +47,11 @@ class Type1Dimension:
             .rows.filter(~content.eqNullSafe(F.col("before")))
             .drop("before")
         )
-        totals = {self.inserted: F.min_by(self.inserted, "arrival"), "arrival": F.min("arrival"), "revised": F.count("*") > 1}
+        totals = {
+            self.inserted: F.min_by(self.inserted, "arrival"),
+            "arrival": F.min("arrival"),
+            "revised": F.count("*") > 1,
+        }
         return last_per_key(differing, [self.natural_key], ["arrival"], **totals)
 
     def merge(self, members: DataFrame, changes: DataFrame, next_key: int) -> DataFrame:

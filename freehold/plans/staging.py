@@ -32,7 +32,9 @@ def load_feeds(lines: DataFrame, warehouse: Warehouse, run_time: datetime, feeds
     warehouse.ensure(schemas.LOAD_LOG, *map(staging_table, feeds))
     with logged_run(warehouse, "load_staging") as run:
         with warehouse.release() as release:
-            staged = in_parallel(warehouse.spark, *(partial(stage_feed, lines, feed, release, run_time) for feed in feeds))
+            staged = in_parallel(
+                warehouse.spark, *(partial(stage_feed, lines, feed, release, run_time) for feed in feeds)
+            )
         run.rows_loaded = union_all(rows.select("stg_id") for rows in staged).count()
     return run.rows_loaded
 

@@ -28,7 +28,9 @@ def commission_findings(deals: DataFrame) -> DataFrame:
     stated = F.col("commission_amount")
     expected = F.col("sale_price_local") * F.col("commission_pct") / 100
     tolerance = F.greatest(F.lit(COMMISSION_TOLERANCE), expected * COMMISSION_TOLERANCE_SHARE)
-    finding = F.when(stated.isNull(), "missing").when(stated == 0, "zero").when(stated < expected, "under").otherwise("over")
+    finding = (
+        F.when(stated.isNull(), "missing").when(stated == 0, "zero").when(stated < expected, "under").otherwise("over")
+    )
     return deals.filter(F.coalesce(F.abs(stated - expected) > tolerance, F.lit(True))).select(
         "stg_id",
         "agent_id",

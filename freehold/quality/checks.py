@@ -28,7 +28,13 @@ EXPECTED_FORMS = {
     TRANSACTIONS.name: {"transaction_id": "id", "property_id": "id", "agent_id": "id"},
 }
 
-_READERS = {"id": as_id, "number": as_number, "tinyint": as_tinyint, "smallint": as_smallint, "date": as_positional_date}
+_READERS = {
+    "id": as_id,
+    "number": as_number,
+    "tinyint": as_tinyint,
+    "smallint": as_smallint,
+    "date": as_positional_date,
+}
 
 
 class ConversionError(Exception):
@@ -63,15 +69,16 @@ def over_wide_values(staged: DataFrame, feed: Feed) -> DataFrame:
     """One row per value with more characters than its column's declared width."""
     values = (
         F.struct(
-            F.lit(name).alias("column_name"), F.lit(width).alias("declared_width"), F.length(name).alias("actual_length")
+            F.lit(name).alias("column_name"),
+            F.lit(width).alias("declared_width"),
+            F.length(name).alias("actual_length"),
         )
         for name, width in feed.widths.items()
     )
     # Counting bytes is free and rules out nearly every row before it is turned into one row per value.
     suspects = staged.filter(F.greatest(*(F.octet_length(name) > width for name, width in feed.widths.items())))
-    return suspects.select(F.lit(feed.table).alias("table_name"), "stg_id", F.inline(F.array(*values))).filter(
-        F.col("actual_length") > F.col("declared_width")
-    )
+    measured = suspects.select(F.lit(feed.table).alias("table_name"), "stg_id", F.inline(F.array(*values)))
+    return measured.filter(F.col("actual_length") > F.col("declared_width"))
 
 
 def malformed_values(staged: DataFrame, feed: Feed) -> DataFrame:
@@ -83,9 +90,8 @@ def malformed_values(staged: DataFrame, feed: Feed) -> DataFrame:
         )
         for name, form in EXPECTED_FORMS[feed.name].items()
     )
-    return staged.select(F.lit(feed.table).alias("table_name"), "stg_id", F.inline(F.array(*findings))).filter(
-        F.isnotnull("column_name")
-    )
+    tested = staged.select(F.lit(feed.table).alias("table_name"), "stg_id", F.inline(F.array(*findings)))
+    return tested.filter(F.isnotnull("column_name"))
 
 
 def convert_strictly(staged: DataFrame, feed: Feed) -> DataFrame:

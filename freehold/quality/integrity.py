@@ -56,7 +56,9 @@ def foreign_key_counts(staging: Staging, currency_names: DataFrame, calendar: Ca
             _values(one_row(currency_names.sparkSession), dict.fromkeys(used, F.lit(None))),
         ]
     )
-    per_value = values.groupBy("foreign_key", "value").agg(F.sum("uses").alias("uses"), F.bool_or("known").alias("known"))
+    per_value = values.groupBy("foreign_key", "value").agg(
+        F.sum("uses").alias("uses"), F.bool_or("known").alias("known")
+    )
     matched = F.isnotnull("value") & F.col("known")
     missed = F.isnotnull("value") & ~F.col("known")
 

@@ -11,7 +11,8 @@ from freehold.operators.frames import one_row, union_all
 def column_profile(staged: DataFrame, feed: Feed) -> DataFrame:
     """Gaps, padding, variety, length and the most common value of every raw column, from one scan."""
     cells = staged.select(F.posexplode(F.array(*feed.fields)).alias("place", "value"), F.lit(1).alias("rows"))
-    every_column = one_row(staged.sparkSession, rows=0).withColumn("place", F.explode(F.lit(list(range(len(feed.fields))))))
+    places = F.explode(F.sequence(F.lit(0), F.lit(len(feed.fields) - 1)))
+    every_column = one_row(staged.sparkSession, rows=0).withColumn("place", places)
     per_value = union_all([cells, every_column]).groupBy("place", "value").agg(F.sum("rows").alias("rows"))
 
     def rows_where(condition: Column) -> Column:

@@ -35,7 +35,9 @@ def check_strict_casts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact's six foreign keys, measured on all staged transactions before a load."""
-    return integrity.foreign_key_counts(Staging.from_folder(spark, data_dir), read_table(spark, data_dir, CURRENCY_NAMES))
+    return integrity.foreign_key_counts(
+        Staging.from_folder(spark, data_dir), read_table(spark, data_dir, CURRENCY_NAMES)
+    )
 
 
 def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:

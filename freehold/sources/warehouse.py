@@ -71,7 +71,9 @@ class Warehouse:
 
     def read(self, table: Table, parts: Collection[str] | None = None) -> DataFrame:
         """The table as published now, or only some of its parts. Later releases do not change the result."""
-        return self.scan(table, [folder for folder in self.folders(table) if parts is None or _part_of(folder) in parts])
+        return self.scan(
+            table, [folder for folder in self.folders(table) if parts is None or _part_of(folder) in parts]
+        )
 
     def read_all(self) -> dict[str, DataFrame]:
         """Every table that has been written, by name, all as of the same release."""

@@ -94,7 +94,9 @@ def screen_listings(marked: DataFrame) -> DataFrame:
     the fact reads it: it takes one-digit months and days, and has no stand-in for a missing date.
     """
     cleaned = marked.withColumns(
-        {name: read(f"raw.{name}") for name, read in _PROPERTY_READERS.items()} | {"listed_on": as_date("raw.listing_date")}
+        {name: read(f"raw.{name}") for name, read in _PROPERTY_READERS.items()} | {
+            "listed_on": as_date("raw.listing_date")
+        }
     )
     bad_count = F.greatest(*(is_malformed(f"raw.{name}", name) for name in _COUNT_READERS))
     requirements = {

@@ -42,7 +42,8 @@ def find_dimensions(transactions: DataFrame, lookups: FactLookups) -> DataFrame:
         {name: TRANSACTION_READERS[name](f"raw.{name}") for name in _NATURAL_KEYS}
     )
     hot_properties, hot_agents = in_parallel(
-        transactions.sparkSession, *(partial(find_hot_keys, keyed, key, "stg_id") for key in ("property_id", "agent_id"))
+        transactions.sparkSession,
+        *(partial(find_hot_keys, keyed, key, "stg_id") for key in ("property_id", "agent_id")),
     )
     with_property = lookup(keyed, lookups.properties, ["property_id"], hot=hot_properties)
     with_agent = lookup(with_property, lookups.agents, ["agent_id"], hot=hot_agents)

@@ -42,11 +42,15 @@ class Mart:
         """The mart straight from staging, doing only the part of the load that it needs."""
         shown = [FACT_SALES] if FACT_SALES.key in self.query else []
         star = StarBuild(staging, dense=shown, carry=PROPERTY_DETAILS)
-        return _run(star.spark, self.query.replace("{fact_sales}", "{property_sales}"), star.rows, property_sales=star.facts)
+        return _run(
+            star.spark, self.query.replace("{fact_sales}", "{property_sales}"), star.rows, property_sales=star.facts
+        )
 
 
 def _run(spark: SparkSession, query: str, read: Callable[[Table], DataFrame], **given: DataFrame) -> DataFrame:
-    return spark.sql(query, **given, **{table.name: read(table) for table in STAR_TABLES if f"{{{table.name}}}" in query})
+    return spark.sql(
+        query, **given, **{table.name: read(table) for table in STAR_TABLES if f"{{{table.name}}}" in query}
+    )
 
 
 SALES_BY_LOCATION = Mart(

@@ -27,6 +27,8 @@ def backfill(
     spark, job = warehouse.spark, None
     for in_delivery in delivery_filters(histories[0], position, deliveries):
         feeds = list(zip(histories, inboxes, strict=True))
-        in_parallel(spark, *(partial(rows.filter(in_delivery).write.parquet, inbox, mode="append") for rows, inbox in feeds))
+        in_parallel(
+            spark, *(partial(rows.filter(in_delivery).write.parquet, inbox, mode="append") for rows, inbox in feeds)
+        )
         job = job or define(*(spark.readStream.schema(rows.schema).parquet(inbox) for rows, inbox in feeds))
         job.catch_up(warehouse)

@@ -31,7 +31,10 @@ def stage_files(lines: DataFrame, feed: Feed) -> StreamJob:
     def load(batch: DataFrame, release: Release) -> None:
         run_time = now()
         screened = screen_lines(number_lines(batch), feed).withColumnRenamed("file_name", "source_file")
-        outputs = [(staged, split_fields(accepted(screened), feed)), (quarantine_table(staged.name), rejected(screened))]
+        outputs = [
+            (staged, split_fields(accepted(screened), feed)),
+            (quarantine_table(staged.name), rejected(screened)),
+        ]
         release.append_all([(table, conform(rows, table, run_time)) for table, rows in outputs])
 
     return StreamJob(staged.name, lines, load)

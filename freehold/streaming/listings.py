@@ -37,7 +37,13 @@ LISTING_STATE = KeyedTable(
 LAST_PRICES = KeyedTable(
     Table(
         "last_asking_prices",
-        {"property_id": "bigint", "currency_code": "string", "stg_id": "bigint", "new_price": "double", "cut_no": "bigint"},
+        {
+            "property_id": "bigint",
+            "currency_code": "string",
+            "stg_id": "bigint",
+            "new_price": "double",
+            "cut_no": "bigint",
+        },
     ),
     keys=("property_id", "currency_code"),
 )
@@ -114,7 +120,9 @@ def alert_price_cuts(listings: DataFrame) -> StreamJob:
     return StreamJob(PRICE_CUTS.name, offers, load)
 
 
-def match_deals(listings: DataFrame, transactions: DataFrame, days_before: int = 30, days_after: int = 180) -> StreamJob:
+def match_deals(
+    listings: DataFrame, transactions: DataFrame, days_before: int = 30, days_after: int = 180
+) -> StreamJob:
     """Append each pair of a listing and a deal of one property that were staged within the given days of each other.
 
     A pair is written by the batch that brings the later of its rows. Nothing expires, so one stream

@@ -65,5 +65,7 @@ def stream_price_cut_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_listing_deal_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listings paired with their property's deals, also when the deal arrives first."""
-    warehouse = _run(spark, data_dir, listings.match_deals, [STG_LISTINGS, STG_TRANSACTIONS], F.unix_micros("load_date"))
+    warehouse = _run(
+        spark, data_dir, listings.match_deals, [STG_LISTINGS, STG_TRANSACTIONS], F.unix_micros("load_date")
+    )
     return warehouse.read(listings.LISTING_DEAL_PAIRS)

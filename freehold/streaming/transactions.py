@@ -23,7 +23,8 @@ STREAMED_FACTS = Table(
 )
 STREAMED_REJECTS = rejects_table("rejected_transactions_streamed", STG_TRANSACTIONS)
 FACT_BATCH_LOG = Table(
-    "fact_batch_log", {"batch_id": "bigint", "load_date": "timestamp", "rows_loaded": "bigint", "rows_rejected": "bigint"}
+    "fact_batch_log",
+    {"batch_id": "bigint", "load_date": "timestamp", "rows_loaded": "bigint", "rows_rejected": "bigint"},
 )
 DISTINCT_TRANSACTIONS = Table("distinct_transactions", dict.fromkeys(TRANSACTIONS.fields, "string"))
 DAILY_USD_SALES = Table(
@@ -38,11 +39,22 @@ DAILY_USD_SALES = Table(
 )
 WEEKLY_SALES = Table(
     "weekly_sales",
-    {"week_start": "date", "currency_code": "string", "deals": "bigint", "total_value": "double", "late_deals": "bigint"},
+    {
+        "week_start": "date",
+        "currency_code": "string",
+        "deals": "bigint",
+        "total_value": "double",
+        "late_deals": "bigint",
+    },
 )
 LATE_DEALS = Table(
     "late_deals",
-    LINEAGE | {"transaction_id": "bigint", "transaction_date": "date", "currency_code": "string", "sale_price_local": "double"},
+    LINEAGE | {
+        "transaction_id": "bigint",
+        "transaction_date": "date",
+        "currency_code": "string",
+        "sale_price_local": "double",
+    },
 )
 
 
@@ -104,7 +116,7 @@ def total_in_usd(transactions: DataFrame, rates_by_day: DataFrame) -> StreamJob:
 
 
 def total_by_week(transactions: DataFrame, allowed_lag_days: int = 30) -> StreamJob:
-    """Keep totals per week and currency, setting aside deals that were staged over ``allowed_lag_days`` after their date.
+    """Keep totals per week and currency, setting aside deals staged over ``allowed_lag_days`` after their date.
 
     Lateness is a property of the row. A watermark would make it depend on what else has arrived.
     """
@@ -118,7 +130,11 @@ def total_by_week(transactions: DataFrame, allowed_lag_days: int = 30) -> Stream
     def load(batch: DataFrame, release: Release) -> None:
         deals = materialize(batch)
         added = deals.withColumns({"week_start": week_start("transaction_date"), **measures}).select(*keys, *measures)
-        totals = union_all([release.read(WEEKLY_SALES), added]).groupBy(*keys).agg(*(F.sum(name).alias(name) for name in measures))
+        totals = (
+            union_all([release.read(WEEKLY_SALES), added])
+            .groupBy(*keys)
+            .agg(*(F.sum(name).alias(name) for name in measures))
+        )
         in_parallel(
             release.warehouse.spark,
             lambda: release.replace(WEEKLY_SALES, totals),

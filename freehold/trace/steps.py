@@ -25,7 +25,9 @@ def lookup_effect(rows: DataFrame, dimension: DataFrame, natural_key: Sequence[s
 
 def outcomes_by_file(screened: DataFrame) -> DataFrame:
     """How many rows of each delivered file were accepted, and how many were rejected for each reason."""
-    return rule_effect(screened.withColumn("outcome", F.coalesce("reason", F.lit("accepted"))), ["source_file", "outcome"])
+    return rule_effect(
+        screened.withColumn("outcome", F.coalesce("reason", F.lit("accepted"))), ["source_file", "outcome"]
+    )
 
 
 def listed_transactions(staging: Staging) -> DataFrame:

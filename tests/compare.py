@@ -34,7 +34,10 @@ def assert_same_rows(actual: DataFrame | Iterable[tuple], expected: DataFrame |
 
 
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
-    return [(field.name, "timestamp" if pa.types.is_timestamp(field.type) else str(field.type)) for field in table.schema]
+    return [
+        (field.name, "timestamp" if pa.types.is_timestamp(field.type) else str(field.type))
+        for field in table.schema
+    ]
 
 
 def _tuples(table: pa.Table) -> list[tuple]:

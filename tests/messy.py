@@ -59,7 +59,9 @@ class _Maker:
 
     def spoil(self, row: dict, share: float = 0.03) -> dict:
         return {
-            name: self.random.choice(_ANY_FIELD + _ODD_VALUES.get(name, []) * 2) if self.random.random() < share else value
+            name: self.random.choice(
+                _ANY_FIELD + _ODD_VALUES.get(name, []) * 2
+            ) if self.random.random() < share else value
             for name, value in row.items()
         }
 
@@ -138,7 +140,14 @@ class _Maker:
             for name, count in ((f"{feed.name} é+1.csv", 40), (f"_{feed.name}/B%.csv", 120), (f"{feed.name}.csv", 0)):
                 texts = file_text(feed, [make() for _ in range(count)]).split("\n")
                 if count:
-                    texts[5:5] = [None, "", texts[0], f'"{texts[1]}', texts[2][:20], feed.separator * (len(feed.fields) - 1)]
+                    texts[5:5] = [
+                        None,
+                        "",
+                        texts[0],
+                        f'"{texts[1]}',
+                        texts[2][:20],
+                        feed.separator * (len(feed.fields) - 1),
+                    ]
                 lines += [
                     {"file_name": name, "line_no": number, "feed": feed.name, "line_text": text}
                     for number, text in enumerate(texts, start=1)
@@ -147,12 +156,19 @@ class _Maker:
         return [line | {"landed_at": at("2026-07-01")} for line in self.random.sample(lines, len(lines))]
 
     def payloads(self) -> list[dict]:
-        good = {"base": "USD", "date": "2026/1/5", "rates": {"GBP": 0.79, "aed": "3.6", "A": 0, "B": None, "C": [1], "": 2}}
+        good = {
+            "base": "USD",
+            "date": "2026/1/5",
+            "rates": {"GBP": 0.79, "aed": "3.6", "A": 0, "B": None, "C": [1], "": 2},
+        }
         text = json.dumps(good)
         bodies = [text, json.dumps(good | {"note": {"base": 1}}, indent=1), None, "", "<html>", text[:-1], f"{text} x"]
         bodies += [f"{text},{text}", f"[{text}]", text.replace('"', "'"), text.replace("base", "Base"), "null"]
         bodies += [json.dumps(good | {name: value}) for name in good for value in (None, 1, " ", [], {})]
-        rows = [{"payload_id": number, "fetched_at": at("2026-01-05"), "body": body} for number, body in enumerate(bodies)]
+        rows = [
+            {"payload_id": number, "fetched_at": at("2026-01-05"), "body": body}
+            for number, body in enumerate(bodies)
+        ]
         return rows + rows[:3]
 
     def log_entry(self, number: int) -> dict:

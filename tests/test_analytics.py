@@ -55,8 +55,12 @@ def test_bundles_are_all_the_frequent_subsets(spark, tmp_path, homes):
 
 def test_referrals_link_the_first_lister_to_the_closer(spark, tmp_path):
     listings = [listing(agent_id="1"), listing(agent_id="9"), listing(property_id="2", agent_id="x")]
-    transactions = [transaction(agent_id=closer) for closer in ("2", "2", "2", "3", "1", None)] + [transaction(property_id="2")]
-    result = queries.agent_referral_rank(spark, write_tables(tmp_path, stg_listings=listings, stg_transactions=transactions))
+    transactions = [transaction(agent_id=closer) for closer in ("2", "2", "2", "3", "1", None)] + [
+        transaction(property_id="2")
+    ]
+    result = queries.agent_referral_rank(
+        spark, write_tables(tmp_path, stg_listings=listings, stg_transactions=transactions)
+    )
     scores = np.full(3, 1 / 3)
     for _ in range(20):
         scores = 0.05 + 0.85 * (scores[0] * np.array([0, 0.75, 0.25]) + scores[1:].sum() / 3)
@@ -81,10 +85,14 @@ def test_comparables_equal_the_all_pairs_search(spark, tmp_path, homes, sizes, s
         return (date(2021, 1, 1) + timedelta(days=random.randrange(days))).isoformat()
 
     listings = [
-        listing(property_id=str(key), size_sqm=str(40 + random.random() * sizes), listing_date=day()) for key in range(homes)
+        listing(property_id=str(key), size_sqm=str(40 + random.random() * sizes), listing_date=day()) for key in range(
+            homes
+        )
     ]
     transactions = [
-        transaction(property_id=str(random.choice([0, random.randrange(homes)])), transaction_date=day()) for _ in range(sales)
+        transaction(
+            property_id=str(random.choice([0, random.randrange(homes)])), transaction_date=day()
+        ) for _ in range(sales)
     ]
     folder = write_tables(tmp_path, stg_listings=listings, stg_transactions=transactions)
     assert_matches_sql(queries.nearest_comparables(spark, folder), statement("nearest_comparables"), folder)

@@ -19,7 +19,10 @@ from tests.rows import transaction, write_tables
 def many_ids_dir(tmp_path_factory):
     """More distinct ids than the sketches can hold exactly, with some near the threshold for heavy keys."""
     random = Random(1)
-    keys = [key for key, rows in {1: 40_000, 2: 243, 3: 119}.items() for _ in range(rows)] + random.sample(range(10**12), 80_000)
+    keys = (
+        [key for key, rows in {1: 40_000, 2: 243, 3: 119}.items() for _ in range(rows)]
+        + random.sample(range(10**12), 80_000)
+    )
     rows = [
         transaction(
             property_id=str(key),
@@ -54,7 +57,8 @@ def test_distinct_counts(spark, folder):
 
 
 def test_price_quantiles(spark, folder):
-    sql = """SELECT currency_code, transaction_type, year_number, count(*), list(sale_price_local ORDER BY sale_price_local)
+    sql = """SELECT currency_code, transaction_type, year_number, count(*),
+                    list(sale_price_local ORDER BY sale_price_local)
              FROM $valid_deals GROUP BY ALL"""
     expected = {row[:4]: row[4] for row in exact(sql, folder)}
     estimates = {tuple(row[:4]): row[4:] for row in queries.approx_price_quantiles(spark, folder).collect()}
@@ -69,7 +73,9 @@ def test_price_quantiles(spark, folder):
 
 @pytest.mark.parametrize("name", ["agent_id", "property_id"])
 def test_heavy_keys(spark, folder, name):
-    counts = dict(exact(f"SELECT {name}, count(*) FROM $typed_transactions WHERE {name} IS NOT NULL GROUP BY ALL", folder))
+    counts = dict(
+        exact(f"SELECT {name}, count(*) FROM $typed_transactions WHERE {name} IS NOT NULL GROUP BY ALL", folder)
+    )
     total = sum(counts.values())
     reported = [row for row in queries.approx_heavy_keys(spark, folder).collect() if row.column_name == name]
     assert {key for key, rows in counts.items() if rows >= 0.002 * total} <= {row.key_id for row in reported}
@@ -80,11 +86,16 @@ def test_heavy_keys(spark, folder, name):
 
 def test_the_audit_sample_has_exact_sizes_and_no_bias(spark, folder):
     strata = defaultdict(dict)
-    for stg_id, *stratum, price in exact("SELECT stg_id, country_code, transaction_type, sale_price_local FROM $valid_deals", folder):
+    for stg_id, *stratum, price in exact(
+        "SELECT stg_id, country_code, transaction_type, sale_price_local FROM $valid_deals", folder
+    ):
         strata[tuple(stratum)][stg_id] = price
     sample = queries.audit_sample(spark, folder).collect()
     drawn = Counter(tuple(row[1:3]) for row in set(sample))
-    assert len(sample) == drawn.total() and drawn == {stratum: math.ceil(len(deals) / 20) for stratum, deals in strata.items()}
+    assert len(sample) == drawn.total() and drawn == {
+        stratum: math.ceil(len(deals) / 20)
+        for stratum, deals in strata.items()
+    }
     for row in sample:
         deals = strata[row[1:3]]
         assert row[3:] == (deals[row.stg_id], len(deals), len(deals) / drawn[row[1:3]])

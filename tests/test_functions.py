@@ -32,10 +32,21 @@ RULES = {
     parsing.as_positional_date: dict.fromkeys(["2024.01.05", "2024😀01\n05", "2024-01-05 00:00"], date(2024, 1, 5))
     | dict.fromkeys(["2024-1-5", " 2024-01-05", "2024-02-30", "0000-01-01", "", None]),
     parsing.is_blank: {None: True, "": True, "  ": True, "\t": False, " ": False, " x ": False},
-    cleaning.clean_property_type: {" apartmnt ": "Apartment", "Vlla": "Villa", "Availble": "Apartment", " loft ": "loft"},
+    cleaning.clean_property_type: {
+        " apartmnt ": "Apartment",
+        "Vlla": "Villa",
+        "Availble": "Apartment",
+        " loft ": "loft",
+    },
     cleaning.clean_status: {"SOLD": "Sold", "availble": "Available", "AVAILABLE": "AVAILABLE", None: None},
-    cleaning.clean_payment_method: {" bank transfer ": "Bank Transfer", "Instalment": "Installment", "Cash\t": "Cash\t"},
-    cleaning.clean_flag: dict.fromkeys(["Y", "yes", "1", " true ", None], True) | dict.fromkeys(["N", "maybe", ""], False),
+    cleaning.clean_payment_method: {
+        " bank transfer ": "Bank Transfer",
+        "Instalment": "Installment",
+        "Cash\t": "Cash\t",
+    },
+    cleaning.clean_flag: dict.fromkeys(["Y", "yes", "1", " true ", None], True) | dict.fromkeys(
+        ["N", "maybe", ""], False
+    ),
     cleaning.clean_phone: {None: "", " N/A ": "", "n/a": "n/a", " 12 ": " 12 "},
     cleaning.clean_dimension_date: {None: date(1900, 1, 1), "": None, "2024/01/05": date(2024, 1, 5)},
     cleaning.country_name: {"UK": "United Kingdom", "UAE": "UAE", "us": "Unknown", None: "Unknown"},
@@ -67,7 +78,10 @@ def test_price_per_area_equals_decimal_arithmetic(spark):
     areas = [Decimal(random.randint(-9999, 9999) or 1) / 10 for _ in range(3000)]
     halves = [area * (random.randint(0, 10**7) + Decimal("0.5")) / 100 for area in areas]
     prices = [half + random.choice([0, 0, 1, -1, 7000]) * Decimal("0.0001") for half in halves]
-    expected = [float((price / area).quantize(Decimal("0.01"), ROUND_HALF_UP)) for price, area in zip(prices, areas, strict=True)]
+    expected = [
+        float((price / area).quantize(Decimal("0.01"), ROUND_HALF_UP))
+        for price, area in zip(prices, areas, strict=True)
+    ]
     assert apply(spark, price_per_area, list(map(float, prices)), list(map(float, areas))) == expected
 
 
@@ -86,7 +100,9 @@ def test_strict_decoding_agrees_with_python(spark, charset):
             return None
 
     contents = [bytes([65, byte]) for byte in range(256)] + ["é€😀�".encode(), b"\xed\xa0\x80", b"\xc0\xaf", b""]
-    assert apply(spark, lambda content: decode_strictly(content, F.lit(charset)), contents) == list(map(decode, contents))
+    assert apply(spark, lambda content: decode_strictly(content, F.lit(charset)), contents) == list(
+        map(decode, contents)
+    )
 
 
 def test_lenient_decoding_marks_bad_bytes_and_refuses_unknown_charsets(spark):

@@ -18,10 +18,14 @@ from tests.rows import agent, at, frame, listing, staging, transaction, values
 
 @pytest.mark.parametrize("deliveries", [1, 5])
 def test_the_property_upsert_does_not_depend_on_the_cuts(spark, messy_dir, warehouse, deliveries):
-    warehouse.apply_once(Batch("seed"), partial(properties.seed_properties, read_table(spark, messy_dir, schemas.STG_LISTINGS)))
+    warehouse.apply_once(
+        Batch("seed"), partial(properties.seed_properties, read_table(spark, messy_dir, schemas.STG_LISTINGS))
+    )
     updates = read_table(spark, messy_dir, schemas.LISTING_UPDATES)
     for number, condition in [*enumerate(delivery_filters(updates, F.col("stg_id"), deliveries))] * 2:
-        warehouse.apply_once(Batch(f"delivery {number}"), partial(properties.upsert_properties, updates.filter(condition)))
+        warehouse.apply_once(
+            Batch(f"delivery {number}"), partial(properties.upsert_properties, updates.filter(condition))
+        )
     assert_matches_sql(warehouse.read(properties.CURRENT_PROPERTIES.table), statement("upsert_dim_property"), messy_dir)
 
 
@@ -37,8 +41,11 @@ def test_only_a_real_change_moves_the_update_date(spark, warehouse):
         listing(property_id="2", load_date=at("2026-01-06")),
         listing(property_id="2", load_date=at("2026-01-07")),
     ]
-    warehouse.apply_once(Batch("updates"), partial(properties.upsert_properties, frame(spark, schemas.LISTING_UPDATES, updates)))
-    assert values(warehouse.read(properties.CURRENT_PROPERTIES.table), "property_key", "property_id", "dwh_update_date") == [
+    warehouse.apply_once(
+        Batch("updates"), partial(properties.upsert_properties, frame(spark, schemas.LISTING_UPDATES, updates))
+    )
+    members = warehouse.read(properties.CURRENT_PROPERTIES.table)
+    assert values(members, "property_key", "property_id", "dwh_update_date") == [
         (1, 1, at("2025-01-01")),
         (2, 2, at("2026-01-06")),
         (3, 9, at("2026-01-01")),
@@ -64,14 +71,20 @@ def test_deliveries_of_transactions_may_come_in_any_order_and_twice(spark, messy
     history = read_table(spark, messy_dir, schemas.STG_TRANSACTIONS)
     conditions = delivery_filters(history, F.hash("stg_id"), 4)
     for number in (3, 0, 3, 2, 1, 0):
-        warehouse.apply_once(Batch(f"delivery {number}"), partial(transactions.restate_months, history.filter(conditions[number])))
-    assert_matches_sql(warehouse.read(transactions.CURRENT_DEALS.table), statement("merge_transaction_corrections"), messy_dir)
+        warehouse.apply_once(
+            Batch(f"delivery {number}"), partial(transactions.restate_months, history.filter(conditions[number]))
+        )
+    assert_matches_sql(
+        warehouse.read(transactions.CURRENT_DEALS.table), statement("merge_transaction_corrections"), messy_dir
+    )
     assert_matches_sql(warehouse.read(transactions.MONTHLY_TOTALS), statement("monthly_totals_incremental"), messy_dir)
 
 
 def test_a_correction_restates_only_its_months_and_can_empty_one(spark, warehouse):
     def deliver(name: str, *rows: dict) -> set[str]:
-        warehouse.apply_once(Batch(name), partial(transactions.restate_months, frame(spark, schemas.STG_TRANSACTIONS, rows)))
+        warehouse.apply_once(
+            Batch(name), partial(transactions.restate_months, frame(spark, schemas.STG_TRANSACTIONS, rows))
+        )
         return set(warehouse.folders(transactions.MONTHLY_TOTALS))
 
     before = deliver("first", transaction(), transaction(transaction_id="101", transaction_date="2024-05-09"))

@@ -28,7 +28,9 @@ def test_pairs_and_dwellings_at_the_edges_of_the_tolerances(spark, tmp_path):
         listing(
             property_id=str(key),
             size_sqm=str(random.randint(500, 800) / 10),
-            listing_date=(date(1969, 1, 1) + timedelta(days=90 * random.randrange(30) + random.randint(0, 1))).isoformat(),
+            listing_date=(
+                date(1969, 1, 1) + timedelta(days=90 * random.randrange(30) + random.randint(0, 1))
+            ).isoformat(),
         )
         for key in random.sample(range(10**6), 220)
     ]
@@ -39,10 +41,15 @@ def test_pairs_and_dwellings_at_the_edges_of_the_tolerances(spark, tmp_path):
 
 def test_a_huge_estate_of_equal_homes_is_one_dwelling_without_listing_its_pairs(spark, tmp_path):
     folder = write_tables(tmp_path, stg_listings=[listing(property_id=str(key)) for key in range(5, 60_005)])
-    assert values(queries.dwelling_clusters(spark, folder).drop("property_id").distinct(), "dwelling_id", "dwelling_size") == [(5, 60_000)]
+    assert values(
+        queries.dwelling_clusters(spark, folder).drop("property_id").distinct(), "dwelling_id", "dwelling_size"
+    ) == [(5, 60_000)]
 
 
 def test_a_contact_links_ten_ids_but_not_eleven(spark, tmp_path):
-    agents = [agent(agent_id=str(key), phone="999 111 1111" if key < 10 else "999 222 2222", email=None) for key in range(21)]
+    agents = [
+        agent(agent_id=str(key), phone="999 111 1111" if key < 10 else "999 222 2222", email=None)
+        for key in range(21)
+    ]
     result = queries.agent_identity_clusters(spark, write_tables(tmp_path, stg_agents=agents * 2))
     assert values(result, "person_size", by="agent_id") == [10] * 10 + [1] * 11

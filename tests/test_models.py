@@ -19,7 +19,8 @@ from tests.rows import listing, transaction, values, write_tables
 SCORED_ROWS = {
     "sale_price_model": (
         "predicted_price",
-        """SELECT deal.stg_id, property_id, deal.currency_code, sale_price_local AS sale_price, property_id % 5 = 0 AS held_out
+        """SELECT deal.stg_id, property_id, deal.currency_code, sale_price_local AS sale_price,
+                  property_id % 5 = 0 AS held_out
            FROM $valid_deals AS deal JOIN $first_listings USING (property_id)
            WHERE transaction_type = 'Sale' AND deal.currency_code <> '' AND size_sqm > 0""",
     ),
@@ -31,7 +32,8 @@ SCORED_ROWS = {
     ),
     "quick_deal_model": (
         "probability",
-        """SELECT property_id, (closed_on - listing_date <= 90) IS TRUE AS closed_in_90_days, year(listing_date) = 2025 AS held_out
+        """SELECT property_id, (closed_on - listing_date <= 90) IS TRUE AS closed_in_90_days,
+                  year(listing_date) = 2025 AS held_out
            FROM $listing_spells WHERE listing_date <= DATE '2025-09-30'""",
     ),
 }
@@ -52,7 +54,9 @@ def test_every_odd_row_gets_a_usable_estimate(spark, messy_dir, name):
 def test_valuations_beat_the_median_price_by_far(spark, data_dir):
     rows = queries.sale_price_model(spark, data_dir).toPandas()
     training, held = rows[~rows.held_out], rows[rows.held_out]
-    medians = held.currency_code.map(training.groupby("currency_code").sale_price.median()).fillna(training.sale_price.median())
+    medians = held.currency_code.map(training.groupby("currency_code").sale_price.median()).fillna(
+        training.sale_price.median()
+    )
     assert median_log_error(held.predicted_price, held.sale_price) <= 0.25 * median_log_error(medians, held.sale_price)
 
 
@@ -75,10 +79,18 @@ def test_held_out_answers_do_not_reach_the_models(spark, messy_dir):
     pairs = {
         "predicted_price": (
             value_homes(deals, homes),
-            value_homes(deals.withColumn("sale_price_local", F.col("sale_price_local") * scale), homes.drop("asking_price")),
+            value_homes(
+                deals.withColumn("sale_price_local", F.col("sale_price_local") * scale), homes.drop("asking_price")
+            ),
+        ),
+        "estimated_size": (
+            estimate_sizes(homes),
+            estimate_sizes(homes.withColumn("size_sqm", F.col("size_sqm") * scale)),
+        ),
+        "probability": (
+            quick_deal_chances(deals, homes),
+            quick_deal_chances(deals.join(old_homes, "property_id", "semi"), homes),
         ),
-        "estimated_size": (estimate_sizes(homes), estimate_sizes(homes.withColumn("size_sqm", F.col("size_sqm") * scale))),
-        "probability": (quick_deal_chances(deals, homes), quick_deal_chances(deals.join(old_homes, "property_id", "semi"), homes)),
     }
     for estimate, (plain, altered) in pairs.items():
         key = plain.columns[0]
@@ -96,7 +108,8 @@ def test_models_with_next_to_nothing_to_learn_from(spark, tmp_path):
 
 def segmented_points(spark, folder: str) -> tuple[pd.DataFrame, pd.DataFrame]:
     sql = """SELECT property_id, ln(size_sqm), bedrooms, bathrooms, year_built FROM $first_listings
-             WHERE size_sqm > 0 AND bedrooms BETWEEN 0 AND 20 AND bathrooms BETWEEN 0 AND 20 AND year_built BETWEEN 1800 AND 2026"""
+             WHERE size_sqm > 0 AND bedrooms BETWEEN 0 AND 20 AND bathrooms BETWEEN 0 AND 20
+               AND year_built BETWEEN 1800 AND 2026"""
     raw = run_sql(expand(sql), folder).to_pandas().set_index("property_id").sort_index()
     points = ((raw - raw.mean()) / raw.std(ddof=0)).fillna(0)
     return points, queries.property_segments(spark, folder).toPandas().set_index("property_id").sort_index()
@@ -120,10 +133,15 @@ def test_segment_distances_are_to_the_true_means(spark, messy_dir):
 
 def test_the_forecast_beats_repeating_last_year(spark, data_dir):
     sql = "SELECT country_code, month_start, count(*) AS deals FROM $valid_deals GROUP BY ALL"
-    counts = {(row["country_code"], row["month_start"]): row["deals"] for row in run_sql(expand(sql), data_dir).to_pylist()}
+    counts = {
+        (row["country_code"], row["month_start"]): row["deals"]
+        for row in run_sql(expand(sql), data_dir).to_pylist()
+    }
     rows = queries.monthly_deal_forecast(spark, data_dir).collect()
     assert len(rows) == 5 * 12 and all(row.actual_deals == counts.get(row[:2], 0) for row in rows)
-    naive = sum(abs(row.actual_deals - counts.get((row.country_code, row.month_start.replace(year=2024)), 0)) for row in rows)
+    naive = sum(
+        abs(row.actual_deals - counts.get((row.country_code, row.month_start.replace(year=2024)), 0)) for row in rows
+    )
     assert sum(abs(row.actual_deals - row.forecast_deals) for row in rows) < 0.8 * naive
 
 
@@ -137,5 +155,9 @@ def test_the_forecast_needs_two_years_and_never_looks_ahead(spark):
     ]
     blind, sighted = (values(forecast, "country_code", "month_start", "forecast_deals") for forecast in forecasts)
     assert blind == sighted
-    assert [row[:2] for row in blind] == [(name, date(2025, month, 1)) for name in ("ended", "steady") for month in range(1, 13)]
+    assert [row[:2] for row in blind] == [
+        (name, date(2025, month, 1))
+        for name in ("ended", "steady")
+        for month in range(1, 13)
+    ]
     assert all(0 <= row[2] < 0.5 for row in blind[:12]) and all(3.5 < row[2] < 4.5 for row in blind[12:])

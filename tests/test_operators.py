@@ -16,7 +16,13 @@ from pyspark.sql import functions as F
 from freehold.operators.constraints import ConstraintError, constraint_report, enforce_constraints
 from freehold.operators.dedup import first_per_key, last_per_key, mark_first, top_per_key
 from freehold.operators.deliveries import delivery_filters
-from freehold.operators.execution import CHECKPOINT_SETTING, SMALL_TASK_SETTING, in_parallel, scratch_folder, shared_folder
+from freehold.operators.execution import (
+    CHECKPOINT_SETTING,
+    SMALL_TASK_SETTING,
+    in_parallel,
+    scratch_folder,
+    shared_folder,
+)
 from freehold.operators.frames import conform
 from freehold.operators.graphs import connected_components, page_rank
 from freehold.operators.joins import find_hot_keys, lookup
@@ -38,7 +44,7 @@ def any_size(request):
 
 
 def skewed_rows(count: int = 600, seed: int = 1) -> list[tuple]:
-    """(key, position, value), where one key has half of the rows, a key can be null, and so can long spans of values."""
+    """(key, position, value). One key has half of the rows; a key can be null, and so can long spans of values."""
     random = Random(seed)
     keys = ["hot"] * 30 + [None] * 5 + [f"key {number}" for number in range(25)]
     return [
@@ -69,14 +75,18 @@ def test_first_and_last_per_key_keep_nulls_of_the_chosen_row(spark):
     frame = skewed_frame(spark, rows)
     assert_same_rows(first_per_key(frame, ["key"], ["position"]), [group[0] for group in by_key(rows)])
     assert_same_rows(
-        last_per_key(frame, ["key"], ["position", "key"], rows=F.count("*")), [(*group[-1], len(group)) for group in by_key(rows)]
+        last_per_key(frame, ["key"], ["position", "key"], rows=F.count("*")),
+        [(*group[-1], len(group)) for group in by_key(rows)],
     )
 
 
 def test_mark_first_keeps_every_row(spark):
     rows = skewed_rows()
     expected = [(*row, row == group[0]) for group in by_key(rows) for row in group]
-    assert_same_rows(mark_first(skewed_frame(spark, rows), ["key"], "position").select("key", "position", "value", "is_first"), expected)
+    assert_same_rows(
+        mark_first(skewed_frame(spark, rows), ["key"], "position").select("key", "position", "value", "is_first"),
+        expected,
+    )
 
 
 def test_top_per_key_limits_before_the_shuffle(spark, capsys):
@@ -123,7 +133,9 @@ def test_lookup_lets_adaptive_execution_split_a_hot_key(spark, as_if_large, conf
     configure("spark.sql.adaptive.forceOptimizeSkewedJoin", False)
     configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
     configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
-    rows = spark.range(0, 30_000, numPartitions=8).withColumn("key", F.when(F.col("id") % 10 == 0, F.col("id")).otherwise(1))
+    rows = spark.range(0, 30_000, numPartitions=8).withColumn(
+        "key", F.when(F.col("id") % 10 == 0, F.col("id")).otherwise(1)
+    )
     table = spark.range(30_000).groupBy(F.col("id").alias("key")).agg(F.max("id").alias("found"))
     joined = lookup(rows, table, ["key"])
     assert "skew=true" in final_plan(joined, capsys)
@@ -155,7 +167,9 @@ def test_a_hot_group_is_spread_over_tasks(spark, as_if_large, configure):
     configure("spark.sql.adaptive.coalescePartitions.enabled", False)
     rows = spark.range(20_000).withColumn("key", F.lit("only"))
     numbered = ordered_groups(rows, ["key"], ["id"]).running_sum("number", F.lit(1)).rows
-    per_task = numbered.groupBy(F.spark_partition_id()).agg(F.count_if(F.col("number") == F.col("id") + 1).alias("right"))
+    per_task = numbered.groupBy(F.spark_partition_id()).agg(
+        F.count_if(F.col("number") == F.col("id") + 1).alias("right")
+    )
     counts = values(per_task, "right")
     assert sum(counts) == 20_000 and max(counts) < 20_000 / 3
 
@@ -189,7 +203,10 @@ def test_exact_quantiles(spark, any_size):
     rows = [(key, value) for key, numbers in groups.items() for value in [*numbers, None]] + [("nulls", None)]
     fractions = {"low": 0.0, "p10": 0.1, "median": 0.5, "high": 1.0}
     result = exact_quantiles(spark.createDataFrame(rows, "key string, value double"), ["key"], "value", fractions)
-    expected = [(key, len(numbers), *map(float, np.quantile(numbers, list(fractions.values())))) for key, numbers in groups.items()]
+    expected = [
+        (key, len(numbers), *map(float, np.quantile(numbers, list(fractions.values()))))
+        for key, numbers in groups.items()
+    ]
     assert_same_rows(result, expected)
     assert result.filter(F.col("key") == "narrow").first()["high"] == max(groups["narrow"])
 
@@ -198,13 +215,18 @@ def test_connected_components_follow_long_chains_and_hubs(spark, any_size):
     random = Random(1)
     nodes = random.sample(range(-500, 10**6), 600)
     chain, hub, tangle = nodes[:200], nodes[200:400], nodes[400:580]
-    links = [*pairwise(chain), *((max(hub), node) for node in hub), *(tuple(random.choices(tangle, k=2)) for _ in range(120))]
+    links = [
+        *pairwise(chain),
+        *((max(hub), node) for node in hub),
+        *(tuple(random.choices(tangle, k=2)) for _ in range(120)),
+    ]
     component = {node: {node} for node in nodes}
     for a, b in links:
         merged = component[a] | component[b]
         component.update(dict.fromkeys(merged, merged))
     result = connected_components(
-        spark.createDataFrame([(node,) for node in nodes], "node bigint"), spark.createDataFrame(links, "a bigint, b bigint")
+        spark.createDataFrame([(node,) for node in nodes], "node bigint"),
+        spark.createDataFrame(links, "a bigint, b bigint"),
     )
     assert_same_rows(result, [(node, min(members), len(members)) for node, members in component.items()])
 
@@ -222,13 +244,17 @@ def test_page_rank_equals_the_matrix_iteration(spark, monkeypatch, iterations):
     for _ in range(iterations):
         scores = 0.15 / len(nodes) + 0.85 * scores @ moves
 
-    links = spark.createDataFrame([(*link, weight) for link, weight in weights.items()], "source bigint, target bigint, weight bigint")
+    links = spark.createDataFrame(
+        [(*link, weight) for link, weight in weights.items()], "source bigint, target bigint, weight bigint"
+    )
     expected = zip(nodes, map(int, matrix.sum(axis=0)), map(int, outgoing[:, 0]), map(float, scores), strict=True)
     assert_same_rows(page_rank(links, iterations), expected)
 
 
 def test_fill_months(spark):
-    monthly = spark.createDataFrame([(None, date(2024, 11, 1), 3), (None, date(2025, 1, 1), 5)], "key string, month_start date, n int")
+    monthly = spark.createDataFrame(
+        [(None, date(2024, 11, 1), 3), (None, date(2025, 1, 1), 5)], "key string, month_start date, n int"
+    )
     assert values(fill_months(monthly, ["key"]), "n", by="month_start") == [3, 0, 5]
     assert values(fill_months(monthly, ["key"], F.lit(date(2025, 3, 1))), "n", by="month_start") == [3, 0, 5, 0, 0]
 
@@ -243,11 +269,20 @@ def test_delivery_filters_cover_every_position_once_and_in_order(spark, count):
 def test_first_unmet_treats_null_as_unmet(spark):
     rows = spark.createDataFrame([(1, 5), (2, None), (3, -1), (4, 50)], "id int, value int")
     reason = first_unmet({"not_positive": F.col("value") > 0, "too_large": F.col("value") < 10})
-    assert values(rows.withColumn("reason", reason), "reason", by="id") == [None, "not_positive", "not_positive", "too_large"]
+    assert values(rows.withColumn("reason", reason), "reason", by="id") == [
+        None,
+        "not_positive",
+        "not_positive",
+        "too_large",
+    ]
 
 
 def test_conform_maps_casts_and_defaults(spark):
-    table = Table("t", {"id": "bigint", "active": "boolean", "note": "string", "load_date": "timestamp"}, defaults={"active": True})
+    table = Table(
+        "t",
+        {"id": "bigint", "active": "boolean", "note": "string", "load_date": "timestamp"},
+        defaults={"active": True},
+    )
     rows = spark.createDataFrame([("7", None, "extra")], "code string, active boolean, other string")
     assert values(conform(rows, table, RUN_TIME, {"id": "code"}), *table.columns) == [(7, None, None, RUN_TIME)]
     assert values(conform(rows, table, keep_nulls=False), "active") == [True]
@@ -256,7 +291,9 @@ def test_conform_maps_casts_and_defaults(spark):
 
 def test_constraints_find_repeats_nulls_and_dangling_keys(spark):
     parent = Table("parent", {"id": "bigint"}, key="id")
-    child = Table("child", {"id": "bigint", "owner": "bigint", "name": "string"}, "id", ("name",), foreign_keys={"owner": parent})
+    child = Table(
+        "child", {"id": "bigint", "owner": "bigint", "name": "string"}, "id", ("name",), foreign_keys={"owner": parent}
+    )
     rows = [(1, 1, "a"), (1, 9, None), (1, 9, "c"), (None, None, "d"), (None, 2, "e")]
     tables = {"parent": spark.range(1, 3), "child": spark.createDataFrame(rows, child.ddl)}
     assert values(constraint_report([child], tables), "rule", "column_name", "violations") == [

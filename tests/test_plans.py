@@ -87,12 +87,21 @@ def test_views_show_the_old_star_until_the_new_one_is_whole(spark, warehouse):
     seen = {}
     larger = staging(spark, [listing(property_id="0", city="Abbot"), listing()], [transaction()] * 3)
     star_load.load_star(larger, warehouse, RUN_TIME, progress=lambda step: seen.update({step: counts()}))
-    assert seen == {star_load.DIMENSIONS_WRITTEN: (1, 1), star_load.FACT_WRITTEN: (1, 1), star_load.STAR_PUBLISHED: (3, 2)}
+    assert seen == {
+        star_load.DIMENSIONS_WRITTEN: (1, 1),
+        star_load.FACT_WRITTEN: (1, 1),
+        star_load.STAR_PUBLISHED: (3, 2),
+    }
 
 
 def test_a_strict_load_stops_before_publishing(spark, warehouse):
     already_rejected = transaction(agent_id="8", sale_price_local="0")
-    assert star_load.load_star(staging(spark, transactions=[transaction(), already_rejected]), warehouse, RUN_TIME, strict=True) == 1
+    assert (
+        star_load.load_star(
+            staging(spark, transactions=[transaction(), already_rejected]), warehouse, RUN_TIME, strict=True
+        )
+        == 1
+    )
     before = contents(warehouse)
     with pytest.raises(star_load.FatalRejectsError, match="1 rows with unknown_agent, first stg_id 3"):
         stale = staging(spark, transactions=[transaction(), transaction(), transaction(agent_id="8")])
@@ -102,7 +111,10 @@ def test_a_strict_load_stops_before_publishing(spark, warehouse):
 
 
 def test_a_star_that_breaks_a_constraint_is_not_published(spark, warehouse, monkeypatch):
-    stricter = [replace(table, required=("email",)) if table == schemas.DIM_AGENT else table for table in schemas.STAR_TABLES]
+    stricter = [
+        replace(table, required=("email",)) if table == schemas.DIM_AGENT else table
+        for table in schemas.STAR_TABLES
+    ]
     monkeypatch.setattr(star_load, "STAR_TABLES", stricter)
     with pytest.raises(ConstraintError, match="dim_agent.email"):
         star_load.load_star(staging(spark, agents=[agent(email=None)]), warehouse, RUN_TIME)

@@ -21,17 +21,28 @@ def test_a_strict_conversion_fails_even_if_the_column_is_never_read(spark):
 
 def test_widths_count_characters_not_bytes(spark):
     staged = frame(spark, schemas.STG_LISTINGS, [listing(country_code="😀" * 10), listing(country_code="UK".ljust(11))])
-    assert values(over_wide_values(staged, LISTINGS), "stg_id", "column_name", "actual_length") == [(2, "country_code", 11)]
+    assert values(over_wide_values(staged, LISTINGS), "stg_id", "column_name", "actual_length") == [
+        (2, "country_code", 11)
+    ]
 
 
 def test_a_commission_may_be_off_by_a_cent_or_a_thousandth(spark):
     stated = {"4004": None, "4004.5": "over", "3995": "under", "-1": "under", "0": "zero", "n/a": "missing"}
-    rows = [transaction(commission_amount=text) for text in stated] + [transaction(sale_price_local="0.4", commission_amount="0")]
+    rows = [transaction(commission_amount=text) for text in stated] + [
+        transaction(sale_price_local="0.4", commission_amount="0")
+    ]
     findings = commission_findings(valid_deals(frame(spark, schemas.STG_TRANSACTIONS, rows)))
     assert values(findings, "finding", by="stg_id") == [finding for finding in stated.values() if finding]
 
 
 def test_attempts_count_up_until_a_success(spark):
     statuses = ["SUCCESS", "RUNNING", "RUNNING", "note", "FAILED", "SUCCESS", "RUNNING", "SUCCESS", "RUNNING"]
-    log = frame(spark, schemas.LOAD_LOG, ({"log_id": number, "status": status} for number, status in enumerate(statuses)))
-    assert values(logged_runs(log), "outcome", "attempt", by="log_id") == [("ABANDONED", 1), ("FAILED", 2), ("SUCCESS", 3), ("OPEN", 1)]
+    log = frame(
+        spark, schemas.LOAD_LOG, ({"log_id": number, "status": status} for number, status in enumerate(statuses))
+    )
+    assert values(logged_runs(log), "outcome", "attempt", by="log_id") == [
+        ("ABANDONED", 1),
+        ("FAILED", 2),
+        ("SUCCESS", 3),
+        ("OPEN", 1),
+    ]

@@ -107,7 +107,9 @@ def test_lines_are_numbered_across_the_blocks_of_a_file(spark, configure, tmp_pa
     for (name, text), feed in zip(texts.items(), ["transactions", "agents"], strict=True):
         lines = text.replace("\r\n", "\n").removesuffix("\n").split("\n")
         expected += [(feed, name, number, line) for number, line in enumerate(lines, start=1)]
-    assert_same_rows(read_landing_folder(spark, str(tmp_path)).select("feed", "file_name", "line_no", "line_text"), expected)
+    assert_same_rows(
+        read_landing_folder(spark, str(tmp_path)).select("feed", "file_name", "line_no", "line_text"), expected
+    )
 
 
 def test_files_in_windows_1252(spark, tmp_path):
@@ -124,7 +126,9 @@ def test_lines_are_screened_by_field_count_and_width(spark):
         transaction(buyer_nationality='"a,b"', country_code="x" * 11),
     ]
     texts = file_text(TRANSACTIONS, rows).split("\n")
-    lines = frame(spark, schemas.LANDED_LINES, ({"line_no": number, "line_text": text} for number, text in enumerate(texts, 1)))
+    lines = frame(
+        spark, schemas.LANDED_LINES, ({"line_no": number, "line_text": text} for number, text in enumerate(texts, 1))
+    )
     screened = screen_lines(lines, TRANSACTIONS)
     assert values(rejected(screened), "line_no", "reason") == [(3, "too_wide"), (4, "too_wide"), (5, "ragged")]
     assert values(split_fields(accepted(screened), TRANSACTIONS), *TRANSACTIONS.fields) == [tuple(rows[0].values())]
@@ -137,7 +141,11 @@ def decode_roster(name: str, charset: str | None, content: bytes) -> list[tuple]
     except UnicodeDecodeError:
         text = ""
     lines = enumerate((line.split("|") for line in text.replace("\r\n", "\n").split("\n")), start=1)
-    return [(name, number, *(field or None for field in fields)) for number, fields in lines if number > 1 and len(fields) == 10]
+    return [
+        (name, number, *(field or None for field in fields))
+        for number, fields in lines
+        if number > 1 and len(fields) == 10
+    ]
 
 
 def test_rosters_match_plain_decoding(spark, data_dir):
@@ -181,7 +189,9 @@ def test_payloads_give_one_rate_per_name_or_a_reason(spark):
         '{"base": 840, "date": "2026-01-05", "rates": {"GBP": 0.8}}': "missing_base",
         '{"base": "USD", "date": "2026-02-30", "rates": {"GBP": 0.8}}': "missing_date",
     }
-    payloads = frame(spark, schemas.RATE_PAYLOADS, ({"payload_id": key, "body": body} for key, body in enumerate(bodies)))
+    payloads = frame(
+        spark, schemas.RATE_PAYLOADS, ({"payload_id": key, "body": body} for key, body in enumerate(bodies))
+    )
     rates, unusable = screen_payloads(payloads)
     assert values(rates, "target_currency", "rate_to_base", "fetch_date") == [
         ("GBP", 0.8, date(2026, 1, 5)),

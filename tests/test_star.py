@@ -21,15 +21,25 @@ def test_a_bad_first_listing_loses_the_property(spark):
 
 
 def test_dimensions_get_audit_times_and_defaults(spark):
-    star = StarBuild(staging(spark, [listing(listing_date=None, price_local="-1")], agents=[agent(active=None)]), RUN_TIME)
-    assert values(star.rows(schemas.DIM_PROPERTY), "listing_date", "is_active", "dwh_insert_date", "dwh_update_date") == [
+    star = StarBuild(
+        staging(spark, [listing(listing_date=None, price_local="-1")], agents=[agent(active=None)]), RUN_TIME
+    )
+    properties = star.rows(schemas.DIM_PROPERTY)
+    assert values(properties, "listing_date", "is_active", "dwh_insert_date", "dwh_update_date") == [
         (date(1900, 1, 1), True, RUN_TIME, RUN_TIME)
     ]
     assert values(star.rows(schemas.DIM_AGENT), "active", "dwh_insert_date") == [(True, RUN_TIME)]
 
 
 def test_differing_lines_of_one_agent_stay_but_multiply_no_fact(spark):
-    agents = [agent(hire_date="soon"), agent(), agent(), agent(active="Yes"), agent(agent_name=None), agent(agent_id="x")]
+    agents = [
+        agent(hire_date="soon"),
+        agent(),
+        agent(),
+        agent(active="Yes"),
+        agent(agent_name=None),
+        agent(agent_id="x"),
+    ]
     star = StarBuild(staging(spark, agents=agents))
     assert values(star.rows(schemas.DIM_AGENT), "agent_key", "agent_id") == [(1, 7), (2, 7)]
     assert values(star.rows(schemas.FACT_SALES), "agent_key") == [1]
@@ -61,7 +71,9 @@ def test_a_transaction_is_rejected_for_its_first_fault(spark):
     listings = [listing(), listing(property_id="2", size_sqm=None), listing(property_id="3", listing_date=None)]
     star = StarBuild(staging(spark, listings, transactions))
     assert values(star.rows(schemas.REJECTED_TRANSACTIONS), "reason", by="stg_id") == list(faults)
-    assert values(star.rows(schemas.FACT_SALES), "fact_id", "days_on_market", "price_per_sqm_local") == [(1, 51, 2500.0)]
+    assert values(star.rows(schemas.FACT_SALES), "fact_id", "days_on_market", "price_per_sqm_local") == [
+        (1, 51, 2500.0)
+    ]
 
 
 def test_a_longer_calendar_admits_later_deals(spark):
@@ -73,7 +85,10 @@ def test_a_longer_calendar_admits_later_deals(spark):
 
 def test_average_days_are_truncated_toward_zero_and_zero_sizes_count(spark):
     listings = [listing(), listing(property_id="2", size_sqm="0")]
-    transactions = [transaction(transaction_date="2024-01-07"), transaction(property_id="2", transaction_date="2024-01-06")]
+    transactions = [
+        transaction(transaction_date="2024-01-07"),
+        transaction(property_id="2", transaction_date="2024-01-06"),
+    ]
     mart = marts.SALES_BY_LOCATION.from_staging(staging(spark, listings, transactions))
     assert values(mart, "avg_days_on_market", "avg_price_per_sqm") == [(-3, 1250.0)]
 
@@ -85,15 +100,27 @@ def test_marts_straight_from_staging_equal_those_over_the_full_star(spark, messy
 
 
 def test_a_fact_takes_the_last_rate_before_it_and_never_a_later_one(spark):
-    quotes = [(date(2024, 2, 1), 0.4), (date(2024, 2, 1), 0.5), (date(2024, 3, 1), float("nan")), (date(2024, 3, 2), 0.8)]
+    quotes = [
+        (date(2024, 2, 1), 0.4),
+        (date(2024, 2, 1), 0.5),
+        (date(2024, 3, 1), float("nan")),
+        (date(2024, 3, 2), 0.8),
+    ]
     rates = frame(
         spark,
         schemas.STG_CURRENCY,
-        ({"base_currency": "usd", "target_currency": "GBP ", "fetch_date": day, "rate_to_base": rate} for day, rate in quotes),
+        (
+            {"base_currency": "usd", "target_currency": "GBP ", "fetch_date": day, "rate_to_base": rate}
+            for day, rate in quotes
+        ),
     )
-    transactions = [transaction(transaction_date=day, currency_code="gbp") for day in ("2024-01-31", "2024-03-01", "2026-12-31")]
+    transactions = [
+        transaction(transaction_date=day, currency_code="gbp")
+        for day in ("2024-01-31", "2024-03-01", "2026-12-31")
+    ]
     facts = StarBuild(staging(spark, transactions=transactions)).rows(schemas.FACT_SALES)
-    assert values(facts_in_usd(facts, daily_rates(dollar_rates(rates))), "sale_price_usd", "price_per_sqm_usd", by="fact_id") == [
+    converted = facts_in_usd(facts, daily_rates(dollar_rates(rates)))
+    assert values(converted, "sale_price_usd", "price_per_sqm_usd", by="fact_id") == [
         (None, None),
         (400_000.0, 5000.0),
         (250_000.0, 3125.0),
@@ -105,9 +132,15 @@ def test_the_legacy_tables_show_the_four_old_faults(spark):
     transactions = [transaction(), transaction(transaction_id="101", property_id="2", country_code="UAE")]
     staged = staging(spark, listings, transactions)
     tables = legacy_tables(staged)
-    assert values(tables["fact_sales"], "fact_id", "transaction_id", "price_per_sqm_usd") == [(1, 100, 2500.0), (2, 100, 2500.0)]
+    assert values(tables["fact_sales"], "fact_id", "transaction_id", "price_per_sqm_usd") == [
+        (1, 100, 2500.0),
+        (2, 100, 2500.0),
+    ]
     assert values(tables["dim_property"], "bathrooms") == [7, 7]
-    assert values(fact_differences(staged), "transaction_id", "legacy_rows", "current_rows") == [(100, 2, 1), (101, 0, 1)]
+    assert values(fact_differences(staged), "transaction_id", "legacy_rows", "current_rows") == [
+        (100, 2, 1),
+        (101, 0, 1),
+    ]
 
 
 def test_counted_differences_explain_the_size_of_the_legacy_fact(spark, messy_dir):

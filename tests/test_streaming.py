@@ -39,14 +39,21 @@ def stops_before_publishing(job):
 @pytest.mark.parametrize(
     ("name", "define", "source", "target"),
     [
-        ("stream_dedup_transactions", transactions.drop_resends, schemas.STG_TRANSACTIONS, transactions.DISTINCT_TRANSACTIONS),
+        (
+            "stream_dedup_transactions",
+            transactions.drop_resends,
+            schemas.STG_TRANSACTIONS,
+            transactions.DISTINCT_TRANSACTIONS,
+        ),
         ("stream_weekly_sales", transactions.total_by_week, schemas.STG_TRANSACTIONS, transactions.WEEKLY_SALES),
         ("stream_listing_state", listings.track_state, schemas.LISTING_UPDATES, listings.LISTING_STATE.table),
         ("stream_price_cut_alerts", listings.alert_price_cuts, schemas.LISTING_UPDATES, listings.PRICE_CUTS),
     ],
     ids=lambda value: value if isinstance(value, str) else "",
 )
-def test_a_stop_on_either_side_of_a_release_loses_and_doubles_nothing(spark, messy_dir, warehouse, tmp_path, name, define, source, target):
+def test_a_stop_on_either_side_of_a_release_loses_and_doubles_nothing(
+    spark, messy_dir, warehouse, tmp_path, name, define, source, target
+):
     history = read_table(spark, messy_dir, source)
     job = define(spark.readStream.schema(source.ddl).parquet(str(tmp_path)))
     early, late = F.col("stg_id") < 1000, F.col("stg_id") > 2**40 + 90_000
@@ -78,21 +85,34 @@ def test_the_fact_stream_rejects_what_the_batch_load_rejects_and_logs_each_batch
     backfill(define, [star.staging.transactions], [str(tmp_path)], -F.col("stg_id"), warehouse)
     rejects = star.rows(schemas.REJECTED_TRANSACTIONS)
     assert_same_rows(warehouse.read(transactions.STREAMED_REJECTS), rejects)
-    batches, loaded, refused = zip(*values(warehouse.read(transactions.FACT_BATCH_LOG), "batch_id", "rows_loaded", "rows_rejected"), strict=True)
+    batches, loaded, refused = zip(
+        *values(warehouse.read(transactions.FACT_BATCH_LOG), "batch_id", "rows_loaded", "rows_rejected"), strict=True
+    )
     assert (batches, sum(loaded), sum(refused)) == ((0, 1, 2), star.rows(schemas.FACT_SALES).count(), rejects.count())
 
 
 def test_a_deal_is_late_from_the_31st_day(spark, warehouse, tmp_path):
     rows = [transaction(load_date=at("2024-04-01", microseconds=-1)), transaction(load_date=at("2024-04-01"))]
-    backfill(transactions.total_by_week, [frame(spark, schemas.STG_TRANSACTIONS, rows)], [str(tmp_path)], F.col("stg_id"), warehouse)
-    assert values(warehouse.read(transactions.WEEKLY_SALES), "deals", "total_value", "late_deals") == [(1, 200_000.0, 1)]
+    backfill(
+        transactions.total_by_week,
+        [frame(spark, schemas.STG_TRANSACTIONS, rows)],
+        [str(tmp_path)],
+        F.col("stg_id"),
+        warehouse,
+    )
+    assert values(warehouse.read(transactions.WEEKLY_SALES), "deals", "total_value", "late_deals") == [
+        (1, 200_000.0, 1)
+    ]
     assert values(warehouse.read(transactions.LATE_DEALS), "stg_id") == [2]
 
 
 def test_deals_match_at_both_ends_of_the_window_even_in_reverse_order(spark, warehouse, tmp_path):
     offsets = [(-30, -1), (-30, 0), (180, 0), (180, 1)]
     deals = [transaction(load_date=at("2024-06-01", days=days, microseconds=micros)) for days, micros in offsets]
-    histories = [frame(spark, schemas.STG_LISTINGS, [listing(load_date=at("2024-06-01"))]), frame(spark, schemas.STG_TRANSACTIONS, deals)]
+    histories = [
+        frame(spark, schemas.STG_LISTINGS, [listing(load_date=at("2024-06-01"))]),
+        frame(spark, schemas.STG_TRANSACTIONS, deals),
+    ]
     inboxes = [str(tmp_path / "listings"), str(tmp_path / "deals")]
     backfill(listings.match_deals, histories, inboxes, -F.unix_micros("load_date"), warehouse)
     assert values(warehouse.read(listings.LISTING_DEAL_PAIRS), "deal_stg_id") == [2, 3]
@@ -112,4 +132,6 @@ def test_landed_files_are_staged_once_across_restarts(spark, warehouse, tmp_path
         ("a.csv", 3, "100"),
         ("b.csv", 2, "101"),
     ]
-    assert values(warehouse.read(schemas.quarantine_table(staged.name)), "source_file", "line_no", "reason") == [("a.csv", 4, "ragged")]
+    assert values(warehouse.read(schemas.quarantine_table(staged.name)), "source_file", "line_no", "reason") == [
+        ("a.csv", 4, "ragged")
+    ]
