@@ -7,7 +7,7 @@ from freehold.functions.dates import year_number
 from freehold.operators.dedup import top_per_key
 from freehold.operators.execution import materialize
 from freehold.operators.graphs import page_rank
-from freehold.operators.joins import lookup
+from freehold.operators.joins import find_hot_keys, lookup
 from freehold.operators.ordered import ordered_groups
 from freehold.star.records import with_home
 
@@ -61,7 +61,8 @@ def commission_statements(deals: DataFrame) -> DataFrame:
         .running_sum("year_to_date", F.col("commission"))
         .rows
     )
-    return lookup(statements, activity, [*account, "transaction_date"]).drop("year_number")
+    hot_days = find_hot_keys(entries, [*account, "transaction_date"], "stg_id")
+    return lookup(statements, activity, hot_days.keys, hot=hot_days).drop("year_number")
 
 
 def agency_shares(deals: DataFrame, roster: DataFrame) -> DataFrame:

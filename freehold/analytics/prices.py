@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from freehold.functions.dates import utc_day, year_number
 from freehold.functions.parsing import has_text
 from freehold.operators.execution import materialize
-from freehold.operators.joins import lookup
+from freehold.operators.joins import salted_lookup
 from freehold.operators.ordered import asof_join
 from freehold.operators.quantiles import exact_quantiles
 from freehold.operators.validation import filter_required
@@ -37,7 +37,7 @@ def market_outliers(deals: DataFrame, homes: DataFrame, factor: float = 5, min_d
     price, median = F.col("price_per_sqm"), F.col("market_median")
     direction = F.when(price > median * factor, "high").when(price < median / factor, "low")
     return (
-        lookup(priced, medians.filter(F.col("observations") >= min_deals), MARKET, "inner")
+        salted_lookup(priced, medians.filter(F.col("observations") >= min_deals), MARKET, "stg_id", "inner")
         .select("stg_id", price, median, direction.alias("direction"))
         .filter(F.isnotnull("direction"))
     )
@@ -66,9 +66,8 @@ def trailing_benchmark(deals: DataFrame, homes: DataFrame, days: int = 180) -> D
             (F.sum("total").over(before) / peers).alias("peer_price_per_sqm"),
         )
     )
-    return lookup(sales, benchmarks, [*peer_group, "day"]).select(
-        "stg_id", "price_per_sqm", "peers", "peer_price_per_sqm"
-    )
+    benchmarked = salted_lookup(sales, benchmarks, [*peer_group, "day"], "stg_id")
+    return benchmarked.select("stg_id", "price_per_sqm", "peers", "peer_price_per_sqm")
 
 
 def sales_against_asking(deals: DataFrame, listings: DataFrame) -> DataFrame:

@@ -39,13 +39,16 @@ def monthly_sketches(deals: DataFrame) -> DataFrame:
 
 def roll_up_sketches(sketches: DataFrame) -> DataFrame:
     """Deals and estimated distinct ids for every roll-up of country and year. Null stands for all."""
+
+    def estimate(name: str) -> Column:
+        # Merged with itself, a sketch forgets the order of its input, so equal sets get equal estimates.
+        merged = F.hll_union_agg(name)
+        return F.hll_sketch_estimate(F.hll_union(merged, merged)).alias(name)
+
     return (
         sketches.withColumn("year_number", year_number("month_start"))
         .cube("country_code", "year_number")
-        .agg(
-            F.sum("deals").alias("deals"),
-            *(F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in ("properties", "agents")),
-        )
+        .agg(F.sum("deals").alias("deals"), estimate("properties"), estimate("agents"))
     )
 
 
@@ -61,7 +64,7 @@ def price_quantiles(deals: DataFrame, rank_error: float = 0.0005) -> DataFrame:
 def heavy_keys(rows: DataFrame, keys: Mapping[str, Column], min_share: float = 0.0015) -> DataFrame:
     """For each named key, the values that are estimated to hold ``min_share`` or more of its non-null rows.
 
-    One pass fills a frequent-items sketch per key. Unlike exact counting, it shuffles no keys at all.
+    One pass fills a frequent-items sketch per key. Only sketches are shuffled, not every distinct value.
     """
     named = F.create_map(*(item for name, key in keys.items() for item in (F.lit(name), key)))
     tracked, most_possible = F.lit(_TRACKED_KEYS), F.lit(min(int(2 / min_share), _TRACKED_KEYS))
@@ -69,7 +72,7 @@ def heavy_keys(rows: DataFrame, keys: Mapping[str, Column], min_share: float = 0
     return (
         rows.select(F.explode(named).alias("column_name", "key_id"))
         .filter(F.isnotnull("key_id"))
-        .withColumn("merge_group", F.pmod(F.xxhash64("key_id"), F.lit(_MERGE_GROUPS)))
+        .withColumn("merge_group", F.spark_partition_id() % _MERGE_GROUPS)
         .groupBy("column_name", "merge_group")
         .agg(
             F.count("*").alias("rows"),

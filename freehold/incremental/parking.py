@@ -7,7 +7,7 @@ from freehold.functions.dates import utc_day
 from freehold.functions.parsing import as_id
 from freehold.operators.execution import in_parallel, materialize
 from freehold.operators.frames import conform, union_all
-from freehold.operators.joins import lookup
+from freehold.operators.joins import find_hot_keys, lookup
 from freehold.schemas import Table
 from freehold.sources.tables import Staging
 from freehold.sources.warehouse import Release, Warehouse
@@ -44,9 +44,9 @@ def load_or_park(delivery: Staging, release: Release) -> None:
         lambda: _learn_ids(delivery.agents, KNOWN_AGENTS, release).withColumnRenamed("known_since", "rostered_on"),
     )
     arrived = conform(valid_deals(delivery.transactions).withColumn("arrived_on", utc_day("load_date")), PARKED_DEALS)
-    waiting = lookup(
-        lookup(union_all([release.read(PARKED_DEALS), arrived]), properties, ["property_id"]), agents, ["agent_id"]
-    )
+    waiting = candidates = union_all([release.read(PARKED_DEALS), arrived])
+    for known, key in ((properties, "property_id"), (agents, "agent_id")):
+        waiting = lookup(waiting, known, [key], hot=find_hot_keys(candidates, [key], "stg_id"))
     loadable = F.isnotnull("listed_on") & F.isnotnull("rostered_on")
     tried = materialize(waiting.withColumn("loaded_on", F.greatest("arrived_on", "listed_on", "rostered_on")))
     in_parallel(

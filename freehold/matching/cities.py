@@ -1,8 +1,11 @@
 """Suggestions for rare city spellings, which would otherwise split the location dimension.
 
-Spellings are not compared all against all. A common spelling is cut into three pieces, of which two
-edits must leave one intact and shifted by two places at most (Li et al., "Pass-Join", 2011). Joining
-on those pieces finds every candidate, whatever the length of the names.
+Spellings are not compared all against all. Each gets *signatures* such that two spellings within k
+edits are sure to share one, and only those that do are compared:
+
+* for a name of ordinary length, whatever is left after deleting up to k characters;
+* for a long name, which has too many of those, its k + 1 pieces, of which k edits must leave one
+  intact and barely moved (Li et al., "Pass-Join", 2011).
 """
 
 from pyspark.sql import Column, DataFrame
@@ -13,6 +16,8 @@ from freehold.operators.dedup import first_per_key
 from freehold.operators.execution import materialize
 from freehold.operators.validation import filter_required
 
+_ORDINARY_LENGTH = 24
+
 
 def spelling_suggestions(listings: DataFrame, max_edits: int = 2, dominance: int = 10) -> DataFrame:
     """For each spelling, the closest one of its country within ``max_edits`` that has ``dominance`` times its rows."""
@@ -22,40 +27,57 @@ def spelling_suggestions(listings: DataFrame, max_edits: int = 2, dominance: int
         .agg(F.count("*").alias("city_rows"))
         .withColumn("folded", fold("city"))
     )
-    pieces = range(max_edits + 1)
-    reach = range(-max_edits, max_edits + 1)
-    common = spellings.filter(F.col("city_rows") >= dominance)
-    targets = _with_pieces(common, [(piece, 0, 0) for piece in pieces], len(pieces)).withColumnsRenamed(
-        {"city": "suggested_city", "city_rows": "suggested_rows", "folded": "suggested_folded"}
+    # The length of the common spelling decides which kind of signature finds a pair.
+    length, nothing = F.length("folded"), F.array().cast("array<bigint>")
+    offered = F.when(length <= _ORDINARY_LENGTH, _remainders(max_edits)).otherwise(_pieces(max_edits, reach=0))
+    sought = F.concat(
+        F.when(length - max_edits <= _ORDINARY_LENGTH, _remainders(max_edits)).otherwise(nothing),
+        F.when(length + max_edits > _ORDINARY_LENGTH, _pieces(max_edits, reach=max_edits)).otherwise(nothing),
+    )
+    common = (
+        spellings.filter(F.col("city_rows") >= dominance)
+        .withColumn("signature", F.explode(offered))
+        .withColumnsRenamed({"city": "suggested_city", "city_rows": "suggested_rows", "folded": "suggested_folded"})
     )
-    # The edits before a piece move it by ``shift``; those after it explain the rest of the ``growth``.
-    probes = [
-        (piece, growth, shift)
-        for piece in pieces
-        for growth in reach
-        for shift in reach
-        if abs(shift) <= piece and abs(growth - shift) <= max_edits - piece
-    ]
     candidates = (
-        _with_pieces(spellings, probes, len(pieces))
-        .join(targets, ["country_code", "piece"])
+        spellings.withColumn("signature", F.explode(sought))
+        .join(common, ["country_code", "signature"])
         .filter(F.col("suggested_rows") >= dominance * F.col("city_rows"))
         .withColumns({"distance": F.levenshtein("folded", "suggested_folded"), "rarity": -F.col("suggested_rows")})
         .filter(F.col("distance") <= max_edits)
+        .select("country_code", "city", "city_rows", "suggested_city", "suggested_rows", "distance", "rarity")
     )
-    best = first_per_key(candidates, ["country_code", "city"], ["distance", "rarity", "suggested_city"])
-    return best.select("country_code", "city", "city_rows", "suggested_city", "suggested_rows", "distance")
+    return first_per_key(candidates, ["country_code", "city"], ["distance", "rarity", "suggested_city"]).drop("rarity")
+
 
+def _remainders(max_edits: int) -> Column:
+    """Hashes of ``folded`` with up to ``max_edits`` characters deleted."""
 
-def _with_pieces(spellings: DataFrame, placements: list[tuple[int, int, int]], pieces: int) -> DataFrame:
-    """One row per spelling and distinct ``piece``: which piece it is, of a name of what length, and its text."""
+    def without_one_or_none(text: Column) -> Column:
+        return F.transform(F.sequence(F.lit(1), F.length(text) + 1), lambda place: F.overlay(text, F.lit(""), place, 1))
+
+    texts = F.array("folded")
+    for _ in range(max_edits):
+        texts = F.array_distinct(F.flatten(F.transform(texts, without_one_or_none)))
+    return F.transform(texts, lambda text: F.xxhash64(text))
+
+
+def _pieces(max_edits: int, reach: int) -> Column:
+    """Hashes of the pieces that ``folded`` could have kept of a name whose length differs by up to ``reach``."""
+    pieces, offsets = max_edits + 1, range(-reach, reach + 1)
+    # The edits before a piece move it by ``shift``; those after it explain the rest of the ``growth``.
+    placements = [
+        [number, growth, shift]
+        for number in range(pieces)
+        for growth in offsets
+        for shift in offsets
+        if abs(shift) <= number and abs(growth - shift) <= max_edits - number
+    ]
 
     def piece_at(placement: Column) -> Column:
         number, growth, shift = placement[0], placement[1], placement[2]
         length = F.length("folded") - growth
         start, end = ((length * edge / pieces).cast("int") for edge in (number, number + 1))
-        text = F.col("folded").substr(start + shift + 1, end - start)
-        return F.struct(number.alias("number"), length.alias("length"), text.alias("text"))
+        return F.xxhash64(number, length, F.col("folded").substr(start + shift + 1, end - start))
 
-    table = F.lit([list(placement) for placement in placements])
-    return spellings.withColumn("piece", F.explode(F.array_distinct(F.transform(table, piece_at))))
+    return F.array_distinct(F.transform(F.lit(placements), piece_at))

@@ -5,14 +5,14 @@ listing dates are close. Homes that are equal in size and date as well are handl
 so an estate of identical flats costs the matching no more than a single flat.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from freehold.functions.cleaning import amenity_set, fold
-from freehold.operators.execution import materialize
+from freehold.operators.execution import materialize, shuffle_tasks
 from freehold.operators.frames import union_all
 from freehold.operators.graphs import connected_components
-from freehold.operators.joins import lookup
+from freehold.operators.joins import salted_lookup
 from freehold.operators.validation import filter_required
 
 MAX_SIZE_GAP = 2
@@ -20,6 +20,7 @@ MAX_DAYS_APART = 90
 
 _COUNTS = ["bedrooms", "bathrooms", "floor_number", "year_built"]
 _TWINS = ["description", "size", "day"]
+_TWINS_PER_HAND = 100
 
 
 def _describe(homes: DataFrame) -> DataFrame:
@@ -40,41 +41,64 @@ def _describe(homes: DataFrame) -> DataFrame:
     )
 
 
-def _twin_sets(homes: DataFrame) -> DataFrame:
-    """Described homes with ``twin_set``, the lowest property id among their twins."""
-    described = materialize(_describe(homes))
-    lowest = described.groupBy(*_TWINS).agg(F.min("property_id").alias("twin_set"))
-    return materialize(lookup(described, lowest, _TWINS))
+def _twin_sets(described: DataFrame) -> DataFrame:
+    """One row per set, with its number of ``twins`` and their lowest property id as ``first_twin``."""
+    return described.groupBy(*_TWINS).agg(F.min("property_id").alias("first_twin"), F.count("*").alias("twins"))
 
 
 def relisting_pairs(homes: DataFrame) -> DataFrame:
     """Every matching pair of properties once, with the days between their listings.
 
-    Twin sets are placed on a grid whose cells are as wide as the tolerances and compared with
-    adjoining cells only. All sets in one cell match, so the work is in proportion to the result.
+    Only at the end do matching sets become pairs of ids. The result itself is quadratic in the size
+    of an estate, so the homes of a large set are dealt into hands that different tasks pair up.
+    """
+    described = materialize(_describe(homes))
+    matches = materialize(_matching_sets(_twin_sets(described)))
+    hands = F.ceil(F.col("twins") / _TWINS_PER_HAND)
+
+    def side(name: str) -> list[Column]:
+        return [F.col("description"), F.col(f"{name}.size"), F.col(f"{name}.day")]
+
+    firsts = (
+        salted_lookup(described, matches.select(*side("a"), "b", "days_apart"), _TWINS, "property_id", "inner")
+        .select(F.col("property_id").alias("property_id_a"), "days_apart", *side("b"), "b.twins")
+        .withColumn("hand", F.explode(F.sequence(F.lit(0), hands - 1)))
+    )
+    seconds = salted_lookup(described, matches.select(*side("b"), "b.twins").distinct(), _TWINS, "property_id", "inner")
+    dealt = seconds.select(*_TWINS, "property_id", F.pmod(F.xxhash64("property_id"), hands).alias("hand"))
+    return (
+        # A fixed number of tasks keeps adaptive execution from merging small inputs that have large outputs.
+        firsts.repartition(shuffle_tasks(homes.sparkSession), *_TWINS, "hand")
+        .join(dealt.withColumnRenamed("property_id", "property_id_b"), [*_TWINS, "hand"])
+        .filter(F.col("property_id_a") < F.col("property_id_b"))
+        .select("property_id_a", "property_id_b", "days_apart")
+    )
+
+
+def _matching_sets(sets: DataFrame) -> DataFrame:
+    """The sets ``a`` and ``b`` that match, in both orders. A set matches itself if it has several twins.
+
+    Sets are placed on a grid whose cells are as wide as the tolerances and compared with adjoining
+    cells only. All sets in one cell match, so the work is in proportion to the result.
     """
-    members = _twin_sets(homes)
-    sets = members.filter(F.col("property_id") == F.col("twin_set")).select(
+    placed = sets.select(
         "description",
         F.floor(F.col("size") / (MAX_SIZE_GAP + 1)).cast("double").alias("size_cell"),
         F.floor(F.col("day") / (MAX_DAYS_APART + 1)).alias("day_cell"),
-        F.struct("twin_set", "size", "day").alias("a"),
-    )
-    adjoining = sets.withColumnRenamed("a", "b")
-    for cell in ("size_cell", "day_cell"):
-        adjoining = adjoining.withColumn(cell, F.explode(F.array(F.col(cell) - 1, F.col(cell), F.col(cell) + 1)))
-    days_apart = F.abs(F.col("a.day") - F.col("b.day"))
-    matches = (
-        sets.join(adjoining, ["description", "size_cell", "day_cell"])
-        .filter((F.abs(F.col("a.size") - F.col("b.size")) <= MAX_SIZE_GAP) & (days_apart <= MAX_DAYS_APART))
-        .select(F.col("a.twin_set").alias("set_a"), F.col("b.twin_set").alias("set_b"), days_apart.alias("days_apart"))
-        .distinct()
+        F.struct("size", "day", "twins").alias("set"),
     )
-    for side in "ab":
-        ids = members.select(F.col("twin_set").alias(f"set_{side}"), F.col("property_id").alias(f"property_id_{side}"))
-        matches = matches.join(ids, f"set_{side}")
-    return matches.filter(F.col("property_id_a") < F.col("property_id_b")).select(
-        "property_id_a", "property_id_b", "days_apart"
+
+    def spread_along(cell: str, name: str) -> DataFrame:
+        adjoining = F.array_distinct(F.array(F.col(cell) - 1, F.col(cell), F.col(cell) + 1))
+        return placed.withColumn(cell, F.explode(adjoining)).withColumnRenamed("set", name)
+
+    a, b = F.col("a"), F.col("b")
+    return (
+        spread_along("size_cell", "a")
+        .join(spread_along("day_cell", "b"), ["description", "size_cell", "day_cell"])
+        .select("description", a, b, F.abs(a["day"] - b["day"]).alias("days_apart"))
+        .filter((F.abs(a["size"] - b["size"]) <= MAX_SIZE_GAP) & (F.col("days_apart") <= MAX_DAYS_APART))
+        .filter((a != b) | (a["twins"] > 1))
     )
 
 
@@ -85,16 +109,17 @@ def dwellings(homes: DataFrame) -> DataFrame:
     the sets of a band to their neighbours in time connects exactly what the pairs would, with at
     most three links per set. A band holds at most three sets per day.
     """
-    members = _twin_sets(homes)
+    described = materialize(_describe(homes))
+    sets = _twin_sets(described)
     bands = F.array_distinct(F.array(*(F.col("size") - step for step in range(MAX_SIZE_GAP + 1))))
-    by_day = Window.partitionBy("description", "band").orderBy("day", "twin_set")
+    by_day = Window.partitionBy("description", "band").orderBy("day", "first_twin")
     neighbours = (
-        members.filter(F.col("property_id") == F.col("twin_set"))
-        .withColumn("band", F.explode(bands))
-        .withColumn("before", F.lag(F.struct("twin_set", "day")).over(by_day))
+        sets.withColumn("band", F.explode(bands))
+        .withColumn("before", F.lag(F.struct("first_twin", "day")).over(by_day))
         .filter(F.col("day") - F.col("before.day") <= MAX_DAYS_APART)
-        .select(F.col("twin_set").alias("a"), F.col("before.twin_set").alias("b"))
+        .select(F.col("first_twin").alias("a"), F.col("before.first_twin").alias("b"))
     )
-    twins = members.select(F.col("property_id").alias("a"), F.col("twin_set").alias("b"))
-    components = connected_components(homes.select(F.col("property_id").alias("node")), union_all([neighbours, twins]))
+    twins = salted_lookup(described, sets.filter(F.col("twins") > 1), _TWINS, "property_id", "inner")
+    links = union_all([neighbours, twins.select(F.col("property_id").alias("a"), F.col("first_twin").alias("b"))])
+    components = connected_components(homes.select(F.col("property_id").alias("node")), links)
     return components.toDF("property_id", "dwelling_id", "dwelling_size")

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 SMALL_TASK_SETTING = "spark.freehold.smallTaskRows"
 
-_SMALL_TASK_ROWS = 50_000
+_SMALL_TASK_ROWS = 20_000
 _SLICES_PER_TASK = 4
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from freehold.operators.execution import materialize
 from freehold.operators.frames import union_all
-from freehold.operators.joins import lookup
+from freehold.operators.joins import find_hot_keys, lookup, salted_lookup
 
 _LINKS_PER_FAN = 20_000
 
@@ -28,7 +28,8 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     stars = edges.select(F.col("high").alias("node"), F.col("low").alias("component"))
     sizes = stars.groupBy("component").agg((F.count("*") + 1).alias("component_size"))
     labelled = lookup(nodes, stars, ["node"]).withColumn("component", F.coalesce("component", "node"))
-    return lookup(labelled, sizes, ["component"]).fillna({"component_size": 1})
+    giants = find_hot_keys(stars, ["component"], "node")
+    return lookup(labelled, sizes, ["component"], hot=giants).fillna({"component_size": 1})
 
 
 def _lowest_neighbours(edges: DataFrame, name: str) -> DataFrame:
@@ -37,7 +38,7 @@ def _lowest_neighbours(edges: DataFrame, name: str) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Move every edge's low end on to that node's own lowest neighbour."""
-    moved = lookup(edges, _lowest_neighbours(edges, "low"), ["low"])
+    moved = salted_lookup(edges, _lowest_neighbours(edges, "low"), ["low"], "high")
     return moved.select("high", F.coalesce("lowest", "low").alias("low")).distinct()
 
 
@@ -73,7 +74,7 @@ def page_rank(links: DataFrame, iterations: int = 20, damping: float = 0.85) ->
         )
     )
     fanned = (
-        lookup(links, state.select(F.col("node").alias("source"), "fans"), ["source"])
+        salted_lookup(links, state.select(F.col("node").alias("source"), "fans"), ["source"], "target")
         .select("source", F.pmod(F.xxhash64("target"), "fans").alias("fan"), "target", "weight")
         .repartition("source", "fan")
         .sortWithinPartitions("source", "fan")

@@ -1,4 +1,4 @@
-"""Lookups against tables that have one row per key."""
+"""Lookups that stay balanced when many rows look for the same key."""
 
 from collections.abc import Sequence
 from typing import NamedTuple
@@ -16,14 +16,14 @@ _MAX_SALTED_KEYS = 200
 
 
 class HotKeys(NamedTuple):
-    """The ``values`` of column ``key`` that have too many rows for one task, and the unique id that spreads them."""
+    """The ``hashes`` of the values of ``keys`` with too many rows for one task, and the id that spreads those rows."""
 
-    key: str
-    values: list
+    keys: Sequence[str]
+    hashes: list[int]
     row_id: str
 
 
-def find_hot_keys(rows: DataFrame, key: str, row_id: str) -> HotKeys:
+def find_hot_keys(rows: DataFrame, keys: Sequence[str], row_id: str) -> HotKeys:
     """Estimate which keys are hot. The answer steers only the plan of a lookup, never its result.
 
     The sample is drawn by a hash of ``row_id``, which Catalyst tests before it computes anything else.
@@ -31,26 +31,32 @@ def find_hot_keys(rows: DataFrame, key: str, row_id: str) -> HotKeys:
     limit = small_task_rows(rows.sparkSession)
     share = min(1.0, _SIGHTINGS / max(limit, 1))
     sample = rows.filter(F.shiftrightunsigned(F.xxhash64(row_id), 32) < share * 2**32)
-    hottest = sample.groupBy(key).count().filter(F.col("count") > limit * share).orderBy(F.desc("count"))
-    return HotKeys(key, [row[key] for row in hottest.take(_MAX_SALTED_KEYS)], row_id)
+    hottest = sample.groupBy(F.hash(*keys)).count().filter(F.col("count") > limit * share).orderBy(F.desc("count"))
+    return HotKeys(keys, [row[0] for row in hottest.take(_MAX_SALTED_KEYS)], row_id)
 
 
 def lookup(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", hot: HotKeys | None = None
 ) -> DataFrame:
-    """Join ``rows`` to a ``table`` that is unique on ``keys``. Null is a key like any other.
+    """Join ``rows`` to a ``table`` with one row, or a few, for each value of ``keys``. Null is a key like any other.
 
     Spark broadcasts the table when its size allows and shuffles both sides otherwise. The rows of
-    ``hot`` keys are salted over all tasks, each of which gets a copy of their table row. Adaptive
+    ``hot`` keys are salted over all tasks, each of which gets a copy of their table rows. Adaptive
     execution can split further keys, but only if the join has shuffles of its own, which a plain
     join to a freshly aggregated table lacks. Null-safe keys always get them.
     """
-    if hot and hot.values:
+    if hot and hot.hashes:
         salts = slice_count(rows.sparkSession)
-        is_hot = F.col(hot.key).isin(hot.values) | F.isnull(hot.key)
+        # Equal values hash alike only if their types are equal.
+        is_hot = F.hash(*(F.col(key).cast(rows.schema[key].dataType) for key in hot.keys)).isin(hot.hashes)
         salted = rows.withColumn("_salt", F.when(is_hot, F.pmod(F.hash(hot.row_id), F.lit(salts))).otherwise(0))
         copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
         return lookup(salted, copied, [*keys, "_salt"], how).drop("_salt")
     aliases = {key: f"_lookup_{key}" for key in keys}
     same_key = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
     return rows.join(table.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
+
+
+def salted_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], row_id: str, how: str = "left") -> DataFrame:
+    """A ``lookup`` that finds its hot keys itself. ``rows`` should come straight from storage or a checkpoint."""
+    return lookup(rows, table, keys, how, find_hot_keys(rows, keys, row_id))

@@ -56,6 +56,13 @@ def load_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     return staging.file_report(lines, warehouse)
 
 
+def quarantined_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the nightly staging job and list the lines that it set aside, for their senders to correct."""
+    warehouse = Warehouse.scratch(spark)
+    staging.load_feeds(read_table(spark, data_dir, schemas.LANDED_LINES), warehouse, now())
+    return staging.quarantine(warehouse).drop("load_date")
+
+
 def load_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the warehouse job and count each table's loaded, dropped and used rows."""
     staged, warehouse = Staging.from_folder(spark, data_dir), Warehouse.scratch(spark)
@@ -97,6 +104,13 @@ def refresh_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     return views.read_view(warehouse, MONTHLY_TRENDS)
 
 
+def load_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the daily job and return what it logged: the start and end of each load, with true row counts."""
+    warehouse = Warehouse.scratch(spark)
+    refresh(read_table(spark, data_dir, schemas.LANDED_LINES), warehouse, now())
+    return warehouse.read(schemas.LOAD_LOG).select("package_name", "table_name", "status", "rows_loaded")
+
+
 def fact_partitioned_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the fact in folders by country and transaction type, and summarise what is read back."""
     facts = StarBuild(Staging.from_folder(spark, data_dir)).rows(schemas.FACT_SALES)

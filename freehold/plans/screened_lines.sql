@@ -1,5 +1,6 @@
 -- Every landed line with its fields and what staging does with it.
-SELECT feed, file_name, line_no, [nullif(field, '') FOR field IN string_split(line_text, separator)] AS fields,
+SELECT feed, file_name, line_no, line_text,
+       [nullif(field, '') FOR field IN string_split(line_text, separator)] AS fields,
        CASE
            WHEN line_no = 1 OR coalesce(line_text, '') = '' THEN 'skipped'
            WHEN len(fields) <> len(widths) THEN 'ragged'

@@ -77,12 +77,25 @@ def _replace_stamped(
     return stored[staged[0].name]
 
 
+def quarantine(warehouse: Warehouse, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
+    """The quarantined lines of all feeds."""
+    return _of_all_feeds(warehouse, {feed.name: quarantine_table(feed.table) for feed in feeds})
+
+
 def file_report(lines: DataFrame, warehouse: Warehouse, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
     """For each landed file, header-only ones too, how many of its lines are staged or quarantined."""
-    outcomes = [lines.filter(F.col("feed").isin([feed.name for feed in feeds])).select("feed", "file_name")]
-    for feed in feeds:
-        origin = (F.lit(feed.name).alias("feed"), F.col("source_file").alias("file_name"))
-        outcomes.append(warehouse.read(staging_table(feed)).select(*origin, F.lit("staged").alias("outcome")))
-        outcomes.append(warehouse.read(quarantine_table(feed.table)).select(*origin, F.col("reason").alias("outcome")))
-    counts = (F.count_if(F.col("outcome") == name).alias(f"rows_{name}") for name in ("staged", "ragged", "too_wide"))
-    return union_all(outcomes).groupBy("feed", "file_name").agg(*counts)
+    landed = lines.filter(F.col("feed").isin([feed.name for feed in feeds])).select("feed", "file_name")
+    staged = _of_all_feeds(warehouse, {feed.name: staging_table(feed) for feed in feeds})
+    stored = union_all([staged, quarantine(warehouse, feeds)]).withColumnRenamed("source_file", "file_name")
+    return (
+        union_all([landed, stored])
+        .groupBy("feed", "file_name")
+        .agg(
+            F.count("stg_id").alias("rows_staged"),
+            *(F.count_if(F.col("reason") == reason).alias(f"rows_{reason}") for reason in ("ragged", "too_wide")),
+        )
+    )
+
+
+def _of_all_feeds(warehouse: Warehouse, tables: dict[str, Table]) -> DataFrame:
+    return union_all(warehouse.read(table).select(F.lit(feed).alias("feed"), "*") for feed, table in tables.items())

@@ -232,5 +232,6 @@ FACT_SALES = Table(
     },
 )
 
-STAR_TABLES = (DIM_DATE, DIM_PROPERTY, DIM_AGENT, DIM_LOCATION, FACT_SALES)
+DIMENSIONS = (DIM_DATE, DIM_PROPERTY, DIM_AGENT, DIM_LOCATION)
+STAR_TABLES = (*DIMENSIONS, FACT_SALES)
 REJECT_TABLES = (REJECTED_LISTINGS, REJECTED_AGENTS, REJECTED_TRANSACTIONS)

@@ -17,8 +17,10 @@ class Folder:
         return self._hadoop_path(f"{self.path}/{name}")
 
     def _entries(self, name: str):
-        folder = self._locate(name)
-        return self._file_system.listStatus(folder) if self._file_system.exists(folder) else []
+        return self._file_system.listStatus(self._locate(name)) if self.exists(name) else []
+
+    def exists(self, name: str) -> bool:
+        return self._file_system.exists(self._locate(name))
 
     def count(self, name: str) -> int:
         """The number of entries in a subfolder; 0 if it does not exist."""
@@ -44,5 +46,5 @@ class Folder:
         finally:
             stream.close()
         self._file_system.mkdirs(target.getParent())
-        if self._file_system.exists(target) or not self._file_system.rename(draft, target):
+        if self.exists(name) or not self._file_system.rename(draft, target):
             raise FileExistsError(f"{self.path}/{name}")

@@ -45,6 +45,7 @@ class Warehouse:
         self.files = Folder(spark, root)
         self.root = self.files.path
         self._publishing = threading.Lock()
+        self._last_seen = self.files.count(_RELEASES)
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:
@@ -54,7 +55,11 @@ class Warehouse:
     @property
     def version(self) -> int:
         """The number of releases so far."""
-        return self.files.count(_RELEASES)
+        version = self._last_seen
+        while self.files.exists(_manifest_name(version + 1)):
+            version += 1
+        self._last_seen = version
+        return version
 
     def table_names(self) -> list[str]:
         return sorted(self._manifest(self.version)["tables"])
@@ -117,6 +122,13 @@ class Warehouse:
         with self.release() as release:
             return release.replace(table, rows)
 
+    def compact(self, table: Table) -> None:
+        """Merge the folders that appends have left into one. Rows appended meanwhile are kept."""
+        folders = self.folders(table)
+        with self.release() as release:
+            release.append(table, self.scan(table, folders))
+            release.changes.append(_Change(table.name, added=[], keeps=lambda folder: folder not in folders))
+
     def superseded_folders(self) -> list[str]:
         """Folders that the current release does not use, relative to the root. Ask while no job is writing."""
         tables = self._manifest(self.version)["tables"]

@@ -1,10 +1,5 @@
 SELECT row_number() OVER (ORDER BY agent_id, stg_id) AS agent_key,
        agent_id, agent_name, agency, specialization, country, phone, email,
        coalesce(hire_date, DATE '1900-01-01') AS hire_date, active, experience_years::SMALLINT AS experience_years
-FROM $typed_agents AS agent
-WHERE stg_id IN (SELECT min(stg_id) FROM stg_agents
-                 GROUP BY agent_id, agent_name, agency, specialization, country, phone, email, hire_date, active,
-                          experience_years)
-  AND agent_id IS NOT NULL AND agent_name IS NOT NULL
-  AND (raw.hire_date IS NULL OR agent.hire_date IS NOT NULL)
-  AND (raw.experience_years IS NULL OR agent.experience_years BETWEEN 0 AND 255)
+FROM $screened_agents
+WHERE reason IS NULL

@@ -43,7 +43,7 @@ def find_dimensions(transactions: DataFrame, lookups: FactLookups) -> DataFrame:
     )
     hot_properties, hot_agents = in_parallel(
         transactions.sparkSession,
-        *(partial(find_hot_keys, keyed, key, "stg_id") for key in ("property_id", "agent_id")),
+        *(partial(find_hot_keys, keyed, [key], "stg_id") for key in ("property_id", "agent_id")),
     )
     with_property = lookup(keyed, lookups.properties, ["property_id"], hot=hot_properties)
     with_agent = lookup(with_property, lookups.agents, ["agent_id"], hot=hot_agents)

@@ -76,7 +76,7 @@ def fact_differences(staging: Staging) -> DataFrame:
     )
     candidates = filter_derived(star.transactions, F.isnull("reason") | F.col("reason").isin(*_PAIRING_REASONS))
     clipped = candidates.withColumn("country_code", clip_code("country_code", LEGACY_COUNTRY_WIDTH))
-    hot = find_hot_keys(typed_transactions(staging.transactions), "property_id", "stg_id")
+    hot = find_hot_keys(typed_transactions(staging.transactions), ["property_id"], "stg_id")
     return (
         lookup(clipped, pairings, ["property_id", "country_code"], hot=hot)
         .select(

@@ -69,6 +69,12 @@ def listing_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return rejects.select("stg_id", "source_file", as_id("property_id").alias("property_id"), "reason")
 
 
+def agent_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The staged roster lines that do not reach the agent dimension, each with its first failing reason."""
+    rejects = _load(spark, data_dir, schemas.REJECTED_AGENTS)
+    return rejects.select("stg_id", "source_file", as_id("agent_id").alias("agent_id"), "reason")
+
+
 def transaction_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged transactions that do not reach the fact, each with its first failing reason."""
     rejects = _load(spark, data_dir, schemas.REJECTED_TRANSACTIONS)

@@ -7,7 +7,7 @@ from freehold.functions.cleaning import clean_payment_method, clean_property_typ
 from freehold.functions.dates import CALENDAR, Calendar, date_key
 from freehold.functions.parsing import as_date, as_id, as_integer, as_number, as_positive_number, column
 from freehold.operators.dedup import first_per_key
-from freehold.operators.joins import find_hot_keys, lookup
+from freehold.operators.joins import lookup, salted_lookup
 from freehold.operators.validation import filter_derived, filter_required
 from freehold.schemas import LINEAGE, STG_LISTINGS, STG_TRANSACTIONS
 from freehold.sources.tables import read_table
@@ -115,7 +115,7 @@ def first_roster_lines(agents: DataFrame, *within: str) -> DataFrame:
 
 def with_home(transactions: DataFrame, homes: DataFrame, how: str = "inner") -> DataFrame:
     """Give typed transactions the columns of their home, spreading those of much-traded properties."""
-    return lookup(transactions, homes, ["property_id"], how, find_hot_keys(transactions, "property_id", "stg_id"))
+    return salted_lookup(transactions, homes, ["property_id"], "stg_id", how)
 
 
 def with_closing_date(homes: DataFrame, deals: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from freehold.functions.dates import MICROS_PER_DAY
 from freehold.operators.dedup import last_per_key
 from freehold.operators.execution import in_parallel, materialize
 from freehold.operators.frames import conform, union_all
+from freehold.operators.joins import salted_lookup
 from freehold.operators.ordered import ordered_groups
 from freehold.operators.validation import filter_required
 from freehold.schemas import Table
@@ -167,5 +168,5 @@ def _pairs(listing_events: DataFrame, deal_events: DataFrame, before: int, after
         .withColumnsRenamed({"stg_id": "deal_stg_id", "price": "deal_price"})
         .withColumn("slot", slot(F.col("load_micros")))
     )
-    matched = listings.join(deals, ["property_id", "slot"]).filter(F.col("load_micros").between(opens, closes))
-    return matched.select(*LISTING_DEAL_PAIRS.columns)
+    matched = salted_lookup(deals, listings, ["property_id", "slot"], "deal_stg_id", "inner")
+    return matched.filter(F.col("load_micros").between(opens, closes)).select(*LISTING_DEAL_PAIRS.columns)

@@ -8,7 +8,7 @@ from random import Random
 import pytest
 
 from freehold.crosscheck import expand
-from freehold.estimates import queries
+from freehold.estimates import queries, sketches
 from freehold.estimates.sampling import stratified_sample
 from freehold.star.records import read_deals
 from tests.compare import assert_same_rows, run_sql
@@ -56,6 +56,15 @@ def test_distinct_counts(spark, folder):
         assert estimates[row[:3]] == pytest.approx(row[3:], rel=0.05, abs=2)
 
 
+def test_distinct_counts_ignore_repeats_and_partitioning(spark, many_ids_dir):
+    deals = read_deals(spark, many_ids_dir)
+    once, repeated = (
+        sketches.roll_up_sketches(sketches.monthly_sketches(rows).repartition(pieces)).drop("deals")
+        for rows, pieces in ((deals, 1), (deals.union(deals).repartition(50), 5))
+    )
+    assert_same_rows(once, repeated)
+
+
 def test_price_quantiles(spark, folder):
     sql = """SELECT currency_code, transaction_type, year_number, count(*),
                     list(sale_price_local ORDER BY sale_price_local)

@@ -7,7 +7,7 @@ from tests.compare import assert_matches_sql
 from tests.rows import agent, listing, values, write_tables
 
 
-def test_piece_matching_finds_every_close_spelling(spark, tmp_path):
+def test_signatures_find_every_close_spelling(spark, tmp_path):
     random = Random(1)
 
     def misspell(name: str) -> str:
@@ -16,7 +16,7 @@ def test_piece_matching_finds_every_close_spelling(spark, tmp_path):
             name = name[:place] + random.choice(["", "a", "b", "É", "😀"]) + name[place + random.randint(0, 1) :]
         return name
 
-    common = ["".join(random.choices("abé😀", k=length)) for length in (1, 2, 3, 4, 5, 6, 7, 8, 12, 300)]
+    common = ["".join(random.choices("abé😀", k=length)) for length in (1, 2, 3, 5, 8, 23, 24, 25, 26, 27, 300)]
     cities = common * 40 + [misspell(name) for name in common * 60]
     folder = write_tables(tmp_path, stg_listings=[listing(city=city) for city in cities])
     assert_matches_sql(queries.city_spelling_suggestions(spark, folder), statement("city_spelling_suggestions"), folder)
@@ -39,6 +39,12 @@ def test_pairs_and_dwellings_at_the_edges_of_the_tolerances(spark, tmp_path):
     assert_matches_sql(queries.dwelling_clusters(spark, folder), statement("dwelling_clusters"), folder)
 
 
+def test_two_matching_estates_give_each_pair_once(spark, tmp_path):
+    listings = [listing(property_id=str(key), size_sqm=str(80 + key % 2)) for key in range(450)]
+    folder = write_tables(tmp_path, stg_listings=listings)
+    assert_matches_sql(queries.relisted_properties(spark, folder), statement("relisted_properties"), folder)
+
+
 def test_a_huge_estate_of_equal_homes_is_one_dwelling_without_listing_its_pairs(spark, tmp_path):
     folder = write_tables(tmp_path, stg_listings=[listing(property_id=str(key)) for key in range(5, 60_005)])
     assert values(

@@ -120,10 +120,10 @@ def test_a_salted_lookup_spreads_a_hot_key_without_adaptive_execution(spark, as_
     configure("spark.sql.adaptive.enabled", False)
     configure(SMALL_TASK_SETTING, 2000)
     rows = spark.range(30_000).withColumn("key", F.when(F.col("id") % 2 == 0, F.col("id")).otherwise(hot_key))
-    hot = find_hot_keys(rows, "key", "id")
-    assert hot.values == [hot_key]
+    hot = find_hot_keys(rows, ["key"], "id")
+    assert len(hot.hashes) == 1
 
-    table = spark.range(20_000).select(F.col("id").alias("key"), (-F.col("id")).alias("found"))
+    table = spark.range(20_000).select(F.col("id").cast("int").alias("key"), (-F.col("id")).alias("found"))
     salted = lookup(rows, table, ["key"], hot=hot)
     assert_same_rows(salted, rows.join(table, "key", "left").select("id", "key", "found"))
     assert max(values(salted.groupBy(F.spark_partition_id()).count(), "count")) < 30_000 / 4

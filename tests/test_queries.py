@@ -14,6 +14,7 @@ FIXED_ROWS = {
     "check_foreign_keys": 6,
     "check_keys_not_null": 10,
     "dim_date": 2557,
+    "load_log": 6,
     "load_warehouse": 5,
     "load_warehouse_strict": 3,
     "publish_marts": 6,

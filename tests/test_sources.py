@@ -56,6 +56,14 @@ def test_a_batch_is_applied_once(spark, warehouse):
     assert warehouse.read(NUMBERS).count() == 3
 
 
+def test_compaction_keeps_the_rows_and_other_readers_see_it(spark, warehouse):
+    reader = Warehouse(spark, warehouse.root)
+    for number in range(3):
+        warehouse.apply_once(Batch("series", number), lambda release: release.append(NUMBERS, spark.range(2)))
+    warehouse.compact(NUMBERS)
+    assert (len(reader.folders(NUMBERS)), values(reader.read(NUMBERS), "id")) == (1, [0, 0, 0, 1, 1, 1])
+
+
 def test_a_control_file_is_never_overwritten(warehouse):
     warehouse.files.create_text("notes/first", "é")
     with pytest.raises(FileExistsError):
