@@ -10,6 +10,7 @@ from freehold.functions.charsets import CHARSETS, UTF_8
 from freehold.functions.dates import CALENDAR, Calendar
 from freehold.plans.refresh import refresh
 from freehold.registry import all_queries
+from freehold.schemas import FACT_SALES
 from freehold.session import build_session
 from freehold.sources.delimited import read_landing_folder
 from freehold.sources.run_log import now
@@ -49,11 +50,11 @@ def _watch(options: argparse.Namespace) -> None:
 def _sql(options: argparse.Namespace) -> None:
     """Run a SQL statement over a warehouse's tables and marts."""
     spark = build_session()
-    warehouse = Warehouse(spark, options.warehouse)
-    for name, rows in warehouse.read_all().items():
+    tables = Warehouse(spark, options.warehouse).read_all()
+    if FACT_SALES.name in tables:
+        tables |= {mart.name: mart.from_star(tables) for mart in MARTS}
+    for name, rows in tables.items():
         rows.createOrReplaceTempView(name)
-    for mart in MARTS:
-        mart.from_star(spark, warehouse.read).createOrReplaceTempView(mart.name)
     spark.sql(options.statement).show(options.rows, truncate=False)
 
 

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from freehold.functions.cleaning import clip_code, fold
@@ -14,6 +14,13 @@ from freehold.star.records import CURRENCY_CODE_WIDTH, SALE, with_closing_date,
 # One property in this many, by id, is kept out of training so that the predictions can be judged.
 HOLD_OUT_EVERY = 5
 
+# As an input, a size outside these square metres counts as the nearer bound, so that a typo cannot tilt a fit.
+SIZE_BOUNDS = (5.0, 10_000.0)
+
+
+def _log_size() -> Column:
+    return F.ln(clamp("size_sqm", *SIZE_BOUNDS))
+
 
 def value_homes(deals: DataFrame, homes: DataFrame) -> DataFrame:
     """A hedonic ``predicted_price`` for every sale of a sized home, from its listing, currency and year.
@@ -37,7 +44,7 @@ def value_homes(deals: DataFrame, homes: DataFrame) -> DataFrame:
         )
     )
     examples = described.filter(~F.col("held_out")).groupBy("property_id", "traits", "size_sqm")
-    size = measures(F.ln("size_sqm"))
+    size = measures(_log_size())
     scored = predict_amount(
         materialize(examples.agg(F.avg(F.ln("sale_price")).alias("label"), size.alias("measures"))),
         described.withColumn("measures", size),
@@ -84,7 +91,7 @@ def quick_deal_chances(
             (F.datediff("closed_on", "listing_date") <= 90).eqNullSafe(True).alias("closed_in_90_days"),
             (F.col("listing_date") >= held_out_from).alias("held_out"),
             home_traits(trait("currency", fold("currency_code"))).alias("traits"),
-            measures(F.ln("size_sqm"), years).alias("measures"),
+            measures(_log_size(), years).alias("measures"),
             F.ln("asking_price").alias("label"),
         )
     )

@@ -61,9 +61,8 @@ def predict_amount(examples: DataFrame, rows: DataFrame, name: str) -> DataFrame
     encoded = materialize(encoder.transform(examples).select("features", "label"))
     # A penalty worth a fifth of an example steadies rare traits and leaves common ones free.
     regression = LinearRegression(solver="normal", regParam=0.2 / count, standardization=False, predictionCol=name)
-    errors = (
-        regression.fit(encoded).transform(encoded).withColumn("error", F.abs(F.col(name) - F.col("label"))).drop(name)
-    )
+    first_fit = regression.fit(encoded).transform(encoded)
+    errors = first_fit.withColumn("error", F.abs(F.col(name) - F.col("label"))).drop(name)
     (median_error,) = errors.approxQuantile("error", [0.5], 0.01)
     model = regression.fit(errors.filter(F.col("error") <= _OUTLIER_FACTOR * median_error))
     return model.transform(encoder.transform(rows)).select(*rows.columns, clamp(name, low, high).alias(name))

@@ -35,14 +35,11 @@ def segment_homes(homes: DataFrame, segments: int = 6, seed: int = 0) -> DataFra
     def assign(rows: DataFrame) -> DataFrame:
         return model.transform(rows.withColumn("features", features)).withColumn("segment", F.col("prediction") + 1)
 
-    means = assign(distinct).groupBy("segment").agg(
-        *((F.sum(F.col(axis) * F.col("homes")) / F.sum("homes")).alias(f"mean_{axis}") for axis in _AXES)
-    )
-    distance = F.sqrt(reduce(add, ((F.col(axis) - F.col(f"mean_{axis}")) ** 2 for axis in _AXES)))
+    weighted = ((F.sum(F.col(axis) * F.col("homes")) / F.sum("homes")).alias(f"mean_{axis}") for axis in _AXES)
     # The means are one row per segment.
-    return (
-        assign(points).join(F.broadcast(means), "segment").select("property_id", "segment", distance.alias("distance"))
-    )
+    means = F.broadcast(assign(distinct).groupBy("segment").agg(*weighted))
+    distance = F.sqrt(reduce(add, ((F.col(axis) - F.col(f"mean_{axis}")) ** 2 for axis in _AXES)))
+    return assign(points).join(means, "segment").select("property_id", "segment", distance.alias("distance"))
 
 
 def _standardize(points: DataFrame) -> DataFrame:

@@ -20,6 +20,11 @@ def one_row(spark: SparkSession, **values: object) -> DataFrame:
     return spark.range(0, 1, numPartitions=1).select(*(F.lit(value).alias(name) for name, value in values.items()))
 
 
+def one_row_each(spark: SparkSession, name: str, values: Iterable[object]) -> DataFrame:
+    """One row per value. Stacked on the input of an aggregation, it makes groups without rows show up."""
+    return one_row(spark).select(F.explode(F.lit(list(values))).alias(name))
+
+
 def empty(spark: SparkSession, table: Table) -> DataFrame:
     """No rows, with the table's columns."""
     return conform(spark.range(0).limit(0), table)

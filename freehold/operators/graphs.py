@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from freehold.operators.execution import materialize
+from freehold.operators.execution import materialize, shuffle_tasks
 from freehold.operators.frames import union_all
 from freehold.operators.joins import find_hot_keys, lookup, salted_lookup
 
@@ -73,10 +73,13 @@ def page_rank(links: DataFrame, iterations: int = 20, damping: float = 0.85) ->
             F.lit(0.0).alias("inflow"),
         )
     )
+    # Adaptive execution does not merge cached partitions, so a small graph gets no more than it can use.
+    spark = links.sparkSession
+    tasks = min(shuffle_tasks(spark), max(spark.sparkContext.defaultParallelism, links.count() // _LINKS_PER_FAN))
     fanned = (
         salted_lookup(links, state.select(F.col("node").alias("source"), "fans"), ["source"], "target")
         .select("source", F.pmod(F.xxhash64("target"), "fans").alias("fan"), "target", "weight")
-        .repartition("source", "fan")
+        .repartition(tasks, "source", "fan")
         .sortWithinPartitions("source", "fan")
         .persist()
     )

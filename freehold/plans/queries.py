@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from freehold import schemas
 from freehold.feeds import AGENTS, LISTINGS, TRANSACTIONS, Feed
 from freehold.plans import layout, staging, star_load, views
+from freehold.plans.rates_load import load_currency
 from freehold.plans.refresh import refresh, rehearse_recovery
 from freehold.sources.run_log import FAILED, SUCCESS, now
 from freehold.sources.tables import Staging, read_table
@@ -49,6 +50,14 @@ def stage_rates(spark: SparkSession, data_dir: str) -> DataFrame:
         return staging.stage_payloads(payloads, release, now()).drop("load_date")
 
 
+def load_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the exchange-rate job and return the currency dimension, extended by the landed answers."""
+    inputs = (schemas.RATE_PAYLOADS, schemas.STG_CURRENCY, schemas.CURRENCY_NAMES)
+    warehouse = Warehouse.scratch(spark)
+    load_currency(*(read_table(spark, data_dir, table) for table in inputs), warehouse, now())
+    return warehouse.read(schemas.DIM_CURRENCY).drop(*schemas.AUDIT_COLUMNS)
+
+
 def load_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the nightly staging job and count each file's staged and quarantined lines."""
     lines, warehouse = read_table(spark, data_dir, schemas.LANDED_LINES), Warehouse.scratch(spark)

@@ -5,14 +5,13 @@ from pyspark.sql import functions as F
 
 from freehold.feeds import LISTINGS, Feed
 from freehold.functions.parsing import as_id, has_text
-from freehold.operators.frames import one_row, union_all
+from freehold.operators.frames import one_row_each, union_all
 
 
 def column_profile(staged: DataFrame, feed: Feed) -> DataFrame:
     """Gaps, padding, variety, length and the most common value of every raw column, from one scan."""
     cells = staged.select(F.posexplode(F.array(*feed.fields)).alias("place", "value"), F.lit(1).alias("rows"))
-    places = F.explode(F.sequence(F.lit(0), F.lit(len(feed.fields) - 1)))
-    every_column = one_row(staged.sparkSession, rows=0).withColumn("place", places)
+    every_column = one_row_each(staged.sparkSession, "place", range(len(feed.fields))).withColumn("rows", F.lit(0))
     per_value = union_all([cells, every_column]).groupBy("place", "value").agg(F.sum("rows").alias("rows"))
 
     def rows_where(condition: Column) -> Column:

@@ -1,5 +1,7 @@
 """Exchange rates against the US dollar, and amounts converted at the rate in force on their day."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ BASE_CURRENCY = "USD"
 _RATE_KEY = ["currency_code", "effective_date"]
 
 
-def dollar_rates(staged_rates: DataFrame) -> DataFrame:
+def dollar_rates(staged_rates: DataFrame, arrival: Sequence[str] = ("stg_id",)) -> DataFrame:
     """One usable ``rate_to_usd``, in local units per dollar, per currency and day. The last to arrive wins."""
     usable = staged_rates.filter(
         (_standard_code("base_currency") == BASE_CURRENCY)
@@ -22,17 +24,17 @@ def dollar_rates(staged_rates: DataFrame) -> DataFrame:
         & is_positive("rate_to_base")
         & F.isnotnull("fetch_date")
     ).select(
-        "stg_id",
+        *arrival,
         _standard_code("target_currency").alias("currency_code"),
         F.col("fetch_date").alias("effective_date"),
         F.col("rate_to_base").alias("rate_to_usd"),
     )
-    return last_per_key(usable, _RATE_KEY, ["stg_id"]).drop("stg_id")
+    return last_per_key(usable, _RATE_KEY, arrival).drop(*arrival)
 
 
-def currency_dimension(staged_rates: DataFrame, names: DataFrame) -> DataFrame:
+def currency_dimension(rates: DataFrame, names: DataFrame) -> DataFrame:
     """Dollar rates with a ``currency_key`` and, for the codes in ``names``, the currency's name and country."""
-    return number_rows(dollar_rates(staged_rates).join(names, "currency_code", "left"), _RATE_KEY, "currency_key")
+    return number_rows(rates.join(names, "currency_code", "left"), _RATE_KEY, "currency_key")
 
 
 def daily_rates(rates: DataFrame, calendar: Calendar = CALENDAR) -> DataFrame:

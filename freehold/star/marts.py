@@ -4,12 +4,12 @@ Amounts are in local currency and are not converted. ``avg_days_on_market`` is a
 days, truncated toward zero.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
-from freehold.schemas import FACT_SALES, STAR_TABLES, Table
+from freehold.schemas import DIMENSIONS, FACT_SALES, STAR_TABLES
 from freehold.sources.tables import Staging
 from freehold.star.build import StarBuild
 
@@ -34,23 +34,16 @@ class Mart:
         """The mart's text over a stored star whose tables have the given names."""
         return self.query.format(property_sales=_PROPERTY_SALES.format(**table_names), **table_names)
 
-    def from_star(self, spark: SparkSession, read: Callable[[Table], DataFrame]) -> DataFrame:
-        """The mart over the star tables that ``read`` gives, such as ``Warehouse.read``."""
-        return _run(spark, self.sql({table.name: f"{{{table.name}}}" for table in STAR_TABLES}), read)
+    def from_star(self, tables: Mapping[str, DataFrame]) -> DataFrame:
+        """The mart over the star's tables by name, as ``Warehouse.read_all`` gives them."""
+        placeholders = {table.name: f"{{{table.name}}}" for table in STAR_TABLES}
+        return tables[FACT_SALES.name].sparkSession.sql(self.sql(placeholders), **tables)
 
     def from_staging(self, staging: Staging) -> DataFrame:
         """The mart straight from staging, doing only the part of the load that it needs."""
-        shown = [FACT_SALES] if FACT_SALES.key in self.query else []
-        star = StarBuild(staging, dense=shown, carry=PROPERTY_DETAILS)
-        return _run(
-            star.spark, self.query.replace("{fact_sales}", "{property_sales}"), star.rows, property_sales=star.facts
-        )
-
-
-def _run(spark: SparkSession, query: str, read: Callable[[Table], DataFrame], **given: DataFrame) -> DataFrame:
-    return spark.sql(
-        query, **given, **{table.name: read(table) for table in STAR_TABLES if f"{{{table.name}}}" in query}
-    )
+        star = StarBuild(staging, dense=[FACT_SALES] if FACT_SALES.key in self.query else [], carry=PROPERTY_DETAILS)
+        dimensions = {table.name: star.rows(table) for table in DIMENSIONS if table.name in self.query}
+        return star.spark.sql(self.query, fact_sales=star.facts, property_sales=star.facts, **dimensions)
 
 
 SALES_BY_LOCATION = Mart(

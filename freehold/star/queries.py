@@ -16,7 +16,7 @@ from freehold.sources.warehouse import Warehouse
 from freehold.star import currency, marts
 from freehold.star.build import StarBuild
 from freehold.star.legacy import fact_differences
-from freehold.star.records import tidy_transactions, valid_deals
+from freehold.star.records import read_deals, tidy_transactions
 from freehold.star.slicers import slicer_totals
 
 
@@ -28,13 +28,12 @@ def _load(spark: SparkSession, data_dir: str, *tables: Table) -> DataFrame:
 
 
 def _currency_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
-    return currency.currency_dimension(
-        read_table(spark, data_dir, schemas.STG_CURRENCY), read_table(spark, data_dir, schemas.CURRENCY_NAMES)
-    )
+    names = read_table(spark, data_dir, schemas.CURRENCY_NAMES)
+    return currency.currency_dimension(_dollar_rates(spark, data_dir), names)
 
 
-def _daily_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    return currency.daily_rates(currency.dollar_rates(read_table(spark, data_dir, schemas.STG_CURRENCY)))
+def _dollar_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return currency.dollar_rates(read_table(spark, data_dir, schemas.STG_CURRENCY))
 
 
 def dim_property(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,14 +138,14 @@ def fact_sales_usd(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def agent_performance_usd(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each agent's deals and commission in dollars, comparable across countries."""
-    deals = valid_deals(read_table(spark, data_dir, schemas.STG_TRANSACTIONS))
-    return currency.agent_totals_usd(currency.deals_in_usd(deals, _daily_rates(spark, data_dir)))
+    rates = currency.daily_rates(_dollar_rates(spark, data_dir))
+    return currency.agent_totals_usd(currency.deals_in_usd(read_deals(spark, data_dir), rates))
 
 
 def dashboard_slicer_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dollar totals for every choice of the region, year and property type slicers."""
     star = StarBuild(Staging.from_folder(spark, data_dir), dense=(), carry=["property_type"])
-    facts = currency.facts_in_usd(star.facts, _daily_rates(spark, data_dir))
+    facts = currency.facts_in_usd(star.facts, currency.daily_rates(_dollar_rates(spark, data_dir)))
     return slicer_totals(facts, star.rows(schemas.DIM_LOCATION))
 
 

@@ -24,11 +24,10 @@ def backfill(
     ``define`` makes the job from one Parquet stream per inbox. The job resumes from its checkpoint
     for each delivery, and afterwards carries on with whatever else lands in the inboxes.
     """
-    spark, job = warehouse.spark, None
+    spark, sources, job = warehouse.spark, list(zip(histories, inboxes, strict=True)), None
     for in_delivery in delivery_filters(histories[0], position, deliveries):
-        feeds = list(zip(histories, inboxes, strict=True))
-        in_parallel(
-            spark, *(partial(rows.filter(in_delivery).write.parquet, inbox, mode="append") for rows, inbox in feeds)
-        )
-        job = job or define(*(spark.readStream.schema(rows.schema).parquet(inbox) for rows, inbox in feeds))
+        writes = (partial(rows.filter(in_delivery).write.parquet, inbox, mode="append") for rows, inbox in sources)
+        in_parallel(spark, *writes)
+        # A stream can only be defined once its folder exists.
+        job = job or define(*(spark.readStream.schema(rows.schema).parquet(inbox) for rows, inbox in sources))
         job.catch_up(warehouse)

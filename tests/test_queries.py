@@ -1,8 +1,13 @@
 """Every ready-made query against its independent DuckDB statement, and on tables without rows."""
 
+import re
+from collections.abc import Callable
+
 import pytest
+from pyspark.sql import DataFrame
 
 from freehold.crosscheck import has_statement, statement
+from freehold.operators.execution import materialize
 from freehold.registry import all_queries
 from tests.compare import assert_matches_sql
 
@@ -21,10 +26,38 @@ FIXED_ROWS = {
     "staging_profile": 37,
 }
 
+# Operators that compare all pairs, run Python row by row, or sort a whole table in one task.
+UNSCALABLE = re.compile(r"CartesianProduct|NestedLoopJoin|BatchEvalPython|Sort \[.*\n.*Exchange SinglePartition")
 
-@pytest.mark.parametrize("name", STATED)
-def test_query_matches_its_statement(spark, data_dir, name):
-    assert_matches_sql(QUERIES[name](spark, data_dir), statement(name), data_dir)
+
+@pytest.fixture
+def plans_behind(spark, monkeypatch, capsys) -> Callable[[DataFrame], str]:
+    """The physical plans of a result and of everything that was checkpointed or written on the way to it."""
+    frame_class = type(spark.range(0))
+
+    def explained(action: Callable) -> Callable:
+        def run(rows: DataFrame) -> object:
+            rows.explain()
+            return action(rows)
+
+        return run
+
+    monkeypatch.setattr(frame_class, "checkpoint", explained(frame_class.checkpoint))
+    monkeypatch.setattr(frame_class, "write", property(explained(frame_class.write.fget)))
+    return explained(lambda _: capsys.readouterr().out)
+
+
+@pytest.mark.parametrize("name", sorted(QUERIES))
+def test_query_has_scalable_plans_and_matches_its_statement(spark, data_dir, plans_behind, name):
+    result = QUERIES[name](spark, data_dir)
+    assert not UNSCALABLE.findall(plans_behind(result))
+    if name in STATED:
+        assert_matches_sql(result, statement(name), data_dir)
+
+
+def test_the_plan_check_sees_through_checkpoints(spark, plans_behind):
+    numbered = spark.range(9).selectExpr("row_number() OVER (ORDER BY -id)")
+    assert UNSCALABLE.findall(plans_behind(materialize(numbered)))
 
 
 @pytest.mark.parametrize("name", STATED)

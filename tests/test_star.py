@@ -95,8 +95,9 @@ def test_average_days_are_truncated_toward_zero_and_zero_sizes_count(spark):
 
 def test_marts_straight_from_staging_equal_those_over_the_full_star(spark, messy_dir):
     star = StarBuild(Staging.from_folder(spark, messy_dir))
+    tables = {table.name: star.rows(table) for table in schemas.STAR_TABLES}
     for mart in marts.MARTS:
-        assert_same_rows(mart.from_staging(star.staging), mart.from_star(spark, star.rows))
+        assert_same_rows(mart.from_staging(star.staging), mart.from_star(tables))
 
 
 def test_a_fact_takes_the_last_rate_before_it_and_never_a_later_one(spark):
