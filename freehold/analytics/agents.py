@@ -50,6 +50,7 @@ def commission_statements(deals: DataFrame) -> DataFrame:
             "stg_id", *account, "year_number", "transaction_date", commission.alias("commission")
         )
     )
+    # Counting per day first bounds this window by the calendar.
     recent = Window.partitionBy(*account).orderBy(F.unix_date("transaction_date")).rangeBetween(-89, 0)
     activity = (
         entries.groupBy(*account, "transaction_date")

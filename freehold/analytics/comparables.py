@@ -75,6 +75,7 @@ def _latest_sales(sales: DataFrame, count: int) -> DataFrame:
 
     Along a shelf, a streak is a sequence of sales of one property. The list holds the last ``count``
     sales and, for each streak among them, the sales of other properties that would take its place.
+    Thinning has bounded a shelf by ``2 * count`` rows per calendar day.
     """
     sale = F.struct("property_id", "day", "sale_stg_id", "sale_price")
     shelf = Window.partitionBy(*_SHELF)

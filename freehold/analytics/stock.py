@@ -29,6 +29,7 @@ def survival_by_country(deals: DataFrame, homes: DataFrame, calendar: Calendar =
     """The Kaplan-Meier share of listings still open after each duration at which one closed.
 
     A listing without a deal is at risk until the last day on which anything was listed or sold.
+    Listings are counted per duration first, so a country's window holds one row per day.
     """
     spells = materialize(
         with_closing_date(homes.filter(calendar.contains("listing_date")), deals)

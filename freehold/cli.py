@@ -8,12 +8,16 @@ from datetime import date
 from freehold.feeds import FEEDS
 from freehold.functions.charsets import CHARSETS, UTF_8
 from freehold.functions.dates import CALENDAR, Calendar
+from freehold.operators.frames import empty
+from freehold.plans.rates_load import convert_facts, load_currency
 from freehold.plans.refresh import refresh
 from freehold.registry import all_queries
-from freehold.schemas import FACT_SALES
+from freehold.schemas import CURRENCY_NAMES, FACT_SALES, STG_CURRENCY
 from freehold.session import build_session
 from freehold.sources.delimited import read_landing_folder
+from freehold.sources.rates import read_payload_files
 from freehold.sources.run_log import now
+from freehold.sources.tables import read_table
 from freehold.sources.warehouse import Warehouse
 from freehold.star.marts import MARTS
 from freehold.streaming.landing import stage_files, watch_folder
@@ -38,6 +42,18 @@ def _refresh(options: argparse.Namespace) -> None:
     print(f"{facts} facts")
 
 
+def _rates(options: argparse.Namespace) -> None:
+    """Load a folder of exchange-rate answers and convert the published facts to dollars."""
+    spark = build_session()
+    warehouse = Warehouse(spark, options.warehouse)
+    history, names = (
+        read_table(spark, options.data, table) if options.data else empty(spark, table)
+        for table in (STG_CURRENCY, CURRENCY_NAMES)
+    )
+    rates = load_currency(read_payload_files(spark, options.answers), history, names, warehouse, now())
+    print(f"{rates} rates, {convert_facts(warehouse)} facts")
+
+
 def _watch(options: argparse.Namespace) -> None:
     """Stage one feed's files as they appear in a folder."""
     spark = build_session()
@@ -103,6 +119,10 @@ def _parser() -> argparse.ArgumentParser:
     daily.add_argument("--last-day", type=date.fromisoformat, default=CALENDAR.last, help="end of the calendar")
     daily.add_argument("--strict", action="store_true", help="stop on unknown agents and dates outside the calendar")
 
+    rates = command(_rates, warehouse)
+    rates.add_argument("--answers", required=True, help="folder with one JSON answer per file")
+    rates.add_argument("--data", help="folder with stg_currency.parquet (earlier rates) and currency_names.parquet")
+
     watch = command(_watch, landing, warehouse)
     watch.add_argument("--feed", required=True, choices=[feed.name for feed in FEEDS])
     watch.add_argument("--every", help="keep running at this interval, such as '1 minute'; default: catch up and stop")

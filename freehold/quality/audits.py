@@ -4,6 +4,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from freehold.functions.dates import month_start, utc_day
+from freehold.operators.dedup import last_per_key
+from freehold.operators.execution import materialize
 
 # A stated commission is accepted within either of these of the expected amount.
 COMMISSION_TOLERANCE = 0.01
@@ -41,6 +43,45 @@ def commission_findings(deals: DataFrame) -> DataFrame:
     )
 
 
+def overcount_by_month(accepted_transactions: DataFrame) -> DataFrame:
+    """Per month and currency, the facts that a later delivery of the same transaction supersedes.
+
+    The fact keeps every delivery, so this is by how much the marts overstate deals and value.
+    """
+    facts = materialize(
+        accepted_transactions.select(
+            "transaction_id", "load_date", "stg_id", "transaction_date", "currency_code", "sale_price_local"
+        )
+    )
+    latest = last_per_key(
+        facts.select("transaction_id", "load_date", "stg_id"), ["transaction_id"], ["load_date", "stg_id"]
+    )
+    superseded = F.isnull("is_current")
+    return (
+        facts.join(latest.select("stg_id", F.lit(True).alias("is_current")), "stg_id", "left")
+        .groupBy(month_start("transaction_date").alias("month_start"), "currency_code")
+        .agg(
+            F.count("*").alias("facts"),
+            F.count_if(superseded).alias("superseded_facts"),
+            F.sum("sale_price_local").alias("total_value"),
+            F.sum(F.when(superseded, F.col("sale_price_local")).otherwise(0.0)).alias("superseded_value"),
+        )
+    )
+
+
+def stale_conversions(converted_deals: DataFrame, max_age_days: int = 4) -> DataFrame:
+    """Per month and currency, the deals without a rate or with one older than a long weekend explains."""
+    age = F.datediff("transaction_date", "effective_date")
+    group = [month_start("transaction_date").alias("month_start"), F.upper("currency_code").alias("currency_code")]
+    return converted_deals.groupBy(*group).agg(
+        F.count("*").alias("deals"),
+        F.count_if(age.isNull()).alias("unconverted_deals"),
+        F.count_if(age > max_age_days).alias("stale_deals"),
+        F.sum(F.when(age > max_age_days, F.col("sale_price_usd"))).alias("stale_value_usd"),
+        F.max(age).alias("oldest_rate_days"),
+    )
+
+
 def arrival_lag() -> Column:
     """Days from a deal's date to the UTC day on which it was staged."""
     return F.datediff(utc_day("load_date"), "transaction_date")

@@ -3,14 +3,17 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from freehold.feeds import Feed
+from freehold.feeds import FEEDS, Feed
 from freehold.operators.frames import union_all
-from freehold.quality import audits, checks, integrity, profiles
+from freehold.operators.validation import accepted
+from freehold.quality import audits, checks, deliveries, integrity, profiles
 from freehold.quality.runs import logged_runs
-from freehold.schemas import CURRENCY_NAMES, LOAD_LOG, STG_LISTINGS
+from freehold.schemas import CURRENCY_NAMES, LANDED_LINES, LOAD_LOG, STG_CURRENCY, STG_LISTINGS, STG_TRANSACTIONS
 from freehold.sources.tables import Staging, read_table
 from freehold.star.build import StarBuild
+from freehold.star.currency import daily_rates, deals_in_usd, dollar_rates
 from freehold.star.records import read_deals
 
 
@@ -18,6 +21,16 @@ def _each_table(spark: SparkSession, data_dir: str, check: Callable[[DataFrame,
     return union_all(check(staged, feed) for feed, staged in Staging.from_folder(spark, data_dir).by_feed())
 
 
+def _star(spark: SparkSession, data_dir: str) -> StarBuild:
+    return StarBuild(Staging.from_folder(spark, data_dir), dense=())
+
+
+def check_headers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each landed file's header names the declared fields in the declared order."""
+    lines = read_table(spark, data_dir, LANDED_LINES)
+    return union_all(deliveries.header_verdicts(lines, feed) for feed in FEEDS)
+
+
 def check_keys_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """Natural-key uniqueness and required columns of the three staging tables."""
     return _each_table(spark, data_dir, checks.key_and_null_counts)
@@ -57,7 +70,29 @@ def listing_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_control_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each delivered transaction file reconciled with the fact, in rows and money."""
-    return audits.control_totals(StarBuild(Staging.from_folder(spark, data_dir), dense=()).transactions)
+    return audits.control_totals(_star(spark, data_dir).transactions)
+
+
+def delivery_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each night's listings and transactions scored against recent nights, to spot lost files and broken senders."""
+    star = _star(spark, data_dir)
+    screened = {STG_LISTINGS.name: star.listings, STG_TRANSACTIONS.name: star.transactions}
+    return deliveries.unusual_loads(
+        union_all(
+            rows.select(F.lit(name).alias("table_name"), "load_date", "reason") for name, rows in screened.items()
+        )
+    )
+
+
+def repeat_overcount(spark: SparkSession, data_dir: str) -> DataFrame:
+    """By how much re-sent and corrected transactions inflate each month's facts and value."""
+    return audits.overcount_by_month(accepted(_star(spark, data_dir).transactions))
+
+
+def rate_staleness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many deals, and how many dollars, rest on an outdated exchange rate or have none."""
+    rates = daily_rates(dollar_rates(read_table(spark, data_dir, STG_CURRENCY)))
+    return audits.stale_conversions(deals_in_usd(read_deals(spark, data_dir), rates))
 
 
 def commission_audit(spark: SparkSession, data_dir: str) -> DataFrame:

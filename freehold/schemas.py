@@ -232,6 +232,23 @@ FACT_SALES = Table(
     },
 )
 
+FACT_SALES_USD = Table(
+    "fact_sales_usd",
+    {
+        "fact_id": "bigint",
+        "transaction_id": "bigint",
+        "date_key": "int",
+        "currency_code": "string",
+        "sale_price_local": "double",
+        "currency_key": "bigint",
+        "effective_date": "date",
+        "rate_to_usd": "double",
+        "sale_price_usd": "double",
+        "price_per_sqm_usd": "double",
+    },
+    key="fact_id",
+)
+
 DIMENSIONS = (DIM_DATE, DIM_PROPERTY, DIM_AGENT, DIM_LOCATION)
 STAR_TABLES = (*DIMENSIONS, FACT_SALES)
 REJECT_TABLES = (REJECTED_LISTINGS, REJECTED_AGENTS, REJECTED_TRANSACTIONS)

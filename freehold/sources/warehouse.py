@@ -110,12 +110,12 @@ class Warehouse:
             load(release)
         return True
 
-    def ensure(self, *tables: Table) -> None:
-        """Create the tables that are missing, empty, and leave the others as they are."""
-        missing = {table.name for table in tables}.difference(self.table_names())
-        if missing:
+    def ensure(self, *tables: Table, recreate: bool = False) -> None:
+        """Create the tables that are missing, empty. The others keep their rows unless ``recreate`` is set."""
+        names = {table.name for table in tables}.difference(() if recreate else self.table_names())
+        if names:
             with self.release() as release:
-                release.changes.extend(_Change(name, added=[], keeps=lambda _: True) for name in sorted(missing))
+                release.changes.extend(_Change(name, added=[], keeps=lambda _: not recreate) for name in sorted(names))
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Publish new contents for one table and return them as stored."""

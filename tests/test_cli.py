@@ -1,3 +1,6 @@
+import json
+import re
+
 from freehold.cli import main
 from freehold.feeds import AGENTS, LISTINGS, TRANSACTIONS
 from freehold.registry import all_queries
@@ -19,6 +22,16 @@ def test_files_are_refreshed_and_can_then_be_queried(spark, tmp_path, capsys):
     main(["superseded", *target])
     assert capsys.readouterr().out.count("/fact_sales/") == 1
 
+    answers = tmp_path / "answers"
+    answers.mkdir()
+    for name, rate in (("first", 0.4), ("revised", 0.8)):
+        (answers / f"{name}.json").write_text(
+            json.dumps({"base": "USD", "date": "2024-02-01", "rates": {"GBP": rate}}, indent=1)
+        )
+    main(["rates", "--answers", str(answers), *target])
+    main(["sql", "SELECT sum(sale_price_usd) FROM fact_sales_usd", *target])
+    assert re.match(r"(?s)1 rates, 2 facts\n.*\|500000.0 ", capsys.readouterr().out)
+
 
 def test_watch_catches_up_and_stops(spark, tmp_path, capsys):
     landing, target = tmp_path / "landing", ["--warehouse", str(tmp_path / "warehouse")]

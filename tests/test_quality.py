@@ -3,12 +3,13 @@ from datetime import date
 import pytest
 
 from freehold import schemas
-from freehold.feeds import LISTINGS
+from freehold.feeds import AGENTS, LISTINGS
 from freehold.quality.audits import commission_findings
 from freehold.quality.checks import ConversionError, convert_strictly, over_wide_values
+from freehold.quality.deliveries import header_verdicts, unusual_loads
 from freehold.quality.runs import logged_runs
 from freehold.star.records import valid_deals
-from tests.rows import frame, listing, transaction, values
+from tests.rows import at, frame, listing, transaction, values
 
 
 def test_a_strict_conversion_fails_even_if_the_column_is_never_read(spark):
@@ -35,6 +36,34 @@ def test_a_commission_may_be_off_by_a_cent_or_a_thousandth(spark):
     assert values(findings, "finding", by="stg_id") == [finding for finding in stated.values() if finding]
 
 
+def test_headers_reveal_swapped_and_missing_columns(spark):
+    headers = {
+        "a": "\N{ZERO WIDTH NO-BREAK SPACE}" + " | ".join(AGENTS.fields).upper(),
+        "b": "|".join(reversed(AGENTS.fields)),
+        "c": "|".join(AGENTS.fields[2:]),
+        "d": None,
+    }
+    lines = ({"feed": "agents", "file_name": name, "line_no": 1, "line_text": text} for name, text in headers.items())
+    verdicts = header_verdicts(frame(spark, schemas.LANDED_LINES, lines), AGENTS)
+    assert values(verdicts, "verdict", "missing_fields", by="file_name") == [
+        ("as_declared", ""),
+        ("reordered", ""),
+        ("different", "agent_id,agent_name"),
+        ("absent", ",".join(AGENTS.fields)),
+    ]
+
+
+def test_a_thin_night_and_a_night_of_rejects_are_unusual(spark):
+    nights = [(100, 2)] * 10 + [(110, 4), (40, 1), (95, 25), (100, 0)]
+    rows = [
+        ("staged", at("2024-01-01", days=night, hours=2), "bad" if row < rejects else None)
+        for night, (staged, rejects) in enumerate(nights)
+        for row in range(staged)
+    ]
+    scored = unusual_loads(spark.createDataFrame(rows, "table_name string, load_date timestamp, reason string"))
+    assert values(scored, "unusual", by="load_day") == [False] * 11 + [True, True, False]
+
+
 def test_attempts_count_up_until_a_success(spark):
     statuses = ["SUCCESS", "RUNNING", "RUNNING", "note", "FAILED", "SUCCESS", "RUNNING", "SUCCESS", "RUNNING"]
     log = frame(

@@ -47,6 +47,8 @@ def test_ensure_creates_only_what_is_missing(spark, warehouse):
     warehouse.ensure(NUMBERS, OTHERS)
     assert warehouse.table_names() == ["numbers", "others"]
     assert (warehouse.read(NUMBERS).count(), warehouse.read(OTHERS).dtypes) == (2, [("id", "bigint")])
+    warehouse.ensure(NUMBERS, recreate=True)
+    assert warehouse.read(NUMBERS).isEmpty()
 
 
 def test_a_batch_is_applied_once(spark, warehouse):
