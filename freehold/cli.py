@@ -37,6 +37,7 @@ def _refresh(options: argparse.Namespace) -> None:
         now(),
         Calendar(options.first_day, options.last_day),
         options.strict,
+        required_feeds=FEEDS,
         progress=print,
     )
     print(f"{facts} facts")

@@ -1,10 +1,13 @@
 """The daily job: landed files to staging, to the star, to the published marts."""
 
+from collections.abc import Sequence
 from contextlib import suppress
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from freehold.feeds import Feed
 from freehold.functions.dates import CALENDAR, Calendar
 from freehold.plans.staging import load_feeds
 from freehold.plans.star_load import DIMENSIONS_WRITTEN, Progress, ignore_progress, load_star
@@ -27,14 +30,19 @@ def refresh(
     run_time: datetime,
     calendar: Calendar = CALENDAR,
     strict: bool = False,
+    required_feeds: Sequence[Feed] = (),
     progress: Progress = ignore_progress,
 ) -> int:
     """Run the full refresh and return the number of facts.
 
     The first step that fails ends the job. Each step replaces its tables as a whole, so running the
-    job again, after a failure or a success, changes nothing but audit times and the log.
+    job again, after a failure or a success, changes nothing but audit times and the log. It also
+    means that a feed without a file empties its tables, unless it is one of the ``required_feeds``.
     """
     with logged_run(warehouse, "refresh") as run:
+        for feed in required_feeds:
+            if lines.filter(F.col("feed") == feed.name).isEmpty():
+                raise FileNotFoundError(f"No {feed.name} file has landed.")
         load_feeds(lines, warehouse, run_time)
         progress(FILES_STAGED)
         staging = Staging.from_reader(warehouse.read)

@@ -9,9 +9,10 @@ class Folder:
     """A folder on local disk, HDFS or an object store. Names are relative to it."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.path = path.rstrip("/")
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._file_system = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._file_system = self._hadoop_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
+        # The catalog would resolve a relative path against its own folder.
+        self.path = self._file_system.makeQualified(self._hadoop_path(path)).toString().rstrip("/")
 
     def _locate(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")

@@ -1,5 +1,6 @@
 """The batch jobs as an operator meets them: reruns, failures, restarts, views and layout."""
 
+import os
 from dataclasses import replace
 from pathlib import Path
 from urllib.parse import unquote, urlparse
@@ -9,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from freehold import schemas
-from freehold.feeds import AGENTS, LISTINGS, TRANSACTIONS
+from freehold.feeds import AGENTS, FEEDS, LISTINGS, TRANSACTIONS
 from freehold.operators.constraints import ConstraintError
 from freehold.plans import layout, star_load, views
 from freehold.plans.refresh import FILES_STAGED, refresh, rehearse_recovery
@@ -94,6 +95,19 @@ def test_views_show_the_old_star_until_the_new_one_is_whole(spark, warehouse):
     }
 
 
+def test_views_work_over_a_warehouse_given_by_a_relative_path(spark, tmp_path):
+    warehouse = Warehouse(spark, os.path.relpath(tmp_path), "relative")
+    refresh(landed(spark, [transaction()]), warehouse, RUN_TIME)
+    assert views.read_view(warehouse, SALES_BY_LOCATION).count() == 1
+
+
+def test_a_missing_required_file_stops_the_refresh_before_it_empties_anything(spark, warehouse):
+    lines = landed(spark, []).filter(F.col("feed") != AGENTS.name)
+    with pytest.raises(FileNotFoundError, match="agents"):
+        refresh(lines, warehouse, RUN_TIME, required_feeds=FEEDS)
+    assert warehouse.table_names() == ["load_log"] and outcomes(warehouse, "refresh") == [("FAILED", 0)]
+
+
 def test_a_strict_load_stops_before_publishing(spark, warehouse):
     already_rejected = transaction(agent_id="8", sale_price_local="0")
     assert (
