@@ -27,7 +27,7 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
 
     stars = edges.select(F.col("high").alias("node"), F.col("low").alias("component"))
     sizes = stars.groupBy("component").agg((F.count("*") + 1).alias("component_size"))
-    labelled = lookup(nodes, stars, ["node"]).withColumn("component", F.coalesce("component", "node"))
+    labelled = nodes.join(stars, "node", "left").withColumn("component", F.coalesce("component", "node"))
     giants = find_hot_keys(stars, ["component"], "node")
     return lookup(labelled, sizes, ["component"], hot=giants).fillna({"component_size": 1})
 

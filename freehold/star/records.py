@@ -7,7 +7,7 @@ from freehold.functions.cleaning import clean_payment_method, clean_property_typ
 from freehold.functions.dates import CALENDAR, Calendar, date_key
 from freehold.functions.parsing import as_date, as_id, as_integer, as_number, as_positive_number, column
 from freehold.operators.dedup import first_per_key
-from freehold.operators.joins import lookup, salted_lookup
+from freehold.operators.joins import salted_lookup
 from freehold.operators.validation import filter_derived, filter_required
 from freehold.schemas import LINEAGE, STG_LISTINGS, STG_TRANSACTIONS
 from freehold.sources.tables import read_table
@@ -121,11 +121,12 @@ def with_home(transactions: DataFrame, homes: DataFrame, how: str = "inner") ->
 def with_closing_date(homes: DataFrame, deals: DataFrame) -> DataFrame:
     """Add ``closed_on``: the day of the home's first deal on or after its listing date, if there is one.
 
-    Deals are reduced to each property's distinct days, whose number the calendar bounds.
+    Deals are reduced to each property's distinct days, whose number the calendar bounds. Both sides
+    of the join then have one row per property and keep the partitioning of their aggregations.
     """
     per_property = deals.groupBy("property_id").agg(F.collect_set("transaction_date").alias("deal_days"))
     closed_on = F.array_min(F.filter("deal_days", lambda day: day >= F.col("listing_date")))
-    return lookup(homes, per_property, ["property_id"]).withColumn("closed_on", closed_on).drop("deal_days")
+    return homes.join(per_property, "property_id", "left").withColumn("closed_on", closed_on).drop("deal_days")
 
 
 def read_deals(spark: SparkSession, data_dir: str) -> DataFrame:

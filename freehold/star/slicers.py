@@ -35,7 +35,9 @@ def slicer_totals(converted_facts: DataFrame, locations: DataFrame) -> DataFrame
         for bit, name in enumerate(reversed(SLICERS))
     }
     per_cell_member = (
-        per_member.withColumn("slice_level", F.explode(F.lit(list(levels))))
+        # With each member's few rows in one task, the eightfold copies need no shuffle.
+        per_member.repartition("is_property", "member")
+        .withColumn("slice_level", F.explode(F.lit(list(levels))))
         .withColumns(shown)
         .groupBy("slice_level", *SLICERS, "is_property", "member")
         .agg(*(F.sum(F.when(F.col("is_property"), F.col(name))).alias(name) for name in ("facts", "value", "days")))

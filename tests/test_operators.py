@@ -308,6 +308,13 @@ def test_constraints_find_repeats_nulls_and_dangling_keys(spark):
         enforce_constraints([parent, child], tables)
 
 
+def test_repeats_are_counted_exactly_among_dense_sparse_and_negative_keys(spark):
+    keys = Random(1).choices([*range(-200, 200), *(2**63 - step for step in range(1, 70)), -(2**63)], k=900)
+    table = Table("keys", {"id": "bigint"}, key="id")
+    report = constraint_report([table], {"keys": spark.createDataFrame([(key,) for key in keys], table.ddl)})
+    assert dict(values(report, "rule", "violations"))["unique"] == len(keys) - len(set(keys))
+
+
 def test_scratch_folders_lie_in_the_configured_shared_folder(spark, configure, tmp_path):
     shared_folder(spark)
     configure("spark.sql.legacy.setCommandRejectsSparkCoreConfs", False)
