@@ -56,6 +56,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def store(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, but through a Parquet table, which is what the steps of a loop need.
+
+    A checkpoint keeps its plan's size estimate. Every join multiplies that, so after a dozen steps
+    the planner is busy with numbers of millions of digits. A table starts afresh with its true size.
+    """
+    folder = scratch_folder(rows.sparkSession, "step")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def in_parallel[T](spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Run independent actions at once and return their results in order.
 

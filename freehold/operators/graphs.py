@@ -1,9 +1,9 @@
-"""Iterative graph algorithms as joins and aggregations, with lineage cut by durable checkpoints."""
+"""Iterative graph algorithms as joins and aggregations, with each step stored in the shared folder."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from freehold.operators.execution import materialize, shuffle_tasks
+from freehold.operators.execution import shuffle_tasks, store
 from freehold.operators.frames import union_all
 from freehold.operators.joins import find_hot_keys, lookup, salted_lookup
 
@@ -17,13 +17,13 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     large-star and small-star steps (Kiveris et al., 2014) turn every component into a star around
     its lowest id. They never add links, and a chain of n nodes takes about log2(n) of them.
     """
-    edges = materialize(
+    edges = store(
         links.filter(F.col("a") != F.col("b"))
         .select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low"))
         .distinct()
     )
     while not _only_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)))
+        edges = store(_small_star(_large_star(edges)))
 
     stars = edges.select(F.col("high").alias("node"), F.col("low").alias("component"))
     sizes = stars.groupBy("component").agg((F.count("*") + 1).alias("component_size"))
@@ -63,9 +63,9 @@ def page_rank(links: DataFrame, iterations: int = 20, damping: float = 0.85) ->
     The links are partitioned once and stay in place; each iteration moves only scores. A hub's links
     are split into several fans, each of which gets a copy of its score.
     """
-    links = materialize(links)
+    links = store(links)
     ends = links.select(F.posexplode(F.array("target", "source")).alias("is_source", "node"), "weight")
-    state = materialize(
+    state = store(
         ends.groupBy("node").agg(
             F.sum(F.col("weight") * (1 - F.col("is_source"))).alias("weight_in"),
             F.sum(F.col("weight") * F.col("is_source")).alias("weight_out"),
@@ -94,7 +94,7 @@ def page_rank(links: DataFrame, iterations: int = 20, damping: float = 0.85) ->
         for _ in range(iterations):
             shares = _with_score(state).filter(F.col("fans") > 0).select(*share)
             flows = fanned.join(shares, ["source", "fan"]).select(*flow)
-            state = materialize(union_all([state.withColumn("inflow", F.lit(0.0)), flows]).groupBy("node").agg(*totals))
+            state = store(union_all([state.withColumn("inflow", F.lit(0.0)), flows]).groupBy("node").agg(*totals))
     finally:
         fanned.unpersist()
     return _with_score(state).drop("fans", "inflow")

@@ -231,6 +231,12 @@ def test_connected_components_follow_long_chains_and_hubs(spark, any_size):
     assert_same_rows(result, [(node, min(members), len(members)) for node, members in component.items()])
 
 
+def test_a_chain_that_takes_many_steps_still_ends(spark):
+    links = spark.range(50_000).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
+    components = connected_components(spark.range(50_001).toDF("node"), links)
+    assert values(components.drop("node").distinct(), "component", "component_size") == [(0, 50_001)]
+
+
 @pytest.mark.parametrize("iterations", [0, 3, 20])
 def test_page_rank_equals_the_matrix_iteration(spark, monkeypatch, iterations):
     monkeypatch.setattr("freehold.operators.graphs._LINKS_PER_FAN", 8)
