@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from freehold.operators.dedup import top_per_key
 from freehold.operators.execution import materialize
 from freehold.operators.frames import union_all
-from freehold.operators.joins import lookup
+from freehold.operators.joins import salted_lookup
 from freehold.operators.ordered import asof_join
 from freehold.operators.validation import filter_required
 from freehold.star.records import SALE, with_home
@@ -26,6 +26,9 @@ _PERIOD_DAYS = 73
 _PERIODS = 5
 LOOKBACK_DAYS = _PERIOD_DAYS * _PERIODS
 
+# A market's period with more unsure shelves than this is indexed per day after all.
+_MAX_UNSURE_SHELVES = 300
+
 _MARKET = ["city", "country_code", "bedrooms"]
 _SHELF = [*_MARKET, "size"]
 
@@ -96,54 +99,76 @@ def _latest_sales(sales: DataFrame, count: int) -> DataFrame:
 
 
 def _shelves_to_visit(subjects: DataFrame, sales: DataFrame, count: int) -> DataFrame:
-    """One row per home and shelf that may hold one of its comparables, with the last ``day`` that counts."""
-    dated = subjects.withColumn("period", F.floor(F.col("listed") / _PERIOD_DAYS))
-
-    def has_sale_in_window(shelf: Column) -> Column:
-        return (
-            (shelf["sure"] > 0)
-            | (shelf["first_new"] < F.col("listed"))
-            | (shelf["last_old"] >= F.col("listed") - LOOKBACK_DAYS)
-        )
+    """One row per home and shelf that may hold one of its comparables, with the last ``day`` that counts.
+
+    Along a market's sizes, sure shelves are the rungs of a ladder and the others share the rung below
+    them. No comparable can lie more than ``count`` rungs away. The window has one row per whole size.
+    """
+    ladder = Window.partitionBy(*_MARKET, "period", "only_day")
+    entry = F.when(F.col("has_sales"), F.struct("size", "sure", "first_new", "last_old"))
+    nearby = (
+        _split_unsure_periods(_shelves_by_period(subjects, sales))
+        .withColumn("rung", F.count_if("sure").over(ladder.orderBy("size")))
+        .withColumn("nearby", F.collect_list(entry).over(ladder.orderBy("rung").rangeBetween(-count, count)))
+        .withColumn("listed", F.explode("listed_days"))
+    )
 
     def with_gap(shelf: Column) -> Column:
         return F.struct(F.abs(shelf["size"] - F.col("size")).alias("size_gap"), shelf["size"].alias("size"))
 
+    stocked = F.filter("nearby", lambda shelf: _has_recent_sale(shelf, F.col("listed")))
     # Two spare shelves: the home's own may hold only its own sales, and the last gap may tie across sides.
-    nearest = F.slice(F.sort_array(F.transform(F.filter("nearby", has_sale_in_window), with_gap)), 1, count + 2)
-    return lookup(dated, _nearby_shelves(dated, sales, count), [*_SHELF, "period"], "inner").select(
-        "property_id", *_MARKET, (F.col("listed") - 1).alias("day"), F.inline(nearest)
-    )
+    nearest = F.slice(F.sort_array(F.transform(stocked, with_gap)), 1, count + 2)
+    routes = nearby.select(*_SHELF, "listed", nearest.alias("nearest"))
+    routed = salted_lookup(subjects, routes, [*_SHELF, "listed"], "property_id", "inner")
+    return routed.select("property_id", *_MARKET, (F.col("listed") - 1).alias("day"), F.inline("nearest"))
 
 
-def _nearby_shelves(dated: DataFrame, sales: DataFrame, count: int) -> DataFrame:
-    """For each size that is listed in a period, the shelves on either side until ``count`` sure sales are passed.
+def _shelves_by_period(subjects: DataFrame, sales: DataFrame) -> DataFrame:
+    """For each size and period: the ``listed_days`` of its homes, and which of its sales are within reach.
 
-    A sale is *sure* for a period when it lies in the window of every day of that period. Sales of
-    the period itself (new) and of the oldest period in reach (old) count only for some days.
+    A shelf is ``sure`` if one of its sales lies in the window of every day of the period. Sales of the
+    period itself (new) and of the oldest period in reach (old) count only for some days.
     """
-    seen = sales.withColumn("age", F.explode(F.lit(list(range(_PERIODS + 1))))).select(
-        *_SHELF, (F.floor(F.col("day") / _PERIOD_DAYS) + F.col("age")).alias("period"), "age", "day"
-    )
-    shelves = (
-        union_all([seen, dated.select(*_SHELF, "period")])
+
+    def period(day: str) -> Column:
+        return F.floor(F.col(day) / _PERIOD_DAYS)
+
+    age = F.col("age")
+    seen = sales.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(_PERIODS))))
+    events = [
+        seen.select(*_SHELF, (period("day") + age).alias("period"), age, "day"),
+        subjects.select(*_SHELF, period("listed").alias("period"), "listed"),
+    ]
+    return (
+        union_all(events)
         .groupBy(*_SHELF, "period")
         .agg(
-            F.bool_or(F.isnull("age")).alias("is_listed"),
-            F.bool_or(F.isnotnull("age")).alias("has_sales"),
-            F.count_if(F.col("age").between(1, _PERIODS - 1)).alias("sure"),
-            F.min(F.when(F.col("age") == 0, F.col("day"))).alias("first_new"),
-            F.max(F.when(F.col("age") == _PERIODS, F.col("day"))).alias("last_old"),
+            F.collect_set("listed").alias("listed_days"),
+            (F.count(age) > 0).alias("has_sales"),
+            (F.count_if(age.between(1, _PERIODS - 1)) > 0).alias("sure"),
+            F.min(F.when(age == 0, F.col("day"))).alias("first_new"),
+            F.max(F.when(age == _PERIODS, F.col("day"))).alias("last_old"),
         )
     )
-    shelf = F.when(F.col("has_sales"), F.struct("size", "sure", "first_new", "last_old"))
-    market_period = Window.partitionBy(*_MARKET, "period")
-    # Shelves with sure sales are the rungs of a ladder; the others share the rung below them.
-    rung = F.count_if(F.col("sure") > 0).over(market_period.orderBy("size"))
-    within_reach = market_period.orderBy("rung").rangeBetween(-count, count)
-    return (
-        shelves.withColumn("rung", rung)
-        .withColumn("nearby", F.collect_list(shelf).over(within_reach))
-        .filter("is_listed")
-        .select(*_SHELF, "period", "nearby")
-    )
+
+
+def _split_unsure_periods(shelves: DataFrame) -> DataFrame:
+    """Repeat the shelves of a very unsure period for each ``only_day``, on which a shelf is either sure or empty.
+
+    Each size lists all unsure shelves near it, which would otherwise be quadratic in a market's first weeks.
+    """
+    unsure = F.count_if(F.col("has_sales") & ~F.col("sure")).over(Window.partitionBy(*_MARKET, "period"))
+    first_day, day = F.col("period") * _PERIOD_DAYS, F.col("only_day")
+    days = F.when(F.col("unsure") > _MAX_UNSURE_SHELVES, F.sequence(first_day, first_day + _PERIOD_DAYS - 1))
+    stocked = _has_recent_sale(F.struct("sure", "first_new", "last_old"), day).eqNullSafe(True)
+    for_the_day = {
+        "sure": stocked,
+        "has_sales": F.when(day.isNull(), F.col("has_sales")).otherwise(stocked),
+        "listed_days": F.filter("listed_days", lambda listed: day.isNull() | (listed == day)),
+    }
+    return shelves.withColumn("unsure", unsure).withColumn("only_day", F.explode_outer(days)).withColumns(for_the_day)
+
+
+def _has_recent_sale(shelf: Column, listed: Column) -> Column:
+    return shelf["sure"] | (shelf["first_new"] < listed) | (shelf["last_old"] >= listed - LOOKBACK_DAYS)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from freehold.functions.cleaning import fold
 from freehold.functions.parsing import as_id
 from freehold.operators.graphs import connected_components
-from freehold.operators.joins import lookup
+from freehold.operators.joins import salted_lookup
 
 MIN_PHONE_DIGITS = 7
 
@@ -25,9 +25,7 @@ def people(agents: DataFrame, switchboard_above: int = 10) -> DataFrame:
         .agg(F.count("*").alias("holders"), F.min("node").alias("first_holder"))
         .filter(F.col("holders").between(2, switchboard_above))
     )
-    links = lookup(holdings, personal, ["contact"], "inner").select(
-        F.col("node").alias("a"), F.col("first_holder").alias("b")
-    )
-    return connected_components(identified.select("node").distinct(), links).toDF(
-        "agent_id", "person_id", "person_size"
-    )
+    shared = salted_lookup(holdings, personal, ["contact"], "node", "inner")
+    links = shared.select(F.col("node").alias("a"), F.col("first_holder").alias("b"))
+    components = connected_components(identified.select("node").distinct(), links)
+    return components.toDF("agent_id", "person_id", "person_size")

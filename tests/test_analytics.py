@@ -78,7 +78,9 @@ def test_an_absurd_price_does_not_distort_the_mean_without_its_amenity(spark, tm
     [(150, 200, 60, 1200), (8, 2, 400, 500), (200, 12, 900, 800), (60, 60, 200, 6)],
     ids=["sparse", "few homes sold often", "dense", "one week"],
 )
-def test_comparables_equal_the_all_pairs_search(spark, tmp_path, homes, sizes, sales, days):
+@pytest.mark.parametrize("max_unsure", [300, 1], ids=["by period", "by day"])
+def test_comparables_equal_the_all_pairs_search(spark, tmp_path, monkeypatch, homes, sizes, sales, days, max_unsure):
+    monkeypatch.setattr("freehold.analytics.comparables._MAX_UNSURE_SHELVES", max_unsure)
     random = Random(homes)
 
     def day() -> str:
