@@ -1,5 +1,6 @@
 """Running a stream into a warehouse exactly once."""
 
+import threading
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -19,6 +20,9 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# Streams start one at a time, because each borrows the session's settings for a moment.
+_STARTING = threading.Lock()
+
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -41,13 +45,11 @@ class StreamJob:
                 # Spark saves a stateful stream's state only when its batch is evaluated.
                 rows.write.format("noop").mode("append").save()
 
-        writer = (
-            self.stream.writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", f"{warehouse.root}/_streams/{self.name}")
-            .foreachBatch(load_once)
-        )
-        with _state_on_disk(warehouse.spark):
-            return (writer.trigger(**trigger) if trigger else writer).start()
+        writer = self.stream.writeStream.trigger(**trigger) if trigger else self.stream.writeStream
+        with _STARTING, _state_on_disk(self.stream.sparkSession):
+            return writer.foreachBatch(load_once).start(
+                outputMode=self.output_mode, checkpointLocation=f"{warehouse.root}/_streams/{self.name}"
+            )
 
     def catch_up(self, warehouse: Warehouse) -> None:
         """Process everything that has arrived, then stop."""

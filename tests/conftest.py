@@ -1,20 +1,21 @@
 import os
 from collections.abc import Callable, Iterator
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
-from freehold.operators.execution import SMALL_TASK_SETTING
 from freehold.session import build_session
 from freehold.sources.warehouse import Warehouse
 from tests.messy import messy_tables
 from tests.rows import write_tables
+from tests.settings import AS_IF_LARGE, settings
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
-    settings = {
+    for_tests = {
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.driver.memory": "4g",
@@ -23,7 +24,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         "spark.log.level": "ERROR",
         "spark.ui.showConsoleProgress": "false",
     }
-    return build_session("local[*]", settings)
+    return build_session("local[*]", for_tests)
 
 
 @pytest.fixture(scope="session")
@@ -54,22 +55,11 @@ def warehouse(spark: SparkSession) -> Warehouse:
 @pytest.fixture
 def configure(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
     """Change session settings for one test."""
-    before = {}
-
-    def change(name: str, value: object) -> None:
-        before.setdefault(name, spark.conf.get(name, None))
-        spark.conf.set(name, value)
-
-    yield change
-    for name, value in reversed(before.items()):
-        if value is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, value)
+    with ExitStack() as changes:
+        yield lambda name, value: changes.enter_context(settings(spark, {name: value}))
 
 
 @pytest.fixture
 def as_if_large(configure: Callable[[str, object], None]) -> None:
-    """Make small inputs take the plans of large ones: hot groups are sliced and joins are shuffled."""
-    configure(SMALL_TASK_SETTING, 0)
-    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    for name, value in AS_IF_LARGE.items():
+        configure(name, value)

@@ -1,7 +1,12 @@
-"""Every ready-made query against its independent DuckDB statement, and on tables without rows."""
+"""Every ready-made query: against its independent DuckDB statement, on tables without rows, and for its plans.
+
+Small queries spend most of their time planning on one core, so the checks of a test run side by side
+in its fixture, and each test case reports the outcome of its own.
+"""
 
 import re
 from collections.abc import Callable
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import DataFrame
@@ -10,9 +15,9 @@ from freehold.crosscheck import has_statement, statement
 from freehold.operators.execution import materialize
 from freehold.registry import all_queries
 from tests.compare import assert_matches_sql
+from tests.settings import AS_IF_LARGE, settings
 
 QUERIES = all_queries()
-STATED = sorted(name for name in QUERIES if has_statement(name))
 
 # Reports with a fixed set of rows, and how many they have.
 FIXED_ROWS = {
@@ -30,42 +35,68 @@ FIXED_ROWS = {
 UNSCALABLE = re.compile(r"CartesianProduct|NestedLoopJoin|BatchEvalPython|Sort \[.*\n.*Exchange SinglePartition")
 
 
-@pytest.fixture
-def plans_behind(spark, monkeypatch, capsys) -> Callable[[DataFrame], str]:
-    """The physical plans of a result and of everything that was checkpointed or written on the way to it."""
+def scalable(rows: DataFrame) -> DataFrame:
+    assert not UNSCALABLE.findall(rows._jdf.queryExecution().executedPlan().toString())
+    return rows
+
+
+@pytest.fixture(scope="module", autouse=True)
+def check_intermediate_plans(spark):
+    """Whatever a query checkpoints or writes on its way must have a scalable plan too."""
     frame_class = type(spark.range(0))
+    checkpoint, write = frame_class.checkpoint, frame_class.write.fget
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(frame_class, "checkpoint", lambda rows: checkpoint(scalable(rows)))
+        patch.setattr(frame_class, "write", property(lambda rows: write(scalable(rows))))
+        yield
 
-    def explained(action: Callable) -> Callable:
-        def run(rows: DataFrame) -> object:
-            rows.explain()
-            return action(rows)
 
-        return run
+def side_by_side(request: pytest.FixtureRequest, check: Callable[[str], object]) -> dict[str, Future]:
+    """Run ``check`` for the query of every selected test that uses the calling fixture."""
+    names = [item.callspec.params["name"] for item in request.session.items if request.fixturename in item.fixturenames]
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        return {name: pool.submit(check, name) for name in names}
 
-    monkeypatch.setattr(frame_class, "checkpoint", explained(frame_class.checkpoint))
-    monkeypatch.setattr(frame_class, "write", property(explained(frame_class.write.fget)))
-    return explained(lambda _: capsys.readouterr().out)
 
+def check_query(spark, name: str, folder: str) -> None:
+    result = scalable(QUERIES[name](spark, folder))
+    if has_statement(name):
+        assert_matches_sql(result, statement(name), folder)
+    else:
+        result.collect()
 
-@pytest.mark.parametrize("name", sorted(QUERIES))
-def test_query_has_scalable_plans_and_matches_its_statement(spark, data_dir, plans_behind, name):
-    result = QUERIES[name](spark, data_dir)
-    assert not UNSCALABLE.findall(plans_behind(result))
-    if name in STATED:
-        assert_matches_sql(result, statement(name), data_dir)
 
+@pytest.fixture(scope="module")
+def on_sample_tables(request, spark, data_dir):
+    return side_by_side(request, lambda name: check_query(spark, name, data_dir))
 
-def test_the_plan_check_sees_through_checkpoints(spark, plans_behind):
-    numbered = spark.range(9).selectExpr("row_number() OVER (ORDER BY -id)")
-    assert UNSCALABLE.findall(plans_behind(materialize(numbered)))
 
+@pytest.fixture(scope="module")
+def on_messy_tables(request, spark, messy_dir):
+    with settings(spark, AS_IF_LARGE | {"spark.sql.session.timeZone": "America/Los_Angeles"}):
+        return side_by_side(request, lambda name: check_query(spark, name, messy_dir))
 
-@pytest.mark.parametrize("name", STATED)
-def test_query_matches_its_statement_on_messy_skewed_rows(spark, messy_dir, as_if_large, configure, name):
-    configure("spark.sql.session.timeZone", "America/Los_Angeles")
-    assert_matches_sql(QUERIES[name](spark, messy_dir), statement(name), messy_dir)
+
+@pytest.fixture(scope="module")
+def on_empty_tables(request, spark, empty_dir):
+    return side_by_side(request, lambda name: QUERIES[name](spark, empty_dir).collect())
 
 
 @pytest.mark.parametrize("name", sorted(QUERIES))
-def test_query_runs_on_empty_tables(spark, empty_dir, name):
-    assert len(QUERIES[name](spark, empty_dir).collect()) == FIXED_ROWS.get(name, 0)
+def test_query_on_the_sample_tables(on_sample_tables, name):
+    on_sample_tables[name].result()
+
+
+@pytest.mark.parametrize("name", sorted(QUERIES))
+def test_query_on_messy_skewed_tables_with_the_plans_for_large_data(on_messy_tables, name):
+    on_messy_tables[name].result()
+
+
+@pytest.mark.parametrize("name", sorted(QUERIES))
+def test_query_on_empty_tables(on_empty_tables, name):
+    assert len(on_empty_tables[name].result()) == FIXED_ROWS.get(name, 0)
+
+
+def test_the_plan_check_sees_through_checkpoints(spark):
+    with pytest.raises(AssertionError, match="SinglePartition"):
+        materialize(spark.range(9).selectExpr("row_number() OVER (ORDER BY -id)"))
