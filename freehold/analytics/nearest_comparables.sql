@@ -11,7 +11,8 @@ sales AS MATERIALIZED (
 )
 SELECT home.property_id,
        row_number() OVER (PARTITION BY home.property_id
-                          ORDER BY abs(home.size - sale.size), transaction_date DESC, stg_id)::INTEGER AS comparable_rank,
+                          ORDER BY abs(home.size - sale.size), transaction_date DESC, stg_id)::INTEGER
+           AS comparable_rank,
        stg_id AS sale_stg_id, sale_price_local AS sale_price, abs(home.size - sale.size) AS size_gap
 FROM homes AS home
 JOIN sales AS sale USING (city, country_code, bedrooms)

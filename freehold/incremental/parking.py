@@ -4,14 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from freehold.functions.dates import utc_day
-from freehold.functions.parsing import as_id
 from freehold.operators.execution import in_parallel, materialize
 from freehold.operators.frames import conform, union_all
-from freehold.operators.joins import find_hot_keys, lookup
+from freehold.operators.joins import find_hot_keys, lookup, narrowed
 from freehold.schemas import Table
 from freehold.sources.tables import Staging
 from freehold.sources.warehouse import Release, Warehouse
-from freehold.star.records import valid_deals
+from freehold.star.records import valid_deals, with_id
 
 KNOWN_PROPERTIES = Table("known_properties", {"property_id": "bigint", "known_since": "date"}, key="property_id")
 KNOWN_AGENTS = Table("known_agents", {"agent_id": "bigint", "known_since": "date"}, key="agent_id")
@@ -38,17 +37,18 @@ def load_or_park(delivery: Staging, release: Release) -> None:
     loadable, so it does not depend on how many days a delivery covers.
     """
     spark = release.warehouse.spark
-    properties, agents = in_parallel(
+    arrived = conform(valid_deals(delivery.transactions).withColumn("arrived_on", utc_day("load_date")), PARKED_DEALS)
+    waiting, properties, agents = in_parallel(
         spark,
+        lambda: materialize(union_all([release.read(PARKED_DEALS), arrived])),
         lambda: _learn_ids(delivery.listings, KNOWN_PROPERTIES, release).withColumnRenamed("known_since", "listed_on"),
         lambda: _learn_ids(delivery.agents, KNOWN_AGENTS, release).withColumnRenamed("known_since", "rostered_on"),
     )
-    arrived = conform(valid_deals(delivery.transactions).withColumn("arrived_on", utc_day("load_date")), PARKED_DEALS)
-    waiting = candidates = union_all([release.read(PARKED_DEALS), arrived])
-    for known, key in ((properties, "property_id"), (agents, "agent_id")):
-        waiting = lookup(waiting, known, [key], hot=find_hot_keys(candidates, [key], "stg_id"))
+    found = waiting
+    for known, keys in ((properties, ["property_id"]), (agents, ["agent_id"])):
+        found = lookup(found, narrowed(known, waiting, keys), keys, hot=find_hot_keys(waiting, keys, "stg_id"))
+    tried = materialize(found.withColumn("loaded_on", F.greatest("arrived_on", "listed_on", "rostered_on")))
     loadable = F.isnotnull("listed_on") & F.isnotnull("rostered_on")
-    tried = materialize(waiting.withColumn("loaded_on", F.greatest("arrived_on", "listed_on", "rostered_on")))
     in_parallel(
         spark,
         lambda: release.append(LOADED_DEALS, tried.filter(loadable)),
@@ -58,8 +58,9 @@ def load_or_park(delivery: Staging, release: Release) -> None:
 
 def _learn_ids(staged: DataFrame, known: Table, release: Release) -> DataFrame:
     """Record the ids that are delivered for the first time, and return all that are known now."""
-    delivered = staged.groupBy(as_id(known.key).alias(known.key)).agg(F.min(utc_day("load_date")).alias("known_since"))
-    release.append(known, delivered.filter(F.isnotnull(known.key)).join(release.read(known), known.key, "left_anti"))
+    delivered = with_id(staged, known.key).groupBy(known.key).agg(F.min(utc_day("load_date")).alias("known_since"))
+    repeated = narrowed(release.read(known), delivered, [known.key])
+    release.append(known, delivered.join(repeated, known.key, "left_anti"))
     return release.read(known)
 
 

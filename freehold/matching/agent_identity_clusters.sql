@@ -9,7 +9,9 @@ personal AS MATERIALIZED (
           SELECT agent_id, mailbox FROM agents WHERE contains(mailbox, '@'))
     QUALIFY count(*) OVER (PARTITION BY contact) <= 10
 ),
-links AS MATERIALIZED (SELECT one.agent_id AS a, two.agent_id AS b FROM personal AS one JOIN personal AS two USING (contact)),
+links AS MATERIALIZED (
+    SELECT one.agent_id AS a, two.agent_id AS b FROM personal AS one JOIN personal AS two USING (contact)
+),
 reached (agent_id, other) AS (
     SELECT agent_id, agent_id FROM agents
     UNION

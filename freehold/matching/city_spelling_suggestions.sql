@@ -1,6 +1,7 @@
 -- DuckDB's levenshtein counts bytes, so each pair is first rewritten in a one-byte alphabet of its own.
 WITH spellings AS MATERIALIZED (
-    SELECT trim(country_code, ' ') AS country_code, city, string_split(lower(trim(city, ' ')), '') AS letters, count(*) AS n
+    SELECT trim(country_code, ' ') AS country_code, city,
+           string_split(lower(trim(city, ' ')), '') AS letters, count(*) AS n
     FROM stg_listings
     WHERE trim(city, ' ') <> '' AND trim(country_code, ' ') <> ''
     GROUP BY ALL

@@ -64,40 +64,51 @@ def page_rank(links: DataFrame, iterations: int = 20, damping: float = 0.85) ->
     are split into several fans, each of which gets a copy of its score.
     """
     links = store(links)
+    state = store(_nodes(links).withColumn("inflow", F.lit(0.0)))
+    fanned = _fanned_links(links, state).persist()
+    try:
+        for _ in range(iterations):
+            state = store(_pass_on(state, fanned, damping))
+    finally:
+        fanned.unpersist()
+    return _with_score(state).drop("fans", "inflow")
+
+
+def _nodes(links: DataFrame) -> DataFrame:
     ends = links.select(F.posexplode(F.array("target", "source")).alias("is_source", "node"), "weight")
-    state = store(
-        ends.groupBy("node").agg(
-            F.sum(F.col("weight") * (1 - F.col("is_source"))).alias("weight_in"),
-            F.sum(F.col("weight") * F.col("is_source")).alias("weight_out"),
-            F.ceil(F.sum("is_source") / _LINKS_PER_FAN).alias("fans"),
-            F.lit(0.0).alias("inflow"),
-        )
+    return ends.groupBy("node").agg(
+        F.sum(F.col("weight") * (1 - F.col("is_source"))).alias("weight_in"),
+        F.sum(F.col("weight") * F.col("is_source")).alias("weight_out"),
+        F.ceil(F.sum("is_source") / _LINKS_PER_FAN).alias("fans"),
     )
-    # Adaptive execution does not merge cached partitions, so a small graph gets no more than it can use.
+
+
+def _fanned_links(links: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The links, partitioned and sorted the way that the join of every iteration wants them."""
     spark = links.sparkSession
+    # Adaptive execution does not merge cached partitions, so a small graph gets no more than it can use.
     tasks = min(shuffle_tasks(spark), max(spark.sparkContext.defaultParallelism, links.count() // _LINKS_PER_FAN))
-    fanned = (
-        salted_lookup(links, state.select(F.col("node").alias("source"), "fans"), ["source"], "target")
+    return (
+        salted_lookup(links, nodes.select(F.col("node").alias("source"), "fans"), ["source"], "target")
         .select("source", F.pmod(F.xxhash64("target"), "fans").alias("fan"), "target", "weight")
         .repartition(tasks, "source", "fan")
         .sortWithinPartitions("source", "fan")
-        .persist()
     )
-    share = [
+
+
+def _pass_on(state: DataFrame, fanned: DataFrame, damping: float) -> DataFrame:
+    """The nodes with the ``inflow`` that reaches them along links in one iteration."""
+    senders = _with_score(state).filter(F.col("fans") > 0)
+    shares = senders.select(
         F.col("node").alias("source"),
         F.explode(F.sequence(F.lit(0), F.col("fans") - 1)).alias("fan"),
         (damping * F.col("score") / F.col("weight_out")).alias("share"),
-    ]
-    flow = [F.col("target").alias("node"), (F.col("share") * F.col("weight")).alias("inflow")]
-    totals = [F.sum(name).alias(name) for name in state.columns if name != "node"]
-    try:
-        for _ in range(iterations):
-            shares = _with_score(state).filter(F.col("fans") > 0).select(*share)
-            flows = fanned.join(shares, ["source", "fan"]).select(*flow)
-            state = store(union_all([state.withColumn("inflow", F.lit(0.0)), flows]).groupBy("node").agg(*totals))
-    finally:
-        fanned.unpersist()
-    return _with_score(state).drop("fans", "inflow")
+    )
+    flows = fanned.join(shares, ["source", "fan"]).select(
+        F.col("target").alias("node"), (F.col("share") * F.col("weight")).alias("inflow")
+    )
+    totals = (F.sum(name).alias(name) for name in state.columns if name != "node")
+    return union_all([state.withColumn("inflow", F.lit(0.0)), flows]).groupBy("node").agg(*totals)
 
 
 def _with_score(state: DataFrame) -> DataFrame:

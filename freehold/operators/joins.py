@@ -48,7 +48,7 @@ def lookup(
     if hot and hot.hashes:
         salts = slice_count(rows.sparkSession)
         # Equal values hash alike only if their types are equal.
-        is_hot = F.hash(*(F.col(key).cast(rows.schema[key].dataType) for key in hot.keys)).isin(hot.hashes)
+        is_hot = F.hash(*(F.col(key).try_cast(rows.schema[key].dataType) for key in hot.keys)).isin(hot.hashes)
         salted = rows.withColumn("_salt", F.when(is_hot, F.pmod(F.hash(hot.row_id), F.lit(salts))).otherwise(0))
         copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
         return lookup(salted, copied, [*keys, "_salt"], how).drop("_salt")
@@ -60,3 +60,12 @@ def lookup(
 def salted_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], row_id: str, how: str = "left") -> DataFrame:
     """A ``lookup`` that finds its hot keys itself. ``rows`` should come straight from storage or a checkpoint."""
     return lookup(rows, table, keys, how, find_hot_keys(rows, keys, row_id))
+
+
+def narrowed(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of a large ``table`` whose keys occur in a ``batch``.
+
+    Spark cannot broadcast the left side of an outer or anti join, so a small batch would make it
+    shuffle the whole table. Here it can broadcast the batch's keys, and the table is only scanned.
+    """
+    return table.join(batch.select(*keys).distinct(), list(keys), "left_semi")

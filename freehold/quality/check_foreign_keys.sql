@@ -3,8 +3,10 @@ WITH tested AS (
         {'foreign_key': 'property', 'value': sale.property_id::VARCHAR, 'found': home.stg_id IS NOT NULL},
         {'foreign_key': 'agent', 'value': sale.agent_id::VARCHAR,
          'found': sale.agent_id IN (SELECT agent_id FROM $typed_agents)},
-        {'foreign_key': 'date', 'value': transaction_date::VARCHAR, 'found': year(transaction_date) BETWEEN 2020 AND 2026},
-        {'foreign_key': 'listing_date', 'value': listing_date::VARCHAR, 'found': year(listing_date) BETWEEN 2020 AND 2026},
+        {'foreign_key': 'date', 'value': transaction_date::VARCHAR,
+         'found': year(transaction_date) BETWEEN 2020 AND 2026},
+        {'foreign_key': 'listing_date', 'value': listing_date::VARCHAR,
+         'found': year(listing_date) BETWEEN 2020 AND 2026},
         {'foreign_key': 'currency', 'value': nullif(upper(sale.currency_code), ''),
          'found': upper(sale.currency_code) IN (SELECT currency_code FROM currency_names)},
         {'foreign_key': 'location',

@@ -7,7 +7,8 @@ WITH layouts AS (
 ),
 headers AS (
     SELECT feed, file_name, declared, [lower(trim(name, ' ')) FOR name IN string_split(header, separator)] AS names
-    FROM (SELECT feed, file_name, coalesce(any_value(replace(line_text, chr(65279), '')) FILTER (line_no = 1), '') AS header
+    FROM (SELECT feed, file_name,
+                 coalesce(any_value(replace(line_text, chr(65279), '')) FILTER (line_no = 1), '') AS header
           FROM landed_lines
           GROUP BY ALL)
     JOIN layouts USING (feed)

@@ -7,9 +7,10 @@ WITH days AS MATERIALIZED (
 )
 SELECT today.*,
        2 * (sqrt(today.rows_staged) - sqrt(avg(earlier.rows_staged))) AS volume_score,
-       2 * (sqrt(today.rows_rejected) - sqrt(today.rows_staged * (sum(earlier.rows_rejected) / sum(earlier.rows_staged))))
-           AS reject_score,
+       2 * (sqrt(today.rows_rejected)
+            - sqrt(today.rows_staged * (sum(earlier.rows_rejected) / sum(earlier.rows_staged)))) AS reject_score,
        (abs(volume_score) > 4 OR reject_score > 4) IS TRUE AS unusual
 FROM days AS today
-LEFT JOIN days AS earlier ON earlier.table_name = today.table_name AND today.load_day - earlier.load_day BETWEEN 1 AND 28
+LEFT JOIN days AS earlier
+       ON earlier.table_name = today.table_name AND today.load_day - earlier.load_day BETWEEN 1 AND 28
 GROUP BY today.table_name, today.load_day, today.rows_staged, today.rows_rejected

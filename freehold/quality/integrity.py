@@ -82,7 +82,10 @@ def _location() -> Column:
 def _values(
     rows: DataFrame, values: dict[str, Column], uses: int = 0, known: dict[str, Column] | None = None
 ) -> DataFrame:
-    """One row per row and foreign key. A row that is no use of a value is proof that the value exists."""
+    """Each row's value for each foreign key. Rows with ``uses`` point to a value; the others show that it exists.
+
+    ``known`` holds the tests for keys that a row can settle by itself, such as a date within the calendar.
+    """
     entries = (
         F.struct(
             F.lit(name).alias("foreign_key"),

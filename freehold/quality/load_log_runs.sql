@@ -19,5 +19,6 @@ runs AS (
 )
 SELECT * EXCLUDE (successes), row_number() OVER (PARTITION BY package_name, successes ORDER BY log_id) AS attempt
 FROM (SELECT *, count(*) FILTER (outcome = 'SUCCESS')
-                OVER (PARTITION BY package_name ORDER BY log_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS successes
+                OVER (PARTITION BY package_name ORDER BY log_id
+                      ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS successes
       FROM runs)

@@ -31,7 +31,7 @@ class KeyedTable:
         """Begin to replace the rows whose keys occur in ``touched``, which is read several times."""
         parts = {row[0] for row in touched.select(self.part()).distinct().collect()}
         keys = touched.select(*self.keys).distinct()
-        return Edit(self, release, parts, keys, release.warehouse.read(self.table, parts))
+        return Edit(self, release, parts, keys, release.read(self.table, parts))
 
 
 @dataclass(frozen=True)

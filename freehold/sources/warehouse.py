@@ -68,17 +68,16 @@ class Warehouse:
         """Where the table's current rows lie, relative to the root."""
         return self._manifest(self.version)["tables"].get(table.name, [])
 
-    def scan(self, table: Table, folders: Sequence[str]) -> DataFrame:
-        """The rows of a table in the given folders."""
+    def scan(self, table: Table, folders: Sequence[str], parts: Collection[str] | None = None) -> DataFrame:
+        """The rows of a table in the given folders, or in those of them that hold the named parts."""
+        folders = [folder for folder in folders if parts is None or _part_of(folder) in parts]
         if not folders:
             return empty(self.spark, table)
         return self.spark.read.schema(table.ddl).parquet(*(f"{self.root}/{folder}" for folder in folders))
 
     def read(self, table: Table, parts: Collection[str] | None = None) -> DataFrame:
         """The table as published now, or only some of its parts. Later releases do not change the result."""
-        return self.scan(
-            table, [folder for folder in self.folders(table) if parts is None or _part_of(folder) in parts]
-        )
+        return self.scan(table, self.folders(table), parts)
 
     def read_all(self) -> dict[str, DataFrame]:
         """Every table that has been written, by name, all as of the same release."""
@@ -159,13 +158,13 @@ class Release:
         self.batch = batch
         self.changes: list[_Change] = []
 
-    def read(self, table: Table) -> DataFrame:
+    def read(self, table: Table, parts: Collection[str] | None = None) -> DataFrame:
         """The table as it will be once the writes so far are published."""
         folders = self.warehouse.folders(table)
         for change in self.changes:
             if change.table == table.name:
                 folders = change.apply(folders)
-        return self.warehouse.scan(table, folders)
+        return self.warehouse.scan(table, folders, parts)
 
     def replace(self, table: Table, rows: DataFrame, partition_by: Collection[str] = ()) -> DataFrame:
         """Replace all rows of the table."""

@@ -93,11 +93,8 @@ def screen_listings(marked: DataFrame) -> DataFrame:
     The price is never a reason, nor is a size of zero or less. ``listed_on`` is the listing date as
     the fact reads it: it takes one-digit months and days, and has no stand-in for a missing date.
     """
-    cleaned = marked.withColumns(
-        {name: read(f"raw.{name}") for name, read in _PROPERTY_READERS.items()} | {
-            "listed_on": as_date("raw.listing_date")
-        }
-    )
+    attributes = {name: read(f"raw.{name}") for name, read in _PROPERTY_READERS.items()}
+    cleaned = marked.withColumns({**attributes, "listed_on": as_date("raw.listing_date")})
     bad_count = F.greatest(*(is_malformed(f"raw.{name}", name) for name in _COUNT_READERS))
     requirements = {
         "missing_id": F.isnotnull("property_id"),

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from freehold.feeds import TRANSACTIONS
 from freehold.functions.dates import Calendar, date_key
 from freehold.functions.measures import days_on_market, price_per_area
-from freehold.operators.execution import in_parallel, materialize
-from freehold.operators.joins import find_hot_keys, lookup
+from freehold.functions.parsing import as_id
+from freehold.operators.execution import in_parallel, store
+from freehold.operators.joins import find_hot_keys, lookup, narrowed
 from freehold.operators.validation import accepted
 from freehold.star.records import TRANSACTION_READERS
 from freehold.star.screening import judged, packed
@@ -31,9 +32,14 @@ class FactLookups(NamedTuple):
     agents: DataFrame
     locations: DataFrame
 
-    def materialized(self) -> FactLookups:
+    def stored(self) -> FactLookups:
         """The same lookups, computed once for use by many batches."""
-        return FactLookups(*in_parallel(self.properties.sparkSession, *(partial(materialize, rows) for rows in self)))
+        return FactLookups(*in_parallel(self.properties.sparkSession, *(partial(store, rows) for rows in self)))
+
+    def for_batch(self, transactions: DataFrame) -> FactLookups:
+        """Leave out the properties that a small batch does not name, so that they need no shuffle."""
+        named = transactions.select(as_id("property_id").alias("property_id"))
+        return self._replace(properties=narrowed(self.properties, named, ["property_id"]))
 
 
 def find_dimensions(transactions: DataFrame, lookups: FactLookups) -> DataFrame:

@@ -1,4 +1,5 @@
-SELECT fact_id, transaction_id, date_key, sale.currency_code, sale_price_local, currency_key, effective_date, rate_to_usd,
+SELECT fact_id, transaction_id, date_key, sale.currency_code, sale_price_local,
+       currency_key, effective_date, rate_to_usd,
        sale_price_local / rate_to_usd AS sale_price_usd,
        if(size_sqm = 0, 0 * rate_to_usd, sale_price_usd / size_sqm) AS price_per_sqm_usd
 FROM $fact_sales AS sale

@@ -31,7 +31,10 @@ _PAIRING_REASONS = ("unknown_location", "bad_listing_date")
 
 
 def legacy_tables(staging: Staging, run_time: datetime | None = None) -> dict[str, DataFrame]:
-    """The two tables that differ from today's, ``dim_property`` and ``fact_sales``, with the old faults."""
+    """The two tables that differ from today's, ``dim_property`` and ``fact_sales``, with the old faults.
+
+    The old fact can be many times larger than today's. ``fact_differences`` compares without building it.
+    """
     star = StarBuild(staging, run_time)
     listings = typed_listings(staging.listings).select(
         "property_id", "city", F.col("listing_date").alias("listed_on"), F.col("stg_id").alias("listing_stg_id")

@@ -60,10 +60,11 @@ LATE_DEALS = Table(
 
 def load_facts(transactions: DataFrame, lookups: FactLookups, calendar: Calendar = CALENDAR) -> StreamJob:
     """Screen arriving transactions by the rules of the batch load, against dimensions that stay fixed meanwhile."""
-    lookups = lookups.materialized()
+    lookups = lookups.stored()
 
     def load(batch: DataFrame, release: Release) -> None:
-        screened, run_time = materialize(screen_transactions(find_dimensions(batch, lookups), calendar)), now()
+        found = find_dimensions(batch, lookups.for_batch(batch))
+        screened, run_time = materialize(screen_transactions(found, calendar)), now()
         counts = screened.agg(
             F.lit(release.batch.position).alias("batch_id"),
             F.count_if(F.isnull("reason")).alias("rows_loaded"),

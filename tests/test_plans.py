@@ -110,12 +110,8 @@ def test_a_missing_required_file_stops_the_refresh_before_it_empties_anything(sp
 
 def test_a_strict_load_stops_before_publishing(spark, warehouse):
     already_rejected = transaction(agent_id="8", sale_price_local="0")
-    assert (
-        star_load.load_star(
-            staging(spark, transactions=[transaction(), already_rejected]), warehouse, RUN_TIME, strict=True
-        )
-        == 1
-    )
+    sound = staging(spark, transactions=[transaction(), already_rejected])
+    assert star_load.load_star(sound, warehouse, RUN_TIME, strict=True) == 1
     before = contents(warehouse)
     with pytest.raises(star_load.FatalRejectsError, match="1 rows with unknown_agent, first stg_id 3"):
         stale = staging(spark, transactions=[transaction(), transaction(), transaction(agent_id="8")])
