@@ -43,11 +43,11 @@ def spelling_suggestions(listings: DataFrame, max_edits: int = 2, dominance: int
         spellings.withColumn("signature", F.explode(sought))
         .join(common, ["country_code", "signature"])
         .filter(F.col("suggested_rows") >= dominance * F.col("city_rows"))
-        .withColumns({"distance": F.levenshtein("folded", "suggested_folded"), "rarity": -F.col("suggested_rows")})
+        .withColumn("distance", F.levenshtein("folded", "suggested_folded"))
         .filter(F.col("distance") <= max_edits)
-        .select("country_code", "city", "city_rows", "suggested_city", "suggested_rows", "distance", "rarity")
+        .select("country_code", "city", "city_rows", "suggested_city", "suggested_rows", "distance")
     )
-    return first_per_key(candidates, ["country_code", "city"], ["distance", "rarity", "suggested_city"]).drop("rarity")
+    return first_per_key(candidates, ["country_code", "city"], ["distance", F.desc("suggested_rows"), "suggested_city"])
 
 
 def _remainders(max_edits: int) -> Column:

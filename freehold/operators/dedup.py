@@ -4,40 +4,41 @@ Every operator here reduces each input partition before the shuffle, so a key wi
 rows reaches its final task as a handful of rows per partition.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from freehold.functions.parsing import ColumnOrName
 
+_GROUP_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
 
-def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], /, **totals: Column) -> DataFrame:
-    """The first row of each key under a unique ``order``, with ``totals`` aggregated over all its rows."""
-    return _pick(F.min_by, rows, keys, order, totals)
 
+def top_per_key(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], count: int, rank: str = "rank"
+) -> DataFrame:
+    """The first ``count`` rows of each key, with their ``rank`` from 1.
 
-def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], /, **totals: Column) -> DataFrame:
-    """The last row of each key under a unique ``order``, with ``totals`` aggregated over all its rows."""
-    return _pick(F.max_by, rows, keys, order, totals)
+    Spark turns a filter on a row number into a limit per key in every input partition (the partial
+    ``WindowGroupLimit`` of the plan). A count too large for that is refused rather than run skewed.
+    """
+    if count > int(rows.sparkSession.conf.get(_GROUP_LIMIT_SETTING)):
+        raise ValueError(f"Raise {_GROUP_LIMIT_SETTING} to {count}, or all rows of a key would meet in one task.")
+    position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return rows.withColumn(rank, position).filter(F.col(rank) <= count)
 
 
-def _pick(
-    choose: Callable[[Column, Column], Column],
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    totals: dict[str, Column],
-) -> DataFrame:
+def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
+    """The first row of each key under an ``order`` without ties."""
+    return top_per_key(rows, keys, order, 1, "_rank").drop("_rank")
+
+
+def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], /, **totals: Column) -> DataFrame:
+    """The last row of each key under an ``order`` without ties, with ``totals`` aggregated over all its rows."""
     others = [name for name in rows.columns if name not in keys]
-    if len(order) == 1:
-        # One aggregate per column lets Catalyst prune the columns that nobody reads.
-        chosen = {name: choose(F.col(name), F.col(order[0])) for name in others}
-    else:
-        # A compound order is too wide to keep once per column.
-        winner = choose(F.struct(*others), F.struct(*order))
-        chosen = {name: winner[name] for name in others}
-    return rows.groupBy(*keys).agg(*(value.alias(name) for name, value in (chosen | totals).items()))
+    winner = F.max_by(F.struct(*others), F.struct(*order))
+    columns = {name: winner[name] for name in others} | totals
+    return rows.groupBy(*keys).agg(*(value.alias(name) for name, value in columns.items()))
 
 
 def mark_first(rows: DataFrame, keys: Sequence[ColumnOrName], row_id: str) -> DataFrame:
@@ -47,15 +48,3 @@ def mark_first(rows: DataFrame, keys: Sequence[ColumnOrName], row_id: str) -> Da
     """
     firsts = rows.groupBy(*keys).agg(F.min(row_id).alias(row_id)).select(row_id, F.lit(True).alias("is_first"))
     return rows.join(firsts, row_id, "left").withColumn("is_first", F.isnotnull("is_first"))
-
-
-def top_per_key(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], count: int, rank: str = "rank"
-) -> DataFrame:
-    """The first ``count`` rows of each key, with their ``rank`` from 1.
-
-    For counts up to ``spark.sql.optimizer.windowGroupLimitThreshold`` Spark applies the limit in
-    every input partition first.
-    """
-    position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return rows.withColumn(rank, position).filter(F.col(rank) <= count)

@@ -82,7 +82,7 @@ def mark_listings(listings: DataFrame) -> DataFrame:
 
 
 def identify_first_listings(listings: DataFrame) -> DataFrame:
-    """Only the listings that ``mark_listings`` marks as first, which takes one aggregation and no join."""
+    """Only the listings that ``mark_listings`` marks as first, which takes one shuffle and no join."""
     firsts = first_per_key(listings.withColumn("id", as_id("property_id")), ["id"], ["stg_id"])
     return identify_listings(filter_derived(firsts, F.isnotnull("id")))
 

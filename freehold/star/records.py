@@ -122,7 +122,7 @@ def with_closing_date(homes: DataFrame, deals: DataFrame) -> DataFrame:
     """Add ``closed_on``: the day of the home's first deal on or after its listing date, if there is one.
 
     Deals are reduced to each property's distinct days, whose number the calendar bounds. Both sides
-    of the join then have one row per property and keep the partitioning of their aggregations.
+    of the join then have one row per property and are already partitioned by it.
     """
     per_property = deals.groupBy("property_id").agg(F.collect_set("transaction_date").alias("deal_days"))
     closed_on = F.array_min(F.filter("deal_days", lambda day: day >= F.col("listing_date")))

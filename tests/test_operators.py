@@ -94,6 +94,8 @@ def test_top_per_key_limits_before_the_shuffle(spark, capsys):
     top = top_per_key(skewed_frame(spark, rows), ["key"], ["position"], 3)
     assert_same_rows(top, [(*row, rank) for group in by_key(rows) for rank, row in enumerate(group[:3], start=1)])
     assert re.search(r"WindowGroupLimit .*Partial", final_plan(top, capsys))
+    with pytest.raises(ValueError, match="windowGroupLimitThreshold"):
+        top_per_key(skewed_frame(spark, rows), ["key"], ["position"], 10**6)
 
 
 @pytest.mark.parametrize("partitions", [1, 13])

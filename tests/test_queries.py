@@ -34,9 +34,15 @@ FIXED_ROWS = {
 # Operators that compare all pairs, run Python row by row, or sort a whole table in one task.
 UNSCALABLE = re.compile(r"CartesianProduct|NestedLoopJoin|BatchEvalPython|Sort \[.*\n.*Exchange SinglePartition")
 
+# Every choice of the top rows per key must be narrowed before its shuffle.
+RANKING = re.compile(r"Window \[row_number\(\).* AS \w*rank#")
+LIMIT_BEFORE_SHUFFLE = re.compile(r"WindowGroupLimit .*Partial")
+
 
 def scalable(rows: DataFrame) -> DataFrame:
-    assert not UNSCALABLE.findall(rows._jdf.queryExecution().executedPlan().toString())
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert not UNSCALABLE.findall(plan)
+    assert len(RANKING.findall(plan)) <= len(LIMIT_BEFORE_SHUFFLE.findall(plan))
     return rows
 
 
