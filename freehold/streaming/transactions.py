@@ -1,11 +1,14 @@
 """Jobs over the stream of staged transactions. None drops a row for arriving late, so none has a watermark."""
 
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from freehold.feeds import TRANSACTIONS
 from freehold.functions.dates import CALENDAR, Calendar, week_start
-from freehold.operators.execution import in_parallel, materialize
+from freehold.operators.execution import in_parallel, materialize, store
 from freehold.operators.frames import conform, union_all
 from freehold.quality.audits import arrival_lag
 from freehold.schemas import FACT_SALES, LINEAGE, STG_TRANSACTIONS, Table, rejects_table
@@ -49,7 +52,8 @@ WEEKLY_SALES = Table(
 )
 LATE_DEALS = Table(
     "late_deals",
-    LINEAGE | {
+    {
+        **LINEAGE,
         "transaction_id": "bigint",
         "transaction_date": "date",
         "currency_code": "string",
@@ -99,21 +103,12 @@ def drop_resends(transactions: DataFrame) -> StreamJob:
 
 
 def total_in_usd(transactions: DataFrame, rates_by_day: DataFrame) -> StreamJob:
-    """Keep dollar totals per day and country. The calendar bounds the state, so each batch publishes all of it."""
-    totals = (
-        deals_in_usd(valid_deals(transactions), materialize(rates_by_day))
-        .groupBy("transaction_date", "country_code")
-        .agg(
-            F.count("*").alias("deals"),
-            F.count_if(F.isnull("rate_to_usd")).alias("unconverted_deals"),
-            F.sum("sale_price_usd").alias("value_usd"),
-        )
+    """Keep dollar totals per day and country, converting at rates that stay fixed meanwhile."""
+    amounts = deals_in_usd(valid_deals(transactions), store(rates_by_day)).withColumns(
+        {"deals": F.lit(1), "unconverted_deals": F.isnull("rate_to_usd"), "value_usd": F.col("sale_price_usd")}
     )
-
-    def load(batch: DataFrame, release: Release) -> None:
-        release.replace(DAILY_USD_SALES, batch)
-
-    return StreamJob(DAILY_USD_SALES.name, totals, load, output_mode="complete")
+    load = partial(_add_to_totals, DAILY_USD_SALES, ["transaction_date", "country_code"])
+    return StreamJob(DAILY_USD_SALES.name, conform(amounts, DAILY_USD_SALES), load)
 
 
 def total_by_week(transactions: DataFrame, allowed_lag_days: int = 30) -> StreamJob:
@@ -121,25 +116,27 @@ def total_by_week(transactions: DataFrame, allowed_lag_days: int = 30) -> Stream
 
     Lateness is a property of the row. A watermark would make it depend on what else has arrived.
     """
-    keys, late = ["week_start", "currency_code"], arrival_lag() > allowed_lag_days
-    measures = {
-        "deals": (~late).cast("bigint"),
+    late = arrival_lag() > allowed_lag_days
+    amounts = {
+        "week_start": week_start("transaction_date"),
+        "deals": ~late,
         "total_value": F.when(late, 0.0).otherwise(F.col("sale_price_local")),
-        "late_deals": late.cast("bigint"),
+        "late_deals": late,
     }
 
     def load(batch: DataFrame, release: Release) -> None:
         deals = materialize(batch)
-        added = deals.withColumns({"week_start": week_start("transaction_date"), **measures}).select(*keys, *measures)
-        totals = (
-            union_all([release.read(WEEKLY_SALES), added])
-            .groupBy(*keys)
-            .agg(*(F.sum(name).alias(name) for name in measures))
-        )
+        added = conform(deals.withColumns(amounts), WEEKLY_SALES)
         in_parallel(
             release.warehouse.spark,
-            lambda: release.replace(WEEKLY_SALES, totals),
+            lambda: _add_to_totals(WEEKLY_SALES, ["week_start", "currency_code"], added, release),
             lambda: release.append(LATE_DEALS, deals.filter(late)),
         )
 
     return StreamJob(WEEKLY_SALES.name, conform(valid_deals(transactions), LATE_DEALS), load)
+
+
+def _add_to_totals(table: Table, keys: Sequence[str], amounts: DataFrame, release: Release) -> None:
+    """Add a batch to a table of sums. The calendar bounds the table, so it needs no state store beside it."""
+    sums = (F.sum(name).alias(name) for name in table.columns if name not in keys)
+    release.replace(table, union_all([release.read(table), amounts]).groupBy(*keys).agg(*sums))

@@ -10,7 +10,9 @@ import numpy as np
 import pytest
 
 from freehold.analytics import queries
+from freehold.analytics.comparables import comparable_sales
 from freehold.crosscheck import statement
+from freehold.star.records import read_deals, read_homes
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.rows import listing, transaction, values, write_tables
 
@@ -98,3 +100,9 @@ def test_comparables_equal_the_all_pairs_search(spark, tmp_path, monkeypatch, ho
     ]
     folder = write_tables(tmp_path, stg_listings=listings, stg_transactions=transactions)
     assert_matches_sql(queries.nearest_comparables(spark, folder), statement("nearest_comparables"), folder)
+
+
+@pytest.mark.parametrize("count", [1, 6])
+def test_any_number_of_comparables(spark, messy_dir, count):
+    result = comparable_sales(read_deals(spark, messy_dir), read_homes(spark, messy_dir), count)
+    assert_matches_sql(result, statement("nearest_comparables").replace("rank <= 3", f"rank <= {count}"), messy_dir)
