@@ -54,9 +54,8 @@ def comparable_sales(deals: DataFrame, homes: DataFrame, count: int = 3) -> Data
         .select("property_id", "size_gap", F.explode(F.filter("latest.sales", is_candidate)).alias("sale"))
         .select("property_id", "size_gap", "sale.day", "sale.sale_stg_id", "sale.sale_price")
     )
-    ranked = top_per_key(
-        candidates, ["property_id"], ["size_gap", F.desc("day"), "sale_stg_id"], count, "comparable_rank"
-    )
+    best_first = ["size_gap", F.desc("day"), "sale_stg_id"]
+    ranked = top_per_key(candidates, ["property_id"], best_first, count, "comparable_rank")
     return ranked.select("property_id", "comparable_rank", "sale_stg_id", "sale_price", "size_gap")
 
 
@@ -77,7 +76,7 @@ def _latest_sales(sales: DataFrame, count: int) -> DataFrame:
     """Give each sale the list ``sales``: its shelf's best so far, enough to leave out any one property.
 
     Along a shelf, a streak is a sequence of sales of one property. The list holds the last ``count``
-    sales and, for each streak among them, the sales of other properties that would take its place.
+    sales, and the last ``count`` of each recent streak to take the place of those that are left out.
     Thinning has bounded a shelf by ``2 * count`` rows per calendar day.
     """
     sale = F.struct("property_id", "day", "sale_stg_id", "sale_price")

@@ -101,9 +101,13 @@ class Warehouse:
                 manifest["applied"][batch.name] = batch.position
             self.files.create_text(_manifest_name(version + 1), json.dumps(manifest, indent=1))
 
+    def position(self, name: str) -> int:
+        """The position of the last batch published under that name; -1 if there is none."""
+        return self._manifest(self.version)["applied"].get(name, -1)
+
     def apply_once(self, batch: Batch, load: Callable[[Release], object]) -> bool:
         """Run ``load`` in a release unless the batch has been published before. Tell whether it ran."""
-        if self._manifest(self.version)["applied"].get(batch.name, -1) >= batch.position:
+        if self.position(batch.name) >= batch.position:
             return False
         with self.release(batch) as release:
             load(release)
@@ -123,10 +127,11 @@ class Warehouse:
 
     def compact(self, table: Table) -> None:
         """Merge the folders that appends have left into one. Rows appended meanwhile are kept."""
-        folders = self.folders(table)
-        with self.release() as release:
-            release.append(table, self.scan(table, folders))
-            release.changes.append(_Change(table.name, added=[], keeps=lambda folder: folder not in folders))
+        appended = [folder for folder in self.folders(table) if f"/{_PART}=" not in folder]
+        if len(appended) > 1:
+            with self.release() as release:
+                release.append(table, self.scan(table, appended))
+                release.changes.append(_Change(table.name, added=[], keeps=lambda folder: folder not in appended))
 
     def superseded_folders(self) -> list[str]:
         """Folders that the current release does not use, relative to the root. Ask while no job is writing."""

@@ -41,6 +41,10 @@ class StreamJob:
         """Start or resume the job. ``trigger`` is as for Spark's writer, such as ``processingTime="1 minute"``."""
 
         def load_once(rows: DataFrame, batch_id: int) -> None:
+            if batch_id < warehouse.position(self.name):
+                raise RuntimeError(
+                    f"The checkpoint of {self.name} is older than its tables; new rows would be skipped."
+                )
             if not warehouse.apply_once(Batch(self.name, batch_id), partial(self.load, rows)):
                 # Spark saves a stateful stream's state only when its batch is evaluated.
                 rows.write.format("noop").mode("append").save()

@@ -85,6 +85,8 @@ def test_an_edit_rewrites_only_the_parts_it_touches(spark, warehouse):
     before, after = put(0, 29, "old"), put(25, 34, "new")
     assert (len(before), len(before & after), len(after)) == (3, 2, 4)
     assert values(warehouse.read(keyed.table), "value", by="id") == ["old"] * 25 + ["new"] * 10
+    warehouse.compact(keyed.table)
+    assert set(warehouse.folders(keyed.table)) == after
 
 
 def test_the_log_tells_the_truth_about_success_and_failure(warehouse):

@@ -11,7 +11,7 @@ from freehold import schemas
 from freehold.crosscheck import statement
 from freehold.feeds import TRANSACTIONS
 from freehold.sources.tables import Staging, read_table
-from freehold.sources.warehouse import Warehouse
+from freehold.sources.warehouse import Batch, Warehouse
 from freehold.star.build import StarBuild
 from freehold.streaming import listings, transactions
 from freehold.streaming.backfill import backfill
@@ -73,6 +73,13 @@ def test_a_stop_on_either_side_of_a_release_loses_and_doubles_nothing(
     assert_matches_sql(warehouse.read(target), statement(name), messy_dir)
 
 
+def test_a_lost_checkpoint_is_an_error_rather_than_silently_skipped_rows(spark, warehouse, tmp_path):
+    warehouse.apply_once(Batch(transactions.WEEKLY_SALES.name, 7), lambda release: None)
+    history = frame(spark, schemas.STG_TRANSACTIONS, [transaction()])
+    with pytest.raises(StreamingQueryException, match="older than its tables"):
+        backfill(transactions.total_by_week, [history], [str(tmp_path)], F.col("stg_id"), warehouse)
+
+
 def test_listing_state_does_not_depend_on_the_order_of_arrival(spark, messy_dir, warehouse, tmp_path):
     history = read_table(spark, messy_dir, schemas.LISTING_UPDATES)
     backfill(listings.track_state, [history], [str(tmp_path)], F.hash("stg_id"), warehouse, deliveries=4)
