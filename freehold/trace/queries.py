@@ -16,15 +16,19 @@ from freehold.schemas import (
     DIM_PROPERTY,
     FACT_SALES,
     LANDED_LINES,
+    ROSTER_FILES,
     STG_AGENTS,
+    STG_CURRENCY,
     STG_LISTINGS,
     STG_TRANSACTIONS,
     Table,
 )
 from freehold.sources.tables import Staging, read_table
 from freehold.star.build import StarBuild
+from freehold.star.currency import daily_rates, deals_in_usd, dollar_rates
 from freehold.star.dimensions import calendar_days
-from freehold.star.records import CURRENCY_CODE_WIDTH, complete_transactions, read_homes, typed_transactions
+from freehold.star.fact import fact_rows
+from freehold.star.records import CURRENCY_CODE_WIDTH, complete_transactions, read_deals, read_homes, typed_transactions
 from freehold.trace import steps
 
 
@@ -137,6 +141,11 @@ def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
     return steps.calendar_usage(calendar_days(spark), read_table(spark, data_dir, STG_TRANSACTIONS))
 
 
+def scan_encoded(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What became of each branch roster file: its staged and ragged lines, or why it could not be decoded."""
+    return steps.roster_outcomes(read_table(spark, data_dir, ROSTER_FILES))
+
+
 def number_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The file and line behind every ``stg_id`` that staging gives out."""
     lines = read_table(spark, data_dir, LANDED_LINES)
@@ -218,6 +227,29 @@ def lookup_misses(spark: SparkSession, data_dir: str) -> DataFrame:
     return steps.failed_lookups(star.transactions, star.calendar)
 
 
+def derive_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each accepted transaction's date keys and measures, beside the values that they are derived from."""
+    inputs = ["transaction_date", "listed_on", "sale_price_local", "size_sqm"]
+    derived = ["date_key", "listing_date_key", "days_on_market", "price_per_sqm_local"]
+    return fact_rows(_star(spark, data_dir).transactions).select("stg_id", *inputs, *derived)
+
+
+def sink_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every dimension value that is a default rather than something a sender delivered."""
+    star = _star(spark, data_dir)
+    listings = steps.stand_ins(star.staging.listings, star.first_listings, LISTINGS, ["listing_date"])
+    agents = steps.stand_ins(star.staging.agents, star.agents, AGENTS, ["phone", "hire_date", "active"])
+    return union_all([listings, agents])
+
+
+def convert_usd(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rate that each deal is converted at, and the day from which that rate dates."""
+    rates = daily_rates(dollar_rates(read_table(spark, data_dir, STG_CURRENCY)))
+    return deals_in_usd(read_deals(spark, data_dir), rates).select(
+        "stg_id", "transaction_date", "currency_code", "effective_date", "rate_to_usd", "sale_price_usd"
+    )
+
+
 def surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged row and delivered file behind every ``fact_id``."""
     return accepted(_star(spark, data_dir, FACT_SALES).transactions).select("fact_id", "stg_id", "source_file")

@@ -7,8 +7,11 @@ from pyspark.sql import functions as F
 
 from freehold.feeds import Feed
 from freehold.functions.dates import Calendar
+from freehold.operators.frames import union_all
 from freehold.operators.joins import lookup
+from freehold.operators.validation import accepted
 from freehold.quality.checks import convert_strictly, malformed_values
+from freehold.sources.rosters import screen_rosters
 from freehold.sources.tables import Staging
 from freehold.star.records import first_listings, typed_transactions, with_home
 
@@ -56,6 +59,40 @@ def strictly_typed(staged: DataFrame, feed: Feed) -> DataFrame:
     return convert_strictly(staged.join(malformed_values(staged, feed), "stg_id", "left_anti"), feed)
 
 
+def roster_outcomes(files: DataFrame) -> DataFrame:
+    """For each branch roster: its declared charset, its staged and ragged lines, and the ``fault`` if undecodable."""
+    rows, faults = screen_rosters(files)
+    lines = [rows.select("file_name", F.lit("staged").alias("reason")), faults.select("file_name", "reason")]
+    return (
+        union_all([files.select("file_name", "charset"), *lines])
+        .groupBy("file_name")
+        .agg(
+            F.max("charset").alias("charset"),
+            *(F.count_if(F.col("reason") == outcome).alias(f"lines_{outcome}") for outcome in ("staged", "ragged")),
+            F.max(F.when(~F.col("reason").isin("staged", "ragged"), F.col("reason"))).alias("fault"),
+        )
+    )
+
+
+def stand_ins(staged: DataFrame, screened: DataFrame, feed: Feed, names: Sequence[str]) -> DataFrame:
+    """One row per named attribute that an accepted row left out, with the value that its dimension stores instead."""
+    left_out = staged.select("stg_id", F.struct(*(F.isnull(name).alias(name) for name in names)).alias("left_out"))
+    gaps = left_out.filter(F.array_max(F.array("left_out.*")))
+    entries = (
+        F.when(
+            F.col(f"left_out.{name}"),
+            F.struct(F.lit(name).alias("column_name"), F.col(name).cast("string").alias("stored_value")),
+        )
+        for name in names
+    )
+    return (
+        accepted(screened)
+        .join(gaps, "stg_id")
+        .select(F.lit(feed.table).alias("table_name"), "stg_id", F.inline(F.array(*entries)))
+        .filter(F.isnotnull("column_name"))
+    )
+
+
 def calendar_usage(days: DataFrame, transactions: DataFrame) -> DataFrame:
     """The date dimension with the ``staged_rows`` dated on each day. A stretch of zeros is a missing delivery."""
     dated = typed_transactions(transactions).withColumnRenamed("transaction_date", "full_date")

@@ -15,6 +15,7 @@ from freehold.sources.rosters import screen_rosters
 from freehold.sources.run_log import logged_run
 from freehold.sources.tables import read_table
 from freehold.sources.warehouse import Batch, Warehouse
+from freehold.trace.steps import roster_outcomes
 from tests.compare import assert_same_rows
 from tests.rows import agent, file_text, frame, transaction, values
 
@@ -190,6 +191,18 @@ def test_odd_rosters_are_decoded_or_quarantined(spark):
     ]
 
 
+def test_every_roster_file_has_an_outcome(spark):
+    content = file_text(AGENTS, [agent(agent_name="Zoë"), agent(agency="a|b"), agent()]).encode("windows-1252")
+    files = [("a", "windows-1252", content), ("b", None, content), ("c", "ansi", content), ("d", None, b"")]
+    outcomes = roster_outcomes(spark.createDataFrame(files, "file_name string, charset string, content binary"))
+    assert values(outcomes, *outcomes.columns) == [
+        ("a", "windows-1252", 2, 1, None),
+        ("b", None, 0, 0, "invalid_bytes"),
+        ("c", "ansi", 0, 0, "unknown_charset"),
+        ("d", None, 0, 0, None),
+    ]
+
+
 def test_payloads_give_one_rate_per_name_or_a_reason(spark):
     start = '{"base": "USD", "date": "2026-01-05", "rates": '
     bodies = {
