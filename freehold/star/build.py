@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from freehold import schemas
 from freehold.functions.dates import CALENDAR, Calendar
+from freehold.functions.parsing import ColumnOrName
+from freehold.operators.dedup import first_per_key
 from freehold.operators.execution import in_parallel
 from freehold.operators.frames import conform
 from freehold.operators.numbering import number_accepted, number_rows
@@ -26,8 +28,8 @@ class StarBuild:
 
     The keys of the ``dense`` tables count from 1 without gaps, which takes a sort. In the others a
     row's key is the ``stg_id`` it came from: just as unique and free to compute, so the better choice
-    for a report that does not show the key. ``carry`` names property attributes that ``facts`` should
-    bring along from the lookup, which saves a report a second join of the two largest tables.
+    for a report that does not show the key. ``carry`` names attributes of properties and agents that
+    ``facts`` should bring along from the lookups, which saves a report joining those tables again.
     """
 
     def __init__(
@@ -93,10 +95,13 @@ class StarBuild:
         listings, agents, locations = in_parallel(
             self.spark, lambda: self.first_listings, lambda: self.agents, lambda: self.locations
         )
-        needed = ["property_id", "property_key", "city", "size_sqm", "listed_on", *self.carry]
         return FactLookups(
-            properties=listings.select(*needed, F.lit(True).alias("is_listed")),
-            agents=accepted(agents).groupBy("agent_id").agg(F.min("agent_key").alias("agent_key")),
+            properties=self._with_carried(
+                listings, "property_id", "property_key", "city", "size_sqm", "listed_on", F.lit(True).alias("is_listed")
+            ),
+            agents=first_per_key(
+                self._with_carried(accepted(agents), "agent_id", "agent_key"), ["agent_id"], ["agent_key"]
+            ),
             locations=locations.select("city", "country_code", "location_key"),
         )
 
@@ -108,10 +113,13 @@ class StarBuild:
 
     @cached_property
     def facts(self) -> DataFrame:
-        """The fact's columns, without the audit time, and the carried property attributes."""
+        """The fact's columns, without the audit time, and the carried attributes."""
         own = (name for name in FACT_SALES.columns if name not in schemas.AUDIT_COLUMNS)
         return fact_rows(self.transactions).select(*own, *self.carry)
 
+    def _with_carried(self, dimension: DataFrame, *needed: ColumnOrName) -> DataFrame:
+        return dimension.select(*needed, *(name for name in dimension.columns if name in self.carry))
+
     def _keyed(
         self, table: Table, rows: DataFrame, screen: Callable[[DataFrame], DataFrame], order: Sequence[str]
     ) -> DataFrame:

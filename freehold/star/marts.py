@@ -4,27 +4,26 @@ Amounts are in local currency and are not converted. ``avg_days_on_market`` is a
 days, truncated toward zero.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from freehold.schemas import DIMENSIONS, FACT_SALES, STAR_TABLES
+from freehold.schemas import DIM_AGENT, DIM_PROPERTY, DIMENSIONS, FACT_SALES, STAR_TABLES, Table
 from freehold.sources.tables import Staging
 from freehold.star.build import StarBuild
 
-# {property_sales} stands for the facts with these attributes of their property.
 PROPERTY_DETAILS = ("property_type", "bedrooms", "bathrooms", "year_built", "status")
-_PROPERTY_SALES = f"""(
-        SELECT sale.*, {", ".join(PROPERTY_DETAILS)}
-        FROM {{fact_sales}} AS sale
-        JOIN {{dim_property}} USING (property_key)
-    )"""
+AGENT_DETAILS = ("agent_name", "agency", "specialization")
 
 
 @dataclass(frozen=True)
 class Mart:
-    """A query over ``{table}`` placeholders. ``facts_per_row`` says how many facts a row stands for."""
+    """A query over ``{table}`` placeholders. ``facts_per_row`` says how many facts a row stands for.
+
+    Besides the star's tables, ``{property_sales}`` stands for the facts with their property's details
+    and ``{described_sales}`` for those with their agent's as well.
+    """
 
     name: str
     facts_per_row: str
@@ -32,7 +31,9 @@ class Mart:
 
     def sql(self, table_names: Mapping[str, str]) -> str:
         """The mart's text over a stored star whose tables have the given names."""
-        return self.query.format(property_sales=_PROPERTY_SALES.format(**table_names), **table_names)
+        with_property = _with_details(table_names[FACT_SALES.name], DIM_PROPERTY, PROPERTY_DETAILS, table_names)
+        with_both = _with_details(with_property, DIM_AGENT, AGENT_DETAILS, table_names)
+        return self.query.format(property_sales=with_property, described_sales=with_both, **table_names)
 
     def from_star(self, tables: Mapping[str, DataFrame]) -> DataFrame:
         """The mart over the star's tables by name, as ``Warehouse.read_all`` gives them."""
@@ -40,10 +41,17 @@ class Mart:
         return tables[FACT_SALES.name].sparkSession.sql(self.sql(placeholders), **tables)
 
     def from_staging(self, staging: Staging) -> DataFrame:
-        """The mart straight from staging, doing only the part of the load that it needs."""
-        star = StarBuild(staging, dense=[FACT_SALES] if FACT_SALES.key in self.query else [], carry=PROPERTY_DETAILS)
+        """The mart straight from staging. The fact's own lookups bring the details, so nothing is joined twice."""
+        shown_keys = [FACT_SALES] if FACT_SALES.key in self.query else []
+        star = StarBuild(staging, dense=shown_keys, carry=PROPERTY_DETAILS + AGENT_DETAILS)
+        facts = dict.fromkeys((FACT_SALES.name, "property_sales", "described_sales"), star.facts)
         dimensions = {table.name: star.rows(table) for table in DIMENSIONS if table.name in self.query}
-        return star.spark.sql(self.query, fact_sales=star.facts, property_sales=star.facts, **dimensions)
+        return star.spark.sql(self.query, **facts, **dimensions)
+
+
+def _with_details(sales: str, dimension: Table, details: Sequence[str], table_names: Mapping[str, str]) -> str:
+    joined = f"{sales} AS sale JOIN {table_names[dimension.name]} USING ({dimension.key})"
+    return f"(SELECT sale.*, {', '.join(details)} FROM {joined})"
 
 
 SALES_BY_LOCATION = Mart(
@@ -153,8 +161,7 @@ FULL_DASHBOARD = Mart(
            agent_name, agency, specialization,
            full_date AS transaction_date, year_number, month_name, quarter_name, is_weekend,
            sale_price_local, commission_pct, commission_amount, days_on_market, price_per_sqm_local, currency_code
-    FROM {property_sales}
-    JOIN {dim_agent} USING (agent_key)
+    FROM {described_sales}
     JOIN {dim_location} AS place USING (location_key)
     JOIN {dim_date} USING (date_key)
     """,
