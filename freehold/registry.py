@@ -1,22 +1,20 @@
-"""Every ready-made query by name. A query takes ``(spark, data_dir)`` and returns a DataFrame."""
+"""Every ready-made warehouse query by name. A query takes ``(spark, data_dir)`` and returns a DataFrame."""
 
 import inspect
-import pkgutil
 from collections.abc import Callable
 from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
-import freehold
-
 Query = Callable[[SparkSession, str], DataFrame]
 
+_PACKAGES = "analytics estimates incremental matching models plans quality star streaming trace".split()
+
 
 def all_queries() -> dict[str, Query]:
-    """The public functions of each subpackage's ``queries`` module."""
-    modules = pkgutil.walk_packages(freehold.__path__, f"{freehold.__name__}.")
+    """The public functions of each package's ``queries`` module."""
     found = {}
-    for module in (import_module(info.name) for info in modules if info.name.endswith(".queries")):
+    for module in (import_module(f"freehold.{package}.queries") for package in _PACKAGES):
         for name, function in inspect.getmembers(module, inspect.isfunction):
             if function.__module__ == module.__name__ and not name.startswith("_"):
                 found[name] = function
