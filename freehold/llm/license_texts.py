@@ -106,8 +106,14 @@ DECOYS = (
     "The domain of a function is part of its public documentation.",
     "Licensed under the regulations of the state medical board.",
     "This software is licensed under the terms of the enclosed agreement.",
-    "Released under the Harbour Community License, Version 1.0.",
-    "Distributed under the Lantern Public License.",
+)
+# Made-up licences whose names are built like real ones. They teach that a family needs its own name.
+LOOKALIKES = (
+    "the Harbour License",
+    "the Harbour License, Version 2.0",
+    "the Lantern 2.0 license",
+    "the Lantern Public License",
+    "a Meadow 4.0 International License",
 )
 
 
@@ -116,3 +122,9 @@ def templates() -> list[tuple[str, str]]:
     granted = [(family, f"{grant} {name}") for family in NAMES for name in NAMES[family] for grant in GRANTS]
     tagged = [(family, f"SPDX-License-Identifier: {name}") for family in SPDX_IDS for name in SPDX_IDS[family]]
     return granted + tagged + [(family, passage) for family in PASSAGES for passage in PASSAGES[family]]
+
+
+def decoys() -> list[str]:
+    """Every wording that is taught as belonging to no family."""
+    granted = [f"{grant} {name}" for name in LOOKALIKES for grant in GRANTS]
+    return [*DECOYS, *granted, "SPDX-License-Identifier: Harbour-2.0"]

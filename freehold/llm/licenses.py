@@ -132,7 +132,7 @@ def fit_license_model(
     """
     templates = templates or license_texts.templates()
     families, chance = sorted({family for family, _ in templates}), random.Random(seed)
-    taught = [*templates, *((UNKNOWN, decoy) for decoy in license_texts.DECOYS)]
+    taught = [*templates, *((UNKNOWN, decoy) for decoy in license_texts.decoys())]
     taught += [(family, _varied(text, chance)) for family, text in taught for _ in range(_VARIANTS)]
     numbered = [(key, text) for key, (_, text) in enumerate(taught)]
     examples = _gram_sets(_table(docs.sparkSession, numbered, "key int, text string"))

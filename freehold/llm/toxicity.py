@@ -25,6 +25,8 @@ _TEXTS_AT_ONCE = 1000
 # A word must tell the classes apart with at least this G statistic, which chance gives once in a thousand.
 _LEAST_EVIDENCE = 10.83
 _PENALTY = 1.0
+# How freely a word's own weight may depart from the one that all words share.
+_OWN_SHARE = 0.3
 
 
 class _Words(NamedTuple):
@@ -169,15 +171,19 @@ def _word_hashes(texts: pa.Array) -> pa.Array:
 def _fit_link(words: _Words, earlier: np.ndarray, truth: np.ndarray, chosen: np.ndarray, max_words: int) -> Link:
     """Fit on the ``chosen`` examples.
 
-    Each word enters with its log ratio between the classes (Wang and Manning, 2012), so the penalty
-    falls lightly on the few words that decide and a long harmless text does not add up to a verdict.
+    Each word enters with its log ratio between the classes (Wang and Manning, 2012), so a long harmless
+    text does not add up to a verdict. Its weight is one that all words share plus a part of its own, so a
+    rare insult counts even if it was only ever seen beside common ones.
     """
     words, earlier, positive = words.subset(chosen), earlier[chosen], truth[chosen] > 0
     if not positive.any():
         return Link(np.zeros(0, np.int32), np.zeros(0), np.zeros((earlier.shape[1], 1)), np.array([-np.inf]))
     vocabulary, ratios = _telling_words(words, positive, max_words)
-    features = words.matrix(vocabulary, ratios).beside(earlier)
-    return Link(vocabulary, ratios, *fit_logistic(features, positive.astype(int), 2, _PENALTY))
+    own = words.matrix(vocabulary, _OWN_SHARE * ratios)
+    pooled = own.times(np.full((len(vocabulary), 1), 1 / _OWN_SHARE))
+    weights, intercept = fit_logistic(own.beside(np.hstack([earlier, pooled])), positive.astype(int), 2, _PENALTY)
+    weights[: len(vocabulary)] = _OWN_SHARE * weights[: len(vocabulary)] + weights[-1]
+    return Link(vocabulary, ratios, weights[:-1], intercept)
 
 
 def _telling_words(words: _Words, positive: np.ndarray, max_words: int) -> tuple[np.ndarray, np.ndarray]:
