@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from freehold.functions.dates import month_start
@@ -14,43 +14,51 @@ from freehold.operators.series import fill_months
 MIN_ACTIVE_MONTHS = 24
 TREND_MONTHS = 24
 
-# The share of its slope that the trend keeps from one forecast month to the next.
-DAMPING = 0.95
+# The shares of its slope that a trend may keep from one forecast month to the next, in order of preference.
+DAMPINGS = (0.9, 0.8, 0.95, 0.98, 0.5)
 
 
 def forecast_year(deals: DataFrame, year: int = 2025) -> DataFrame:
     """Each month of ``year`` per country, with the actual deals and a forecast made from earlier years only."""
-    # Step 0 is the last month that the model may see; steps 1 to 12 are forecast.
-    step, in_history = F.col("step"), F.col("step") <= 0
-    monthly = (
+    monthly = materialize(
         deals.filter(has_text("country_code") & (F.year("transaction_date") <= year))
         .groupBy("country_code", month_start("transaction_date").alias("month_start"))
         .agg(F.count("*").alias("actual_deals"))
     )
+    forecast = _forecast(best_damping(monthly, year - 1)).alias("forecast_deals")
+    return _fitted(monthly, year).select("country_code", "month_start", "actual_deals", forecast)
+
+
+def best_damping(monthly: DataFrame, year: int) -> float:
+    """The damping with which ``year`` would have been forecast best from the years before it."""
+    errors = (F.round(F.sum(F.abs(_forecast(damping) - F.col("actual_deals"))), 6) for damping in DAMPINGS)
+    totals = dict(zip(DAMPINGS, _fitted(monthly, year).agg(*errors).first(), strict=True))
+    return min(DAMPINGS, key=lambda damping: totals[damping] or 0.0)
+
+
+def _forecast(damping: float) -> Column:
+    damped_steps = damping * (1 - F.pow(F.lit(damping), "step")) / (1 - damping)
+    return F.greatest((F.col("level") + F.col("slope") * damped_steps) * F.col("season"), F.lit(0.0))
+
+
+def _fitted(monthly: DataFrame, year: int) -> DataFrame:
+    """The months of ``year`` with their ``season`` and their country's ``level`` and ``slope`` before that year."""
+    # Step 0 is the last month that the model may see; steps 1 to 12 are forecast.
+    step, in_history = F.col("step"), F.col("step") <= 0
     country = Window.partitionBy("country_code")
     series = materialize(
-        fill_months(monthly, ["country_code"], through=F.lit(date(year, 12, 1)))
+        fill_months(monthly.filter(F.year("month_start") <= year), ["country_code"], through=F.lit(date(year, 12, 1)))
         .withColumns(
             {"step": (F.year("month_start") - year) * 12 + F.month("month_start"), "month": F.month("month_start")}
         )
         .withColumn("active_months", F.count_if(in_history & (F.col("actual_deals") > 0)).over(country))
         .filter(F.col("active_months") >= MIN_ACTIVE_MONTHS)
     )
-
-    season = F.coalesce("season", F.lit(1.0))
-    recent_level = F.when(in_history & (step > -TREND_MONTHS), F.try_divide("actual_deals", season))
-    damped_steps = DAMPING * (1 - F.pow(F.lit(DAMPING), step)) / (1 - DAMPING)
-    trend = (
-        F.regr_intercept(recent_level, step).over(country)
-        + F.regr_slope(recent_level, step).over(country) * damped_steps
-    )
+    recent = F.when(in_history & (step > -TREND_MONTHS), F.try_divide("actual_deals", "season"))
+    trend = {"level": F.regr_intercept(recent, step).over(country), "slope": F.regr_slope(recent, step).over(country)}
     # The pattern has twelve rows.
-    return (
-        series.join(F.broadcast(_seasonal_pattern(series.filter(in_history))), "month", "left")
-        .withColumn("forecast_deals", F.greatest(trend * season, F.lit(0.0)))
-        .filter(~in_history)
-        .select("country_code", "month_start", "actual_deals", "forecast_deals")
-    )
+    seasonal = series.join(F.broadcast(_seasonal_pattern(series.filter(in_history))), "month", "left")
+    return seasonal.fillna({"season": 1.0}).withColumns(trend).filter(~in_history)
 
 
 def _seasonal_pattern(history: DataFrame) -> DataFrame:

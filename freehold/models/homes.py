@@ -5,22 +5,15 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from freehold.functions.cleaning import clip_code, fold
+from freehold.functions.cleaning import fold
 from freehold.functions.parsing import has_text
-from freehold.models.learning import clamp, home_traits, measures, predict_amount, predict_chance, trait
+from freehold.models.learning import finite_exp, home_traits, measures, predict_amount, predict_chance, trait
 from freehold.operators.execution import materialize
-from freehold.star.records import CURRENCY_CODE_WIDTH, SALE, with_closing_date, with_home
+from freehold.star.records import SALE, with_closing_date, with_home
 
 # One property in this many, by id, is kept out of training so that the predictions can be judged.
 HOLD_OUT_EVERY = 5
 
-# As an input, a size outside these square metres counts as the nearer bound, so that a typo cannot tilt a fit.
-SIZE_BOUNDS = (5.0, 10_000.0)
-
-
-def _log_size() -> Column:
-    return F.ln(clamp("size_sqm", *SIZE_BOUNDS))
-
 
 def value_homes(deals: DataFrame, homes: DataFrame) -> DataFrame:
     """A hedonic ``predicted_price`` for every sale of a sized home, from its listing, currency and year.
@@ -33,7 +26,7 @@ def value_homes(deals: DataFrame, homes: DataFrame) -> DataFrame:
         "stg_id", "property_id", "currency_code", F.col("sale_price_local").alias("sale_price"), "transaction_date"
     )
     sized = homes.filter(F.isnotnull("size_sqm")).drop("stg_id", "currency_code")
-    currency = F.upper(clip_code("currency_code", CURRENCY_CODE_WIDTH))
+    currency = F.col("currency_code")
     traits = home_traits(trait("currency", currency), trait("market", currency, F.year("transaction_date")))
     described = materialize(
         with_home(sales, sized).select(
@@ -44,13 +37,13 @@ def value_homes(deals: DataFrame, homes: DataFrame) -> DataFrame:
         )
     )
     examples = described.filter(~F.col("held_out")).groupBy("property_id", "traits", "size_sqm")
-    size = measures(_log_size())
+    size = measures(F.ln("size_sqm"))
     scored = predict_amount(
         materialize(examples.agg(F.avg(F.ln("sale_price")).alias("label"), size.alias("measures"))),
         described.withColumn("measures", size),
         "log_price",
     )
-    price = F.exp(F.coalesce("log_price", F.lit(0.0))).alias("predicted_price")
+    price = finite_exp(F.coalesce("log_price", F.lit(0.0))).alias("predicted_price")
     return scored.select("stg_id", "property_id", "currency_code", "sale_price", "held_out", price)
 
 
@@ -68,7 +61,7 @@ def estimate_sizes(homes: DataFrame) -> DataFrame:
     )
     examples = described.filter(F.isnotnull("size_sqm") & ~F.col("held_out")).withColumn("label", F.ln("size_sqm"))
     scored = predict_amount(examples, described, "log_size")
-    return scored.select("property_id", "size_sqm", "held_out", F.exp("log_size").alias("estimated_size"))
+    return scored.select("property_id", "size_sqm", "held_out", finite_exp(F.col("log_size")).alias("estimated_size"))
 
 
 def quick_deal_chances(
@@ -91,17 +84,14 @@ def quick_deal_chances(
             (F.datediff("closed_on", "listing_date") <= 90).eqNullSafe(True).alias("closed_in_90_days"),
             (F.col("listing_date") >= held_out_from).alias("held_out"),
             home_traits(trait("currency", fold("currency_code"))).alias("traits"),
-            measures(_log_size(), years).alias("measures"),
+            measures(F.ln("size_sqm"), years).alias("measures"),
             F.ln("asking_price").alias("label"),
         )
     )
     is_example = ~F.col("held_out")
     appraised = predict_amount(described.filter(is_example & F.isnotnull("label")), described, "usual")
-    judged = appraised.withColumns(
-        {
-            "measures": measures(clamp(F.col("label") - F.col("usual"), -0.5, 0.5)),
-            "label": F.col("closed_in_90_days").cast("double"),
-        }
-    )
+    # The premium counts in proportion while it is small, and by its logarithm beyond about a fifth.
+    premium = measures(F.asinh(5 * (F.col("label") - F.col("usual"))))
+    judged = appraised.withColumns({"measures": premium, "label": F.col("closed_in_90_days").cast("double")})
     scored = predict_chance(judged.filter(is_example), judged, "probability")
     return scored.select("property_id", "closed_in_90_days", "held_out", "probability")

@@ -1,9 +1,11 @@
 """Linear models over rows that are described by ``traits`` (an array of labels) and ``measures`` (a vector).
 
-The commonest traits each get a weight. A trait that is rare, missing or unseen adds nothing, so
-every row gets a prediction.
+Every trait of the examples gets a weight, in a sparse encoding that an iterative solver fits. A trait
+that is missing or unseen adds nothing, so every row gets a prediction.
 """
 
+import warnings
+
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer, VectorAssembler
@@ -14,13 +16,14 @@ from pyspark.sql import functions as F
 
 from freehold.functions.cleaning import amenity_set, fold
 from freehold.functions.parsing import ColumnOrName
-from freehold.operators.execution import materialize
 
-# Bounds the model, and with it the matrix that each task of the one-pass regression adds up.
-MAX_TRAITS = 1000
+MAX_ITERATIONS = 1000
+
+# The largest vocabulary that Spark's encoder can be asked for.
+_ALL_TRAITS = 2**31 - 1
 
-# A training error of this many times the median error marks an entry mistake rather than noise.
-_OUTLIER_FACTOR = 6
+# The exponential of anything within this distance of zero is a finite, positive double.
+_FINITE_EXPONENT = 700.0
 
 
 def trait(name: str, *values: ColumnOrName) -> Column:
@@ -43,29 +46,33 @@ def home_traits(*extra: Column) -> Column:
     return F.concat(own, F.transform(amenity_set("amenities"), lambda amenity: trait("amenity", amenity)))
 
 
-def clamp(value: ColumnOrName, low: float, high: float) -> Column:
-    """The value, kept within bounds. Null stays null."""
-    return F.when(F.isnotnull(value), F.greatest(F.lit(low), F.least(F.lit(high), value)))
+def finite_exp(value: Column) -> Column:
+    """The amount whose logarithm is ``value``, kept finite and positive. Null stays null."""
+    return F.exp(F.when(F.abs(value) > _FINITE_EXPONENT, F.signum(value) * _FINITE_EXPONENT).otherwise(value))
+
+
+def report_convergence(name: str, iterations: int) -> None:
+    if iterations >= MAX_ITERATIONS:
+        warnings.warn(f"The fit of {name} has not converged after {iterations} iterations.", stacklevel=2)
 
 
 def predict_amount(examples: DataFrame, rows: DataFrame, name: str) -> DataFrame:
-    """Add ``name`` to ``rows``: a ridge regression's estimate of the ``label`` in ``examples``; null without examples.
+    """Add ``name`` to ``rows``: a regression's estimate of the ``label`` in ``examples``; null without examples.
 
-    The fit is repeated without the examples that it misses by far. Estimates stay within the range of
-    the labels seen. ``examples`` is read several times.
+    All examples take part. Huber's loss limits how hard an entry mistake can pull. ``examples`` is read
+    several times.
     """
-    count, low, high = examples.agg(F.count("*"), F.min("label"), F.max("label")).first()
+    count, low, high, mean = examples.agg(F.count("*"), F.min("label"), F.max("label"), F.avg("label")).first()
     if low == high:
         return rows.withColumn(name, F.lit(low).cast("double"))
     encoder = _encoder().fit(examples)
-    encoded = materialize(encoder.transform(examples).select("features", "label"))
-    # A penalty worth a fifth of an example steadies rare traits and leaves common ones free.
-    regression = LinearRegression(solver="normal", regParam=0.2 / count, standardization=False, predictionCol=name)
-    first_fit = regression.fit(encoded).transform(encoded)
-    errors = first_fit.withColumn("error", F.abs(F.col(name) - F.col("label"))).drop(name)
-    (median_error,) = errors.approxQuantile("error", [0.5], 0.01)
-    model = regression.fit(errors.filter(F.col("error") <= _OUTLIER_FACTOR * median_error))
-    return model.transform(encoder.transform(rows)).select(*rows.columns, clamp(name, low, high).alias(name))
+    # A penalty worth a fraction of an example steadies rare traits and leaves common ones free.
+    regression = LinearRegression(
+        loss="huber", regParam=1 / count, standardization=False, maxIter=MAX_ITERATIONS, tol=1e-5, predictionCol=name
+    )
+    model = regression.fit(encoder.transform(examples.withColumn("label", F.col("label") - mean)))
+    report_convergence(name, model.summary.totalIterations)
+    return model.transform(encoder.transform(rows)).select(*rows.columns, (F.col(name) + mean).alias(name))
 
 
 def predict_chance(examples: DataFrame, rows: DataFrame, name: str) -> DataFrame:
@@ -75,16 +82,17 @@ def predict_chance(examples: DataFrame, rows: DataFrame, name: str) -> DataFrame
         return rows.withColumn(name, F.lit((positives + 1) / (count + 2)))
     encoder = _encoder().fit(examples)
     regression = LogisticRegression(
-        regParam=2 / count, standardization=False, maxIter=40, tol=1e-4, probabilityCol="_chances"
+        regParam=2 / count, standardization=False, maxIter=MAX_ITERATIONS, tol=1e-4, probabilityCol="_chances"
     )
-    scored = regression.fit(encoder.transform(examples)).transform(encoder.transform(rows))
-    return scored.select(*rows.columns, vector_to_array("_chances")[1].alias(name))
+    model = regression.fit(encoder.transform(examples))
+    report_convergence(name, model.summary.totalIterations)
+    return model.transform(encoder.transform(rows)).select(*rows.columns, vector_to_array("_chances")[1].alias(name))
 
 
 def _encoder() -> Pipeline:
     return Pipeline(
         stages=[
-            CountVectorizer(inputCol="traits", outputCol="_traits", vocabSize=MAX_TRAITS, binary=True),
+            CountVectorizer(inputCol="traits", outputCol="_traits", vocabSize=_ALL_TRAITS, binary=True),
             VectorAssembler(inputCols=["_traits", "measures"], outputCol="features"),
         ]
     )

@@ -8,6 +8,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from freehold.models.learning import MAX_ITERATIONS, report_convergence
 from freehold.operators.execution import materialize
 
 # Homes outside these ranges are entry mistakes and are not segmented.
@@ -29,8 +30,9 @@ def segment_homes(homes: DataFrame, segments: int = 6, seed: int = 0) -> DataFra
     if distinct.isEmpty():
         return points.select("property_id", F.lit(1).alias("segment"), F.lit(0.0).alias("distance"))
     # The block solver fails when there are fewer distinct points than segments.
-    k_means = KMeans(k=segments, seed=seed, weightCol="homes", maxIter=50, tol=0.01, solver="row")
+    k_means = KMeans(k=segments, seed=seed, weightCol="homes", maxIter=MAX_ITERATIONS, tol=0.01, solver="row")
     model = k_means.fit(distinct.withColumn("features", features))
+    report_convergence("the segments", model.summary.numIter)
 
     def assign(rows: DataFrame) -> DataFrame:
         return model.transform(rows.withColumn("features", features)).withColumn("segment", F.col("prediction") + 1)

@@ -8,8 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from freehold.crosscheck import expand
-from freehold.models import queries
-from freehold.models.forecast import forecast_year
+from freehold.models import learning, queries
+from freehold.models.forecast import DAMPINGS, best_damping, forecast_year
 from freehold.models.homes import estimate_sizes, quick_deal_chances, value_homes
 from freehold.star.records import read_deals, read_homes
 from tests.compare import assert_matches_sql, run_sql
@@ -60,6 +60,38 @@ def test_valuations_beat_the_median_price_by_far(spark, data_dir):
     assert median_log_error(held.predicted_price, held.sale_price) <= 0.25 * median_log_error(medians, held.sale_price)
 
 
+def test_every_one_of_thousands_of_cities_and_every_whole_currency_code_gets_its_price(spark, tmp_path):
+    random = np.random.default_rng(1)
+    levels, units = random.normal(12, 1, 3000), {"GBP": 0.0, "GBPX": 4.6, "gbp": -2.0}
+    homes = [(key, key // 10, random.choice(list(units))) for key in range(30_000)]
+    listings = [listing(property_id=str(key), city=f"City {city}") for key, city, _ in homes]
+    prices = [np.exp(levels[city] + units[code] + random.normal(0, 0.05)) for _, city, code in homes]
+    sales = [
+        transaction(property_id=str(key), currency_code=code, sale_price_local=f"{price:.2f}")
+        for (key, _, code), price in zip(homes, prices, strict=True)
+    ]
+    rows = queries.sale_price_model(spark, write_tables(tmp_path, stg_listings=listings, stg_transactions=sales))
+    held = rows.filter("held_out").toPandas()
+    medians = held.groupby("currency_code").sale_price.transform("median")
+    assert median_log_error(held.predicted_price, held.sale_price) <= 0.1 * median_log_error(medians, held.sale_price)
+
+
+def test_a_fit_that_has_not_converged_says_so(spark, messy_dir, monkeypatch):
+    monkeypatch.setattr(learning, "MAX_ITERATIONS", 2)
+    with pytest.warns(UserWarning, match="not converged"):
+        queries.impute_missing_sizes(spark, messy_dir)
+
+
+def test_the_damping_is_the_one_that_would_have_forecast_the_year_best(spark):
+    def chosen(deals_in_month) -> float:
+        rows = [("UK", date(2021 + step // 12, step % 12 + 1, 1), deals_in_month(step)) for step in range(48)]
+        monthly = spark.createDataFrame(rows, "country_code string, month_start date, actual_deals bigint")
+        return best_damping(monthly, 2024)
+
+    assert chosen(lambda step: 100 + 10 * step) == max(DAMPINGS)
+    assert chosen(lambda step: 100 + 10 * min(step, 35)) == min(DAMPINGS)
+
+
 def test_size_estimates_beat_the_median_size_by_far(spark, data_dir):
     rows = queries.impute_missing_sizes(spark, data_dir).toPandas()
     held, median = rows[rows.held_out], rows[~rows.held_out].size_sqm.median()
