@@ -17,8 +17,10 @@ MONTHLY_SKETCHES = Table(
 # 2**15 registers give a standard error of 0.6% in about 16 kB.
 _HLL_BITS = 15
 
-# The frequent-items sketch errs by at most 3.5 / _TRACKED_KEYS of the rows, which is 0.035%.
-_TRACKED_KEYS = 10_000
+# A frequent-items sketch of n keys errs by at most 3.5 / n of the rows. Tracking this many keys for each that
+# can reach a share keeps the error below a quarter of that share. Spark tracks at most a million.
+_KEYS_PER_HEAVY_KEY = 15
+_MOST_TRACKED_KEYS = 1_000_000
 
 # Sketches are merged in this many groups first, so that no task receives one from every input partition.
 _MERGE_GROUPS = 64
@@ -64,10 +66,13 @@ def price_quantiles(deals: DataFrame, rank_error: float = 0.0005) -> DataFrame:
 def heavy_keys(rows: DataFrame, keys: Mapping[str, Column], min_share: float = 0.0015) -> DataFrame:
     """For each named key, the values that are estimated to hold ``min_share`` or more of its non-null rows.
 
-    One pass fills a frequent-items sketch per key. Only sketches are shuffled, not every distinct value.
+    One pass fills a frequent-items sketch per key, sized for that share. Only sketches are shuffled, not
+    every distinct value.
     """
+    if min_share * _MOST_TRACKED_KEYS < _KEYS_PER_HEAVY_KEY:
+        raise ValueError(f"No sketch can find keys with a share of only {min_share}; count them exactly.")
     named = F.create_map(*(item for name, key in keys.items() for item in (F.lit(name), key)))
-    tracked, most_possible = F.lit(_TRACKED_KEYS), F.lit(min(int(2 / min_share), _TRACKED_KEYS))
+    tracked, most_possible = F.lit(round(_KEYS_PER_HEAVY_KEY / min_share)), F.lit(int(2 / min_share))
     merged = F.call_function("approx_top_k_combine", F.col("sketch"), tracked)
     return (
         rows.select(F.explode(named).alias("column_name", "key_id"))

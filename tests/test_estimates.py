@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 from freehold.crosscheck import expand
 from freehold.estimates import queries, sketches
@@ -93,6 +94,13 @@ def test_heavy_keys(spark, folder, name):
         assert abs(row.estimated_rows - counts[row.key_id]) <= 0.001 * total
 
 
+def test_the_heavy_key_sketch_grows_to_find_small_shares_or_refuses(spark):
+    rows, key = spark.range(300_000), {"key": F.expr("if(id < 30000, id % 1000, id)")}
+    assert sorted(row.key_id for row in sketches.heavy_keys(rows, key, min_share=7e-5).collect()) == list(range(1000))
+    with pytest.raises(ValueError, match="exactly"):
+        sketches.heavy_keys(rows, key, min_share=1e-6)
+
+
 def test_the_audit_sample_has_exact_sizes_and_no_bias(spark, folder):
     strata = defaultdict(dict)
     for stg_id, *stratum, price in exact(
