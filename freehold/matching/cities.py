@@ -6,6 +6,9 @@ edits are sure to share one, and only those that do are compared:
 * for a name of ordinary length, whatever is left after deleting up to k characters;
 * for a long name, which has too many of those, its k + 1 pieces, of which k edits must leave one
   intact and barely moved (Li et al., "Pass-Join", 2011).
+
+Many names may share a piece, such as "municipality of". Without it they are still within k edits, so a
+crowded signature is split by the signatures of the rest.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -13,10 +16,14 @@ from pyspark.sql import functions as F
 
 from freehold.functions.cleaning import fold
 from freehold.operators.dedup import first_per_key
-from freehold.operators.execution import materialize
+from freehold.operators.execution import materialize, store
+from freehold.operators.frames import union_all
 from freehold.operators.validation import filter_required
 
 _ORDINARY_LENGTH = 24
+_CROWD = 16
+
+_SIGNATURES = "array<struct<part: bigint, rest: string>>"
 
 
 def spelling_suggestions(listings: DataFrame, max_edits: int = 2, dominance: int = 10) -> DataFrame:
@@ -25,45 +32,60 @@ def spelling_suggestions(listings: DataFrame, max_edits: int = 2, dominance: int
         filter_required(listings, not_blank=["city", "country_code"])
         .groupBy(F.trim("country_code").alias("country_code"), "city")
         .agg(F.count("*").alias("city_rows"))
-        .withColumn("folded", fold("city"))
     )
+    close = (
+        candidate_pairs(spellings, spellings.filter(F.col("city_rows") >= dominance), max_edits)
+        .filter(F.col("suggested_rows") >= dominance * F.col("city_rows"))
+        .withColumn("distance", F.levenshtein(fold("city"), fold("suggested_city"), max_edits))
+        .filter(F.col("distance") >= 0)
+    )
+    return first_per_key(close, ["country_code", "city"], ["distance", F.desc("suggested_rows"), "suggested_city"])
+
+
+def candidate_pairs(spellings: DataFrame, common: DataFrame, max_edits: int) -> DataFrame:
+    """Pairs of a spelling and a ``common`` one of its country, among which are all within ``max_edits``."""
     # The length of the common spelling decides which kind of signature finds a pair.
-    length, nothing = F.length("folded"), F.array().cast("array<bigint>")
-    offered = F.when(length <= _ORDINARY_LENGTH, _remainders(max_edits)).otherwise(_pieces(max_edits, reach=0))
-    sought = F.concat(
+    length, nothing = F.length("rest"), F.array().cast(_SIGNATURES)
+    offers = F.when(length <= _ORDINARY_LENGTH, _remainders(max_edits)).otherwise(_pieces(max_edits, reach=0))
+    searches = F.concat(
         F.when(length - max_edits <= _ORDINARY_LENGTH, _remainders(max_edits)).otherwise(nothing),
         F.when(length + max_edits > _ORDINARY_LENGTH, _pieces(max_edits, reach=max_edits)).otherwise(nothing),
     )
-    common = (
-        spellings.filter(F.col("city_rows") >= dominance)
-        .withColumn("signature", F.explode(offered))
-        .withColumnsRenamed({"city": "suggested_city", "city_rows": "suggested_rows", "folded": "suggested_folded"})
-    )
-    candidates = (
-        spellings.withColumn("signature", F.explode(sought))
-        .join(common, ["country_code", "signature"])
-        .filter(F.col("suggested_rows") >= dominance * F.col("city_rows"))
-        .withColumn("distance", F.levenshtein("folded", "suggested_folded"))
-        .filter(F.col("distance") <= max_edits)
-        .select("country_code", "city", "city_rows", "suggested_city", "suggested_rows", "distance")
-    )
-    return first_per_key(candidates, ["country_code", "city"], ["distance", F.desc("suggested_rows"), "suggested_city"])
+    unsigned = {"signature": F.xxhash64("country_code"), "rest": fold("city")}
+    sought = spellings.withColumns(unsigned)
+    offered = common.withColumns(unsigned).withColumnsRenamed({"city": "suggested_city", "city_rows": "suggested_rows"})
+    pairs = []
+    while True:
+        sought, offered = _signed(sought, searches), store(_signed(offered, offers))
+        sharing = offered.filter(F.isnotnull("rest")).groupBy("signature").agg(F.count_distinct("rest").alias("names"))
+        crowded = store(sharing.filter(F.col("names") > _CROWD))
+        settled = offered.join(crowded, "signature", "left_anti")
+        pairs.append(sought.join(settled, ["country_code", "signature"]).drop("signature", "rest"))
+        if crowded.isEmpty():
+            return union_all(pairs)
+        sought, offered = (store(rows.join(crowded, "signature", "left_semi").distinct()) for rows in (sought, offered))
+
+
+def _signed(rows: DataFrame, signatures: Column) -> DataFrame:
+    """A row for each of the ``signatures`` of ``rest``, added to the signature so far, with what it leaves over."""
+    refined = {"signature": F.xxhash64("signature", "next.part"), "rest": F.col("next.rest")}
+    return rows.withColumn("next", F.explode(signatures)).withColumns(refined).drop("next")
 
 
 def _remainders(max_edits: int) -> Column:
-    """Hashes of ``folded`` with up to ``max_edits`` characters deleted."""
+    """Hashes of ``rest`` with up to ``max_edits`` characters deleted. They leave nothing over."""
 
     def without_one_or_none(text: Column) -> Column:
         return F.transform(F.sequence(F.lit(1), F.length(text) + 1), lambda place: F.overlay(text, F.lit(""), place, 1))
 
-    texts = F.array("folded")
+    texts = F.array("rest")
     for _ in range(max_edits):
         texts = F.array_distinct(F.flatten(F.transform(texts, without_one_or_none)))
-    return F.transform(texts, lambda text: F.xxhash64(text))
+    return F.transform(texts, lambda text: F.struct(F.xxhash64(text), F.lit(None))).cast(_SIGNATURES)
 
 
 def _pieces(max_edits: int, reach: int) -> Column:
-    """Hashes of the pieces that ``folded`` could have kept of a name whose length differs by up to ``reach``."""
+    """Hashes of the pieces that ``rest`` could have kept of a text whose length differs by up to ``reach``."""
     pieces, offsets = max_edits + 1, range(-reach, reach + 1)
     # The edits before a piece move it by ``shift``; those after it explain the rest of the ``growth``.
     placements = [
@@ -76,8 +98,9 @@ def _pieces(max_edits: int, reach: int) -> Column:
 
     def piece_at(placement: Column) -> Column:
         number, growth, shift = placement[0], placement[1], placement[2]
-        length = F.length("folded") - growth
+        length = F.length("rest") - growth
         start, end = ((length * edge / pieces).cast("int") for edge in (number, number + 1))
-        return F.xxhash64(number, length, F.col("folded").substr(start + shift + 1, end - start))
+        place = start + shift + 1, end - start
+        return F.struct(F.xxhash64(number, length, F.col("rest").substr(*place)), F.overlay("rest", F.lit(""), *place))
 
-    return F.array_distinct(F.transform(F.lit(placements), piece_at))
+    return F.transform(F.lit(placements), piece_at).cast(_SIGNATURES)

@@ -3,6 +3,7 @@ from random import Random
 
 from freehold.crosscheck import statement
 from freehold.matching import queries
+from freehold.matching.cities import candidate_pairs
 from tests.compare import assert_matches_sql
 from tests.rows import agent, listing, values, write_tables
 
@@ -22,6 +23,19 @@ def test_signatures_find_every_close_spelling(spark, tmp_path):
     assert_matches_sql(queries.city_spelling_suggestions(spark, folder), statement("city_spelling_suggestions"), folder)
 
 
+def test_names_that_share_most_of_their_text_are_not_compared_all_against_all(spark):
+    def candidates(count: int) -> int:
+        random = Random(count)
+        names = ["municipality of the " + "".join(random.choices("abcdefghij", k=10)) for _ in range(count)]
+        rows = [("UK", name, 10) for name in names] + [("UK", f"{name[1:-1]}z", 1) for name in names]
+        spellings = spark.createDataFrame(rows, "country_code string, city string, city_rows bigint")
+        pairs = values(candidate_pairs(spellings, spellings.filter("city_rows = 10"), 2), "city", "suggested_city")
+        assert {(f"{name[1:-1]}z", name) for name in names} <= set(pairs)
+        return len(pairs)
+
+    assert candidates(1200) < 4.2 * candidates(300)
+
+
 def test_pairs_and_dwellings_at_the_edges_of_the_tolerances(spark, tmp_path):
     random = Random(1)
     listings = [
