@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from freehold.feeds import AGENTS, LISTINGS, TRANSACTIONS, Feed
 from freehold.functions.parsing import as_id, as_number, as_positional_date, as_smallint, as_tinyint, is_malformed
+from freehold.operators.validation import filter_derived
 
 # The columns that each feed must fill. The first is its natural key.
 REQUIRED_COLUMNS = {
@@ -103,7 +104,14 @@ def convert_strictly(staged: DataFrame, feed: Feed) -> DataFrame:
         raise ConversionError(
             f"{feed.table}.{fault.column_name} of row {fault.stg_id} is no {fault.expected}: {fault.raw_value!r}"
         )
-    return staged.withColumns({name: _READERS[form](name) for name, form in EXPECTED_FORMS[feed.name].items()})
+    return convert_well_formed(staged, feed)
+
+
+def convert_well_formed(staged: DataFrame, feed: Feed) -> DataFrame:
+    """The rows in which every strictly typed column converts, converted."""
+    forms = EXPECTED_FORMS[feed.name]
+    typed = staged.withColumns({"_raw": F.struct(*forms), **{name: _READERS[forms[name]](name) for name in forms}})
+    return filter_derived(typed, ~F.greatest(*(is_malformed(f"_raw.{name}", name) for name in forms))).drop("_raw")
 
 
 def _total(value: Column | str) -> Column:

@@ -2,17 +2,23 @@
 
 import re
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from freehold.feeds import Feed
 from freehold.functions.cleaning import fold
 from freehold.functions.dates import utc_day
 from freehold.functions.parsing import is_blank
+from freehold.operators.execution import materialize
 from freehold.sources.delimited import HEADER_LINE
 
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
+_LEAST_HISTORY_DAYS = 7
+# However steady a history has been, a difference of this share is ordinary.
+_LEAST_SPREAD = 0.02
+_NEARLY_DAILY = 0.9
+
 
 def header_verdicts(lines: DataFrame, feed: Feed) -> DataFrame:
     """Compare each file's header with the feed's layout, ignoring case and padding.
@@ -40,22 +46,39 @@ def header_verdicts(lines: DataFrame, feed: Feed) -> DataFrame:
 
 
 def unusual_loads(screened: DataFrame, history_days: int = 28, threshold: float = 4) -> DataFrame:
-    """Each load day's rows and rejects, scored against the load days among the ``history_days`` before it.
+    """Each table's rows and rejects for every day since its first load, scored against the ``history_days`` before.
 
-    A score is in standard deviations of a Poisson count: of the usual rows per day, and of the rejects
-    that the usual reject rate would give. A day is ``unusual`` if its volume is off by more than the
-    ``threshold`` either way, or its rejects are that much too many. The window has one row per day.
+    A score is in standard deviations of that history, so it does not change with the volume of the data:
+    of the square root of the rows per day, and of the daily share of rejects. A day is ``unusual`` if its
+    volume is off by more than the ``threshold`` either way, if its rejects are that much too many, or if
+    it has no rows although nearly every day before it had. The window has one row per day.
     """
-    days = screened.groupBy("table_name", utc_day("load_date").alias("load_day")).agg(
-        F.count("*").alias("rows_staged"), F.count("reason").alias("rows_rejected")
+    counted = materialize(
+        screened.groupBy("table_name", utc_day("load_date").alias("loaded_on")).agg(
+            F.count("*").alias("rows_staged"), F.count("reason").alias("rows_rejected")
+        )
+    )
+    next_load = F.lead("loaded_on").over(Window.partitionBy("table_name").orderBy("loaded_on"))
+    gap_end = F.coalesce(F.date_sub(next_load, 1), counted.agg(F.max("loaded_on")).scalar())
+    delivered = (F.col("load_day") == F.col("loaded_on")).cast("bigint")
+    days = (
+        counted.withColumn("gap_end", gap_end)
+        .withColumn("load_day", F.explode(F.sequence("loaded_on", "gap_end")))
+        .select("table_name", "load_day", *((delivered * F.col(name)).alias(name) for name in counted.columns[2:]))
     )
-    history = Window.partitionBy("table_name").orderBy(F.unix_date("load_day")).rangeBetween(-history_days, -1)
-    reject_rate = F.sum("rows_rejected").over(history) / F.sum("rows_staged").over(history)
-    expected = {
-        "volume_score": ("rows_staged", F.avg("rows_staged").over(history)),
-        "reject_score": ("rows_rejected", F.col("rows_staged") * reject_rate),
+
+    history = Window.partitionBy("table_name").orderBy("load_day").rowsBetween(-history_days, -1)
+    has_history = F.count("*").over(history) >= _LEAST_HISTORY_DAYS
+
+    def score(value: Column, least_spread: Column) -> Column:
+        spread = F.greatest(F.stddev_pop(value).over(history), least_spread)
+        return F.when(has_history, F.try_divide(value - F.avg(value).over(history), spread))
+
+    volume, reject_share = F.sqrt("rows_staged"), F.try_divide("rows_rejected", "rows_staged")
+    scores = {
+        "volume_score": score(volume, _LEAST_SPREAD * F.avg(volume).over(history)),
+        "reject_score": score(reject_share, F.lit(_LEAST_SPREAD)),
     }
-    # The square root makes a count's spread the same at every size, also where nothing is expected.
-    scores = {name: 2 * (F.sqrt(seen) - F.sqrt(usual)) for name, (seen, usual) in expected.items()}
-    unusual = (F.abs("volume_score") > threshold) | (F.col("reject_score") > threshold)
+    lost = has_history & (F.col("rows_staged") == 0) & (F.avg(F.signum("rows_staged")).over(history) >= _NEARLY_DAILY)
+    unusual = lost | (F.round(F.greatest(F.abs("volume_score"), "reject_score"), 6) > threshold)
     return days.withColumns(scores).withColumn("unusual", unusual.eqNullSafe(True))

@@ -1,11 +1,12 @@
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from freehold import schemas
 from freehold.feeds import AGENTS, LISTINGS
 from freehold.quality.audits import commission_findings
-from freehold.quality.checks import ConversionError, convert_strictly, over_wide_values
+from freehold.quality.checks import ConversionError, convert_strictly, convert_well_formed, over_wide_values
 from freehold.quality.deliveries import header_verdicts, unusual_loads
 from freehold.quality.runs import logged_runs
 from freehold.star.records import valid_deals
@@ -20,6 +21,12 @@ def test_a_strict_conversion_fails_even_if_the_column_is_never_read(spark):
         convert_strictly(frame(spark, schemas.STG_LISTINGS, [good, listing(bedrooms="two")]), LISTINGS)
 
 
+def test_well_formed_rows_are_converted_without_a_shuffle(spark):
+    converted = convert_well_formed(frame(spark, schemas.STG_LISTINGS, [listing(), listing(bedrooms="")]), LISTINGS)
+    assert values(converted, "stg_id", "bedrooms") == [(1, 2)]
+    assert "Exchange" not in converted._jdf.queryExecution().executedPlan().toString()
+
+
 def test_widths_count_characters_not_bytes(spark):
     staged = frame(spark, schemas.STG_LISTINGS, [listing(country_code="😀" * 10), listing(country_code="UK".ljust(11))])
     assert values(over_wide_values(staged, LISTINGS), "stg_id", "column_name", "actual_length") == [
@@ -53,15 +60,17 @@ def test_headers_reveal_swapped_and_missing_columns(spark):
     ]
 
 
-def test_a_thin_night_and_a_night_of_rejects_are_unusual(spark):
-    nights = [(100, 2)] * 10 + [(110, 4), (40, 1), (95, 25), (100, 0)]
+@pytest.mark.parametrize("volume", [1, 100])
+def test_a_thin_night_a_night_of_rejects_and_a_lost_night_are_unusual_at_any_volume(spark, volume):
+    nights = [(100, 2)] * 10 + [(110, 4), (40, 1), (95, 25), (100, 0), (0, 0), (100, 2)]
     rows = [
         ("staged", at("2024-01-01", days=night, hours=2), "bad" if row < rejects else None)
         for night, (staged, rejects) in enumerate(nights)
         for row in range(staged)
     ]
-    scored = unusual_loads(spark.createDataFrame(rows, "table_name string, load_date timestamp, reason string"))
-    assert values(scored, "unusual", by="load_day") == [False] * 11 + [True, True, False]
+    screened = spark.createDataFrame(rows, "table_name string, load_date timestamp, reason string")
+    scored = unusual_loads(screened.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(volume)))))
+    assert values(scored, "unusual", by="load_day") == [False] * 11 + [True, True, False, True, False]
 
 
 def test_attempts_count_up_until_a_success(spark):
