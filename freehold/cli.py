@@ -5,14 +5,17 @@ import inspect
 from collections.abc import Sequence
 from datetime import date
 
+from pyspark.sql import SparkSession
+
 from freehold.feeds import FEEDS
 from freehold.functions.charsets import CHARSETS, UTF_8
 from freehold.functions.dates import CALENDAR, Calendar
 from freehold.operators.frames import empty
-from freehold.plans.rates_load import convert_facts, load_currency
+from freehold.plans.increments import load_increment, recover_sales
+from freehold.plans.rates_load import RateSources, load_currency
 from freehold.plans.refresh import refresh
 from freehold.registry import all_queries
-from freehold.schemas import CURRENCY_NAMES, FACT_SALES, STG_CURRENCY
+from freehold.schemas import CURRENCY_NAMES, FACT_SALES, LISTING_UPDATES, STG_CURRENCY, STG_LISTINGS
 from freehold.session import build_session
 from freehold.sources.delimited import read_landing_folder
 from freehold.sources.rates import read_payload_files
@@ -33,33 +36,55 @@ def _refresh(options: argparse.Namespace) -> None:
     spark = build_session()
     facts = refresh(
         read_landing_folder(spark, options.landing, options.charset),
-        Warehouse(spark, options.warehouse, options.database),
+        _warehouse(spark, options),
         now(),
         Calendar(options.first_day, options.last_day),
         options.strict,
-        required_feeds=FEEDS,
         progress=print,
+        rates=_rate_sources(spark, options) if options.answers else None,
     )
     print(f"{facts} facts")
 
 
+def _increment(options: argparse.Namespace) -> None:
+    """Add a landing folder to the star, keeping its keys and earlier facts."""
+    spark = build_session()
+    lines = read_landing_folder(spark, options.landing, options.charset)
+    print(f"{load_increment(lines, _warehouse(spark, options), now(), options.delivery)} new facts")
+
+
+def _recover(options: argparse.Namespace) -> None:
+    """Repair missing properties from later listings, and retry the quarantined transactions."""
+    spark = build_session()
+    warehouse = _warehouse(spark, options)
+    updates = [read_table(spark, options.data, LISTING_UPDATES)] if options.data else []
+    retried = recover_sales(warehouse, now(), warehouse.read(STG_LISTINGS), *updates)
+    print(f"{retried.filter('new_reason IS NULL').count()} new facts")
+
+
 def _rates(options: argparse.Namespace) -> None:
     """Load a folder of exchange-rate answers and convert the published facts to dollars."""
     spark = build_session()
-    warehouse = Warehouse(spark, options.warehouse)
+    print(f"{load_currency(_rate_sources(spark, options), _warehouse(spark, options), now())} rates")
+
+
+def _warehouse(spark: SparkSession, options: argparse.Namespace) -> Warehouse:
+    return Warehouse(spark, options.warehouse, options.database)
+
+
+def _rate_sources(spark: SparkSession, options: argparse.Namespace) -> RateSources:
     history, names = (
         read_table(spark, options.data, table) if options.data else empty(spark, table)
         for table in (STG_CURRENCY, CURRENCY_NAMES)
     )
-    rates = load_currency(read_payload_files(spark, options.answers), history, names, warehouse, now())
-    print(f"{rates} rates, {convert_facts(warehouse)} facts")
+    return RateSources(read_payload_files(spark, options.answers), history, names)
 
 
 def _watch(options: argparse.Namespace) -> None:
     """Stage one feed's files as they appear in a folder."""
     spark = build_session()
     (feed,) = (feed for feed in FEEDS if feed.name == options.feed)
-    job = stage_files(watch_folder(spark, options.landing, options.charset), feed)
+    job = stage_files(watch_folder(spark, options.landing, options.charset, feed), feed)
     trigger = {"processingTime": options.every} if options.every else {"availableNow": True}
     job.start(Warehouse(spark, options.warehouse), **trigger).awaitTermination()
 
@@ -102,6 +127,7 @@ def _parser() -> argparse.ArgumentParser:
     landing.add_argument("--landing", required=True, help="folder of delimited files")
     landing.add_argument("--charset", choices=CHARSETS, default=UTF_8)
     warehouse.add_argument("--warehouse", required=True, help="folder of the warehouse")
+    warehouse.add_argument("--database", default="freehold", help="catalog database for the tables and views")
     shown.add_argument("--rows", type=int, default=20, help="rows to print")
 
     parser = argparse.ArgumentParser(prog="freehold", description="A property-sales warehouse on Spark.")
@@ -115,14 +141,17 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     daily = command(_refresh, landing, warehouse)
-    daily.add_argument("--database", default="freehold", help="catalog database for the tables and views")
     daily.add_argument("--first-day", type=date.fromisoformat, default=CALENDAR.first, help="start of the calendar")
     daily.add_argument("--last-day", type=date.fromisoformat, default=CALENDAR.last, help="end of the calendar")
     daily.add_argument("--strict", action="store_true", help="stop on unknown agents and dates outside the calendar")
 
-    rates = command(_rates, warehouse)
-    rates.add_argument("--answers", required=True, help="folder with one JSON answer per file")
-    rates.add_argument("--data", help="folder with stg_currency.parquet (earlier rates) and currency_names.parquet")
+    for loading in (daily, command(_rates, warehouse)):
+        loading.add_argument("--answers", required=loading is not daily, help="folder with one JSON answer per file")
+        loading.add_argument("--data", help="folder with stg_currency.parquet (earlier rates), currency_names.parquet")
+
+    increment = command(_increment, landing, warehouse)
+    increment.add_argument("--delivery", required=True, help="a name for the files; each name is loaded once")
+    command(_recover, warehouse).add_argument("--data", help="folder with listing_updates.parquet (later listings)")
 
     watch = command(_watch, landing, warehouse)
     watch.add_argument("--feed", required=True, choices=[feed.name for feed in FEEDS])

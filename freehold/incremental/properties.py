@@ -5,20 +5,21 @@ from pyspark.sql import functions as F
 
 from freehold.operators.execution import in_parallel, materialize
 from freehold.operators.frames import conform, union_all
+from freehold.operators.joins import narrowed
 from freehold.operators.numbering import number_accepted
 from freehold.operators.ordered import ordered_groups
 from freehold.operators.upsert import Type1Dimension
 from freehold.operators.validation import accepted
 from freehold.schemas import DIM_PROPERTY, LISTING_UPDATES, Table, rejects_table
-from freehold.sources.keyed import KeyedTable
 from freehold.sources.warehouse import Release
 from freehold.star.dimensions import PROPERTY_ATTRIBUTES, identify_listings, mark_listings, screen_listings
 from freehold.star.records import typed_listings
 from freehold.star.screening import rejects_as_delivered
 
-CURRENT_PROPERTIES = KeyedTable(
-    Table("dim_property_current", {name: kind for name, kind in DIM_PROPERTY.columns.items() if name != "is_active"}),
-    keys=("property_id",),
+CURRENT_PROPERTIES = Table(
+    "dim_property_current",
+    {name: kind for name, kind in DIM_PROPERTY.columns.items() if name != "is_active"},
+    merge_keys=("property_id",),
 )
 REJECTED_UPDATES = rejects_table("rejected_listing_updates", LISTING_UPDATES)
 LISTING_HISTORY = Table(
@@ -41,22 +42,21 @@ def seed_properties(listings: DataFrame, release: Release) -> None:
     """Fill the empty dimension as a full load would, with each listing's load date as both audit dates."""
     keyed = number_accepted(mark_listings(listings), screen_listings, ["property_id", "stg_id"], "property_key")
     audit_dates = dict.fromkeys((_DIMENSION.inserted, _DIMENSION.updated), "load_date")
-    members = conform(accepted(keyed), CURRENT_PROPERTIES.table, mapping=audit_dates)
-    CURRENT_PROPERTIES.edit(release, members).save(members)
+    release.replace(CURRENT_PROPERTIES, conform(accepted(keyed), CURRENT_PROPERTIES, mapping=audit_dates))
 
 
 def upsert_properties(updates: DataFrame, release: Release) -> None:
     """Apply a delivery of whole listing records in ``stg_id`` order. Invalid ones are kept aside and change nothing."""
-    warehouse = release.warehouse
+    members = release.read(CURRENT_PROPERTIES)
     checked = materialize(screen_listings(identify_listings(updates)))
     changes, next_key, _ = in_parallel(
-        warehouse.spark,
+        updates.sparkSession,
         lambda: materialize(_DIMENSION.net_changes(accepted(checked), "stg_id", F.col("load_date"))),
-        lambda: _DIMENSION.next_key(warehouse.read(CURRENT_PROPERTIES.table)),
+        lambda: _DIMENSION.next_key(members),
         lambda: release.append(REJECTED_UPDATES, rejects_as_delivered(checked)),
     )
-    edit = CURRENT_PROPERTIES.edit(release, changes)
-    edit.save(_DIMENSION.merge(edit.current, changes, next_key))
+    touched = narrowed(members, changes, ["property_id"])
+    release.append(CURRENT_PROPERTIES, _DIMENSION.merge(touched, changes, next_key))
 
 
 def listing_versions(*deliveries: DataFrame) -> DataFrame:

@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from freehold.functions.dates import utc_day
-from freehold.incremental import parking, properties, rosters, transactions
+from freehold.incremental import dollars, parking, properties, rosters, transactions
 from freehold.operators.deliveries import delivery_filters
-from freehold.schemas import AGENT_SNAPSHOTS, LISTING_UPDATES, STG_LISTINGS, STG_TRANSACTIONS
+from freehold.schemas import AGENT_SNAPSHOTS, LISTING_UPDATES, STG_CURRENCY, STG_LISTINGS, STG_TRANSACTIONS
 from freehold.sources.tables import Staging, read_table
 from freehold.sources.warehouse import Batch, Release, Warehouse
 
@@ -25,7 +25,7 @@ def upsert_dim_property(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
     warehouse.apply_once(Batch("seed"), partial(properties.seed_properties, read_table(spark, data_dir, STG_LISTINGS)))
     _backfill(read_table(spark, data_dir, LISTING_UPDATES), warehouse, properties.upsert_properties)
-    return warehouse.read(properties.CURRENT_PROPERTIES.table)
+    return warehouse.read(properties.CURRENT_PROPERTIES)
 
 
 def listing_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,7 +51,7 @@ def agent_snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_transaction_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """One current row per transaction, so that re-sent and corrected transactions count once."""
     history = read_table(spark, data_dir, STG_TRANSACTIONS)
-    return _backfill(history, Warehouse.scratch(spark), transactions.merge_deals).read(transactions.CURRENT_DEALS.table)
+    return _backfill(history, Warehouse.scratch(spark), transactions.merge_deals).read(transactions.CURRENT_DEALS)
 
 
 def monthly_totals_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,3 +67,13 @@ def late_dimension_replay(spark: SparkSession, data_dir: str) -> DataFrame:
         delivery = Staging(*(staged.filter(in_delivery) for _, staged in history.by_feed()))
         warehouse.apply_once(Batch("deliveries", number), partial(parking.load_or_park, delivery))
     return parking.parking_report(warehouse)
+
+
+def restate_usd_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each deal in dollars as booked on arrival, and as restated once all late and revised rates have come in."""
+    deals, rates = (read_table(spark, data_dir, table) for table in (STG_TRANSACTIONS, STG_CURRENCY))
+    warehouse = Warehouse.scratch(spark)
+    for number, in_delivery in enumerate(delivery_filters(deals, F.unix_micros("load_date"))):
+        load = partial(dollars.book_and_restate, deals.filter(in_delivery), rates.filter(in_delivery))
+        warehouse.apply_once(Batch("deliveries", number), load)
+    return dollars.restatement_report(warehouse.read(dollars.BOOKED_DEALS))

@@ -30,6 +30,7 @@ SYNCED_AGENTS = Table(
         "inserted_on": "date",
         "updated_on": "date",
     },
+    merge_keys=("agent_id",),
 )
 
 _DIMENSION = Type1Dimension(
@@ -64,7 +65,7 @@ def merge_roster(roster: DataFrame, day: date, release: Release) -> None:
     changes, next_key = in_parallel(
         roster.sparkSession, partial(materialize, changes), partial(_DIMENSION.next_key, members)
     )
-    release.replace(SYNCED_AGENTS, _DIMENSION.merge(members, changes, next_key))
+    release.append(SYNCED_AGENTS, _DIMENSION.merge(members, changes, next_key))
 
 
 def roster_changes(snapshots: DataFrame) -> DataFrame:

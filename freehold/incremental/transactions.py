@@ -7,28 +7,26 @@ from freehold.functions.dates import month_start
 from freehold.operators.dedup import last_per_key
 from freehold.operators.execution import materialize
 from freehold.operators.frames import conform, union_all
+from freehold.operators.joins import narrowed
 from freehold.schemas import Table
-from freehold.sources.keyed import KeyedTable
 from freehold.sources.warehouse import Release
 from freehold.star.records import valid_deals
 
-CURRENT_DEALS = KeyedTable(
-    Table(
-        "current_deals",
-        {
-            "transaction_id": "bigint",
-            "stg_id": "bigint",
-            "load_date": "timestamp",
-            "property_id": "bigint",
-            "agent_id": "bigint",
-            "sale_price_local": "double",
-            "currency_code": "string",
-            "transaction_date": "date",
-            "first_load_date": "timestamp",
-            "deliveries": "bigint",
-        },
-    ),
-    keys=("transaction_id",),
+CURRENT_DEALS = Table(
+    "current_deals",
+    {
+        "transaction_id": "bigint",
+        "stg_id": "bigint",
+        "load_date": "timestamp",
+        "property_id": "bigint",
+        "agent_id": "bigint",
+        "sale_price_local": "double",
+        "currency_code": "string",
+        "transaction_date": "date",
+        "first_load_date": "timestamp",
+        "deliveries": "bigint",
+    },
+    merge_keys=("transaction_id",),
 )
 MONTHLY_TOTALS = Table(
     "monthly_totals",
@@ -47,21 +45,18 @@ def merge_deals(transactions: DataFrame, release: Release) -> DataFrame:
 
     Returns the versions that competed: the delivery's best and the stored one for each of its ids.
     """
-    deals = valid_deals(transactions).filter(F.isnotnull("transaction_id"))
-    versions = conform(
-        deals.withColumns({"first_load_date": F.col("load_date"), "deliveries": F.lit(1)}), CURRENT_DEALS.table
-    )
+    deals = valid_deals(transactions).filter(F.isnotnull("transaction_id")).withColumn("deliveries", F.lit(1))
+    versions = conform(deals, CURRENT_DEALS, mapping={"first_load_date": "load_date"})
     delivered = materialize(_current_versions(versions))
-    edit = CURRENT_DEALS.edit(release, delivered)
-    competing = union_all([edit.current, delivered])
-    edit.save(_current_versions(competing))
+    competing = union_all([narrowed(release.read(CURRENT_DEALS), delivered, CURRENT_DEALS.merge_keys), delivered])
+    release.append(CURRENT_DEALS, _current_versions(competing))
     return competing
 
 
 def _current_versions(versions: DataFrame) -> DataFrame:
     return last_per_key(
         versions,
-        CURRENT_DEALS.keys,
+        CURRENT_DEALS.merge_keys,
         ["load_date", "stg_id"],
         first_load_date=F.min("first_load_date"),
         deliveries=F.sum("deliveries"),
@@ -78,7 +73,7 @@ def restate_months(transactions: DataFrame, release: Release) -> None:
     if not touched:
         return
     totals = (
-        release.read(CURRENT_DEALS.table)
+        release.read(CURRENT_DEALS)
         # The plain bound reaches the Parquet statistics and skips the files of settled years.
         .filter((F.col("transaction_date") >= min(touched)) & month.isin(touched))
         .groupBy(month.alias("month_start"), "currency_code")

@@ -24,15 +24,25 @@ class HotKeys(NamedTuple):
 
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str], row_id: str) -> HotKeys:
-    """Estimate which keys are hot. The answer steers only the plan of a lookup, never its result.
+    """Estimate which keys are hot. The answer steers only the plan of a lookup, never its result."""
+    return find_hot_keys_each(rows, [keys], row_id)[0]
+
+
+def find_hot_keys_each(rows: DataFrame, lookups: Sequence[Sequence[str]], row_id: str) -> list[HotKeys]:
+    """The hot keys of several lookups, from one scan.
 
     The sample is drawn by a hash of ``row_id``, which Catalyst tests before it computes anything else.
     """
     limit = small_task_rows(rows.sparkSession)
     share = min(1.0, _SIGHTINGS / max(limit, 1))
     sample = rows.filter(F.shiftrightunsigned(F.xxhash64(row_id), 32) < share * 2**32)
-    hottest = sample.groupBy(F.hash(*keys)).count().filter(F.col("count") > limit * share).orderBy(F.desc("count"))
-    return HotKeys(keys, [row[0] for row in hottest.take(_MAX_SALTED_KEYS)], row_id)
+    hashes = sample.select(F.posexplode(F.array(*(F.hash(*keys) for keys in lookups))).alias("lookup", "hash"))
+    counted = hashes.groupBy("lookup", "hash").count().filter(F.col("count") > limit * share)
+    hottest = counted.orderBy(F.desc("count")).take(_MAX_SALTED_KEYS * len(lookups))
+    return [
+        HotKeys(keys, [row.hash for row in hottest if row.lookup == place], row_id)
+        for place, keys in enumerate(lookups)
+    ]
 
 
 def lookup(
@@ -62,6 +72,16 @@ def salted_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], row_id
     return lookup(rows, table, keys, how, find_hot_keys(rows, keys, row_id))
 
 
+def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str], left_id: str, right_id: str) -> DataFrame:
+    """An inner join in which either side may have hot keys. Each key is salted on a side where it is hot."""
+    hot = find_hot_keys(right, keys, right_id)
+    if not hot.hashes:
+        return salted_lookup(left, right, keys, left_id, "inner")
+    is_hot = F.hash(*(F.col(key).try_cast(right.schema[key].dataType) for key in keys)).isin(hot.hashes)
+    flooded = lookup(right.filter(is_hot), left.filter(is_hot), keys, "inner", hot)
+    return salted_lookup(left.filter(~is_hot), right.filter(~is_hot), keys, left_id, "inner").unionByName(flooded)
+
+
 def narrowed(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows of a large ``table`` whose keys occur in a ``batch``.
 

@@ -17,21 +17,26 @@ from freehold.operators.execution import materialize
 _ROW_BITS = 33
 
 
+def next_number(rows: DataFrame, name: str) -> int:
+    """One more than the highest number in the column ``name``, or 1."""
+    return (rows.agg(F.max(name)).first()[0] or 0) + 1
+
+
 def number_rows(rows: DataFrame, order: Sequence[str], name: str, start: int = 1) -> DataFrame:
     """Add the bigint column ``name``, counting from ``start`` along an ``order`` without ties."""
     return _number(rows.repartitionByRange(*order).sortWithinPartitions(*order), F.lit(True), name, start)
 
 
 def number_accepted(
-    rows: DataFrame, screen: Callable[[DataFrame], DataFrame], order: Sequence[str], name: str
+    rows: DataFrame, screen: Callable[[DataFrame], DataFrame], order: Sequence[str], name: str, start: int = 1
 ) -> DataFrame:
-    """Apply ``screen``, which gives each row a ``reason`` or none, and number the rows without one from 1.
+    """Apply ``screen``, which gives each row a ``reason`` or none, and number the rows without one from ``start``.
 
     Rejected rows stay, without a number. ``screen`` must work row by row. It runs after the shuffle
     because choosing ranges evaluates their input twice, and the rules are the costly part.
     """
     screened = screen(rows.repartitionByRange(*order))
-    return _number(screened.sortWithinPartitions(F.isnotnull("reason"), *order), F.isnull("reason"), name, start=1)
+    return _number(screened.sortWithinPartitions(F.isnotnull("reason"), *order), F.isnull("reason"), name, start)
 
 
 def _number(ranged: DataFrame, counted: Column, name: str, start: int) -> DataFrame:

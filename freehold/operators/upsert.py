@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from freehold.operators.dedup import last_per_key
-from freehold.operators.numbering import number_rows
+from freehold.operators.numbering import next_number, number_rows
 from freehold.operators.ordered import ordered_groups
 
 
@@ -25,7 +25,7 @@ class Type1Dimension:
     updated: str = "dwh_update_date"
 
     def next_key(self, dimension: DataFrame) -> int:
-        return (dimension.agg(F.max(self.surrogate_key)).first()[0] or 0) + 1
+        return next_number(dimension, self.surrogate_key)
 
     def changes(self, updates: DataFrame, arrival: str, time: Column) -> DataFrame:
         """The changes for updates that already have one row per natural key."""
@@ -55,15 +55,17 @@ class Type1Dimension:
         return last_per_key(differing, [self.natural_key], ["arrival"], **totals)
 
     def merge(self, members: DataFrame, changes: DataFrame, next_key: int) -> DataFrame:
-        """The members after the changes. A member that a change leaves as it was keeps its update time."""
+        """The members that the changes add or alter. One that a change leaves as it was need not be written."""
         unknown = changes.join(members, self.natural_key, "left_anti")
         added = number_rows(unknown, ["arrival"], self.surrogate_key, next_key)
 
         overwritten = [*self.attributes, self.updated]
         incoming = changes.select(self.natural_key, F.struct(*overwritten).alias("new"), "revised")
         differs = F.struct(*self.attributes) != F.struct(*(f"new.{name}" for name in self.attributes))
-        applies = F.isnotnull("new") & (F.col("revised") | differs)
-        known = members.join(incoming, self.natural_key, "left").withColumns(
-            {name: F.when(applies, F.col(f"new.{name}")).otherwise(F.col(name)) for name in overwritten}
+        altered = (
+            members.join(incoming, self.natural_key)
+            .filter(F.col("revised") | differs)
+            .withColumns({name: F.col(f"new.{name}") for name in overwritten})
         )
-        return known.select(*members.columns).unionByName(added.select(*members.columns))
+        columns = [self.surrogate_key, self.natural_key, self.inserted, *overwritten]
+        return altered.select(*columns).unionByName(added.select(*columns))

@@ -1,4 +1,2 @@
-WITH quotes AS MATERIALIZED (SELECT * FROM stg_currency UNION ALL BY NAME SELECT * FROM $stage_rates),
-     stg_currency AS (SELECT * REPLACE (row_number() OVER (ORDER BY payload_id NULLS FIRST, stg_id) AS stg_id)
-                      FROM quotes)
+WITH quotes AS MATERIALIZED (FROM $quoted_rates), stg_currency AS (FROM quotes)
 SELECT * FROM $dim_currency

@@ -1,13 +1,18 @@
 """The batch jobs run on a folder of input tables. Each loads a scratch warehouse and reports on it."""
 
+from contextlib import suppress
+from datetime import UTC, date, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from freehold import schemas
 from freehold.feeds import AGENTS, LISTINGS, TRANSACTIONS, Feed
-from freehold.plans import layout, staging, star_load, views
-from freehold.plans.rates_load import load_currency
-from freehold.plans.refresh import refresh, rehearse_recovery
+from freehold.operators.joins import find_hot_keys_each, lookup
+from freehold.plans import increments, layout, staging, star_load, views
+from freehold.plans.drill_through import Selection, drill_through
+from freehold.plans.rates_load import RateSources, load_currency
+from freehold.plans.refresh import MissingFeedError, refresh, rehearse_recovery
 from freehold.sources.run_log import FAILED, SUCCESS, now
 from freehold.sources.tables import Staging, read_table
 from freehold.sources.warehouse import Warehouse
@@ -21,6 +26,17 @@ def _stage(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
         return staging.stage_feed(lines, feed, release, now()).drop("load_date")
 
 
+def _rate_sources(spark: SparkSession, data_dir: str) -> RateSources:
+    tables = (schemas.RATE_PAYLOADS, schemas.STG_CURRENCY, schemas.CURRENCY_NAMES)
+    return RateSources(*(read_table(spark, data_dir, table) for table in tables))
+
+
+def _loaded_star(spark: SparkSession, data_dir: str, run_time: datetime) -> Warehouse:
+    warehouse = Warehouse.scratch(spark)
+    star_load.load_star(Staging.from_folder(spark, data_dir), warehouse, run_time)
+    return warehouse
+
+
 def stage_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed listing files as an all-text staging table, numbered in order of arrival."""
     return _stage(spark, data_dir, LISTINGS)
@@ -47,14 +63,13 @@ def stage_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed exchange-rate answers, staged as one row per payload and currency."""
     payloads = read_table(spark, data_dir, schemas.RATE_PAYLOADS)
     with Warehouse.scratch(spark).release() as release:
-        return staging.stage_payloads(payloads, release, now()).drop("load_date")
+        return staging.stage_payloads(payloads, release, now()).drop("fetched_at", "load_date")
 
 
 def load_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the exchange-rate job and return the currency dimension, extended by the landed answers."""
-    inputs = (schemas.RATE_PAYLOADS, schemas.STG_CURRENCY, schemas.CURRENCY_NAMES)
     warehouse = Warehouse.scratch(spark)
-    load_currency(*(read_table(spark, data_dir, table) for table in inputs), warehouse, now())
+    load_currency(_rate_sources(spark, data_dir), warehouse, now())
     return warehouse.read(schemas.DIM_CURRENCY).drop(*schemas.AUDIT_COLUMNS)
 
 
@@ -74,27 +89,26 @@ def quarantined_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the warehouse job and count each table's loaded, dropped and used rows."""
-    staged, warehouse = Staging.from_folder(spark, data_dir), Warehouse.scratch(spark)
-    star_load.load_star(staged, warehouse, now())
-    return star_load.load_report(staged, warehouse)
+    staged = Staging.from_folder(spark, data_dir)
+    return star_load.load_report(staged, star_load.load_star(staged, Warehouse.scratch(spark), now()))
 
 
 def load_warehouse_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the fail-fast warehouse job and report what stopped it, if anything did."""
     warehouse = Warehouse.scratch(spark)
     try:
-        published = star_load.load_star(Staging.from_folder(spark, data_dir), warehouse, now(), strict=True)
+        tally = star_load.load_star(Staging.from_folder(spark, data_dir), warehouse, now(), strict=True)
     except star_load.FatalRejectsError as stop:
         findings, status, published = stop.findings, FAILED, 0
     else:
-        findings, status = star_load.fatal_rejects(warehouse.read(schemas.REJECTED_TRANSACTIONS)), SUCCESS
+        findings = star_load.fatal_rejects(warehouse.read(schemas.REJECTED_TRANSACTIONS))
+        status, published = SUCCESS, tally.rows[schemas.FACT_SALES.name]
     return findings.withColumns({"status": F.lit(status), "rows_published": F.lit(published).cast("bigint")})
 
 
 def publish_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the star, publish the six views and reconcile each with the fact."""
-    warehouse = Warehouse.scratch(spark)
-    star_load.load_star(Staging.from_folder(spark, data_dir), warehouse, now())
+    warehouse = _loaded_star(spark, data_dir, now())
     views.publish_views(warehouse)
     return views.view_report(warehouse)
 
@@ -102,25 +116,80 @@ def publish_marts(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the daily job on the landed files and return the published sales-by-location view."""
     warehouse = Warehouse.scratch(spark)
-    refresh(read_table(spark, data_dir, schemas.LANDED_LINES), warehouse, now())
+    refresh(read_table(spark, data_dir, schemas.LANDED_LINES), warehouse, now(), required_feeds=())
     return views.read_view(warehouse, SALES_BY_LOCATION)
 
 
 def refresh_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop the daily job between dimensions and fact, restart it, and return the monthly-trends view."""
     warehouse = Warehouse.scratch(spark)
-    rehearse_recovery(read_table(spark, data_dir, schemas.LANDED_LINES), warehouse, now())
+    rehearse_recovery(read_table(spark, data_dir, schemas.LANDED_LINES), warehouse, now(), required_feeds=())
     return views.read_view(warehouse, MONTHLY_TRENDS)
 
 
 def load_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the daily job and return what it logged: the start and end of each load, with true row counts."""
+    """Run the daily job and return what it logged: the start and end of each load, with true times and counts."""
     warehouse = Warehouse.scratch(spark)
-    refresh(read_table(spark, data_dir, schemas.LANDED_LINES), warehouse, now())
-    return warehouse.read(schemas.LOAD_LOG).select("package_name", "table_name", "status", "rows_loaded")
+    refresh(read_table(spark, data_dir, schemas.LANDED_LINES), warehouse, now(), required_feeds=())
+    return warehouse.read(schemas.LOAD_LOG)
 
 
 def fact_partitioned_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the fact in folders by country and transaction type, and summarise what is read back."""
     facts = StarBuild(Staging.from_folder(spark, data_dir)).rows(schemas.FACT_SALES)
-    return layout.market_summary(layout.write_by_market(facts, Warehouse.scratch(spark)))
+    return layout.market_summary(Warehouse.scratch(spark).replace(schemas.STORED_FACT, layout.with_folders(facts)))
+
+
+def refresh_with_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the daily job on files and exchange rates and return its facts in dollars; none if a feed has no file."""
+    lines, warehouse = read_table(spark, data_dir, schemas.LANDED_LINES), Warehouse.scratch(spark)
+    with suppress(MissingFeedError):
+        refresh(lines, warehouse, now(), rates=_rate_sources(spark, data_dir))
+    amounts = ["currency_code", "sale_price_local", "size_sqm", *list(schemas.DOLLAR_COLUMNS)[1:]]
+    facts = warehouse.read(schemas.STORED_FACT)
+    return facts.select("fact_id", "transaction_id", *schemas.STORED_FACT.foreign_keys, *amounts)
+
+
+def refresh_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the star in January, add later listings and July's files to it, and return all facts with audit dates."""
+    warehouse = _loaded_star(spark, data_dir, datetime(2026, 1, 1, 2, tzinfo=UTC))
+    lines, updates = (read_table(spark, data_dir, table) for table in (schemas.LANDED_LINES, schemas.LISTING_UPDATES))
+    increments.load_increment(lines, warehouse, datetime(2026, 7, 1, 2, tzinfo=UTC), "2026-07-01", updates)
+
+    properties = warehouse.read(schemas.DIM_PROPERTY).selectExpr(
+        "property_key", "status", "dwh_insert_date AS property_inserted", "dwh_update_date AS property_updated"
+    )
+    agents = warehouse.read(schemas.DIM_AGENT).selectExpr("agent_key", "agency", "dwh_insert_date AS agent_inserted")
+    facts = warehouse.read(schemas.FACT_SALES).select(
+        *("fact_id", "transaction_id", "property_id", "agent_id", "property_key", "agent_key", "location_key"),
+        *("date_key", "listing_date_key", "sale_price_local", "size_sqm", "days_on_market", "dwh_insert_date"),
+    )
+    hot_keys = find_hot_keys_each(facts, [["property_key"], ["agent_key"]], "fact_id")
+    for members, hot in zip((properties, agents), hot_keys, strict=True):
+        facts = lookup(facts, members, hot.keys, "inner", hot)
+    return facts
+
+
+def recover_rejected_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the star, repair its missing properties from later listings, and retry the quarantined transactions."""
+    deliveries = (read_table(spark, data_dir, table) for table in (schemas.STG_LISTINGS, schemas.LISTING_UPDATES))
+    return increments.recover_sales(_loaded_star(spark, data_dir, now()), now(), *deliveries)
+
+
+def dashboard_drill_through(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the star and list the deals behind six typical dashboard selections."""
+    warehouse = _loaded_star(spark, data_dir, now())
+    views.publish_views(warehouse)
+    (first_property,) = warehouse.read(schemas.STORED_FACT).agg(F.min("property_id")).first()
+    requests = {
+        "country": Selection(country_code="UAE"),
+        "type": Selection(transaction_type="Rent"),
+        "period": Selection(days=(date(2024, 10, 1), date(2024, 12, 31))),
+        "agent": Selection(agent_id=1000),
+        "property": Selection(property_id=first_property),
+        "combined": Selection("EG", "Sale", days=(date(2025, 1, 1), date(2025, 12, 31))),
+    }
+    return drill_through(warehouse, requests).select(
+        *("request", "fact_id", "transaction_id", "transaction_date", "transaction_type", "country_code", "city"),
+        *("property_id", "property_type", "agent_name", "sale_price_local", "currency_code"),
+    )

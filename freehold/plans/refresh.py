@@ -5,13 +5,15 @@ from contextlib import suppress
 from datetime import datetime
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from freehold.feeds import Feed
+from freehold.feeds import FEEDS, Feed
 from freehold.functions.dates import CALENDAR, Calendar
+from freehold.plans.rates_load import RateSources
 from freehold.plans.staging import load_feeds
 from freehold.plans.star_load import DIMENSIONS_WRITTEN, Progress, ignore_progress, load_star
 from freehold.plans.views import publish_views
+from freehold.schemas import FACT_SALES
+from freehold.sources.catalog import is_attached
 from freehold.sources.run_log import logged_run
 from freehold.sources.tables import Staging
 from freehold.sources.warehouse import Warehouse
@@ -20,6 +22,10 @@ FILES_STAGED = "files staged"
 VIEWS_PUBLISHED = "views published"
 
 
+class MissingFeedError(FileNotFoundError):
+    """A feed has no file, so a full refresh would empty its tables."""
+
+
 class RehearsedStop(Exception):
     """The deliberate failure of a recovery rehearsal."""
 
@@ -30,30 +36,42 @@ def refresh(
     run_time: datetime,
     calendar: Calendar = CALENDAR,
     strict: bool = False,
-    required_feeds: Sequence[Feed] = (),
+    required_feeds: Sequence[Feed] = FEEDS,
     progress: Progress = ignore_progress,
+    rates: RateSources | None = None,
 ) -> int:
     """Run the full refresh and return the number of facts.
 
     The first step that fails ends the job. Each step replaces its tables as a whole, so running the
-    job again, after a failure or a success, changes nothing but audit times and the log. It also
-    means that a feed without a file empties its tables, unless it is one of the ``required_feeds``.
+    job again, after a failure or a success, changes nothing but audit times and the log. A feed
+    without a file would empty its tables, so it stops the job unless it is left out of ``required_feeds``.
+    New ``rates`` are published in the same release as the star.
     """
     with logged_run(warehouse, "refresh") as run:
-        for feed in required_feeds:
-            if lines.filter(F.col("feed") == feed.name).isEmpty():
-                raise FileNotFoundError(f"No {feed.name} file has landed.")
+        _require(lines, required_feeds)
         load_feeds(lines, warehouse, run_time)
         progress(FILES_STAGED)
-        staging = Staging.from_reader(warehouse.read)
-        run.rows_loaded = load_star(staging, warehouse, run_time, calendar, strict, progress)
-        publish_views(warehouse)
+        tally = load_star(Staging.from_reader(warehouse.read), warehouse, run_time, calendar, strict, progress, rates)
+        run.rows_loaded = tally.rows[FACT_SALES.name]
+        if not is_attached(warehouse):
+            publish_views(warehouse)
         progress(VIEWS_PUBLISHED)
     return run.rows_loaded
 
 
+def _require(lines: DataFrame, feeds: Sequence[Feed]) -> None:
+    names = [feed.name for feed in feeds]
+    landed = {row.feed for row in lines.select("feed").filter(lines.feed.isin(names)).distinct().collect()}
+    if missing := [name for name in names if name not in landed]:
+        raise MissingFeedError(f"No file has landed for {' and '.join(missing)}.")
+
+
 def rehearse_recovery(
-    lines: DataFrame, warehouse: Warehouse, run_time: datetime, stop_after: str = DIMENSIONS_WRITTEN
+    lines: DataFrame,
+    warehouse: Warehouse,
+    run_time: datetime,
+    stop_after: str = DIMENSIONS_WRITTEN,
+    required_feeds: Sequence[Feed] = FEEDS,
 ) -> int:
     """Stop a refresh after the named step and start it again, to prove that a deployment recovers unaided."""
 
@@ -62,5 +80,5 @@ def rehearse_recovery(
             raise RehearsedStop(f"stopped on purpose after '{step}'")
 
     with suppress(RehearsedStop):
-        refresh(lines, warehouse, run_time, progress=stop)
-    return refresh(lines, warehouse, run_time)
+        refresh(lines, warehouse, run_time, required_feeds=required_feeds, progress=stop)
+    return refresh(lines, warehouse, run_time, required_feeds=required_feeds)

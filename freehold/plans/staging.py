@@ -20,6 +20,7 @@ from freehold.sources.rosters import screen_rosters
 from freehold.sources.run_log import logged_run
 from freehold.sources.warehouse import Release, Warehouse
 
+UNASSIGNED_QUARANTINE = quarantine_table("unassigned_files")
 ROSTER_QUARANTINE = quarantine_table(schemas.STG_ROSTERS.name)
 REJECTED_PAYLOADS = schemas.rejects_table("rejected_payloads", schemas.RATE_PAYLOADS)
 
@@ -28,17 +29,26 @@ def load_feeds(lines: DataFrame, warehouse: Warehouse, run_time: datetime, feeds
     """Replace the feeds' staging tables and quarantines in one release, and return the rows staged.
 
     ``lines`` has ``feed``, ``file_name``, ``line_no`` and ``line_text``, as from ``read_landing_folder``.
+    The lines of files that belong to no feed get a quarantine of their own.
     """
     warehouse.ensure(schemas.LOAD_LOG, *map(staging_table, feeds))
     with logged_run(warehouse, "load_staging") as run:
         with warehouse.release() as release:
-            staged = in_parallel(
-                warehouse.spark, *(partial(stage_feed, lines, feed, release, run_time) for feed in feeds)
+            *staged, _ = in_parallel(
+                warehouse.spark,
+                *(partial(stage_feed, lines, feed, release, run_time) for feed in feeds),
+                lambda: release.replace(UNASSIGNED_QUARANTINE, _unassigned(lines, run_time)),
             )
         run.rows_loaded = union_all(rows.select("stg_id") for rows in staged).count()
     return run.rows_loaded
 
 
+def _unassigned(lines: DataFrame, run_time: datetime) -> DataFrame:
+    strays = lines.filter(~F.col("feed").isin([feed.name for feed in FEEDS]).eqNullSafe(True))
+    stamped = strays.withColumn("reason", F.lit("unknown_feed"))
+    return conform(stamped, UNASSIGNED_QUARANTINE, run_time, mapping={"source_file": "file_name"})
+
+
 def number_feed(lines: DataFrame, feed: Feed) -> DataFrame:
     """One feed's screened lines. ``stg_id`` counts the accepted ones by file name, then line."""
     own = lines.filter(F.col("feed") == feed.name).select("file_name", "line_no", "line_text")

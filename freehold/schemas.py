@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from freehold.feeds import AGENTS, LISTINGS, TRANSACTIONS, Feed
 
@@ -16,7 +16,11 @@ LINEAGE = {"stg_id": "bigint", "load_date": "timestamp", "source_file": "string"
 
 @dataclass(frozen=True)
 class Table:
-    """A table's columns with their Spark types, and the constraints that Parquet cannot enforce."""
+    """A table's columns with their Spark types, the constraints that Parquet cannot enforce, and its layout.
+
+    A foreign key must have a value unless it is one of the ``optional_keys``. In a table with
+    ``merge_keys``, an appended row takes the place of the earlier one with the same keys.
+    """
 
     name: str
     columns: Mapping[str, str]
@@ -24,6 +28,10 @@ class Table:
     required: tuple[str, ...] = ()
     defaults: Mapping[str, object] = field(default_factory=dict)
     foreign_keys: Mapping[str, Table] = field(default_factory=dict)
+    optional_keys: tuple[str, ...] = ()
+    merge_keys: tuple[str, ...] = ()
+    partition_by: tuple[str, ...] = ()
+    sort_by: tuple[str, ...] = ()
 
     @property
     def ddl(self) -> str:
@@ -60,7 +68,7 @@ REJECTED_AGENTS = rejects_table("rejected_agents", STG_AGENTS)
 
 _RATE = {"base_currency": "string", "target_currency": "string", "rate_to_base": "double", "fetch_date": "date"}
 STG_CURRENCY = Table("stg_currency", LINEAGE | _RATE, key="stg_id")
-STG_RATES = Table("stg_rates", {"payload_id": "bigint", "load_date": "timestamp"} | _RATE)
+STG_RATES = Table("stg_rates", {"payload_id": "bigint", "fetched_at": "timestamp", "load_date": "timestamp"} | _RATE)
 STG_ROSTERS = Table(
     "stg_rosters", {"file_name": "string", "line_no": "bigint", "load_date": "timestamp"} | _text_fields(AGENTS)
 )
@@ -143,6 +151,7 @@ DIM_PROPERTY = Table(
     key="property_key",
     required=("property_id", "property_type", "city", "country_code"),
     defaults={"is_active": True},
+    merge_keys=("property_key",),
 )
 
 DIM_AGENT = Table(
@@ -165,6 +174,7 @@ DIM_AGENT = Table(
     key="agent_key",
     required=("agent_id", "agent_name", "active"),
     defaults={"active": True},
+    merge_keys=("agent_key",),
 )
 
 DIM_LOCATION = Table(
@@ -232,23 +242,28 @@ FACT_SALES = Table(
     },
 )
 
-FACT_SALES_USD = Table(
-    "fact_sales_usd",
-    {
-        "fact_id": "bigint",
-        "transaction_id": "bigint",
-        "date_key": "int",
-        "currency_code": "string",
-        "sale_price_local": "double",
-        "currency_key": "bigint",
-        "effective_date": "date",
-        "rate_to_usd": "double",
-        "sale_price_usd": "double",
-        "price_per_sqm_usd": "double",
-    },
-    key="fact_id",
+DOLLAR_COLUMNS = {
+    "currency_key": "bigint",
+    "effective_date": "date",
+    "rate_to_usd": "double",
+    "sale_price_usd": "double",
+    "price_per_sqm_usd": "double",
+}
+
+# The folders that the stored fact is divided into, and the columns that they are named after.
+MARKET_FOLDERS = {"country_folder": "country_code", "type_folder": "transaction_type"}
+
+# The fact as a warehouse holds it: with dollar amounts where a rate is known, and laid out for selective reads.
+STORED_FACT = replace(
+    FACT_SALES,
+    columns={**FACT_SALES.columns, **DOLLAR_COLUMNS, **dict.fromkeys(MARKET_FOLDERS, "string")},
+    foreign_keys={**FACT_SALES.foreign_keys, "currency_key": DIM_CURRENCY},
+    optional_keys=("currency_key",),
+    partition_by=tuple(MARKET_FOLDERS),
+    sort_by=("date_key", "property_key", "agent_key", "fact_id"),
 )
 
 DIMENSIONS = (DIM_DATE, DIM_PROPERTY, DIM_AGENT, DIM_LOCATION)
 STAR_TABLES = (*DIMENSIONS, FACT_SALES)
+PUBLISHED_TABLES = (*DIMENSIONS, DIM_CURRENCY, STORED_FACT)
 REJECT_TABLES = (REJECTED_LISTINGS, REJECTED_AGENTS, REJECTED_TRANSACTIONS)

@@ -14,24 +14,34 @@ from freehold.feeds import FEEDS, FILE_FIELD_WIDTH, Feed
 from freehold.functions.charsets import UTF_8, decode_leniently
 from freehold.operators.execution import materialize
 from freehold.operators.joins import lookup
+from freehold.sources.files import Folder
 
 HEADER_LINE = 1
 
 
 def read_landing_folder(spark: SparkSession, folder: str, charset: str = UTF_8) -> DataFrame:
-    """The numbered lines of all files in a folder, with the ``feed`` that each file's name mentions."""
-    feed_name = "|".join(feed.name for feed in FEEDS)
-    lines = number_lines(scan_lines(spark.read, folder, charset))
-    return lines.withColumn("feed", F.regexp_substr(F.lower("file_name"), F.lit(feed_name)))
+    """The numbered lines of all files in a folder, with the ``feed`` that each file's name mentions, if any."""
+    return number_lines(scan_lines(spark.read, folder, charset)).withColumn("feed", named_feed())
+
+
+def named_feed() -> Column:
+    """The first feed that ``file_name`` mentions after its last slash."""
+    own_name = F.lower(F.substring_index("file_name", "/", -1))
+    return F.regexp_substr(own_name, F.lit("|".join(feed.name for feed in FEEDS)))
 
 
 def scan_lines(reader: DataFrameReader | DataStreamReader, folder: str, charset: str = UTF_8) -> DataFrame:
-    """Lines ending in LF or CRLF, with the file and block that they come from, as a table or a stream."""
+    """Lines ending in LF or CRLF, with the file and block that they come from, as a table or a stream.
+
+    ``file_name`` is the file's path below the folder, so files of one name in two subfolders stay apart.
+    """
     text = reader.text(folder, lineSep="\n", recursiveFileLookup=True)
+    below = rf"^[^/]*(?://[^/]*)?+(?:/[^/]+){{0,{Folder(text.sparkSession, folder).depth}}}/(.+)"
+    name = F.regexp_extract("_metadata.file_path", below, 1)
     return text.select(
         "_metadata.file_path",
-        # The metadata holds the name as it stands in a URL, where a plus sign is not a space.
-        F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))).alias("file_name"),
+        # The metadata holds the path as it stands in a URL, where a plus sign is not a space.
+        F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B"))).alias("file_name"),
         "_metadata.file_block_start",
         F.col("_metadata.file_modification_time").alias("landed_at"),
         F.regexp_replace(decode_leniently(F.col("value").cast("binary"), charset), r"\r\z", "").alias("line_text"),

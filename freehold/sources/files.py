@@ -12,7 +12,8 @@ class Folder:
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         self._file_system = self._hadoop_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
         # The catalog would resolve a relative path against its own folder.
-        self.path = self._file_system.makeQualified(self._hadoop_path(path)).toString().rstrip("/")
+        qualified = self._file_system.makeQualified(self._hadoop_path(path))
+        self.path, self.depth = qualified.toString().rstrip("/"), qualified.depth()
 
     def _locate(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
@@ -31,6 +32,10 @@ class Folder:
         """The names of the entries in a subfolder, sorted."""
         return sorted(entry.getPath().getName() for entry in self._entries(name))
 
+    def size(self, name: str) -> int:
+        """The bytes of all files in a subfolder."""
+        return self._file_system.getContentSummary(self._locate(name)).getLength()
+
     def read_text(self, name: str) -> str:
         stream = self._file_system.open(self._locate(name))
         try:

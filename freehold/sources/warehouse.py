@@ -5,6 +5,9 @@ goes to a new folder, and a *release* then publishes a small manifest that lists
 of each table. The manifest also records which batches have been applied, which makes retries and
 restarts safe. One process writes to a warehouse at a time; any number may read it.
 
+A batch writes only its own rows, also when they replace earlier ones: readers take the latest row of
+each key. The small folders that batches leave are merged as they pile up.
+
 Nothing is ever deleted here. ``superseded_folders`` tells a retention job what it may clear.
 """
 
@@ -19,12 +22,17 @@ from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from freehold.operators.dedup import first_per_key
 from freehold.operators.execution import in_parallel, scratch_folder
-from freehold.operators.frames import conform, empty
+from freehold.operators.frames import conform, empty, union_all
 from freehold.schemas import Table
 from freehold.sources.files import Folder
 
+# An append never leaves a table in more folders than this.
+MAX_FOLDERS = 12
+
 _RELEASES = "_releases"
 _PART = "part"
 
@@ -73,7 +81,13 @@ class Warehouse:
         folders = [folder for folder in folders if parts is None or _part_of(folder) in parts]
         if not folders:
             return empty(self.spark, table)
-        return self.spark.read.schema(table.ddl).parquet(*(f"{self.root}/{folder}" for folder in folders))
+        if not table.merge_keys or len(folders) == 1:
+            return self._files(table, folders)
+        # The first folder is by far the largest, so it is only filtered while the changes are ranked.
+        keys, changes = list(table.merge_keys), folders[1:]
+        untouched = self._files(table, folders[:1]).join(self._files(table, changes), keys, "left_anti")
+        aged = (self._files(table, [folder]).withColumn("_age", F.lit(-place)) for place, folder in enumerate(changes))
+        return union_all([untouched, first_per_key(union_all(aged), keys, ["_age"])]).select(*table.columns)
 
     def read(self, table: Table, parts: Collection[str] | None = None) -> DataFrame:
         """The table as published now, or only some of its parts. Later releases do not change the result."""
@@ -81,9 +95,10 @@ class Warehouse:
 
     def read_all(self) -> dict[str, DataFrame]:
         """Every table that has been written, by name, all as of the same release."""
+        manifest = self._manifest(self.version)
         return {
-            name: self.spark.read.parquet(*(f"{self.root}/{folder}" for folder in folders))
-            for name, folders in self._manifest(self.version)["tables"].items()
+            name: self.scan(Table(name, **manifest["declared"][name]), folders)
+            for name, folders in manifest["tables"].items()
             if folders
         }
 
@@ -96,7 +111,9 @@ class Warehouse:
             version = self.version
             manifest = self._manifest(version)
             for change in release.changes:
-                manifest["tables"][change.table] = change.apply(manifest["tables"].get(change.table, []))
+                table = change.table
+                manifest["tables"][table.name] = change.apply(manifest["tables"].get(table.name, []))
+                manifest["declared"][table.name] = {"columns": dict(table.columns), "merge_keys": table.merge_keys}
             if batch:
                 manifest["applied"][batch.name] = batch.position
             self.files.create_text(_manifest_name(version + 1), json.dumps(manifest, indent=1))
@@ -115,10 +132,10 @@ class Warehouse:
 
     def ensure(self, *tables: Table, recreate: bool = False) -> None:
         """Create the tables that are missing, empty. The others keep their rows unless ``recreate`` is set."""
-        names = {table.name for table in tables}.difference(() if recreate else self.table_names())
-        if names:
+        present = () if recreate else self.table_names()
+        if missing := [table for table in tables if table.name not in present]:
             with self.release() as release:
-                release.changes.extend(_Change(name, added=[], keeps=lambda _: not recreate) for name in sorted(names))
+                release.changes.extend(_Change(table, added=[], keeps=lambda _: not recreate) for table in missing)
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Publish new contents for one table and return them as stored."""
@@ -130,8 +147,7 @@ class Warehouse:
         appended = [folder for folder in self.folders(table) if f"/{_PART}=" not in folder]
         if len(appended) > 1:
             with self.release() as release:
-                release.append(table, self.scan(table, appended))
-                release.changes.append(_Change(table.name, added=[], keeps=lambda folder: folder not in appended))
+                release.merge_folders(table, appended)
 
     def superseded_folders(self) -> list[str]:
         """Folders that the current release does not use, relative to the root. Ask while no job is writing."""
@@ -140,19 +156,25 @@ class Warehouse:
         written = (f"{table}/{name}" for table in tables for name in self.files.names(table))
         return [folder for folder in written if folder not in in_use]
 
+    def _files(self, table: Table, folders: Sequence[str]) -> DataFrame:
+        # Without the option, Spark refuses to read several folders that each have partitions of their own.
+        reader = self.spark.read.schema(table.ddl).option("ignoreInvalidPartitionPaths", True)
+        return reader.parquet(*(f"{self.root}/{folder}" for folder in folders)).select(*table.columns)
+
     def _manifest(self, version: int) -> dict:
-        if version == 0:
-            return {"tables": {}, "applied": {}}
-        return json.loads(self.files.read_text(_manifest_name(version)))
+        blank = {"tables": {}, "declared": {}, "applied": {}}
+        return blank | json.loads(self.files.read_text(_manifest_name(version))) if version else blank
 
 
 class _Change(NamedTuple):
-    table: str
+    table: Table
     added: list[str]
     keeps: Callable[[str], bool]
 
     def apply(self, folders: list[str]) -> list[str]:
-        return [*filter(self.keeps, folders), *self.added]
+        """Folders are listed oldest first. The added ones take the place of the first that goes, or come last."""
+        place = next((place for place, folder in enumerate(folders) if not self.keeps(folder)), len(folders))
+        return [*folders[:place], *self.added, *filter(self.keeps, folders[place:])]
 
 
 class Release:
@@ -165,21 +187,30 @@ class Release:
 
     def read(self, table: Table, parts: Collection[str] | None = None) -> DataFrame:
         """The table as it will be once the writes so far are published."""
+        return self.warehouse.scan(table, self.folders(table), parts)
+
+    def folders(self, table: Table) -> list[str]:
         folders = self.warehouse.folders(table)
         for change in self.changes:
-            if change.table == table.name:
+            if change.table.name == table.name:
                 folders = change.apply(folders)
-        return self.warehouse.scan(table, folders, parts)
+        return folders
 
-    def replace(self, table: Table, rows: DataFrame, partition_by: Collection[str] = ()) -> DataFrame:
+    def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Replace all rows of the table."""
-        folder = self._write(table, conform(rows, table), partition_by)
-        return self._record(table, [folder], keeps=lambda _: False)
+        return self._record(table, [self._write(table, conform(rows, table))], keeps=lambda _: False)
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Add rows to the table."""
+        """Add rows to the table; at most one for each value of its ``merge_keys``, if it has any."""
+        if len(folders := self.folders(table)) >= MAX_FOLDERS:
+            self.merge_folders(table, self._worth_merging(folders))
         return self._record(table, [self._write(table, conform(rows, table))], keeps=lambda _: True)
 
+    def merge_folders(self, table: Table, folders: Sequence[str]) -> None:
+        """Rewrite consecutive folders of a table as one."""
+        merged = self._write(table, self.warehouse.scan(table, folders))
+        self.changes.append(_Change(table, [merged], keeps=lambda folder: folder not in folders))
+
     def replace_all(self, contents: Sequence[tuple[Table, DataFrame]]) -> dict[str, DataFrame]:
         """Replace several tables side by side. The result is keyed by table name."""
         return self._side_by_side(self.replace, contents)
@@ -203,13 +234,21 @@ class Release:
         stored = in_parallel(self.warehouse.spark, *(partial(write, table, rows) for table, rows in contents))
         return {table.name: rows for (table, _), rows in zip(contents, stored, strict=True)}
 
+    def _worth_merging(self, folders: list[str]) -> list[str]:
+        """The latest folders, back to the oldest that they outweigh, so that a large folder is rarely rewritten."""
+        sizes = [self.warehouse.files.size(folder) for folder in folders]
+        outweighed = (place for place, size in enumerate(sizes[:-2]) if size <= sum(sizes[place + 1 :]))
+        return folders[next(outweighed, -2) :]
+
     def _write(self, table: Table, rows: DataFrame, partition_by: Collection[str] = ()) -> str:
         folder = f"{table.name}/{uuid.uuid4().hex}"
-        rows.write.parquet(f"{self.warehouse.root}/{folder}", partitionBy=list(partition_by))
+        # Ranges, not hashes, spread a sorted table, so its largest partition fills many tasks.
+        laid_out = rows.orderBy(*table.partition_by, *table.sort_by) if table.sort_by else rows
+        laid_out.write.parquet(f"{self.warehouse.root}/{folder}", partitionBy=[*partition_by, *table.partition_by])
         return folder
 
     def _record(self, table: Table, written: list[str], keeps: Callable[[str], bool]) -> DataFrame:
-        self.changes.append(_Change(table.name, written, keeps))
+        self.changes.append(_Change(table, written, keeps))
         return self.warehouse.scan(table, written)
 
 

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from freehold import schemas
 from freehold.functions.dates import CALENDAR, Calendar
-from freehold.functions.parsing import ColumnOrName
 from freehold.operators.dedup import first_per_key
 from freehold.operators.execution import in_parallel
 from freehold.operators.frames import conform
@@ -28,7 +27,7 @@ class StarBuild:
 
     The keys of the ``dense`` tables count from 1 without gaps, which takes a sort. In the others a
     row's key is the ``stg_id`` it came from: just as unique and free to compute, so the better choice
-    for a report that does not show the key. ``carry`` names attributes of properties and agents that
+    for a report that does not show the key. ``carry`` names attributes of the dimensions that
     ``facts`` should bring along from the lookups, which saves a report joining those tables again.
     """
 
@@ -59,7 +58,7 @@ class StarBuild:
             schemas.REJECTED_AGENTS.name: lambda: rejects_as_delivered(self.agents),
             schemas.REJECTED_TRANSACTIONS.name: lambda: rejects_as_delivered(self.transactions),
         }
-        return conform(derive[table.name](), table, self.run_time)
+        return conform(derive[table.name](), table, self.run_time, keep_nulls=table not in schemas.DIMENSIONS)
 
     @cached_property
     def listings(self) -> DataFrame:
@@ -81,6 +80,14 @@ class StarBuild:
         marked = dimensions.mark_agents(self.staging.agents)
         return self._keyed(DIM_AGENT, marked, dimensions.screen_agents, ["agent_id", "stg_id"])
 
+    @cached_property
+    def usable_agents(self) -> DataFrame:
+        """The roster lines that a lookup may find. A copy never comes first, so only dense keys need copies marked."""
+        if DIM_AGENT in self.dense:
+            return accepted(self.agents)
+        lines = dimensions.screen_agents(dimensions.identify_agents(self.staging.agents))
+        return accepted(_keyed_by_arrival(lines, DIM_AGENT))
+
     @cached_property
     def locations(self) -> DataFrame:
         """Locations with their ``location_key``."""
@@ -93,16 +100,13 @@ class StarBuild:
     def lookups(self) -> FactLookups:
         """The three dimensions, built side by side and cut down to what the fact needs."""
         listings, agents, locations = in_parallel(
-            self.spark, lambda: self.first_listings, lambda: self.agents, lambda: self.locations
+            self.spark, lambda: self.first_listings, lambda: self.usable_agents, lambda: self.locations
         )
+        properties = self._with_carried(listings, "property_id", "property_key", "city", "size_sqm", "listed_on")
         return FactLookups(
-            properties=self._with_carried(
-                listings, "property_id", "property_key", "city", "size_sqm", "listed_on", F.lit(True).alias("is_listed")
-            ),
-            agents=first_per_key(
-                self._with_carried(accepted(agents), "agent_id", "agent_key"), ["agent_id"], ["agent_key"]
-            ),
-            locations=locations.select("city", "country_code", "location_key"),
+            properties=properties.withColumn("is_listed", F.lit(True)),
+            agents=first_per_key(self._with_carried(agents, "agent_id", "agent_key"), ["agent_id"], ["agent_key"]),
+            locations=self._with_carried(locations, "city", "country_code", "location_key"),
         )
 
     @cached_property
@@ -117,8 +121,8 @@ class StarBuild:
         own = (name for name in FACT_SALES.columns if name not in schemas.AUDIT_COLUMNS)
         return fact_rows(self.transactions).select(*own, *self.carry)
 
-    def _with_carried(self, dimension: DataFrame, *needed: ColumnOrName) -> DataFrame:
-        return dimension.select(*needed, *(name for name in dimension.columns if name in self.carry))
+    def _with_carried(self, dimension: DataFrame, *needed: str) -> DataFrame:
+        return dimension.select(*(name for name in dimension.columns if name in (*needed, *self.carry)))
 
     def _keyed(
         self, table: Table, rows: DataFrame, screen: Callable[[DataFrame], DataFrame], order: Sequence[str]

@@ -16,20 +16,24 @@ BASE_CURRENCY = "USD"
 _RATE_KEY = ["currency_code", "effective_date"]
 
 
-def dollar_rates(staged_rates: DataFrame, arrival: Sequence[str] = ("stg_id",)) -> DataFrame:
-    """One usable ``rate_to_usd``, in local units per dollar, per currency and day. The last to arrive wins."""
-    usable = staged_rates.filter(
-        (_standard_code("base_currency") == BASE_CURRENCY)
+def usable_rates(staged_rates: DataFrame, carry: Sequence[str]) -> DataFrame:
+    """Every staged ``rate_to_usd``, in local units per dollar, with its currency, day and the ``carry`` columns."""
+    return staged_rates.filter(
+        (standard_code("base_currency") == BASE_CURRENCY)
         & has_text("target_currency")
         & is_positive("rate_to_base")
         & F.isnotnull("fetch_date")
     ).select(
-        *arrival,
-        _standard_code("target_currency").alias("currency_code"),
+        *carry,
+        standard_code("target_currency").alias("currency_code"),
         F.col("fetch_date").alias("effective_date"),
         F.col("rate_to_base").alias("rate_to_usd"),
     )
-    return last_per_key(usable, _RATE_KEY, arrival).drop(*arrival)
+
+
+def dollar_rates(staged_rates: DataFrame, arrival: Sequence[str] = ("stg_id",)) -> DataFrame:
+    """One usable rate per currency and day. The last to arrive wins."""
+    return last_per_key(usable_rates(staged_rates, arrival), _RATE_KEY, arrival).drop(*arrival)
 
 
 def currency_dimension(rates: DataFrame, names: DataFrame) -> DataFrame:
@@ -59,7 +63,7 @@ def daily_rates(rates: DataFrame, calendar: Calendar = CALENDAR) -> DataFrame:
 
 def with_rate(rows: DataFrame, rates_by_day: DataFrame, day_key: Column) -> DataFrame:
     """Add the rate for each row's ``currency_code`` and day, and ``sale_price_usd``; nulls without a rate."""
-    keyed = rows.withColumns({"rate_code": _standard_code("currency_code"), "rate_day": day_key})
+    keyed = rows.withColumns({"rate_code": standard_code("currency_code"), "rate_day": day_key})
     table = rates_by_day.withColumnsRenamed({"currency_code": "rate_code", "date_key": "rate_day"})
     return (
         lookup(keyed, table, ["rate_code", "rate_day"])
@@ -95,5 +99,5 @@ def agent_totals_usd(converted_deals: DataFrame) -> DataFrame:
     )
 
 
-def _standard_code(name: str) -> Column:
+def standard_code(name: str) -> Column:
     return F.upper(F.trim(name))

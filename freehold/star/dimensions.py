@@ -50,6 +50,7 @@ _AGENT_READERS = {
 }
 
 PROPERTY_ATTRIBUTES = tuple(_PROPERTY_READERS)
+AGENT_ATTRIBUTES = tuple(_AGENT_READERS)
 
 
 def calendar_days(spark: SparkSession, calendar: dates.Calendar = dates.CALENDAR) -> DataFrame:
@@ -108,6 +109,11 @@ def screen_listings(marked: DataFrame) -> DataFrame:
     return judged(cleaned, requirements)
 
 
+def identify_agents(agents: DataFrame) -> DataFrame:
+    """Packed roster lines with their ``agent_id``, each to be judged on its own."""
+    return packed(agents, AGENTS).withColumns({"agent_id": as_id("raw.agent_id"), "is_first": F.lit(True)})
+
+
 def mark_agents(agents: DataFrame) -> DataFrame:
     """Packed roster lines with their ``agent_id``. Of lines that are exact copies, only one ``is_first``."""
     return mark_first(packed(agents, AGENTS), ["raw"], "stg_id").withColumn("agent_id", as_id("raw.agent_id"))
@@ -129,11 +135,11 @@ def screen_agents(marked: DataFrame) -> DataFrame:
     return judged(cleaned, requirements)
 
 
-def locations(listings: DataFrame) -> DataFrame:
-    """Each city and country code that any listing names, rejected ones too, with its first ``stg_id``."""
+def locations(listings: DataFrame, arrival: str = "stg_id") -> DataFrame:
+    """Each city and country code that any listing names, rejected ones too, with its first ``arrival``."""
     return (
         filter_required(listings, not_null=["country_code"], not_blank=["city"])
         .groupBy("city", F.trim("country_code").alias("country_code"))
-        .agg(F.min("stg_id").alias("stg_id"))
+        .agg(F.min(arrival).alias(arrival))
         .withColumns({"country_name": cleaning.country_name("country_code"), "region": cleaning.region("country_code")})
     )

@@ -13,7 +13,7 @@ from freehold.functions.dates import Calendar, date_key
 from freehold.functions.measures import days_on_market, price_per_area
 from freehold.functions.parsing import as_id
 from freehold.operators.execution import in_parallel, store
-from freehold.operators.joins import find_hot_keys, lookup, narrowed
+from freehold.operators.joins import find_hot_keys_each, lookup, narrowed
 from freehold.operators.validation import accepted
 from freehold.star.records import TRANSACTION_READERS
 from freehold.star.screening import judged, packed
@@ -47,10 +47,7 @@ def find_dimensions(transactions: DataFrame, lookups: FactLookups) -> DataFrame:
     keyed = packed(transactions, TRANSACTIONS).withColumns(
         {name: TRANSACTION_READERS[name](f"raw.{name}") for name in _NATURAL_KEYS}
     )
-    hot_properties, hot_agents = in_parallel(
-        transactions.sparkSession,
-        *(partial(find_hot_keys, keyed, [key], "stg_id") for key in ("property_id", "agent_id")),
-    )
+    hot_properties, hot_agents = find_hot_keys_each(keyed, [["property_id"], ["agent_id"]], "stg_id")
     with_property = lookup(keyed, lookups.properties, ["property_id"], hot=hot_properties)
     with_agent = lookup(with_property, lookups.agents, ["agent_id"], hot=hot_agents)
     return lookup(with_agent, lookups.locations, ["city", "country_code"])

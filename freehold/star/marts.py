@@ -4,54 +4,78 @@ Amounts are in local currency and are not converted. ``avg_days_on_market`` is a
 days, truncated toward zero.
 """
 
+import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from freehold.schemas import DIM_AGENT, DIM_PROPERTY, DIMENSIONS, FACT_SALES, STAR_TABLES, Table
+from freehold.operators.execution import slice_count
+from freehold.operators.joins import find_hot_keys_each
+from freehold.schemas import DIM_AGENT, DIM_DATE, DIM_LOCATION, DIM_PROPERTY, FACT_SALES, STAR_TABLES, Table
 from freehold.sources.tables import Staging
 from freehold.star.build import StarBuild
+from freehold.star.dimensions import AGENT_ATTRIBUTES
 
+LOCATION_DETAILS = ("city", "country_name", "region")
 PROPERTY_DETAILS = ("property_type", "bedrooms", "bathrooms", "year_built", "status")
 AGENT_DETAILS = ("agent_name", "agency", "specialization")
 
+_SALES = (FACT_SALES.name, "located_sales", "property_sales", "described_sales")
+
 
 @dataclass(frozen=True)
 class Mart:
-    """A query over ``{table}`` placeholders. ``facts_per_row`` says how many facts a row stands for.
-
-    Besides the star's tables, ``{property_sales}`` stands for the facts with their property's details
-    and ``{described_sales}`` for those with their agent's as well.
-    """
+    """A query over the placeholders of ``mart_sources``. ``facts_per_row`` says how many facts a row stands for."""
 
     name: str
     facts_per_row: str
     query: str
 
-    def sql(self, table_names: Mapping[str, str]) -> str:
-        """The mart's text over a stored star whose tables have the given names."""
-        with_property = _with_details(table_names[FACT_SALES.name], DIM_PROPERTY, PROPERTY_DETAILS, table_names)
-        with_both = _with_details(with_property, DIM_AGENT, AGENT_DETAILS, table_names)
-        return self.query.format(property_sales=with_property, described_sales=with_both, **table_names)
-
     def from_star(self, tables: Mapping[str, DataFrame]) -> DataFrame:
         """The mart over the star's tables by name, as ``Warehouse.read_all`` gives them."""
-        placeholders = {table.name: f"{{{table.name}}}" for table in STAR_TABLES}
-        return tables[FACT_SALES.name].sparkSession.sql(self.sql(placeholders), **tables)
+        facts, placeholders = tables[FACT_SALES.name], {table.name: f"{{{table.name}}}" for table in STAR_TABLES}
+        return facts.sparkSession.sql(self.query.format_map(mart_sources(placeholders, facts)), **tables)
 
     def from_staging(self, staging: Staging) -> DataFrame:
         """The mart straight from staging. The fact's own lookups bring the details, so nothing is joined twice."""
         shown_keys = [FACT_SALES] if FACT_SALES.key in self.query else []
-        star = StarBuild(staging, dense=shown_keys, carry=PROPERTY_DETAILS + AGENT_DETAILS)
-        facts = dict.fromkeys((FACT_SALES.name, "property_sales", "described_sales"), star.facts)
-        dimensions = {table.name: star.rows(table) for table in DIMENSIONS if table.name in self.query}
-        return star.spark.sql(self.query, **facts, **dimensions)
+        words = re.findall(r"\w+", self.query)
+        details = [name for name in LOCATION_DETAILS + PROPERTY_DETAILS + AGENT_ATTRIBUTES if name in words]
+        star = StarBuild(staging, dense=shown_keys, carry=details)
+        days = {DIM_DATE.name: star.rows(DIM_DATE)} if DIM_DATE.name in words else {}
+        return star.spark.sql(self.query, dim_agent=star.lookups.agents, **days, **dict.fromkeys(_SALES, star.facts))
+
 
+def mart_sources(table_names: Mapping[str, str], facts: DataFrame) -> dict[str, str]:
+    """The SQL for each placeholder of the marts, over a stored star whose tables have the given names.
 
-def _with_details(sales: str, dimension: Table, details: Sequence[str], table_names: Mapping[str, str]) -> str:
-    joined = f"{sales} AS sale JOIN {table_names[dimension.name]} USING ({dimension.key})"
-    return f"(SELECT sale.*, {', '.join(details)} FROM {joined})"
+    Besides the tables themselves, ``located_sales`` are the facts with their location's details,
+    ``property_sales`` add their property's, and ``described_sales`` their agent's as well. Keys that
+    are hot among the ``facts`` are salted in the text itself, so any client's query of a view is balanced.
+    """
+    salts = slice_count(facts.sparkSession)
+    keys = [[dimension.key] for dimension in (DIM_LOCATION, DIM_PROPERTY, DIM_AGENT)]
+    hot = {found.keys[0]: found.hashes for found in find_hot_keys_each(facts, keys, FACT_SALES.key)}
+
+    def with_details(sales: str, dimension: Table, details: Sequence[str]) -> str:
+        key, members = dimension.key, table_names[dimension.name]
+        condition = f"sale.{key} = member.{key}"
+        if hot[key]:
+            is_hot = f"IN ({', '.join(map(str, sorted(hot[key])))})"
+            members = f"(SELECT *, explode(sequence(0, if(hash({key}) {is_hot}, {salts - 1}, 0))) salt FROM {members})"
+            condition += f" AND member.salt = if(hash(sale.{key}) {is_hot}, pmod(hash(fact_id), {salts}), 0)"
+        return f"(SELECT sale.*, {', '.join(details)} FROM {sales} AS sale JOIN {members} AS member ON {condition})"
+
+    sales = table_names[FACT_SALES.name]
+    with_property = with_details(sales, DIM_PROPERTY, PROPERTY_DETAILS)
+    with_both = with_details(with_property, DIM_AGENT, AGENT_DETAILS)
+    return {
+        **table_names,
+        "located_sales": with_details(sales, DIM_LOCATION, LOCATION_DETAILS),
+        "property_sales": with_details(with_property, DIM_LOCATION, LOCATION_DETAILS),
+        "described_sales": with_details(with_both, DIM_LOCATION, LOCATION_DETAILS),
+    }
 
 
 SALES_BY_LOCATION = Mart(
@@ -66,8 +90,7 @@ SALES_BY_LOCATION = Mart(
            avg(size_sqm) AS avg_size_sqm,
            avg(price_per_sqm_local) AS avg_price_per_sqm,
            int(sum(days_on_market) div count(*)) AS avg_days_on_market
-    FROM {fact_sales}
-    JOIN {dim_location} USING (location_key)
+    FROM {located_sales}
     GROUP BY ALL
     """,
 )
@@ -85,7 +108,6 @@ SALES_BY_PROPERTY_TYPE = Mart(
            int(sum(days_on_market) div count(*)) AS avg_days_on_market,
            sum(commission_amount) AS total_commission
     FROM {property_sales}
-    JOIN {dim_location} USING (location_key)
     GROUP BY ALL
     """,
 )
@@ -128,9 +150,8 @@ MONTHLY_TRENDS = Mart(
            sum(commission_amount) AS total_commission,
            int(sum(days_on_market) div count(*)) AS avg_days_on_market,
            avg(size_sqm) AS avg_size_sqm
-    FROM {fact_sales}
+    FROM {located_sales}
     JOIN {dim_date} USING (date_key)
-    JOIN {dim_location} USING (location_key)
     GROUP BY ALL
     """,
 )
@@ -145,26 +166,24 @@ BUYER_ANALYSIS = Mart(
            sum(sale_price_local) AS total_value,
            int(sum(days_on_market) div count(*)) AS avg_days_on_market
     FROM {property_sales}
-    JOIN {dim_location} USING (location_key)
     WHERE trim(buyer_nationality) <> ''
     GROUP BY ALL
     """,
 )
 
+DASHBOARD_COLUMNS = """
+    fact_id, transaction_id, transaction_type, payment_method, buyer_nationality,
+    property_id, property_type, bedrooms, bathrooms, size_sqm, year_built, status,
+    city, country_code, country_name, region,
+    agent_name, agency, specialization,
+    full_date AS transaction_date, year_number, month_name, quarter_name, is_weekend,
+    sale_price_local, commission_pct, commission_amount, days_on_market, price_per_sqm_local, currency_code
+"""
+
 FULL_DASHBOARD = Mart(
     "mart_full_dashboard",
     facts_per_row="1",
-    query="""
-    SELECT fact_id, transaction_id, transaction_type, payment_method, buyer_nationality,
-           property_id, property_type, bedrooms, bathrooms, size_sqm, year_built, status,
-           city, place.country_code, country_name, region,
-           agent_name, agency, specialization,
-           full_date AS transaction_date, year_number, month_name, quarter_name, is_weekend,
-           sale_price_local, commission_pct, commission_amount, days_on_market, price_per_sqm_local, currency_code
-    FROM {described_sales}
-    JOIN {dim_location} AS place USING (location_key)
-    JOIN {dim_date} USING (date_key)
-    """,
+    query=f"SELECT {DASHBOARD_COLUMNS} FROM {{described_sales}} JOIN {{dim_date}} USING (date_key)",
 )
 
 MARTS = (SALES_BY_LOCATION, SALES_BY_PROPERTY_TYPE, AGENT_PERFORMANCE, MONTHLY_TRENDS, BUYER_ANALYSIS, FULL_DASHBOARD)

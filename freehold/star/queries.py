@@ -122,7 +122,9 @@ def fact_sales_usd(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda: StarBuild(Staging.from_folder(spark, data_dir), dense=[schemas.FACT_SALES]).facts,
         lambda: _currency_dimension(spark, data_dir),
     )
-    return currency.facts_in_usd(facts, currency.daily_rates(rates)).select(*schemas.FACT_SALES_USD.columns)
+    return currency.facts_in_usd(facts, currency.daily_rates(rates)).select(
+        "fact_id", "transaction_id", "date_key", "currency_code", "sale_price_local", *schemas.DOLLAR_COLUMNS
+    )
 
 
 def agent_performance_usd(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,8 +11,8 @@ from freehold.schemas import LINEAGE
 
 
 def packed(staged: DataFrame, feed: Feed) -> DataFrame:
-    """The rows' lineage and ``raw`` text, which frees the field names for typed values."""
-    return staged.select(*LINEAGE, F.struct(*feed.fields).alias("raw"))
+    """The rows with their fields moved into ``raw``, which frees those names for typed values."""
+    return staged.withColumn("raw", F.struct(*feed.fields)).drop(*feed.fields)
 
 
 def judged(rows: DataFrame, requirements: Mapping[str, Column]) -> DataFrame:

@@ -7,7 +7,7 @@ from freehold.functions.charsets import UTF_8
 from freehold.operators.frames import conform
 from freehold.operators.validation import accepted, rejected
 from freehold.schemas import Table, quarantine_table
-from freehold.sources.delimited import number_lines, scan_lines, screen_lines, split_fields
+from freehold.sources.delimited import named_feed, number_lines, scan_lines, screen_lines, split_fields
 from freehold.sources.run_log import now
 from freehold.sources.warehouse import Release
 from freehold.streaming.job import StreamJob
@@ -19,9 +19,13 @@ def streamed_table(feed: Feed) -> Table:
     return Table(f"{feed.table}_streamed", origin | dict.fromkeys(feed.fields, "string"))
 
 
-def watch_folder(spark: SparkSession, folder: str, charset: str = UTF_8) -> DataFrame:
-    """The lines of every file that appears in the folder. Senders must move files in only when complete."""
-    return scan_lines(spark.readStream, folder, charset)
+def watch_folder(spark: SparkSession, folder: str, charset: str = UTF_8, feed: Feed | None = None) -> DataFrame:
+    """The lines of every file that appears in the folder, or of those whose name mentions the ``feed``.
+
+    Senders must move files in only when they are complete.
+    """
+    lines = scan_lines(spark.readStream, folder, charset)
+    return lines.filter(named_feed() == feed.name) if feed else lines
 
 
 def stage_files(lines: DataFrame, feed: Feed) -> StreamJob:

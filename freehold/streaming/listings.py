@@ -11,42 +11,31 @@ from freehold.functions.dates import MICROS_PER_DAY
 from freehold.operators.dedup import last_per_key
 from freehold.operators.execution import in_parallel, materialize
 from freehold.operators.frames import conform, union_all
-from freehold.operators.joins import salted_lookup
+from freehold.operators.joins import narrowed, salted_join
 from freehold.operators.ordered import ordered_groups
 from freehold.operators.validation import filter_required
 from freehold.schemas import Table
-from freehold.sources.keyed import KeyedTable
 from freehold.sources.warehouse import Release
 from freehold.star.records import typed_listings, valid_deals
 from freehold.streaming.job import StreamJob
 
-LISTING_STATE = KeyedTable(
-    Table(
-        "listing_state",
-        {
-            "property_id": "bigint",
-            "stg_id": "bigint",
-            "asking_price": "double",
-            "status": "string",
-            "first_seen": "timestamp",
-            "last_seen": "timestamp",
-            "updates": "bigint",
-        },
-    ),
-    keys=("property_id",),
+LISTING_STATE = Table(
+    "listing_state",
+    {
+        "property_id": "bigint",
+        "stg_id": "bigint",
+        "asking_price": "double",
+        "status": "string",
+        "first_seen": "timestamp",
+        "last_seen": "timestamp",
+        "updates": "bigint",
+    },
+    merge_keys=("property_id",),
 )
-LAST_PRICES = KeyedTable(
-    Table(
-        "last_asking_prices",
-        {
-            "property_id": "bigint",
-            "currency_code": "string",
-            "stg_id": "bigint",
-            "new_price": "double",
-            "cut_no": "bigint",
-        },
-    ),
-    keys=("property_id", "currency_code"),
+LAST_PRICES = Table(
+    "last_asking_prices",
+    {"property_id": "bigint", "currency_code": "string", "stg_id": "bigint", "new_price": "double", "cut_no": "bigint"},
+    merge_keys=("property_id", "currency_code"),
 )
 PRICE_CUTS = Table(
     "price_cut_alerts",
@@ -62,7 +51,15 @@ PRICE_CUTS = Table(
 )
 MATCH_EVENTS = Table(
     "listing_deal_events",
-    {"is_deal": "boolean", "stg_id": "bigint", "property_id": "bigint", "load_micros": "bigint", "price": "double"},
+    {
+        "is_deal": "boolean",
+        "stg_id": "bigint",
+        "property_id": "bigint",
+        "load_micros": "bigint",
+        "price": "double",
+        "period": "bigint",
+    },
+    partition_by=("period",),
 )
 LISTING_DEAL_PAIRS = Table(
     "listing_deal_pairs",
@@ -81,39 +78,41 @@ def track_state(listings: DataFrame) -> StreamJob:
 
     def latest(rows: DataFrame) -> DataFrame:
         totals = {"first_seen": F.min("first_seen"), "updates": F.sum("updates")}
-        return last_per_key(rows, LISTING_STATE.keys, ["last_seen", "stg_id"], **totals)
+        return last_per_key(rows, LISTING_STATE.merge_keys, ["last_seen", "stg_id"], **totals)
 
     def load(batch: DataFrame, release: Release) -> None:
         arrived = materialize(latest(batch))
-        edit = LISTING_STATE.edit(release, arrived)
-        edit.save(latest(union_all([edit.current, arrived])))
+        stored = narrowed(release.read(LISTING_STATE), arrived, LISTING_STATE.merge_keys)
+        release.append(LISTING_STATE, latest(union_all([stored, arrived])))
 
     updates = typed_listings(listings).withColumn("updates", F.lit(1))
     seen_on = dict.fromkeys(("first_seen", "last_seen"), "load_date")
-    return StreamJob(LISTING_STATE.table.name, conform(updates, LISTING_STATE.table, mapping=seen_on), load)
+    return StreamJob(LISTING_STATE.name, conform(updates, LISTING_STATE, mapping=seen_on), load)
 
 
 def alert_price_cuts(listings: DataFrame) -> StreamJob:
     """Append an alert for each price below the property's previous one in that currency.
 
-    Batches must come in ``stg_id`` order. The stored last price leads each property's rows in a batch.
+    The stored last price leads each property's rows in a batch. A row that is older than that price
+    would change alerts that have already gone out, so it stops the job with a ``ValueError``.
     """
-    is_cut = F.col("new_price") < F.col("previous_price")
+    keys, is_cut = LAST_PRICES.merge_keys, F.col("new_price") < F.col("previous_price")
 
     def load(batch: DataFrame, release: Release) -> None:
         offers = materialize(batch)
-        edit = LAST_PRICES.edit(release, offers)
-        timeline = union_all([edit.current.withColumnRenamed("cut_no", "earlier_cuts"), offers])
+        stored = narrowed(release.read(LAST_PRICES), offers, keys).withColumnRenamed("cut_no", "earlier_cuts")
         compared = materialize(
-            ordered_groups(timeline, LAST_PRICES.keys, ["stg_id"])
+            ordered_groups(union_all([stored, offers]), keys, ["stg_id"])
             .previous("previous_price", F.col("new_price"))
             .running_sum("cut_no", F.coalesce("earlier_cuts", is_cut.cast("bigint")))
             .rows
         )
+        for row in compared.filter(F.isnotnull("earlier_cuts") & F.isnotnull("previous_price")).take(1):
+            raise ValueError(f"A price of property {row.property_id} came out of order, after stg_id {row.stg_id}.")
         in_parallel(
             release.warehouse.spark,
             lambda: release.append(PRICE_CUTS, compared.filter(is_cut)),
-            lambda: edit.save(last_per_key(conform(compared, LAST_PRICES.table), LAST_PRICES.keys, ["stg_id"])),
+            lambda: release.append(LAST_PRICES, last_per_key(conform(compared, LAST_PRICES), keys, ["stg_id"])),
         )
 
     priced = filter_required(typed_listings(listings), not_null=["asking_price"], not_blank=["currency_code"])
@@ -132,7 +131,8 @@ def match_deals(
     before, after = days_before * MICROS_PER_DAY, days_after * MICROS_PER_DAY
 
     def as_events(rows: DataFrame, is_deal: bool, price: str) -> DataFrame:
-        timed = rows.withColumns({"is_deal": F.lit(is_deal), "load_micros": F.unix_micros("load_date")})
+        micros = F.unix_micros("load_date")
+        timed = rows.withColumns({"is_deal": F.lit(is_deal), "load_micros": micros, "period": _period(micros)})
         return conform(timed, MATCH_EVENTS, mapping={"price": price}).filter(F.isnotnull("property_id"))
 
     def load(batch: DataFrame, release: Release) -> None:
@@ -140,7 +140,8 @@ def match_deals(
         new = release.append(MATCH_EVENTS, batch)
         first, last = new.agg(F.min("load_micros"), F.max("load_micros")).first()
         if first is not None:
-            near = earlier.filter(F.col("load_micros").between(first - max(before, after), last + max(before, after)))
+            reach = F.lit(first - max(before, after)), F.lit(last + max(before, after))
+            near = earlier.filter(F.col("period").between(*map(_period, reach)) & F.col("load_micros").between(*reach))
             pairs = [_pairs(new, union_all([near, new]), before, after), _pairs(near, new, before, after)]
             release.append(LISTING_DEAL_PAIRS, union_all(pairs))
 
@@ -151,6 +152,11 @@ def match_deals(
     return StreamJob(LISTING_DEAL_PAIRS.name, union_all(events), load)
 
 
+def _period(micros: Column) -> Column:
+    """The stretch of 180 days in whose folder an event is stored."""
+    return F.floor(micros / (180 * MICROS_PER_DAY))
+
+
 def _pairs(listing_events: DataFrame, deal_events: DataFrame, before: int, after: int) -> DataFrame:
     """Join on property and time slot, so that a busy property's rows only meet those of nearby months."""
 
@@ -168,5 +174,5 @@ def _pairs(listing_events: DataFrame, deal_events: DataFrame, before: int, after
         .withColumnsRenamed({"stg_id": "deal_stg_id", "price": "deal_price"})
         .withColumn("slot", slot(F.col("load_micros")))
     )
-    matched = salted_lookup(deals, listings, ["property_id", "slot"], "deal_stg_id", "inner")
+    matched = salted_join(deals, listings, ["property_id", "slot"], "deal_stg_id", "listing_stg_id")
     return matched.filter(F.col("load_micros").between(opens, closes)).select(*LISTING_DEAL_PAIRS.columns)

@@ -55,7 +55,7 @@ def stream_weekly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_listing_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current asking price and status of every property in the stream of listing updates."""
-    return _run(spark, data_dir, listings.track_state, [LISTING_UPDATES]).read(listings.LISTING_STATE.table)
+    return _run(spark, data_dir, listings.track_state, [LISTING_UPDATES]).read(listings.LISTING_STATE)
 
 
 def stream_price_cut_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

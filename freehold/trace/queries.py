@@ -1,6 +1,7 @@
 """Single steps of the load over a folder of staging tables."""
 
 from collections.abc import Callable
+from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from freehold.functions import cleaning, dates, measures, parsing
 from freehold.operators.frames import union_all
 from freehold.operators.validation import accepted
 from freehold.plans.staging import number_feed
+from freehold.quality.checks import convert_well_formed
 from freehold.schemas import (
     DIM_AGENT,
     DIM_LOCATION,
@@ -107,7 +109,7 @@ def cast_lenient(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cast_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged listings that a strict conversion takes, with their warehouse types."""
-    return steps.strictly_typed(read_table(spark, data_dir, STG_LISTINGS), LISTINGS)
+    return convert_well_formed(read_table(spark, data_dir, STG_LISTINGS), LISTINGS)
 
 
 def date_key(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,7 +143,7 @@ def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
     return steps.calendar_usage(calendar_days(spark), read_table(spark, data_dir, STG_TRANSACTIONS))
 
 
-def scan_encoded(spark: SparkSession, data_dir: str) -> DataFrame:
+def roster_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What became of each branch roster file: its staged and ragged lines, or why it could not be decoded."""
     return steps.roster_outcomes(read_table(spark, data_dir, ROSTER_FILES))
 
@@ -235,10 +237,10 @@ def derive_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sink_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every dimension value that is a default rather than something a sender delivered."""
-    star = _star(spark, data_dir)
-    listings = steps.stand_ins(star.staging.listings, star.first_listings, LISTINGS, ["listing_date"])
-    agents = steps.stand_ins(star.staging.agents, star.agents, AGENTS, ["phone", "hire_date", "active"])
+    """Every dimension value that is a default rather than something a sender delivered, for a load as 2026 begins."""
+    star = StarBuild(Staging.from_folder(spark, data_dir), datetime(2026, 1, 1, tzinfo=UTC), dense=())
+    listings = steps.stand_ins(star.staging.listings, star.rows(DIM_PROPERTY), DIM_PROPERTY, ["listing_date"])
+    agents = steps.stand_ins(star.staging.agents, star.rows(DIM_AGENT), DIM_AGENT, ["phone", "hire_date"])
     return union_all([listings, agents])
 
 

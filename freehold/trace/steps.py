@@ -5,12 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from freehold.feeds import Feed
 from freehold.functions.dates import Calendar
 from freehold.operators.frames import union_all
 from freehold.operators.joins import lookup
-from freehold.operators.validation import accepted
-from freehold.quality.checks import convert_strictly, malformed_values
+from freehold.schemas import AUDIT_COLUMNS, Table
 from freehold.sources.rosters import screen_rosters
 from freehold.sources.tables import Staging
 from freehold.star.records import first_listings, typed_transactions, with_home
@@ -54,11 +52,6 @@ def failed_lookups(screened_transactions: DataFrame, calendar: Calendar) -> Data
     return screened_transactions.select("stg_id", F.explode(missed).alias("lookup")).filter(F.isnotnull("lookup"))
 
 
-def strictly_typed(staged: DataFrame, feed: Feed) -> DataFrame:
-    """The rows that a strict conversion takes once the malformed ones are set aside, converted."""
-    return convert_strictly(staged.join(malformed_values(staged, feed), "stg_id", "left_anti"), feed)
-
-
 def roster_outcomes(files: DataFrame) -> DataFrame:
     """For each branch roster: its declared charset, its staged and ragged lines, and the ``fault`` if undecodable."""
     rows, faults = screen_rosters(files)
@@ -74,21 +67,24 @@ def roster_outcomes(files: DataFrame) -> DataFrame:
     )
 
 
-def stand_ins(staged: DataFrame, screened: DataFrame, feed: Feed, names: Sequence[str]) -> DataFrame:
-    """One row per named attribute that an accepted row left out, with the value that its dimension stores instead."""
-    left_out = staged.select("stg_id", F.struct(*(F.isnull(name).alias(name) for name in names)).alias("left_out"))
-    gaps = left_out.filter(F.array_max(F.array("left_out.*")))
-    entries = (
-        F.when(
-            F.col(f"left_out.{name}"),
-            F.struct(F.lit(name).alias("column_name"), F.col(name).cast("string").alias("stored_value")),
-        )
-        for name in names
-    )
+def stand_ins(staged: DataFrame, members: DataFrame, table: Table, fields: Sequence[str]) -> DataFrame:
+    """One row per value of a dimension that no sender delivered, with what is stored instead.
+
+    These are the table's declared defaults and audit times, and the named ``fields`` where a staged row
+    left them out. The ``members`` of the dimension must be keyed by their ``stg_id``.
+    """
+    names = [name for name in table.columns if name in (*fields, *table.defaults, *AUDIT_COLUMNS)]
+    left_out = F.struct(*((F.isnull(name) if name in staged.columns else F.lit(True)).alias(name) for name in names))
+
+    def entry(name: str) -> Column:
+        value = F.convert_timezone(None, F.lit("UTC"), name) if name in AUDIT_COLUMNS else F.col(name)
+        stored = F.struct(F.lit(name).alias("column_name"), value.cast("string").alias("stored_value"))
+        return F.when(F.col(f"left_out.{name}"), stored)
+
     return (
-        accepted(screened)
-        .join(gaps, "stg_id")
-        .select(F.lit(feed.table).alias("table_name"), "stg_id", F.inline(F.array(*entries)))
+        members.withColumnRenamed(table.key, "stg_id")
+        .join(staged.select("stg_id", left_out.alias("left_out")), "stg_id")
+        .select(F.lit(table.name).alias("table_name"), "stg_id", F.inline(F.array(*map(entry, names))))
         .filter(F.isnotnull("column_name"))
     )
 

@@ -29,17 +29,25 @@ def test_files_are_refreshed_and_can_then_be_queried(spark, tmp_path, capsys):
             json.dumps({"base": "USD", "date": "2024-02-01", "rates": {"GBP": rate}}, indent=1)
         )
     main(["rates", "--answers", str(answers), *target])
-    main(["sql", "SELECT sum(sale_price_usd) FROM fact_sales_usd", *target])
-    assert re.match(r"(?s)1 rates, 2 facts\n.*\|500000.0 ", capsys.readouterr().out)
+    main(["sql", "SELECT sum(sale_price_usd) FROM fact_sales", *target])
+    assert re.match(r"(?s)1 rates\n.*\|500000.0 ", capsys.readouterr().out)
 
+    main(["increment", "--landing", str(landing), "--delivery", "next night", *target])
+    main(["recover", *target])
+    main(["sql", "SELECT sum(sale_price_usd) FROM fact_sales", *target])
+    assert re.match(r"(?s)2 new facts\n0 new facts\n.*\|1000000.0 ", capsys.readouterr().out)
 
-def test_watch_catches_up_and_stops(spark, tmp_path, capsys):
+
+def test_watch_catches_up_on_its_own_feed_and_stops(spark, tmp_path, capsys):
     landing, target = tmp_path / "landing", ["--warehouse", str(tmp_path / "warehouse")]
     landing.mkdir()
-    (landing / "roster.txt").write_text(file_text(AGENTS, [agent()]))
+    (landing / "agents.txt").write_text(file_text(AGENTS, [agent()]))
+    (landing / "listings.csv").write_text(file_text(LISTINGS, [listing()]))
     main(["watch", "--feed", "agents", "--landing", str(landing), *target])
     main(["sql", "SELECT agent_name FROM stg_agents_streamed", *target])
     assert "Sam Sample" in capsys.readouterr().out
+    main(["sql", "SELECT source_file FROM stg_agents_streamed_quarantine", *target])
+    assert "listings.csv" not in capsys.readouterr().out
 
 
 def test_a_query_is_written_to_a_folder(spark, messy_dir, tmp_path):

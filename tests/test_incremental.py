@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from freehold import schemas
 from freehold.crosscheck import statement
-from freehold.incremental import parking, properties, rosters, transactions
+from freehold.incremental import dollars, parking, properties, rosters, transactions
 from freehold.operators.deliveries import delivery_filters
 from freehold.sources.tables import read_table
 from freehold.sources.warehouse import Batch
@@ -26,7 +26,7 @@ def test_the_property_upsert_does_not_depend_on_the_cuts(spark, messy_dir, wareh
         warehouse.apply_once(
             Batch(f"delivery {number}"), partial(properties.upsert_properties, updates.filter(condition))
         )
-    assert_matches_sql(warehouse.read(properties.CURRENT_PROPERTIES.table), statement("upsert_dim_property"), messy_dir)
+    assert_matches_sql(warehouse.read(properties.CURRENT_PROPERTIES), statement("upsert_dim_property"), messy_dir)
 
 
 def test_only_a_real_change_moves_the_update_date(spark, warehouse):
@@ -44,7 +44,7 @@ def test_only_a_real_change_moves_the_update_date(spark, warehouse):
     warehouse.apply_once(
         Batch("updates"), partial(properties.upsert_properties, frame(spark, schemas.LISTING_UPDATES, updates))
     )
-    members = warehouse.read(properties.CURRENT_PROPERTIES.table)
+    members = warehouse.read(properties.CURRENT_PROPERTIES)
     assert values(members, "property_key", "property_id", "dwh_update_date") == [
         (1, 1, at("2025-01-01")),
         (2, 2, at("2026-01-06")),
@@ -75,7 +75,7 @@ def test_deliveries_of_transactions_may_come_in_any_order_and_twice(spark, messy
             Batch(f"delivery {number}"), partial(transactions.restate_months, history.filter(conditions[number]))
         )
     assert_matches_sql(
-        warehouse.read(transactions.CURRENT_DEALS.table), statement("merge_transaction_corrections"), messy_dir
+        warehouse.read(transactions.CURRENT_DEALS), statement("merge_transaction_corrections"), messy_dir
     )
     assert_matches_sql(warehouse.read(transactions.MONTHLY_TOTALS), statement("monthly_totals_incremental"), messy_dir)
 
@@ -108,3 +108,40 @@ def test_a_deal_waits_for_its_listing_and_its_agent(spark, warehouse):
         warehouse.apply_once(Batch("deliveries", number), partial(parking.load_or_park, delivery))
         states += values(parking.parking_report(warehouse), "state", "days_parked")
     assert states == [("parked", None), ("parked", None), ("replayed", 7), ("replayed", 7)]
+
+
+def test_a_one_row_delivery_writes_one_row_of_a_large_table(spark, warehouse):
+    one = frame(spark, schemas.STG_TRANSACTIONS, [transaction()])
+    many = one.withColumn("transaction_id", F.explode(F.sequence(F.lit(1), F.lit(100_000)).cast("array<string>")))
+    for name, delivery in (("history", many), ("correction", one.withColumn("stg_id", F.lit(2)))):
+        warehouse.apply_once(Batch(name), partial(transactions.merge_deals, delivery))
+    table = transactions.CURRENT_DEALS
+    assert [warehouse.scan(table, [folder]).count() for folder in warehouse.folders(table)] == [100_000, 1]
+    assert values(warehouse.read(table).groupBy("deliveries").count(), "deliveries", "count") == [(1, 99_999), (2, 1)]
+
+
+def test_a_new_rate_restates_only_the_deals_that_it_affects(spark, warehouse):
+    def rate(stg_id: int, day: str, value: float, arrived: str) -> dict:
+        pounds = {"base_currency": "USD", "target_currency": " gbp", "rate_to_base": value}
+        return pounds | {"stg_id": stg_id, "fetch_date": date.fromisoformat(day), "load_date": at(arrived)}
+
+    deals = [transaction(transaction_date=f"2024-0{month}-10") for month in (1, 2, 3, 4, 5)]
+    deliveries = [
+        (deals, [rate(1, "2024-02-11", 0.5, "2024-02-12"), rate(2, "2024-05-10", 0.8, "2024-05-11")]),
+        # This rate arrives at the very time of the deals, but on the other side of a cut.
+        ([], [rate(3, "2024-04-01", 0.4, "2024-06-01")]),
+        ([], [rate(4, "2024-01-11", 0.1, "2024-07-01"), rate(5, "2024-05-10", 1.0, "2024-07-01")]),
+    ]
+    for number, (rows, rates) in [*enumerate(deliveries)] * 2:
+        delivery = frame(spark, schemas.STG_TRANSACTIONS, rows), frame(spark, schemas.STG_CURRENCY, rates)
+        warehouse.apply_once(Batch("deliveries", number), partial(dollars.book_and_restate, *delivery))
+    table = dollars.BOOKED_DEALS
+    report = dollars.restatement_report(warehouse.read(table))
+    assert values(report, "booked_usd", "final_usd", "state", by="stg_id") == [
+        (None, None, "unconverted"),
+        (None, 2_000_000.0, "filled"),
+        (400_000.0, 400_000.0, "unchanged"),
+        (500_000.0, 500_000.0, "unchanged"),
+        (250_000.0, 200_000.0, "restated"),
+    ]
+    assert [warehouse.scan(table, [folder]).count() for folder in warehouse.folders(table)] == [5, 1, 2]

@@ -25,7 +25,7 @@ from freehold.operators.execution import (
 )
 from freehold.operators.frames import conform
 from freehold.operators.graphs import connected_components, page_rank
-from freehold.operators.joins import find_hot_keys, lookup
+from freehold.operators.joins import find_hot_keys, lookup, salted_join
 from freehold.operators.numbering import number_accepted, number_rows
 from freehold.operators.ordered import asof_join, ordered_groups
 from freehold.operators.quantiles import exact_quantiles
@@ -131,6 +131,18 @@ def test_a_salted_lookup_spreads_a_hot_key_without_adaptive_execution(spark, as_
     assert max(values(salted.groupBy(F.spark_partition_id()).count(), "count")) < 30_000 / 4
 
 
+def test_a_salted_join_spreads_keys_that_are_hot_on_either_side(spark, as_if_large, configure):
+    configure("spark.sql.adaptive.enabled", False)
+    configure(SMALL_TASK_SETTING, 2000)
+    left, right = (
+        spark.range(20_000).select(F.col("id").alias(name), F.expr(f"if(id % 2 = 0, id, {hot_key})").alias("key"))
+        for name, hot_key in (("deal", 2), ("listing", 4))
+    )
+    joined = salted_join(left, right, ["key"], "deal", "listing")
+    assert_same_rows(joined, left.join(right, "key").select(*joined.columns))
+    assert max(values(joined.groupBy(F.spark_partition_id(), "key").count(), "count")) < 10_000 / 3
+
+
 def test_lookup_lets_adaptive_execution_split_a_hot_key(spark, as_if_large, configure, capsys):
     configure("spark.sql.adaptive.forceOptimizeSkewedJoin", False)
     configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")

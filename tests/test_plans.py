@@ -1,6 +1,8 @@
 """The batch jobs as an operator meets them: reruns, failures, restarts, views and layout."""
 
+import json
 import os
+import re
 from dataclasses import replace
 from pathlib import Path
 from urllib.parse import unquote, urlparse
@@ -10,22 +12,26 @@ import pytest
 from pyspark.sql import functions as F
 
 from freehold import schemas
-from freehold.feeds import AGENTS, FEEDS, LISTINGS, TRANSACTIONS
+from freehold.crosscheck import statement
+from freehold.feeds import AGENTS, LISTINGS, TRANSACTIONS
 from freehold.operators.constraints import ConstraintError
-from freehold.plans import layout, star_load, views
+from freehold.plans import increments, layout, queries, star_load, stored_star, views
+from freehold.plans.drill_through import Selection, drill_through
+from freehold.plans.rates_load import RateSources, load_currency
 from freehold.plans.refresh import FILES_STAGED, refresh, rehearse_recovery
-from freehold.plans.staging import load_feeds
+from freehold.plans.staging import UNASSIGNED_QUARANTINE, load_feeds
 from freehold.quality.runs import logged_runs
+from freehold.sources.delimited import read_landing_folder
 from freehold.sources.tables import Staging, read_table
 from freehold.sources.warehouse import Warehouse
 from freehold.star.build import StarBuild
-from freehold.star.marts import SALES_BY_LOCATION
-from tests.compare import assert_same_rows
-from tests.rows import RUN_TIME, agent, file_text, frame, listing, staging, transaction, values
+from freehold.star.marts import FULL_DASHBOARD, MARTS, SALES_BY_LOCATION
+from tests.compare import assert_matches_sql, assert_same_rows
+from tests.rows import RUN_TIME, agent, at, file_text, frame, listing, staging, transaction, values
 
 
-def landed(spark, transactions: list[dict]):
-    files = [(LISTINGS, [listing()]), (AGENTS, [agent()]), (TRANSACTIONS, transactions)]
+def landed(spark, transactions, listings=(listing(),), agents=(agent(),)):
+    files = [(LISTINGS, listings), (AGENTS, agents), (TRANSACTIONS, transactions)]
     lines = (
         {"feed": feed.name, "file_name": f"{feed.name}.csv", "line_no": number, "line_text": text}
         for feed, rows in files
@@ -45,6 +51,18 @@ def outcomes(warehouse: Warehouse, job: str) -> list[tuple]:
     return values(runs, "outcome", "rows_loaded", by="log_id")
 
 
+def spoil_other_facts(root: Path, name: str, value: str | None) -> None:
+    for file in (root / "fact_sales").rglob("*.parquet"):
+        if value not in pq.ParquetFile(file).read()[name].to_pylist():
+            file.write_bytes(b"corrupted for the test: reading this file fails")
+
+
+def pound_rates(spark, rate: float, *others: str) -> RateSources:
+    body = json.dumps({"base": "USD", "date": "2024-02-01", "rates": {"GBP": rate, **dict.fromkeys(others, 1)}})
+    payloads = frame(spark, schemas.RATE_PAYLOADS, [{"payload_id": 1, "fetched_at": RUN_TIME, "body": body}])
+    return RateSources(payloads, frame(spark, schemas.STG_CURRENCY, []), frame(spark, schemas.CURRENCY_NAMES, []))
+
+
 @pytest.fixture(scope="module")
 def messy_lines(spark, messy_dir):
     return read_table(spark, messy_dir, schemas.LANDED_LINES)
@@ -104,14 +122,14 @@ def test_views_work_over_a_warehouse_given_by_a_relative_path(spark, tmp_path):
 def test_a_missing_required_file_stops_the_refresh_before_it_empties_anything(spark, warehouse):
     lines = landed(spark, []).filter(F.col("feed") != AGENTS.name)
     with pytest.raises(FileNotFoundError, match="agents"):
-        refresh(lines, warehouse, RUN_TIME, required_feeds=FEEDS)
+        refresh(lines, warehouse, RUN_TIME)
     assert warehouse.table_names() == ["load_log"] and outcomes(warehouse, "refresh") == [("FAILED", 0)]
 
 
 def test_a_strict_load_stops_before_publishing(spark, warehouse):
     already_rejected = transaction(agent_id="8", sale_price_local="0")
     sound = staging(spark, transactions=[transaction(), already_rejected])
-    assert star_load.load_star(sound, warehouse, RUN_TIME, strict=True) == 1
+    assert star_load.load_star(sound, warehouse, RUN_TIME, strict=True).rows["fact_sales"] == 1
     before = contents(warehouse)
     with pytest.raises(star_load.FatalRejectsError, match="1 rows with unknown_agent, first stg_id 3"):
         stale = staging(spark, transactions=[transaction(), transaction(), transaction(agent_id="8")])
@@ -123,9 +141,9 @@ def test_a_strict_load_stops_before_publishing(spark, warehouse):
 def test_a_star_that_breaks_a_constraint_is_not_published(spark, warehouse, monkeypatch):
     stricter = [
         replace(table, required=("email",)) if table == schemas.DIM_AGENT else table
-        for table in schemas.STAR_TABLES
+        for table in schemas.PUBLISHED_TABLES
     ]
-    monkeypatch.setattr(star_load, "STAR_TABLES", stricter)
+    monkeypatch.setattr(stored_star, "PUBLISHED_TABLES", stricter)
     with pytest.raises(ConstraintError, match="dim_agent.email"):
         star_load.load_star(staging(spark, agents=[agent(email=None)]), warehouse, RUN_TIME)
     assert contents(warehouse) == {}
@@ -133,21 +151,150 @@ def test_a_star_that_breaks_a_constraint_is_not_published(spark, warehouse, monk
 
 def test_the_layout_keeps_every_value_and_orders_its_files(spark, messy_dir, warehouse):
     facts = StarBuild(Staging.from_folder(spark, messy_dir)).rows(schemas.FACT_SALES)
-    layout.write_by_market(facts.limit(5), warehouse)
-    layout.write_by_market(facts, warehouse)
-    stored = warehouse.read(layout.FACT_BY_MARKET)
+    for rows in (facts.limit(5), facts):
+        warehouse.replace(schemas.STORED_FACT, layout.with_folders(rows))
+    stored = warehouse.read(schemas.STORED_FACT)
     assert_same_rows(stored.select(*facts.columns), facts)
     for file in stored.inputFiles():
-        order = pq.ParquetFile(unquote(urlparse(file).path)).read(layout.ROW_ORDER).to_pylist()
-        assert order == sorted(order, key=lambda row: [row[name] for name in layout.ROW_ORDER])
+        order = pq.ParquetFile(unquote(urlparse(file).path)).read(schemas.STORED_FACT.sort_by).to_pylist()
+        assert order == sorted(order, key=lambda row: [row[name] for name in schemas.STORED_FACT.sort_by])
 
 
 @pytest.mark.parametrize("kind", ["Sale", "Sale ", "", None])
 def test_reading_a_market_touches_only_its_folder(spark, tmp_path, kind):
     warehouse = Warehouse(spark, str(tmp_path))
     transactions = [transaction(transaction_type=text) for text in ("Sale", "Sale ", "sale", "", None, "x/" * 300)]
-    layout.write_by_market(StarBuild(staging(spark, transactions=transactions)).rows(schemas.FACT_SALES), warehouse)
-    for file in Path(tmp_path).rglob("*.parquet"):
-        if pq.ParquetFile(file).read()["transaction_type"].to_pylist() != [kind]:
-            file.write_bytes(b"corrupted for the test: reading this file fails")
+    facts = StarBuild(staging(spark, transactions=transactions), dense=()).rows(schemas.FACT_SALES)
+    warehouse.replace(schemas.STORED_FACT, layout.with_folders(facts))
+    spoil_other_facts(tmp_path, "transaction_type", kind)
     assert values(layout.read_market(warehouse, "UK", kind), "transaction_type") == [kind]
+
+
+def test_filters_on_the_dashboard_and_drill_throughs_skip_the_other_facts(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path), "skipping")
+    listings = [listing(), listing(property_id="2", country_code="EG")]
+    deals = [transaction(), transaction(property_id="2", country_code="EG", transaction_type="Rent")]
+    refresh(landed(spark, deals, listings), warehouse, RUN_TIME)
+    spoil_other_facts(tmp_path, "country_code", "EG")
+    for condition in ("country_code = 'EG'", "transaction_type = 'Rent'"):
+        assert values(views.read_view(warehouse, FULL_DASHBOARD).filter(condition), "fact_id") == [2]
+    day = at("2024-03-01").date()
+    requests = {
+        "that day": Selection("EG", days=(day, day)),
+        "rents": Selection(transaction_type="Rent", property_id=2),
+        "other case": Selection("eg"),
+        "other agent": Selection("EG", agent_id=8),
+    }
+    assert values(drill_through(warehouse, requests), "request", "fact_id") == [("rents", 2), ("that day", 2)]
+
+
+def test_each_view_is_wholly_old_or_wholly_new_after_every_catalog_statement(spark, warehouse, monkeypatch):
+    def folders_read() -> list[frozenset]:
+        files = (views.read_view(warehouse, mart).inputFiles() for mart in MARTS)
+        return [frozenset(re.search(r"/\w+/[0-9a-f]{32}", file)[0] for file in own) for own in files]
+
+    def observed(text: str, **arguments):
+        result = run(text, **arguments)
+        if text.startswith(("CREATE", "ALTER", "DROP")):
+            states.append(folders_read())
+        return result
+
+    refresh(landed(spark, [transaction()]), warehouse, RUN_TIME)
+    run, states = spark.sql, [folders_read()]
+    monkeypatch.setattr(spark, "sql", observed)
+    star_load.load_star(staging(spark, [listing(property_id="0", city="Abbot"), listing()]), warehouse, RUN_TIME)
+    for history in zip(*states, strict=True):
+        assert set(history) == {history[0], history[-1]} and history[0] and history[0].isdisjoint(history[-1])
+    assert values(views.read_view(warehouse, SALES_BY_LOCATION), "city") == ["Eastwick"]
+
+
+def test_a_hot_agent_is_spread_over_tasks_in_the_published_dashboard(spark, warehouse, as_if_large, configure):
+    agents = [agent(agent_id=str(key)) for key in range(60)]
+    deals = [transaction(agent_id=str(number % 60 if number % 3 else 0)) for number in range(900)]
+    refresh(landed(spark, deals, agents=agents), warehouse, RUN_TIME)
+    configure("spark.sql.adaptive.enabled", False)
+    dashboard = views.read_view(warehouse, FULL_DASHBOARD)
+    shuffles = re.findall(r"hashpartitioning\(agent_key#\w+, (\w+)", dashboard._jdf.queryExecution().toString())
+    assert sorted(shuffles) == ["if", "salt"]
+    assert values(dashboard, "fact_id") == list(range(1, 901))
+
+
+def test_a_misnamed_file_stops_the_refresh_or_is_quarantined(spark, warehouse, tmp_path):
+    refresh(landed(spark, [transaction()]), warehouse, RUN_TIME)
+    before = contents(warehouse)
+    files = {"listings.csv": (LISTINGS, [listing()]), "agents.txt": (AGENTS, [agent()]), "txns.csv": (TRANSACTIONS, [])}
+    for name, content in files.items():
+        (tmp_path / name).write_text(file_text(*content))
+    lines = read_landing_folder(spark, str(tmp_path))
+    with pytest.raises(FileNotFoundError, match="transactions"):
+        refresh(lines, warehouse, RUN_TIME)
+    assert contents(warehouse) == before and outcomes(warehouse, "refresh") == [("SUCCESS", 1), ("FAILED", 0)]
+    load_feeds(lines, warehouse, RUN_TIME)
+    assert values(warehouse.read(UNASSIGNED_QUARANTINE), "source_file", "reason") == [("txns.csv", "unknown_feed")]
+
+
+def test_dollar_amounts_always_belong_to_the_published_facts_and_rates(spark, warehouse):
+    def dollars() -> list[tuple]:
+        facts = spark.table(f"{warehouse.database}.fact_sales")
+        return values(facts, "transaction_id", "currency_key", "sale_price_usd", by="fact_id")
+
+    refresh(landed(spark, [transaction()]), warehouse, RUN_TIME, rates=pound_rates(spark, 0.8))
+    assert dollars() == [(100, 1, 250_000.0)]
+    others = [transaction(transaction_id="555", sale_price_local="80"), transaction(transaction_date="2024-01-31")]
+    refresh(landed(spark, others), warehouse, RUN_TIME)
+    assert dollars() == [(555, 1, 100.0), (100, None, None)]
+    load_currency(pound_rates(spark, 0.5, "AED"), warehouse, RUN_TIME)
+    assert dollars() == [(555, 2, 160.0), (100, None, None)]
+    with pytest.raises(ConstraintError, match="currency_key breaks foreign_key in 1"), warehouse.release() as release:
+        release.replace(schemas.DIM_CURRENCY, release.read(schemas.DIM_CURRENCY).filter("currency_key = 1"))
+        stored_star.check_star(release)
+
+
+def test_an_increment_keeps_keys_reaches_the_views_and_is_applied_once(spark, warehouse):
+    first_run = at("2026-01-01")
+    star_load.load_star(staging(spark, agents=[agent(), agent(agency="Second Row")]), warehouse, first_run)
+    listings = [listing(property_id="0", city="Abbot"), listing(status="Sold")]
+    deals = [transaction(property_id="0"), transaction(property_id="9")]
+    lines = landed(spark, deals, listings, [agent(agency="Moved")])
+    assert [increments.load_increment(lines, warehouse, RUN_TIME, "july") for _ in range(2)] == [1, 0]
+
+    dashboard = views.read_view(warehouse, FULL_DASHBOARD)
+    assert values(dashboard, "fact_id", "city", "status", "agency") == [
+        (1, "Eastwick", "Sold", "Moved"),
+        (2, "Abbot", "Available", "Moved"),
+    ]
+    audit = ["property_key", "property_id", "dwh_insert_date", "dwh_update_date", "is_active"]
+    assert values(warehouse.read(schemas.DIM_PROPERTY), *audit) == [
+        (1, 1, first_run, RUN_TIME, True),
+        (2, 0, RUN_TIME, RUN_TIME, True),
+    ]
+    assert values(warehouse.read_all()["dim_agent"], "agent_key", "agency") == [(1, "Moved"), (2, "Second Row")]
+    assert values(warehouse.read(schemas.REJECTED_TRANSACTIONS), "reason") == ["orphan"]
+    assert outcomes(warehouse, "load_increment") == [("SUCCESS", 1), ("SUCCESS", 0)]
+
+
+def test_a_recovery_moves_sales_out_of_the_quarantine_once(spark, warehouse):
+    listings = [listing(), *(listing(property_id=key, size_sqm=None) for key in "234")]
+    staged = staging(spark, listings, [transaction(property_id=key) for key in "123456"])
+    star_load.load_star(staged, warehouse, RUN_TIME)
+    repairs = [listing(property_id="5", city="Abbot"), listing(property_id="2")]
+    updates = frame(spark, schemas.LISTING_UPDATES, [*repairs, listing(property_id="3", listing_date="2024.01.10")])
+    first, again = (increments.recover_sales(warehouse, RUN_TIME, staged.listings, updates) for _ in range(2))
+    assert values(first, "stg_id", "old_reason", "new_reason", "fact_id", "property_key") == [
+        (2, "rejected_property", None, 2, 2),
+        (3, "rejected_property", "bad_listing_date", None, None),
+        (4, "rejected_property", "rejected_property", None, None),
+        (5, "orphan", None, 3, 4),
+        (6, "orphan", "orphan", None, None),
+    ]
+    remaining = values(warehouse.read(schemas.REJECTED_TRANSACTIONS), "stg_id", "reason")
+    assert remaining == values(again, "stg_id", "old_reason") == values(again, "stg_id", "new_reason")
+    assert values(warehouse.read(schemas.FACT_SALES), "fact_id", "location_key") == [(1, 1), (2, 1), (3, 2)]
+
+
+def test_the_returned_log_has_its_order_and_times(spark, messy_dir):
+    log = queries.load_log(spark, messy_dir)
+    counts = log.select("package_name", "table_name", "status", "rows_loaded")
+    assert_matches_sql(counts, statement("logged_counts"), messy_dir)
+    times = [ended or started for started, ended in values(log, "run_start", "run_end", by="log_id")]
+    assert times == sorted(set(times))

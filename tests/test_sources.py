@@ -9,18 +9,18 @@ from freehold.feeds import AGENTS, TRANSACTIONS
 from freehold.operators.validation import accepted, rejected
 from freehold.schemas import Table
 from freehold.sources.delimited import read_landing_folder, screen_lines, split_fields
-from freehold.sources.keyed import KeyedTable
 from freehold.sources.rates import screen_payloads
 from freehold.sources.rosters import screen_rosters
 from freehold.sources.run_log import logged_run
 from freehold.sources.tables import read_table
-from freehold.sources.warehouse import Batch, Warehouse
+from freehold.sources.warehouse import MAX_FOLDERS, Batch, Warehouse
 from freehold.trace.steps import roster_outcomes
 from tests.compare import assert_same_rows
 from tests.rows import agent, file_text, frame, transaction, values
 
 NUMBERS = Table("numbers", {"id": "bigint"})
 OTHERS = Table("others", {"id": "bigint"})
+KEYED = Table("keyed", {"value": "int", "id": "bigint"}, merge_keys=("id",))
 
 
 def test_a_release_shows_all_of_its_tables_or_none(spark, warehouse):
@@ -74,20 +74,17 @@ def test_a_control_file_is_never_overwritten(warehouse):
     assert warehouse.files.read_text("notes/first") == "é"
 
 
-def test_an_edit_rewrites_only_the_parts_it_touches(spark, warehouse):
-    keyed = KeyedTable(Table("keyed", {"id": "bigint", "value": "string"}), ("id",), span=10, parts=4)
-
-    def put(first: int, last: int, value: str) -> set[str]:
-        rows = spark.range(first, last + 1).withColumn("value", F.lit(value))
+def test_the_latest_row_of_a_key_wins_and_small_folders_are_merged_as_they_pile_up(spark, warehouse):
+    warehouse.replace(KEYED, spark.range(50_000).withColumn("value", F.lit(0)))
+    (base,), last = warehouse.folders(KEYED), MAX_FOLDERS + 2
+    for number in range(1, last + 1):
         with warehouse.release() as release:
-            keyed.edit(release, rows).save(rows)
-        return set(warehouse.folders(keyed.table))
-
-    before, after = put(0, 29, "old"), put(25, 34, "new")
-    assert (len(before), len(before & after), len(after)) == (3, 2, 4)
-    assert values(warehouse.read(keyed.table), "value", by="id") == ["old"] * 25 + ["new"] * 10
-    warehouse.compact(keyed.table)
-    assert set(warehouse.folders(keyed.table)) == after
+            release.append(KEYED, spark.range(number - 2, number, numPartitions=1).withColumn("value", F.lit(number)))
+        assert warehouse.folders(KEYED)[0] == base and len(warehouse.folders(KEYED)) <= MAX_FOLDERS
+    expected = [*range(1, last + 1), last] + [0] * (50_000 - last)
+    assert values(warehouse.read_all()["keyed"], "value", by="id") == expected
+    warehouse.compact(KEYED)
+    assert len(warehouse.folders(KEYED)) == 1 and values(warehouse.read(KEYED), "value", by="id") == expected
 
 
 def test_the_log_tells_the_truth_about_success_and_failure(warehouse):
@@ -125,6 +122,18 @@ def test_lines_are_numbered_across_the_blocks_of_a_file(spark, configure, tmp_pa
     )
 
 
+def test_files_of_one_name_in_two_subfolders_stay_apart(spark, tmp_path):
+    landing = tmp_path / "agents inbox"
+    for branch in ("north 1", "south"):
+        (landing / branch).mkdir(parents=True)
+        (landing / branch / "listings.csv").write_text(branch)
+    assert values(read_landing_folder(spark, f"{landing}/"), "file_name", "feed", "line_text") == [
+        ("north 1/listings.csv", "listings", "north 1"),
+        ("south/listings.csv", "listings", "south"),
+    ]
+    assert values(read_landing_folder(spark, str(landing / "south/listings.csv")), "file_name") == ["listings.csv"]
+
+
 def test_files_in_windows_1252(spark, tmp_path):
     (tmp_path / "agents.txt").write_bytes(file_text(AGENTS, [agent(agent_name="Zoë Šal €")]).encode("windows-1252"))
     lines = read_landing_folder(spark, str(tmp_path), "windows-1252")
@@ -209,6 +218,9 @@ def test_payloads_give_one_rate_per_name_or_a_reason(spark):
         start + '{"GBP": 0.8, "GBP": 0.8, "gbp": " 1e-2 ", "AED": true, "EGP": "NaN"}}': None,
         start + "{}}": None,
         start + '{"GBP": 0.8}}]}': "malformed",
+        start + '{"GBP": 0.8}}], "x": [1': "malformed",
+        start + '{"GBP": 0.8}}], "complete": true} junk': "malformed",
+        start + '{"GBP": 0.8}}, "complete": true}': "malformed",
         start + '{"GBP": NaN}}': "malformed",
         start + "null}": "missing_rates",
         '{"base": 840, "date": "2026-01-05", "rates": {"GBP": 0.8}}': "missing_base",

@@ -19,6 +19,8 @@ from freehold.streaming.landing import stage_files, streamed_table, watch_folder
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.rows import at, file_text, frame, listing, transaction, values
 
+DEALS = schemas.STG_TRANSACTIONS
+
 
 class StopsAfterPublishing(Warehouse):
     """Fails between a batch's release and Spark's own record of it, so that Spark repeats the batch."""
@@ -36,41 +38,57 @@ def stops_before_publishing(job):
     return replace(job, load=load)
 
 
-@pytest.mark.parametrize(
-    ("name", "define", "source", "target"),
-    [
-        (
-            "stream_dedup_transactions",
-            transactions.drop_resends,
-            schemas.STG_TRANSACTIONS,
-            transactions.DISTINCT_TRANSACTIONS,
-        ),
-        ("stream_weekly_sales", transactions.total_by_week, schemas.STG_TRANSACTIONS, transactions.WEEKLY_SALES),
-        ("stream_listing_state", listings.track_state, schemas.LISTING_UPDATES, listings.LISTING_STATE.table),
-        ("stream_price_cut_alerts", listings.alert_price_cuts, schemas.LISTING_UPDATES, listings.PRICE_CUTS),
-    ],
-    ids=lambda value: value if isinstance(value, str) else "",
-)
-def test_a_stop_on_either_side_of_a_release_loses_and_doubles_nothing(
-    spark, messy_dir, warehouse, tmp_path, name, define, source, target
-):
-    history = read_table(spark, messy_dir, source)
-    job = define(spark.readStream.schema(source.ddl).parquet(str(tmp_path)))
+# For each stream: how it is defined, what it reads and what it writes.
+JOBS = {
+    "stream_dedup_transactions": (transactions.drop_resends, [DEALS], transactions.DISTINCT_TRANSACTIONS),
+    "stream_weekly_sales": (transactions.total_by_week, [DEALS], transactions.WEEKLY_SALES),
+    "stream_fact_load": (transactions.load_facts, [DEALS], transactions.STREAMED_FACTS),
+    "stream_usd_sales": (transactions.total_in_usd, [DEALS], transactions.DAILY_USD_SALES),
+    "stream_listing_state": (listings.track_state, [schemas.LISTING_UPDATES], listings.LISTING_STATE),
+    "stream_price_cut_alerts": (listings.alert_price_cuts, [schemas.LISTING_UPDATES], listings.PRICE_CUTS),
+    "stream_listing_deal_match": (listings.match_deals, [schemas.STG_LISTINGS, DEALS], listings.LISTING_DEAL_PAIRS),
+}
+
+
+def fixed_inputs(spark, folder: str, name: str) -> list:
+    if name == "stream_fact_load":
+        return [StarBuild(Staging.from_folder(spark, folder)).lookups]
+    if name == "stream_usd_sales":
+        return [daily_rates(dollar_rates(read_table(spark, folder, schemas.STG_CURRENCY)))]
+    return []
+
+
+@pytest.mark.parametrize("name", JOBS)
+def test_a_stop_on_either_side_of_a_release_loses_and_doubles_nothing(spark, messy_dir, warehouse, tmp_path, name):
+    define, sources, target = JOBS[name]
     early, late = F.col("stg_id") < 1000, F.col("stg_id") > 2**40 + 90_000
 
-    history.filter(early).write.mode("append").parquet(str(tmp_path))
+    def deliver(condition) -> None:
+        for source in sources:
+            read_table(spark, messy_dir, source).filter(condition).write.parquet(str(tmp_path / source.name), "append")
+
+    deliver(early)
+    streams = (spark.readStream.schema(source.ddl).parquet(str(tmp_path / source.name)) for source in sources)
+    job = define(*streams, *fixed_inputs(spark, messy_dir, name))
     with pytest.raises(StreamingQueryException, match="before publishing"):
         stops_before_publishing(job).catch_up(warehouse)
     assert warehouse.read(target).isEmpty()
     job.catch_up(warehouse)
 
-    history.filter(~early & ~late).write.mode("append").parquet(str(tmp_path))
+    deliver(~early & ~late)
     with pytest.raises(StreamingQueryException, match="after publishing"):
         job.catch_up(StopsAfterPublishing(spark, warehouse.root))
 
-    history.filter(late).write.mode("append").parquet(str(tmp_path))
+    deliver(late)
     job.catch_up(warehouse)
-    assert_matches_sql(warehouse.read(target), statement(name), messy_dir)
+    assert_matches_sql(warehouse.read(target).drop("dwh_insert_date"), statement(name), messy_dir)
+
+
+def test_a_price_that_comes_out_of_order_stops_the_alerts(spark, warehouse, tmp_path):
+    history = frame(spark, schemas.LISTING_UPDATES, [listing(price_local="9"), listing(price_local="5")])
+    with pytest.raises(StreamingQueryException, match="out of order"):
+        backfill(listings.alert_price_cuts, [history], [str(tmp_path)], -F.col("stg_id"), warehouse, deliveries=2)
+    assert warehouse.read(listings.PRICE_CUTS).isEmpty()
 
 
 def test_a_lost_checkpoint_is_an_error_rather_than_silently_skipped_rows(spark, warehouse, tmp_path):
@@ -83,7 +101,7 @@ def test_a_lost_checkpoint_is_an_error_rather_than_silently_skipped_rows(spark,
 def test_listing_state_does_not_depend_on_the_order_of_arrival(spark, messy_dir, warehouse, tmp_path):
     history = read_table(spark, messy_dir, schemas.LISTING_UPDATES)
     backfill(listings.track_state, [history], [str(tmp_path)], F.hash("stg_id"), warehouse, deliveries=4)
-    assert_matches_sql(warehouse.read(listings.LISTING_STATE.table), statement("stream_listing_state"), messy_dir)
+    assert_matches_sql(warehouse.read(listings.LISTING_STATE), statement("stream_listing_state"), messy_dir)
 
 
 def test_the_fact_stream_rejects_what_the_batch_load_rejects_and_logs_each_batch(spark, messy_dir, warehouse, tmp_path):
