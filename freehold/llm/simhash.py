@@ -1,14 +1,14 @@
 """Near-duplicate groups by SimHash (Charikar, 2002), found by exact comparison of tiles of fingerprints.
 
-Two fingerprints differ in at least as many bits as their population counts do. Distinct fingerprints
-are therefore cut into tiles of one population count, and only tiles whose counts lie within the radius
-meet. A task applies the same test to ever smaller tiles, byte by byte, and compares what is left with
-exclusive-or and bit counts. No link is missed, and tasks hand on spanning links instead of all pairs.
+Two fingerprints differ in at least as many bits as their population counts do, and that holds segment by
+segment. Distinct fingerprints are therefore cut into tiles of equal counts, and only tiles whose counts
+lie within the radius meet. A task applies the same test to ever smaller tiles and compares what is left
+with exclusive-or and bit counts. No link is missed, and tasks hand on spanning links instead of all pairs.
 """
 
 import math
-from collections.abc import Iterable, Iterator
-from itertools import accumulate, islice, repeat
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import islice, product, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -24,8 +24,11 @@ from freehold.operators.joins import salted_lookup
 TILE_ROWS = 250_000
 
 _BITS = 64
+# A profile holds the population counts of a fingerprint's segments as digits to this base.
+_DIGIT = 128
 _SHINGLES_AT_ONCE = 1 << 15
-_PAIRS_AT_ONCE = 1 << 18
+_PAIRS_WORTH_SPLITTING = 1 << 20
+_PAIRS_AT_ONCE = 1 << 16
 _LINKS_AT_ONCE = 1 << 19
 
 
@@ -93,6 +96,9 @@ def _grouped(docs: DataFrame, shingle_words: int, max_distance: int, tile_rows:
 
 def spanning_links(nodes: DataFrame, max_distance: int, tile_rows: int = TILE_ROWS) -> DataFrame:
     """Links ``a``-``b`` that connect the distinct fingerprints in ``node`` just as all their close pairs do."""
+    segments = segment_count(nodes.count(), max_distance, tile_rows)
+    width = _BITS // segments
+    masks = [(2**width - 1) << shift for shift in range(0, _BITS, width)]
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tiles = (
@@ -100,47 +106,65 @@ def spanning_links(nodes: DataFrame, max_distance: int, tile_rows: int = TILE_RO
             for batch in batches
             for left, right in zip(batch["left"], batch["right"], strict=True)
         )
-        close = (pairs for left, right in tiles for pairs in _close_pairs(left, right, max_distance))
+        close = (pairs for left, right in tiles for pairs in _close_pairs(left, right, max_distance, masks))
         for pairs in _gathered(close):
             yield pa.record_batch([ends.view(np.int64) for ends in _stars(pairs)], names=["a", "b"])
 
-    return tile_pairs(nodes, max_distance, tile_rows).mapInArrow(compare, "a bigint, b bigint")
+    return tile_pairs(nodes, segments, max_distance, tile_rows).mapInArrow(compare, "a bigint, b bigint")
 
 
-def tile_pairs(nodes: DataFrame, max_distance: int, tile_rows: int) -> DataFrame:
-    """Every pair of tiles, as arrays ``left`` and ``right``, whose population counts are within the radius.
+def segment_count(fingerprints: int, radius: int, tile_rows: int) -> int:
+    """The number of segments with which a tile has the fewest partners. It changes no result.
 
-    Tiles are numbered by population count, so the partners of a tile are a range of numbers.
+    More segments give a profile more neighbours, but far fewer tiles each, so partners grow slowly with the data.
     """
-    ones = F.bit_count("node")
-    sizes = dict(nodes.groupBy(ones).count().collect())
-    starts = list(accumulate((math.ceil(sizes.get(count, 0) / tile_rows) for count in range(_BITS + 1)), initial=0))
 
-    def first_tile(count: Column) -> Column:
-        return F.get(F.lit(starts), F.least(count, F.lit(_BITS + 1)))
+    def partners(segments: int) -> float:
+        width, moves = _BITS // segments, range(segments + 1)
+        typical_share = (math.comb(2 * width, width) / 4**width) ** segments
+        neighbours = sum(2**moved * math.comb(segments, moved) * math.comb(radius, moved) for moved in moves)
+        return neighbours * max(1, fingerprints * typical_share / tile_rows)
 
-    tile = first_tile(ones) + F.pmod(F.xxhash64("node"), first_tile(ones + 1) - first_tile(ones))
-    tiles = store(nodes.groupBy(tile.alias("tile"), ones.alias("ones")).agg(F.collect_list("node").alias("nodes")))
-    partners = F.sequence("tile", first_tile(F.col("ones") + max_distance + 1) - 1)
-    lefts = tiles.select(F.col("nodes").alias("left"), F.explode(partners).alias("tile"))
-    return lefts.join(tiles.select("tile", F.col("nodes").alias("right")), "tile").select("left", "right")
+    return min((1, 2, 4, 8), key=partners)
 
 
-def _close_pairs(
-    left: np.ndarray, right: np.ndarray, radius: int, shift: int = 0, spent: int = 0
-) -> Iterator[np.ndarray]:
+def tile_pairs(nodes: DataFrame, segments: int, radius: int, tile_rows: int) -> DataFrame:
+    """Every pair of tiles, as arrays ``left`` and ``right``, whose profiles differ by at most ``radius`` in all."""
+    width, steps = _BITS // segments, [(0, radius)]
+    for _ in range(segments):
+        steps = [(step * _DIGIT + move, left - abs(move)) for step, left in steps for move in range(-left, left + 1)]
+    upwards = F.expr(f"array({', '.join(f'{step}L' for step in sorted({step for step, _ in steps if step >= 0}))})")
+
+    bits = (F.shiftrightunsigned(F.shiftleft("node", shift), _BITS - width) for shift in range(0, _BITS, width))
+    profile = sum(F.bit_count(part).cast("bigint") * _DIGIT**place for place, part in enumerate(bits))
+    profiled = nodes.withColumn("profile", profile)
+    sizes = profiled.groupBy("profile").agg(F.ceil(F.count("*") / tile_rows).alias("parts"))
+    tile = F.struct("profile", F.pmod(F.xxhash64("node"), F.coalesce("parts", F.lit(1))).alias("part")).alias("tile")
+    sized = salted_lookup(profiled, store(sizes.filter(F.col("parts") > 1)), ["profile"], "node")
+    tiles = store(sized.groupBy(tile).agg(F.collect_list("node").alias("nodes")))
+
+    pairs = (
+        tiles.select("tile", F.explode(upwards).alias("step"))
+        .join(tiles.select(F.col("tile").alias("partner")), F.expr("partner.profile = tile.profile + step"))
+        .filter(F.col("partner") >= F.col("tile"))
+    )
+    lefts = pairs.join(tiles.toDF("tile", "left"), "tile").repartition("partner")
+    return lefts.join(tiles.toDF("partner", "right"), "partner").select("left", "right")
+
+
+def _close_pairs(left: np.ndarray, right: np.ndarray, radius: int, masks: Sequence[int]) -> Iterator[np.ndarray]:
     """The pairs within ``radius``, as arrays of two rows.
 
-    Within each tile, the bytes below ``shift`` have equal population counts, and so has the rest.
-    Those bytes' counts differ between the tiles by ``spent`` in all.
+    Each tile has one population count under each of the ``masks``, which divide the bits and come widest first.
     """
-    if spent + abs((int(left[0]) >> shift).bit_count() - (int(right[0]) >> shift).bit_count()) > radius:
+    ours, theirs = int(left[0]), int(right[0])
+    if sum(abs((ours & mask).bit_count() - (theirs & mask).bit_count()) for mask in masks) > radius:
         return
-    if len(left) * len(right) > _PAIRS_AT_ONCE and shift < _BITS:
-        right_tiles = _split(right, shift)
-        for left_ones, left_tile in _split(left, shift):
-            for right_ones, right_tile in right_tiles:
-                yield from _close_pairs(left_tile, right_tile, radius, shift + 8, spent + abs(left_ones - right_ones))
+    widest, *others = masks
+    if len(left) * len(right) > _PAIRS_WORTH_SPLITTING and widest.bit_count() > 1:
+        half = widest & (widest >> widest.bit_count() // 2)
+        for tiles in product(_split(left, half), _split(right, half)):
+            yield from _close_pairs(*tiles, radius, [*others, half, widest ^ half])
         return
     step = max(1, _PAIRS_AT_ONCE // len(right))
     for start in range(0, len(left), step):
@@ -149,9 +173,9 @@ def _close_pairs(
             yield np.stack([left[start + hits // len(right)], right[hits % len(right)]])
 
 
-def _split(tile: np.ndarray, shift: int) -> list[tuple[int, np.ndarray]]:
-    ones = np.bitwise_count((tile >> np.uint64(shift)).astype(np.uint8))
-    return [(count, tile[ones == count]) for count in np.flatnonzero(np.bincount(ones)).tolist()]
+def _split(tile: np.ndarray, mask: int) -> list[np.ndarray]:
+    ones = np.bitwise_count(tile & np.uint64(mask))
+    return [tile[ones == count] for count in np.flatnonzero(np.bincount(ones)).tolist()]
 
 
 def _gathered(close: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
