@@ -25,8 +25,10 @@ _TEXTS_AT_ONCE = 1000
 # A word must tell the classes apart with at least this G statistic, which chance gives once in a thousand.
 _LEAST_EVIDENCE = 10.83
 _PENALTY = 1.0
-# How freely a word's own weight may depart from the one that all words share.
-_OWN_SHARE = 0.3
+# An earlier category's probability enters on the scale of a decisive word's log ratio, to bear no more penalty.
+_CHAIN_SCALE = 5.0
+# Texts that agree in this many of their lowest word hashes are taken for copies or near copies.
+_SKETCH_WORDS = 3
 
 
 class _Words(NamedTuple):
@@ -60,8 +62,8 @@ class Link(NamedTuple):
     intercept: np.ndarray
 
     def predict(self, words: _Words, earlier: np.ndarray) -> np.ndarray:
-        scores = words.matrix(self.vocabulary, self.ratios).beside(earlier).times(self.weights) + self.intercept
-        return np.exp(log_probabilities(scores)[:, 1])
+        features = words.matrix(self.vocabulary, self.ratios).beside(_CHAIN_SCALE * earlier)
+        return np.exp(log_probabilities(features.times(self.weights) + self.intercept)[:, 1])
 
 
 class Chain(NamedTuple):
@@ -99,8 +101,9 @@ def fit_chain(
 
     ``labels`` has ``doc_id`` and a 0/1 or boolean column for each of the ``categories``, in chain order.
     A null label leaves the row out of that category's fit, and of repeated labels a positive one wins.
-    Labels without a document, or without an id, are ignored. Copies of a text count once, so they cannot
-    leak across folds. A category without a positive example gets probability 0 everywhere.
+    Labels without a document, or without an id, are ignored. Near copies with equal labels count once, so a
+    much-copied text cannot pass its words off as telling. A category without a positive example gets
+    probability 0 everywhere.
     """
     marks = [f"label_{place}" for place in range(len(categories))]
     flags = [(F.col(category).cast("double") > 0).cast("double") for category in categories]
@@ -113,9 +116,9 @@ def fit_chain(
         .select("doc_id", F.arrow_udf(_word_hashes, "array<int>")("text").alias("words"), *marks)
         .groupBy("doc_id")
         .agg(F.max("words").alias("words"), *strongest)
-        .groupBy("words")
-        .agg(F.min("doc_id").alias("doc_id"), *strongest)
-        .withColumn("fold", F.pmod(F.xxhash64("doc_id"), F.lit(folds)))
+        .groupBy(F.xxhash64(F.slice("words", 1, _SKETCH_WORDS)).alias("sketch"), *marks)
+        .agg(F.min("doc_id").alias("doc_id"), F.min_by("words", "doc_id").alias("words"))
+        .withColumn("fold", F.pmod("sketch", F.lit(folds)))
         .toArrow()
         .sort_by("doc_id")
     )
@@ -179,10 +182,11 @@ def _fit_link(words: _Words, earlier: np.ndarray, truth: np.ndarray, chosen: np.
     if not positive.any():
         return Link(np.zeros(0, np.int32), np.zeros(0), np.zeros((earlier.shape[1], 1)), np.array([-np.inf]))
     vocabulary, ratios = _telling_words(words, positive, max_words)
-    own = words.matrix(vocabulary, _OWN_SHARE * ratios)
-    pooled = own.times(np.full((len(vocabulary), 1), 1 / _OWN_SHARE))
-    weights, intercept = fit_logistic(own.beside(np.hstack([earlier, pooled])), positive.astype(int), 2, _PENALTY)
-    weights[: len(vocabulary)] = _OWN_SHARE * weights[: len(vocabulary)] + weights[-1]
+    own = words.matrix(vocabulary, ratios)
+    pooled = own.times(np.ones((len(vocabulary), 1)))
+    features = own.beside(np.hstack([_CHAIN_SCALE * earlier, pooled]))
+    weights, intercept = fit_logistic(features, positive.astype(int), 2, _PENALTY)
+    weights[: len(vocabulary)] += weights[-1]
     return Link(vocabulary, ratios, weights[:-1], intercept)
 
 
