@@ -194,7 +194,9 @@ class _Builder:
             return tag, furniture
         names = _GENERATED_NAME.sub("", f"{values.get('class', '')} {values.get('id', '')}").split()
         names = [parts for name in names if (parts := [word.lower() for word in _NAME_WORD.findall(name)])]
-        words = {word for parts in names if parts[0] not in _DESCRIBING_WORDS for word in parts}
+        # A heading is named after its subject and highlighted code after its syntax, as in "related-work" or "comment".
+        telling = [] if tag in HEADINGS or self._open_tags["pre"] or self._open_tags["code"] else names
+        words = {word for parts in telling if parts[0] not in _DESCRIBING_WORDS for word in parts}
         in_content = self._open_tags["article"] or self._open_tags["main"] or words & _CONTENT_WORDS
         return ".".join([tag, *(names[0] if names else ())]), bool(
             furniture

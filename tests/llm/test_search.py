@@ -55,4 +55,4 @@ def test_doubles_are_searched_without_the_non_finite_ones(spark):
 
 def test_nothing_to_search_gives_no_rows(spark):
     one, none = table(spark, [(1, [1])]), table(spark, [])
-    assert [top_k(queries, vectors, 5).count() for queries, vectors in ((one, one), (none, one), (one, none))] == [0] * 3
+    assert [top_k(*tables, 5).count() for tables in ((one, one), (none, one), (one, none))] == [0] * 3

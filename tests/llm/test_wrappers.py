@@ -82,6 +82,7 @@ def test_copies_and_near_copies_keep_their_article():
         ("<p>a<span hidden>b</span><svg><text>c</text></svg><p style='display: none'>d<p>e<script>f", "a\n\ne"),
         ("<div>a<ul><li>b<li>c<ol><li>d</ol></ul>e<pre>f\n  g</pre></div>", "a\n\nb\n\nc\n\nd\n\ne\n\nf g"),
         ("<main><h1>a</h1><section><p>b</section><section><p>c c c</section></main>", "a\n\nb\n\nc c c"),
+        ('<h2 id="related-work">a</h2><pre>b <span class="comment"># c</span></pre>', "a\n\nb # c"),
         ("<div>" * 5000 + "deep <p>er", "deep\n\ner"),
         ("<p>&#" + "9" * 5000 + ";", "\N{REPLACEMENT CHARACTER}"),
     ],
