@@ -1,7 +1,7 @@
 WITH gaps AS (
     SELECT 'dim_property' AS table_name, stg_id,
-           unnest([if(raw.listing_date IS NULL, 'listing_date', NULL), 'is_active', 'dwh_insert_date', 'dwh_update_date'])
-               AS column_name
+           unnest([if(raw.listing_date IS NULL, 'listing_date', NULL), 'is_active',
+                   'dwh_insert_date', 'dwh_update_date']) AS column_name
     FROM $screened_listings
     WHERE reason IS NULL
     UNION ALL
