@@ -116,7 +116,7 @@ def alert_price_cuts(listings: DataFrame) -> StreamJob:
         )
 
     priced = filter_required(typed_listings(listings), not_null=["asking_price"], not_blank=["currency_code"])
-    offers = priced.select(*LAST_PRICES.keys, "stg_id", "load_date", F.col("asking_price").alias("new_price"))
+    offers = priced.select(*keys, "stg_id", "load_date", F.col("asking_price").alias("new_price"))
     return StreamJob(PRICE_CUTS.name, offers, load)
 
 
