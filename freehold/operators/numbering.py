@@ -5,13 +5,14 @@ sizes of the earlier ranges gives numbers that do not depend on how the input wa
 one count per range is collected. The result is durable and cheap to read many times.
 """
 
-from collections.abc import Callable, Sequence
+import math
+from collections.abc import Callable, Iterable, Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from freehold.operators.execution import materialize
+from freehold.operators.execution import materialize, shuffle_tasks, small_task_rows
 
 # monotonically_increasing_id() counts rows in this many low bits and keeps the partition above them.
 _ROW_BITS = 33
@@ -28,17 +29,47 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str, start: int = 1
 
 
 def number_accepted(
-    rows: DataFrame, screen: Callable[[DataFrame], DataFrame], order: Sequence[str], name: str, start: int = 1
+    rows: DataFrame,
+    screen: Callable[[DataFrame], DataFrame],
+    order: Sequence[str],
+    name: str,
+    start: int = 1,
+    bounds: Sequence[int] | None = None,
 ) -> DataFrame:
     """Apply ``screen``, which gives each row a ``reason`` or none, and number the rows without one from ``start``.
 
     Rejected rows stay, without a number. ``screen`` must work row by row. It runs after the shuffle
-    because choosing ranges evaluates their input twice, and the rules are the costly part.
+    because choosing ranges evaluates their input twice, and the rules are the costly part. Given the
+    ``range_bounds`` of the first column of ``order``, even the input is evaluated only once.
     """
-    screened = screen(rows.repartitionByRange(*order))
+    screened = screen(rows.repartitionByRange(*order) if bounds is None else _within_bounds(rows, order[0], bounds))
     return _number(screened.sortWithinPartitions(F.isnotnull("reason"), *order), F.isnull("reason"), name, start)
 
 
+def range_bounds(rows: DataFrame, name: str) -> list[int]:
+    """Values that cut a whole-number column into ranges of about equal rows, at most one for each task."""
+    spark = rows.sparkSession
+    tasks = shuffle_tasks(spark)
+    fractions = F.expr(f"array({', '.join(f'{step / tasks}D' for step in range(tasks))})")
+    count, quantiles = rows.agg(F.count(name), F.percentile_approx(name, fractions, 10 * tasks)).first()
+    ranges = min(tasks, math.ceil(count / max(small_task_rows(spark), 1)))
+    return sorted({quantiles[place * tasks // ranges] for place in range(1, ranges)})
+
+
+def _within_bounds(rows: DataFrame, name: str, bounds: Sequence[int]) -> DataFrame:
+    """Shuffle each row to its range, which a binary search finds."""
+    edges, found = _literal_array(bounds), F.col("_range")
+    rows = rows.withColumn("_range", F.lit(0))
+    for step in (1 << bit for bit in reversed(range(len(bounds).bit_length()))):
+        is_beyond = F.get(edges, found + step - 1) < F.col(name)
+        rows = rows.withColumn("_range", F.when(is_beyond, found + step).otherwise(found))
+    return rows.repartitionById(len(bounds) + 1, found).drop("_range")
+
+
+def _literal_array(numbers: Iterable[int]) -> Column:
+    return F.expr(f"array({', '.join(f'{number}L' for number in numbers)})")
+
+
 def _number(ranged: DataFrame, counted: Column, name: str, start: int) -> DataFrame:
     """Number the ``counted`` rows of sorted ranges in which they come first."""
     placed = materialize(ranged.withColumn(name, F.monotonically_increasing_id()))
@@ -46,6 +77,6 @@ def _number(ranged: DataFrame, counted: Column, name: str, start: int) -> DataFr
 
     sizes = dict(placed.filter(counted).groupBy(range_no).count().collect())
     range_sizes = (sizes.get(number, 0) for number in range(max(sizes, default=0)))
-    range_starts = F.expr(f"array({', '.join(f'{first}L' for first in accumulate(range_sizes, initial=start))})")
+    range_starts = _literal_array(accumulate(range_sizes, initial=start))
     number = F.get(range_starts, range_no) + F.col(name).bitwiseAND((1 << _ROW_BITS) - 1)
     return placed.withColumn(name, F.when(counted, number))

@@ -12,13 +12,13 @@ from freehold.functions.dates import CALENDAR, Calendar
 from freehold.operators.dedup import first_per_key
 from freehold.operators.execution import in_parallel
 from freehold.operators.frames import conform
-from freehold.operators.numbering import number_accepted, number_rows
+from freehold.operators.numbering import number_accepted, number_rows, range_bounds
 from freehold.operators.validation import accepted
 from freehold.schemas import DIM_AGENT, DIM_LOCATION, DIM_PROPERTY, FACT_SALES, STAR_TABLES, Table
 from freehold.sources.run_log import now
 from freehold.sources.tables import Staging
 from freehold.star import dimensions
-from freehold.star.fact import FactLookups, fact_rows, find_dimensions, screen_transactions
+from freehold.star.fact import FactLookups, fact_rows, find_dimensions, hot_references, screen_transactions
 from freehold.star.screening import rejects_as_delivered
 
 
@@ -112,8 +112,14 @@ class StarBuild:
     @cached_property
     def transactions(self) -> DataFrame:
         """Screened transactions; the accepted ones have a ``fact_id``."""
-        found = find_dimensions(self.staging.transactions, self.lookups)
-        return self._keyed(FACT_SALES, found, partial(screen_transactions, calendar=self.calendar), ["stg_id"])
+        staged, screen = self.staging.transactions, partial(screen_transactions, calendar=self.calendar)
+        lookups, hot, bounds = in_parallel(
+            self.spark,
+            lambda: self.lookups,
+            lambda: hot_references(staged),
+            lambda: range_bounds(staged, "stg_id") if FACT_SALES in self.dense else None,
+        )
+        return self._keyed(FACT_SALES, find_dimensions(staged, lookups, hot), screen, ["stg_id"], bounds)
 
     @cached_property
     def facts(self) -> DataFrame:
@@ -125,10 +131,15 @@ class StarBuild:
         return dimension.select(*(name for name in dimension.columns if name in (*needed, *self.carry)))
 
     def _keyed(
-        self, table: Table, rows: DataFrame, screen: Callable[[DataFrame], DataFrame], order: Sequence[str]
+        self,
+        table: Table,
+        rows: DataFrame,
+        screen: Callable[[DataFrame], DataFrame],
+        order: Sequence[str],
+        bounds: Sequence[int] | None = None,
     ) -> DataFrame:
         if table in self.dense:
-            return number_accepted(rows, screen, order, table.key)
+            return number_accepted(rows, screen, order, table.key, bounds=bounds)
         return _keyed_by_arrival(screen(rows), table)
 
 

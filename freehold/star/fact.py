@@ -13,7 +13,7 @@ from freehold.functions.dates import Calendar, date_key
 from freehold.functions.measures import days_on_market, price_per_area
 from freehold.functions.parsing import as_id
 from freehold.operators.execution import in_parallel, store
-from freehold.operators.joins import find_hot_keys_each, lookup, narrowed
+from freehold.operators.joins import HotKeys, find_hot_keys_each, lookup, narrowed
 from freehold.operators.validation import accepted
 from freehold.star.records import TRANSACTION_READERS
 from freehold.star.screening import judged, packed
@@ -42,12 +42,19 @@ class FactLookups(NamedTuple):
         return self._replace(properties=narrowed(self.properties, named, ["property_id"]))
 
 
-def find_dimensions(transactions: DataFrame, lookups: FactLookups) -> DataFrame:
+def hot_references(transactions: DataFrame) -> list[HotKeys]:
+    """The properties, and the agents, that too many of the staged transactions name for one task."""
+    names = ("property_id", "agent_id")
+    ids = transactions.select("stg_id", *(as_id(name).alias(name) for name in names))
+    return find_hot_keys_each(ids, [[name] for name in names], "stg_id")
+
+
+def find_dimensions(transactions: DataFrame, lookups: FactLookups, hot: list[HotKeys] | None = None) -> DataFrame:
     """Every staged transaction with what its natural keys find. Its other fields stay raw, to keep the joins narrow."""
     keyed = packed(transactions, TRANSACTIONS).withColumns(
         {name: TRANSACTION_READERS[name](f"raw.{name}") for name in _NATURAL_KEYS}
     )
-    hot_properties, hot_agents = find_hot_keys_each(keyed, [["property_id"], ["agent_id"]], "stg_id")
+    hot_properties, hot_agents = hot or hot_references(transactions)
     with_property = lookup(keyed, lookups.properties, ["property_id"], hot=hot_properties)
     with_agent = lookup(with_property, lookups.agents, ["agent_id"], hot=hot_agents)
     return lookup(with_agent, lookups.locations, ["city", "country_code"])

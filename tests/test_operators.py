@@ -26,7 +26,7 @@ from freehold.operators.execution import (
 from freehold.operators.frames import conform
 from freehold.operators.graphs import connected_components, page_rank
 from freehold.operators.joins import find_hot_keys, lookup, salted_join
-from freehold.operators.numbering import number_accepted, number_rows
+from freehold.operators.numbering import number_accepted, number_rows, range_bounds
 from freehold.operators.ordered import asof_join, ordered_groups
 from freehold.operators.quantiles import exact_quantiles
 from freehold.operators.series import fill_months
@@ -131,6 +131,16 @@ def test_a_salted_lookup_spreads_a_hot_key_without_adaptive_execution(spark, as_
     assert max(values(salted.groupBy(F.spark_partition_id()).count(), "count")) < 30_000 / 4
 
 
+def test_given_bounds_number_rows_in_even_ranges(spark, configure):
+    configure(SMALL_TASK_SETTING, 150)
+    rows = spark.range(1000).select((F.col("id") * F.col("id") - 500).alias("position"))
+    bounds = range_bounds(rows, "position")
+    numbered = number_accepted(rows, lambda ranged: ranged.selectExpr("*", "NULL reason"), ["position"], "n", 5, bounds)
+    assert values(numbered, "n", by="position") == list(range(5, 1005))
+    sizes = values(numbered.groupBy(F.spark_partition_id()).count(), "count")
+    assert len(sizes) == 7 and max(sizes) < 300
+
+
 def test_a_salted_join_spreads_keys_that_are_hot_on_either_side(spark, as_if_large, configure):
     configure("spark.sql.adaptive.enabled", False)
     configure(SMALL_TASK_SETTING, 2000)

@@ -203,7 +203,7 @@ def test_each_view_is_wholly_old_or_wholly_new_after_every_catalog_statement(spa
     run, states = spark.sql, [folders_read()]
     monkeypatch.setattr(spark, "sql", observed)
     star_load.load_star(staging(spark, [listing(property_id="0", city="Abbot"), listing()]), warehouse, RUN_TIME)
-    for history in zip(*states, strict=True):
+    for history in zip(*states, folders_read(), strict=True):
         assert set(history) == {history[0], history[-1]} and history[0] and history[0].isdisjoint(history[-1])
     assert values(views.read_view(warehouse, SALES_BY_LOCATION), "city") == ["Eastwick"]
 
