@@ -92,7 +92,7 @@ def _merge_dimensions(listings: DataFrame, agents: DataFrame, release: Release,
         release.append(rejects, rejects_as_delivered(screened))
         changes = materialize(dimension.net_changes(accepted(screened), "arrival", F.lit(run_time)))
         natural_key = [dimension.natural_key]
-        touched = first_per_key(narrowed(members, changes, natural_key), natural_key, [table.key])
+        touched = first_per_key(materialize(narrowed(members, changes, natural_key)), natural_key, [table.key])
         release.append(table, dimension.merge(touched, changes, dimension.next_key(members)))
 
     properties = dimensions.screen_listings(dimensions.identify_listings(listings))
@@ -151,7 +151,7 @@ def _append_facts(
     agents = release.read(DIM_AGENT).groupBy("agent_id").agg(F.min("agent_key").alias("agent_key"))
     places = release.read(DIM_LOCATION).select("city", "country_code", "location_key")
     named = FactLookups(properties, agents, places).for_batch(transactions)
-    best = first_per_key(named.properties, ["property_id"], [F.asc_nulls_last("property_key")])
+    best = first_per_key(materialize(named.properties), ["property_id"], [F.asc_nulls_last("property_key")])
     found = find_dimensions(transactions, named._replace(properties=best.withColumn("is_listed", F.lit(True))))
 
     screen, start = partial(screen_transactions, calendar=calendar), next_number(release.read(STORED_FACT), "fact_id")

@@ -166,12 +166,12 @@ def _pairs(listing_events: DataFrame, deal_events: DataFrame, before: int, after
     opens, closes = F.col("listed_at") - before, F.col("listed_at") + after
     listings = (
         listing_events.filter(~F.col("is_deal"))
-        .withColumnsRenamed({"stg_id": "listing_stg_id", "load_micros": "listed_at", "price": "asking_price"})
+        .selectExpr("property_id", "stg_id AS listing_stg_id", "load_micros AS listed_at", "price AS asking_price")
         .withColumn("slot", F.explode(F.sequence(slot(opens), slot(closes))))
     )
     deals = (
         deal_events.filter("is_deal")
-        .withColumnsRenamed({"stg_id": "deal_stg_id", "price": "deal_price"})
+        .selectExpr("property_id", "stg_id AS deal_stg_id", "load_micros", "price AS deal_price")
         .withColumn("slot", slot(F.col("load_micros")))
     )
     matched = salted_join(deals, listings, ["property_id", "slot"], "deal_stg_id", "listing_stg_id")
