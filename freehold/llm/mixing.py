@@ -81,10 +81,12 @@ def mix_sources(
     sized = salted_lookup(sizes, store(queues), ["source"], "doc_id")
     queued = sized.withColumn("epoch", F.explode(F.sequence(F.lit(1), "epochs")))
     shuffled = ["source", "epoch", F.xxhash64(*ROW_KEY, "epoch", F.lit(seed)), *ROW_KEY]
-    lined_up = running_total(queued, shuffled, words, "end").filter((F.col("size") > 0) & (F.col("target") > 0))
+    lined_up = running_total(queued, shuffled, words, "end")
 
-    finish = (F.col("end") - F.col("queue_end") + queue_words) / F.col("target")
-    timed = lined_up.select(*_KEY, "size", "rows", "epoch", finish.alias("finish"))
+    # A queue ends with the document that reaches its target, so no source misses that by more than one document.
+    served = F.col("end") - F.col("queue_end") + queue_words
+    due = lined_up.filter((F.col("size") > 0) & (served - words < F.col("target")))
+    timed = due.select(*_KEY, "size", "rows", "epoch", (served / F.col("target")).alias("finish"))
     merged = running_total(timed, ["finish", "source"], words, "position")
     return Mix(docs, sized, merged.filter(F.col("position") <= budget))
 

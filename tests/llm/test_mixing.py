@@ -54,7 +54,7 @@ def test_each_source_comes_near_its_target_within_the_budget(rows, mix):
         taken[row.source] += row.taken
         rounds = targets[row.source] / max(row.source_size, 1)
         assert row.taken in {int(rounds) * row.size, min(int(rounds) + 1, 3) * row.size}
-    assert all(abs(taken[source] - target) <= 60 for source, target in targets.items())
+    assert all(abs(taken[source] - target) <= 30 for source, target in targets.items())
     assert sizes.total() - 30 < taken.total() <= sizes.total()
 
 
