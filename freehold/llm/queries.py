@@ -67,8 +67,9 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's probabilities of being of low quality and of being toxic, and the verdict on the second."""
-    return score_toxicity(read(spark, data_dir, "documents"), labelled_chain(spark, data_dir), REJECTING)
+    """Whether each document is toxic, and its probabilities of that and of being of low quality."""
+    scored = score_toxicity(read(spark, data_dir, "documents"), labelled_chain(spark, data_dir), REJECTING)
+    return scored.select("doc_id", "toxic", "toxic_probability", "low_quality_probability")
 
 
 def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -33,7 +33,7 @@ COLUMNS = {
     queries.page_texts: "page_id:bigint,url:string,text:string,n_chars:bigint",
     queries.token_counts: "doc_id:bigint,n_bytes:bigint,n_tokens:bigint,over_limit:boolean",
     queries.source_mix: "doc_id:bigint,size:bigint,source_size:bigint,target:double,taken:bigint",
-    queries.toxicity_scores: "doc_id:bigint,low_quality_probability:double,toxic_probability:double,toxic:boolean",
+    queries.toxicity_scores: "doc_id:bigint,toxic:boolean,toxic_probability:double,low_quality_probability:double",
     queries.exact_duplicates: "doc_id:bigint,keep_id:bigint,group_size:bigint,kept:boolean,text_sha256:string",
 }
 
