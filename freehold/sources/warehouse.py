@@ -162,8 +162,9 @@ class Warehouse:
         return reader.parquet(*(f"{self.root}/{folder}" for folder in folders)).select(*table.columns)
 
     def _manifest(self, version: int) -> dict:
-        blank = {"tables": {}, "declared": {}, "applied": {}}
-        return blank | json.loads(self.files.read_text(_manifest_name(version))) if version else blank
+        if version == 0:
+            return {"tables": {}, "declared": {}, "applied": {}}
+        return json.loads(self.files.read_text(_manifest_name(version)))
 
 
 class _Change(NamedTuple):
