@@ -71,7 +71,9 @@ def settle(rows: DataFrame) -> DataFrame:
 
 
 def each(values: pa.Array | pa.ChunkedArray) -> Iterator:
-    """The values one at a time, so that a batch of long texts is not held twice."""
+    """The values one at a time, so that a batch of long texts is not held twice. Lists must hold plain numbers."""
+    if pa.types.is_list(values.type):
+        return (value.values.to_numpy().tolist() if value.is_valid else None for value in values)
     return (value.as_py() for value in values)
 
 

@@ -12,8 +12,8 @@ Hashes only route text. What is removed is decided on the words themselves.
 
 import math
 from collections.abc import Iterator
+from functools import partial
 from itertools import islice
-from typing import NamedTuple
 
 import ahocorasick
 import numpy as np
@@ -26,6 +26,9 @@ from freehold.llm.corpus import ROW_KEY, each, flat_map, row_key, settle, table_
 from freehold.operators.execution import store
 from freehold.operators.joins import salted_lookup
 
+# About how much text a shard is sent.
+SHARD_BYTES = 2 << 20
+
 # Anchors first seen in the same 2**8 words of a document share a home, so a copy travels in long excerpts.
 _HOME_BITS = 8
 _STRETCHES_AT_ONCE = 1 << 18
@@ -41,14 +44,7 @@ _SPANS = "doc_id bigint, text_hash bigint, start int, stop int"
 _RESULT = "doc_id bigint, n_words bigint, n_removed bigint, removed array<struct<start: int, stop: int>>, text binary"
 
 
-class Sharding(NamedTuple):
-    """A shard is sent about ``shard_bytes`` of text. An anchor seen over ``crowd`` times is spread by window."""
-
-    shard_bytes: int = 2 << 20
-    crowd: int = 2000
-
-
-def remove_repeated_passages(docs: DataFrame, window: int = 13, sharding: Sharding = Sharding()) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, window: int = 13, shard_bytes: int = SHARD_BYTES) -> DataFrame:
     """Remove each word that lies in ``window`` consecutive words which a document with a smaller id also has.
 
     Returns, for every row, ``doc_id``, ``n_words``, ``n_removed``, the ``removed`` spans of word numbers
@@ -59,20 +55,21 @@ def remove_repeated_passages(docs: DataFrame, window: int = 13, sharding: Shardi
     """
     texts = docs.select(*row_key(), utf8().alias("text"))
     spans = F.sort_array(F.collect_set(F.struct("start", "stop"))).alias("spans")
-    repeats = settle(repeated_spans(docs, window, sharding).groupBy(*ROW_KEY).agg(spans))
+    repeats = settle(repeated_spans(docs, window, shard_bytes).groupBy(*ROW_KEY).agg(spans))
     marked = texts.join(repeats, list(ROW_KEY), "left").select("doc_id", "text", "spans.start", "spans.stop")
     return flat_map(marked, _remove, _RESULT).withColumn("text", F.col("text").cast("string"))
 
 
-def repeated_spans(docs: DataFrame, window: int = 13, sharding: Sharding = Sharding()) -> DataFrame:
+def repeated_spans(docs: DataFrame, window: int = 13, shard_bytes: int = SHARD_BYTES) -> DataFrame:
     """The spans of words, which may overlap, that repeat a passage of a document with a smaller id."""
     texts = docs.select(*row_key(), utf8().alias("text")).filter(F.isnotnull("doc_id"))
-    routes = _routes(texts, window, sharding.crowd)
+    routes = _routes(texts, window)
     routed = texts.join(routes, "doc_id").select(*ROW_KEY, "text", "routes.start", "routes.windows", "routes.home")
     excerpts = settle(flat_map(routed, lambda *row: _excerpts(*row, window), _EXCERPTS))
+    excerpts = _spread(excerpts, window, shard_bytes)
 
     volume = F.coalesce(F.sum(F.length("text")), F.lit(0))
-    shards = max(1, math.ceil(excerpts.agg(volume).first()[0] / sharding.shard_bytes))
+    shards = max(1, math.ceil(excerpts.agg(volume).first()[0] / shard_bytes))
     excerpts = excerpts.withColumn("shard", F.pmod(F.xxhash64("home"), F.lit(shards))).drop("home")
     as_passages, as_spans = table_maker(_PASSAGES), table_maker(_SPANS)
     passages = (
@@ -83,7 +80,7 @@ def repeated_spans(docs: DataFrame, window: int = 13, sharding: Sharding = Shard
     )
 
     # A very common passage overloads its shard, which is then scanned in parts, each with its own automata.
-    loads = excerpts.groupBy("shard").agg(F.floor(volume / sharding.shard_bytes).alias("parts"))
+    loads = excerpts.groupBy("shard").agg(F.floor(volume / shard_bytes).alias("parts"))
     overloaded = store(loads.filter(F.col("parts") > 1))
     parts = F.coalesce("parts", F.lit(1))
     copied = passages.join(overloaded, "shard", "left").withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1)))
@@ -93,16 +90,17 @@ def repeated_spans(docs: DataFrame, window: int = 13, sharding: Sharding = Shard
     return meetings.applyInArrow(lambda patterns, stream: as_spans(_locate(patterns, stream)), _SPANS)
 
 
-def _routes(texts: DataFrame, window: int, crowd: int) -> DataFrame:
-    """For each document, its stretches of windows whose anchor occurs again, each with a home unless crowded."""
+def _routes(texts: DataFrame, window: int) -> DataFrame:
+    """For each document, its stretches of windows whose anchor occurs again, each with that anchor's home."""
 
     def anchor(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, count = [], 0
         for batch in batches:
             for document, text in zip(each(batch["doc_id"]), each(batch["text"]), strict=True):
                 if len(words := text.split()) >= window:
-                    held.append(_stretches(document, words, window))
-                    count += len(held[-1][0])
+                    anchors, starts, windows = _stretches(words, window, _half(window))
+                    held.append((np.full(len(starts), document, np.int64), anchors, starts, windows))
+                    count += len(starts)
                 if count >= _STRETCHES_AT_ONCE:
                     yield _stretch_batch(held)
                     held, count = [], 0
@@ -112,16 +110,19 @@ def _routes(texts: DataFrame, window: int, crowd: int) -> DataFrame:
     stretches = store(texts.select("doc_id", "text").mapInArrow(anchor, _STRETCHES))
     block = F.shiftleft("doc_id", 16).bitwiseXOR(F.shiftright("start", _HOME_BITS))
     seen = stretches.groupBy("anchor").agg(F.min(block).alias("home"), F.count("*").alias("times"))
-    home = F.when(F.col("times") <= crowd, F.col("home")).alias("home")
-    homes = settle(seen.filter(F.col("times") > 1).select("anchor", home))
+    homes = settle(seen.filter(F.col("times") > 1).select("anchor", "home"))
     routes = F.sort_array(F.collect_set(F.struct("start", "windows", "home"))).alias("routes")
     return settle(salted_lookup(stretches, homes, ["anchor"], "doc_id", "inner").groupBy("doc_id").agg(routes))
 
 
-def _stretches(document: int, words: list[bytes], window: int) -> tuple[np.ndarray, ...]:
-    """Each run of consecutive windows with one anchor."""
+def _half(window: int) -> int:
+    return (window + 1) // 2
+
+
+def _stretches(words: list[bytes], window: int, phrase_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The anchor, first window and number of windows of each run of windows with one anchor."""
     hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
-    phrase_words, windows = (window + 1) // 2, len(words) - window + 1
+    windows = len(words) - window + 1
     phrases = np.zeros(len(words) - phrase_words + 1, np.uint64)
     for skip in range(phrase_words):
         phrases = phrases * np.uint64(_FOLD) + hashes[skip : skip + len(phrases)]
@@ -130,7 +131,7 @@ def _stretches(document: int, words: list[bytes], window: int) -> tuple[np.ndarr
         anchors = np.minimum(anchors, phrases[skip : skip + windows])
     edges = np.flatnonzero(np.concatenate([[True], anchors[1:] != anchors[:-1], [True]])).astype(np.int32)
     starts = edges[:-1]
-    return np.full(len(starts), document, np.int64), anchors[starts].view(np.int64), starts, edges[1:] - starts
+    return anchors[starts].view(np.int64), starts, edges[1:] - starts
 
 
 def _stretch_batch(held: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
@@ -141,16 +142,12 @@ def _stretch_batch(held: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
 def _excerpts(
     document: int, text_hash: int, text: bytes, starts: list, counts: list, homes: list, window: int
 ) -> Iterator[tuple]:
-    """The words of each run of stretches with one home. A window of a crowded anchor is its own home."""
+    """The words of each run of stretches with one home."""
     words, runs = text.split(), []
     for start, count, home in zip(starts, counts, homes, strict=True):
         # The stretch may be that of a longer text with the same id.
         stop = min(start + count, len(words) - window + 1)
-        if home is None:
-            for first in range(start, stop):
-                phrase = b" ".join(words[first : first + window])
-                yield document, text_hash, xxhash.xxh3_64_intdigest(phrase) >> 1, first, phrase
-        elif runs and runs[-1][0] == home and runs[-1][2] == start:
+        if runs and runs[-1][0] == home and runs[-1][2] == start:
             runs[-1][2] = stop
         elif start < stop:
             runs.append([home, start, stop])
@@ -158,6 +155,30 @@ def _excerpts(
         yield document, text_hash, home, start, b" ".join(words[start : stop + window - 1])
 
 
+def _spread(excerpts: DataFrame, window: int, shard_bytes: int) -> DataFrame:
+    """Split each home that has more distinct text than a shard: by anchor, and if that is not enough, by window.
+
+    Copies do not count, since they are merged before they are confirmed. A very common passage does,
+    because the words around it differ from one document to the next.
+    """
+
+    def split(phrase_words: int, document: int, text_hash: int, start: int, text: bytes) -> Iterator[tuple]:
+        words = text.split()
+        for home, first, count in zip(*(column.tolist() for column in _stretches(words, window, phrase_words))):
+            yield document, text_hash, home, start + first, b" ".join(words[first : first + count + window - 1])
+
+    for phrase_words in (_half(window), window):
+        distinct = excerpts.select("home", F.xxhash64("text"), F.length("text").alias("size")).distinct()
+        crowded = store(distinct.groupBy("home").agg((F.sum("size") > shard_bytes).alias("crowded")).filter("crowded"))
+        if crowded.isEmpty():
+            break
+        marked = salted_lookup(excerpts, crowded, ["home"], "doc_id")
+        moving = marked.filter("crowded").select(*ROW_KEY, "start", "text")
+        moved = store(flat_map(moving, partial(split, phrase_words), _EXCERPTS))
+        excerpts = marked.filter(F.isnull("crowded")).drop("crowded").unionByName(moved)
+    return excerpts
+
+
 def _confirm(excerpts: pa.Table, window: int) -> Iterator[tuple]:
     """The passages of one shard that occur in several documents, each with the first of them.
 
