@@ -132,14 +132,26 @@ class Slot:
     @cached_property
     def mass(self) -> float:
         """The same with all slots below. A list of records, such as comments or teasers, weighs as one record."""
-        records = Counter(child.label for child in self.children if child.is_record)
-        shares = (child.mass / records[child.label] if child.is_record else child.mass for child in self.children)
-        total = self.own_mass + sum(shares)
-        return total * len(self.pages) / max(self.elements, 1) if self.is_record else total
+        one_record = [child.mass * len(child.pages) / child.elements for child in self.listed_records]
+        others = (child.mass for child in self.children if child not in self.listed_records)
+        return self.own_mass + sum(others) + sum(one_record) / max(len(one_record), 1)
 
     @cached_property
     def is_record(self) -> bool:
-        return bool(self.children) and (self.tag in ("li", "article") or (self.tag == "div" and self.label != "div"))
+        """Whether this is a box with several fields, such as an author and a text. A section's heading is none."""
+        fields = sum(bool(slot.texts) and slot.tag not in HEADINGS for slot in self.walk())
+        return fields > 1 and self.tag in ("div", "li", "article") and not self.has_headline
+
+    @cached_property
+    def listed_records(self) -> list[Slot]:
+        """The children that are records and come in numbers."""
+        records = [child for child in self.children if child.is_record]
+        labels = Counter(child.label for child in records)
+        return [child for child in records if labels[child.label] > 1 or child.elements > len(child.pages)]
+
+    @cached_property
+    def has_headline(self) -> bool:
+        return any(slot.tag == "h1" for slot in self.walk())
 
     @cached_property
     def appeal(self) -> float:
@@ -223,7 +235,7 @@ def _likeness(slot: Slot, node: Node) -> int:
 
 def _content(page: Filling) -> list[Block]:
     """The blocks of the page's content region in page order, after its headline if that stands before it."""
-    region = _region(page)
+    region = _without_replies(_region(page))
     body = max(region.walk(), key=lambda filling: filling.slot.chars - filling.slot.linked).slot.label
     blocks = sorted(_varying(region, body))
     if blocks and not any(filling.slot.tag == "h1" for filling in region.walk()):
@@ -244,14 +256,34 @@ def _region(filling: Filling) -> Filling:
         return filling
     best = max(boxes, key=lambda child: child.slot.appeal)
     prose = [child.slot.mass for child in filling.children if child.slot.tag in PROSE - HEADINGS]
-    has_equals = sum(child.slot.label == best.slot.label for child in boxes) > 1
-    has_headline = any(inner.slot.tag == "h1" for inner in best.walk())
-    is_part = has_equals and not has_headline and (not best.children or best.slot.label not in ("div", "td", "tr"))
+    is_part = any(_continues(best.slot, other.slot) for other in boxes if other is not best)
     if is_part or 3 * (filling.slot.own_mass + sum(prose)) > best.slot.appeal:
         return filling
     return _region(best)
 
 
+def _continues(best: Slot, other: Slot) -> bool:
+    """Whether two sibling boxes are parts of one text. Boxes without a name must also be filled alike."""
+    if other.label != best.label or best.has_headline or best.tag in ("td", "tr"):
+        return False
+    if best.label != "div" or not best.children:
+        return True
+    is_plain_prose = all(child.tag in PROSE and not child.constants for child in other.children)
+    return bool(other.children) and is_plain_prose and 3 * other.mass > best.mass
+
+
+def _without_replies(region: Filling) -> Filling:
+    """Beside a region's own paragraphs, a box of records holds comments or teasers."""
+    if not any(child.slot.tag == "p" and child.slot.mass for child in region.children):
+        return region
+
+    def holds_records(slot: Slot) -> bool:
+        return slot in region.slot.listed_records or any(inner.listed_records for inner in slot.walk())
+
+    kept = [child for child in region.children if child.slot.tag in PROSE or not holds_records(child.slot)]
+    return region._replace(children=kept)
+
+
 def _varying(filling: Filling, body_label: str) -> Iterator[Block]:
     slot = filling.slot
     if not slot.is_link_list:

@@ -23,6 +23,8 @@ LAYOUTS = {
         <div><h3>Elsewhere</h3><p>{noise}</p></div></div><div><p>{legal}</p></div>""",
     "obscure": """<div class="q">{menu}</div><div class="w"><h1>{title}</h1><div class="e">{body}
         <p>Sign up for our letter.</p></div><div class="r">{comments}</div></div><div class="t">{legal}</div>""",
+    "inline replies": """<div>{menu}</div><div><h1>{title}</h1>{body}<div>{comments}</div></div><p>{legal}</p>""",
+    "parts": """<div>{menu}</div><div><h1>{title}</h1><div>{first}</div><div>Read on</div><div>{rest}</div></div>""",
     "table": """<table><tr><td>{menu}<td><h1>{title}</h1>{body}<td>{noise}<tr><td>{legal}</table>""",
     "wrapped": """<form><div class="page-sidebar"><div>{menu}</div><div><h1>{title}</h1>{body}</div></div></form>""",
 }
@@ -38,6 +40,8 @@ def site(layout: str, count: int) -> list[tuple[str, str]]:
         source = LAYOUTS[layout].format(
             title=title,
             body="".join(f"<p>{text}" for text in paragraphs) + "</p>",
+            first="".join(f"<p>{text}" for text in paragraphs[: len(paragraphs) // 2]),
+            rest="".join(f"<p>{text}" for text in paragraphs[len(paragraphs) // 2 :]),
             menu="".join(f'<a href="/{word}">{word}</a> ' for word in prose(random, 8).split()),
             comments="".join(comment.format(prose(random, 50)) for _ in range(random.randint(0, 12))),
             optional=random.choice(["", f"<div>{prose(random, 12)}</div>"]),
