@@ -2,7 +2,7 @@
 
 import uuid
 from collections.abc import Callable, Iterable, Iterator
-from itertools import batched, chain
+from itertools import batched, chain, starmap
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -78,17 +78,25 @@ def each(values: pa.Array | pa.ChunkedArray) -> Iterator:
 
 
 def flat_map(rows: DataFrame, function: Callable[..., Iterable[tuple]], schema: str) -> DataFrame:
-    """The tuples that ``function`` makes from the values of each row, passed in Arrow batches both ways."""
-    return map_rows(rows, lambda values: chain.from_iterable(function(*row) for row in values), schema)
+    """The tuples that ``function`` makes from the values of each row, passed in Arrow batches both ways.
+
+    No result waits for the next input batch, whose bytes Spark bounds, so results may be as long as the texts.
+    """
+    fields = to_arrow_schema(StructType.fromDDL(schema))
+
+    def mapped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from _batches(chain.from_iterable(starmap(function, _tuples(batch))), fields)
+
+    return rows.mapInArrow(mapped, schema)
 
 
 def map_rows(rows: DataFrame, function: Callable[[Iterator[tuple]], Iterable[tuple]], schema: str) -> DataFrame:
-    """Like ``flat_map``, for a ``function`` that takes all rows of a task and so can set itself up once."""
+    """Like ``flat_map``, for a ``function`` that sets itself up once for all rows of a task and makes small tuples."""
     fields = to_arrow_schema(StructType.fromDDL(schema))
 
     def mapped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        values = (row for batch in batches for row in zip(*map(each, batch.columns), strict=True))
-        return _batches(function(values), fields)
+        return _batches(function(chain.from_iterable(map(_tuples, batches))), fields)
 
     return rows.mapInArrow(mapped, schema)
 
@@ -99,5 +107,9 @@ def table_maker(schema: str) -> Callable[[Iterable[tuple]], pa.Table]:
     return lambda rows: pa.Table.from_batches(_batches(rows, fields), fields)
 
 
+def _tuples(batch: pa.RecordBatch) -> Iterator[tuple]:
+    return zip(*map(each, batch.columns), strict=True)
+
+
 def _batches(rows: Iterable[tuple], fields: pa.Schema) -> Iterator[pa.RecordBatch]:
     return (pa.record_batch(list(zip(*some, strict=True)), schema=fields) for some in batched(rows, _ROWS_AT_ONCE))
