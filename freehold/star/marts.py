@@ -43,25 +43,27 @@ class Mart:
         words = re.findall(r"\w+", self.query)
         details = [name for name in LOCATION_DETAILS + PROPERTY_DETAILS + AGENT_ATTRIBUTES if name in words]
         star = StarBuild(staging, dense=shown_keys, carry=details)
-        days = {DIM_DATE.name: star.rows(DIM_DATE)} if DIM_DATE.name in words else {}
-        return star.spark.sql(self.query, dim_agent=star.lookups.agents, **days, **dict.fromkeys(_SALES, star.facts))
+        tables = dict.fromkeys(_SALES, star.facts) | {DIM_AGENT.name: star.lookups.agents}
+        if DIM_DATE.name in words:
+            tables[DIM_DATE.name] = star.rows(DIM_DATE)
+        return star.spark.sql(self.query, **tables)
 
 
 def mart_sources(table_names: Mapping[str, str], facts: DataFrame) -> dict[str, str]:
     """The SQL for each placeholder of the marts, over a stored star whose tables have the given names.
 
     Besides the tables themselves, ``located_sales`` are the facts with their location's details,
-    ``property_sales`` add their property's, and ``described_sales`` their agent's as well. Keys that
-    are hot among the ``facts`` are salted in the text itself, so any client's query of a view is balanced.
+    ``property_sales`` add their property's, and ``described_sales`` their agent's as well. Properties and
+    agents that are hot among the ``facts`` are salted in the text itself, so any client's query is balanced.
     """
     salts = slice_count(facts.sparkSession)
-    keys = [[dimension.key] for dimension in (DIM_LOCATION, DIM_PROPERTY, DIM_AGENT)]
+    keys = [[DIM_PROPERTY.key], [DIM_AGENT.key]]
     hot = {found.keys[0]: found.hashes for found in find_hot_keys_each(facts, keys, FACT_SALES.key)}
 
     def with_details(sales: str, dimension: Table, details: Sequence[str]) -> str:
         key, members = dimension.key, table_names[dimension.name]
         condition = f"sale.{key} = member.{key}"
-        if hot[key]:
+        if hot.get(key):
             is_hot = f"IN ({', '.join(map(str, sorted(hot[key])))})"
             members = f"(SELECT *, explode(sequence(0, if(hash({key}) {is_hot}, {salts - 1}, 0))) salt FROM {members})"
             condition += f" AND member.salt = if(hash(sale.{key}) {is_hot}, pmod(hash(fact_id), {salts}), 0)"
