@@ -33,10 +33,13 @@ def top_k(queries: DataFrame, vectors: DataFrame, k: int, shard_numbers: int = 1
     null id, a null vector or a null or non-finite component take no part. Repeated queries are answered
     once, while repeated vectors each count. An empty table gives no rows.
     """
+    if k < 1 or fan_in < 2:
+        raise ValueError("k must be at least 1, and fan_in at least 2.")
     whole = all(isinstance(rows.schema["embedding"].dataType.elementType, IntegralType) for rows in (queries, vectors))
     number = "bigint" if whole else "double"
-    shards, shard_count = _dealt(_usable(vectors, number), shard_numbers)
-    blocks, _ = _dealt(_usable(queries, number).distinct(), shard_numbers)
+    # Repeats of a vector's row tie, so no list has room for more than k of them.
+    shards, shard_count = _dealt(_usable(vectors, number), shard_numbers, repeats=k)
+    blocks, _ = _dealt(_usable(queries, number), shard_numbers, repeats=1)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -61,11 +64,20 @@ def _usable(rows: DataFrame, number: str) -> DataFrame:
     return usable.select(F.col("vec_id").cast("bigint"), F.col("embedding").cast(f"array<{number}>"))
 
 
-def _dealt(rows: DataFrame, part_numbers: int) -> tuple[DataFrame, int]:
-    """The ``rows``, in order of id, of each ``part`` of about ``part_numbers`` numbers; and the count of parts."""
-    count, width = rows.agg(F.count("*"), F.max(F.size("embedding"))).first()
-    parts = max(1, math.ceil(count * (1 + (width or 0)) / part_numbers))
+def _dealt(rows: DataFrame, part_numbers: int, repeats: int) -> tuple[DataFrame, int]:
+    """The ``rows``, in order of id, of each ``part`` of about ``part_numbers`` numbers; and the count of parts.
+
+    Identical rows share a part, so any beyond ``repeats`` are merged first. Counting hashes tells whether
+    there can be such rows, which spares most tables a second shuffle of their vectors.
+    """
     drawn = rows.withColumn("draw", F.xxhash64("vec_id", "embedding"))
+    draws = drawn.groupBy("draw").agg(F.count("*").alias("rows"), F.max(F.size("embedding")).alias("width"))
+    wanted = F.least("rows", F.lit(repeats))
+    count, most, width = (value or 0 for value in draws.agg(F.sum(wanted), F.max("rows"), F.max("width")).first())
+    if most > repeats:
+        merged = drawn.groupBy(*drawn.columns).agg(F.count("*").alias("rows"))
+        drawn = merged.withColumn("repeat", F.explode(F.sequence(F.lit(1), wanted)))
+    parts = max(1, math.ceil(count * (1 + width) / part_numbers))
     members = F.sort_array(F.collect_list(F.struct("vec_id", "draw", "embedding"))).alias("rows")
     return drawn.groupBy(F.pmod("draw", F.lit(parts)).alias("part")).agg(members), parts
 

@@ -4,7 +4,7 @@ from random import Random
 import pyarrow as pa
 import pytest
 
-from freehold.llm.search import top_k
+from freehold.llm.search import _dealt, top_k
 from tests.compare import assert_same_rows
 from tests.llm.corpora import with_clashes
 
@@ -40,6 +40,22 @@ def test_ties_and_odd_rows_are_ranked_as_by_brute_force(spark, shard_numbers):
     assert_same_rows(found, by_brute_force(queries, rows, 5))
 
 
+def test_a_row_repeated_through_a_third_of_the_table_fills_lists_but_no_shard(spark):
+    random = Random(2)
+    rows = [(key, random.choices(range(-9, 10), k=3)) for key in range(600)] + [(77, [20, 20, 20])] * 300
+    vectors, queries = table(spark, rows), rows[::40]
+    assert_same_rows(top_k(table(spark, queries), vectors, 5, shard_numbers=200), by_brute_force(queries, rows, 5))
+    shards, _ = _dealt(vectors.select("vec_id", "embedding"), 200, repeats=5)
+    assert max(len(shard.rows) for shard in shards.collect()) < 100
+
+
+@pytest.mark.parametrize("settings", [{"k": 0}, {"k": 5, "fan_in": 1}])
+def test_settings_that_could_give_no_answer_are_refused(spark, settings):
+    vectors = table(spark, [(1, [1])])
+    with pytest.raises(ValueError, match="at least"):
+        top_k(vectors, vectors, **settings)
+
+
 def test_whole_numbers_stay_exact_where_doubles_would_tie(spark):
     rows = [(1, [2**30, 1]), (2, [2**30, 2]), (3, [2**30, 3])]
     assert_same_rows(top_k(table(spark, rows), table(spark, rows), 5), by_brute_force(rows, rows, 5))
