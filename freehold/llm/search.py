@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 _SCORES_PER_TILE = 1 << 20
+_SCORES_PER_RUN = 64
 _LARGEST_SCORE = 2**63 - 1
 
 
@@ -92,7 +93,7 @@ def _search_shard(block: pa.StructArray, shard: pa.StructArray, part: int, k: in
     for start in range(0, len(block), step):
         tile = block[start : start + step]
         scores = _products(_matrix(tile, width), vectors, as_doubles, largest)
-        rows, columns = _select(scores, tile.field("vec_id").to_numpy()[:, None] != vec_ids, k)
+        rows, columns = _best_of_tile(scores, tile.field("vec_id").to_numpy(), vec_ids, k)
         hits = pa.StructArray.from_arrays([-scores[rows, columns], vec_ids[columns]], ["cost", "vec_id"])
         lists = pa.ListArray.from_arrays(np.searchsorted(rows, np.arange(len(tile) + 1)).astype(np.int32), hits)
         fields = [tile.field("vec_id"), tile.field("draw"), np.full(len(tile), part), lists]
@@ -117,6 +118,25 @@ def _products(queries: np.ndarray, vectors: np.ndarray, as_doubles: np.ndarray,
     return (queries.astype(object) @ vectors.astype(object).T).clip(-_LARGEST_SCORE, _LARGEST_SCORE).astype(np.int64)
 
 
+def _best_of_tile(scores: np.ndarray, query_ids: np.ndarray, vec_ids: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
+    """The rows and columns of each query's best scores. Those with its own id, among sorted ``vec_ids``, are erased.
+
+    The ``k`` best scores of a row lie in the ``k`` runs of columns with the highest peaks, ties to the
+    earlier run. So one pass finds the peaks, and only those runs are ranked.
+    """
+    own_starts, own_stops = (np.searchsorted(vec_ids, query_ids, side) for side in ("left", "right"))
+    for row in np.flatnonzero(own_starts < own_stops):
+        scores[row, own_starts[row] : own_stops[row]] = -np.inf if scores.dtype.kind == "f" else -_LARGEST_SCORE - 1
+    run_starts = np.arange(0, len(vec_ids), _SCORES_PER_RUN)
+    peaks = np.maximum.reduceat(scores, run_starts, axis=1)
+    runs = np.sort(_select(peaks, np.ones(peaks.shape, bool), k)[1].reshape(len(scores), -1), axis=1)
+    columns = (run_starts[runs, None] + np.arange(_SCORES_PER_RUN)).reshape(len(scores), -1)
+    within = np.minimum(columns, len(vec_ids) - 1)
+    allowed = (columns == within) & (vec_ids[within] != query_ids[:, None])
+    rows, places = _select(np.take_along_axis(scores, within, axis=1), allowed, k)
+    return rows, columns[rows, places]
+
+
 def _select(scores: np.ndarray, allowed: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     """The rows and columns of the ``k`` best allowed scores of each row, best first, ties to the earlier column."""
     scores = np.where(allowed, scores, scores.min())

@@ -1,10 +1,11 @@
 import math
 from random import Random
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
-from freehold.llm.search import _dealt, top_k
+from freehold.llm.search import _best_of_tile, _dealt, top_k
 from tests.compare import assert_same_rows
 from tests.llm.corpora import with_clashes
 
@@ -56,6 +57,21 @@ def test_settings_that_could_give_no_answer_are_refused(spark, settings):
         top_k(vectors, vectors, **settings)
 
 
+@pytest.mark.parametrize("levels", [[0], [1 - 2**63, 0, 2**63 - 1], list(range(-500, 500)), [-1.5, 0.0, 2.5]])
+def test_ranking_only_the_highest_runs_equals_sorting_whole_rows(levels):
+    random = np.random.default_rng(3)
+    for _ in range(150):
+        width, ids, k = (random.choice(options) for options in ([1, 63, 64, 65, 700], [1, 3, 1000], [1, 5, 80]))
+        vec_ids, query_ids = np.sort(random.integers(ids, size=width)), random.integers(ids, size=4)
+        scores = random.choice(levels, (4, width))
+        expected = [
+            (row, column)
+            for row, own in enumerate(query_ids)
+            for column in sorted(np.flatnonzero(vec_ids != own), key=lambda column: -scores[row, column])[:k]
+        ]
+        assert list(zip(*_best_of_tile(scores, query_ids, vec_ids, k))) == expected
+
+
 def test_whole_numbers_stay_exact_where_doubles_would_tie(spark):
     rows = [(1, [2**30, 1]), (2, [2**30, 2]), (3, [2**30, 3])]
     assert_same_rows(top_k(table(spark, rows), table(spark, rows), 5), by_brute_force(rows, rows, 5))
