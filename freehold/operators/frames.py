@@ -4,12 +4,17 @@ from collections.abc import Iterable, Mapping
 from datetime import datetime
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from freehold.schemas import AUDIT_COLUMNS, Table
 
 
+def quoted(name: str) -> str:
+    """The name as a SQL identifier."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name. A column that a frame lacks is null there."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
@@ -46,12 +51,13 @@ def conform(
     available = set(rows.columns)
     defaults = {**dict.fromkeys(AUDIT_COLUMNS, run_time), **table.defaults}
     sources = {name: name for name in table.columns if name in available} | dict(mapping or {})
+    filled = [name for name in table.columns if defaults.get(name) is not None and not (keep_nulls and name in sources)]
+    if filled:
+        rows = rows.withColumns({f"_default_{name}": F.lit(defaults[name]) for name in filled})
 
-    def value(name: str) -> Column:
-        if name not in sources:
-            return F.lit(defaults.get(name))
-        if keep_nulls or name not in defaults:
-            return F.col(sources[name])
-        return F.coalesce(sources[name], F.lit(defaults[name]))
+    def value(name: str) -> str:
+        source = quoted(sources[name]) if name in sources else "NULL"
+        return f"coalesce({source}, {quoted(f'_default_{name}')})" if name in filled else source
 
-    return rows.select(*(value(name).cast(kind).alias(name) for name, kind in table.columns.items()))
+    # As text, a column takes one call into the JVM instead of some twenty.
+    return rows.selectExpr(*(f"cast({value(name)} AS {kind}) {quoted(name)}" for name, kind in table.columns.items()))

@@ -18,7 +18,7 @@ import threading
 import uuid
 from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import contextmanager
-from functools import partial
+from functools import lru_cache, partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from freehold.operators.dedup import first_per_key
 from freehold.operators.execution import in_parallel, scratch_folder
-from freehold.operators.frames import conform, empty, union_all
+from freehold.operators.frames import conform, empty, quoted, union_all
 from freehold.schemas import Table
 from freehold.sources.files import Folder
 
@@ -54,6 +54,8 @@ class Warehouse:
         self.root = self.files.path
         self._publishing = threading.Lock()
         self._last_seen = self.files.count(_RELEASES)
+        # A published manifest never changes, so the latest is fetched only once.
+        self._read_manifest = lru_cache(maxsize=1)(self.files.read_text)
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:
@@ -159,12 +161,12 @@ class Warehouse:
     def _files(self, table: Table, folders: Sequence[str]) -> DataFrame:
         # Without the option, Spark refuses to read several folders that each have partitions of their own.
         reader = self.spark.read.schema(table.ddl).option("ignoreInvalidPartitionPaths", True)
-        return reader.parquet(*(f"{self.root}/{folder}" for folder in folders)).select(*table.columns)
+        return reader.parquet(*(f"{self.root}/{folder}" for folder in folders)).selectExpr(*map(quoted, table.columns))
 
     def _manifest(self, version: int) -> dict:
         if version == 0:
             return {"tables": {}, "declared": {}, "applied": {}}
-        return json.loads(self.files.read_text(_manifest_name(version)))
+        return json.loads(self._read_manifest(_manifest_name(version)))
 
 
 class _Change(NamedTuple):

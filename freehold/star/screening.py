@@ -6,13 +6,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from freehold.feeds import Feed
+from freehold.operators.frames import quoted
 from freehold.operators.validation import first_unmet, rejected
 from freehold.schemas import LINEAGE
 
 
 def packed(staged: DataFrame, feed: Feed) -> DataFrame:
     """The rows with their fields moved into ``raw``, which frees those names for typed values."""
-    return staged.withColumn("raw", F.struct(*feed.fields)).drop(*feed.fields)
+    others = (quoted(name) for name in staged.columns if name not in (*feed.fields, "raw"))
+    return staged.selectExpr(*others, f"struct({', '.join(map(quoted, feed.fields))}) AS raw")
 
 
 def judged(rows: DataFrame, requirements: Mapping[str, Column]) -> DataFrame:
