@@ -1,8 +1,7 @@
 """Removing passages that repeat across documents, with sharded Aho-Corasick automata.
 
-1. Every window of words is filed under its anchor: the lowest hash among its shorter phrases
-   (Schleimer, Wilkerson and Aiken, 2003). Equal windows have equal anchors, so a window whose anchor
-   occurs once cannot recur, and all occurrences of any other belong to the same shard.
+1. Anchors (see ``anchors``) tell which windows of words may recur, and bring all occurrences of such
+   a window to the same shard.
 2. Each shard confirms word for word which of its windows recur, and chains them into passages.
 3. A shard's passages are compiled into automata. All documents stream past the shards, each stretch
    to the only one that can match it, and the automata locate every occurrence.
@@ -12,33 +11,29 @@ Hashes only route text. What is removed is decided on the words themselves.
 
 import math
 from collections.abc import Iterator
-from functools import partial
-from itertools import islice
+from itertools import pairwise
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
-import xxhash
+import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from freehold.llm.corpus import ROW_KEY, each, flat_map, row_key, settle, table_maker, utf8
+from freehold.llm.anchors import piece_count, recurring_excerpts
+from freehold.llm.corpus import ROW_KEY, flat_map, row_key, settle, table_maker, utf8
 from freehold.operators.execution import store
 from freehold.operators.joins import salted_lookup
 
 # About how much text a shard is sent.
 SHARD_BYTES = 2 << 20
 
-# Anchors first seen in the same 2**8 words of a document share a home, so a copy travels in long excerpts.
-_HOME_BITS = 8
-_STRETCHES_AT_ONCE = 1 << 18
-# An automaton takes some 70 bytes of memory for each byte of its passages.
-_AUTOMATON_BYTES = 1 << 20
-# The 64-bit FNV prime, which folds the hashes of a phrase's words into one.
-_FOLD = 0x100000001B3
+# Anchoring a text takes less memory than confirming it, so it is done in larger pieces.
+_SHARDS_PER_BUNDLE = 3
+# An automaton takes some 70 bytes of memory for each letter of its passages.
+_AUTOMATON_LETTERS = 1 << 20
 
-_STRETCHES = "doc_id bigint, anchor bigint, start int, windows int"
-_EXCERPTS = "doc_id bigint, text_hash bigint, home bigint, start int, text binary"
 _PASSAGES = "shard bigint, first_id bigint, passage binary"
 _SPANS = "doc_id bigint, text_hash bigint, start int, stop int"
 _RESULT = "doc_id bigint, n_words bigint, n_removed bigint, removed array<struct<start: int, stop: int>>, text binary"
@@ -62,14 +57,11 @@ def remove_repeated_passages(docs: DataFrame, window: int = 13, shard_bytes: int
 
 def repeated_spans(docs: DataFrame, window: int = 13, shard_bytes: int = SHARD_BYTES) -> DataFrame:
     """The spans of words, which may overlap, that repeat a passage of a document with a smaller id."""
-    texts = docs.select(*row_key(), utf8().alias("text")).filter(F.isnotnull("doc_id"))
-    routes = _routes(texts, window)
-    routed = texts.join(routes, "doc_id").select(*ROW_KEY, "text", "routes.start", "routes.windows", "routes.home")
-    excerpts = settle(flat_map(routed, lambda *row: _excerpts(*row, window), _EXCERPTS))
+    texts = docs.select(*row_key(), F.lit(0).alias("start"), utf8().alias("text")).filter(F.isnotnull("doc_id"))
+    excerpts = recurring_excerpts(texts, window, (window + 1) // 2, _SHARDS_PER_BUNDLE * shard_bytes)
     excerpts = _spread(excerpts, window, shard_bytes)
 
-    volume = F.coalesce(F.sum(F.length("text")), F.lit(0))
-    shards = max(1, math.ceil(excerpts.agg(volume).first()[0] / shard_bytes))
+    shards = piece_count(excerpts, shard_bytes)
     excerpts = excerpts.withColumn("shard", F.pmod(F.xxhash64("home"), F.lit(shards))).drop("home")
     as_passages, as_spans = table_maker(_PASSAGES), table_maker(_SPANS)
     passages = (
@@ -80,7 +72,7 @@ def repeated_spans(docs: DataFrame, window: int = 13, shard_bytes: int = SHARD_B
     )
 
     # A very common passage overloads its shard, which is then scanned in parts, each with its own automata.
-    loads = excerpts.groupBy("shard").agg(F.floor(volume / shard_bytes).alias("parts"))
+    loads = excerpts.groupBy("shard").agg(F.floor(F.sum(F.length("text")) / shard_bytes).alias("parts"))
     overloaded = store(loads.filter(F.col("parts") > 1))
     parts = F.coalesce("parts", F.lit(1))
     copied = passages.join(overloaded, "shard", "left").withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1)))
@@ -90,93 +82,32 @@ def repeated_spans(docs: DataFrame, window: int = 13, shard_bytes: int = SHARD_B
     return meetings.applyInArrow(lambda patterns, stream: as_spans(_locate(patterns, stream)), _SPANS)
 
 
-def _routes(texts: DataFrame, window: int) -> DataFrame:
-    """For each document, its stretches of windows whose anchor occurs again, each with that anchor's home."""
-
-    def anchor(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, count = [], 0
-        for batch in batches:
-            for document, text in zip(each(batch["doc_id"]), each(batch["text"]), strict=True):
-                if len(words := text.split()) >= window:
-                    anchors, starts, windows = _stretches(words, window, _half(window))
-                    held.append((np.full(len(starts), document, np.int64), anchors, starts, windows))
-                    count += len(starts)
-                if count >= _STRETCHES_AT_ONCE:
-                    yield _stretch_batch(held)
-                    held, count = [], 0
-        if held:
-            yield _stretch_batch(held)
-
-    stretches = store(texts.select("doc_id", "text").mapInArrow(anchor, _STRETCHES))
-    block = F.shiftleft("doc_id", 16).bitwiseXOR(F.shiftright("start", _HOME_BITS))
-    seen = stretches.groupBy("anchor").agg(F.min(block).alias("home"), F.count("*").alias("times"))
-    homes = settle(seen.filter(F.col("times") > 1).select("anchor", "home"))
-    routes = F.sort_array(F.collect_set(F.struct("start", "windows", "home"))).alias("routes")
-    return settle(salted_lookup(stretches, homes, ["anchor"], "doc_id", "inner").groupBy("doc_id").agg(routes))
-
-
-def _half(window: int) -> int:
-    return (window + 1) // 2
-
-
-def _stretches(words: list[bytes], window: int, phrase_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The anchor, first window and number of windows of each run of windows with one anchor."""
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
-    windows = len(words) - window + 1
-    phrases = np.zeros(len(words) - phrase_words + 1, np.uint64)
-    for skip in range(phrase_words):
-        phrases = phrases * np.uint64(_FOLD) + hashes[skip : skip + len(phrases)]
-    anchors = phrases[:windows]
-    for skip in range(1, window - phrase_words + 1):
-        anchors = np.minimum(anchors, phrases[skip : skip + windows])
-    edges = np.flatnonzero(np.concatenate([[True], anchors[1:] != anchors[:-1], [True]])).astype(np.int32)
-    starts = edges[:-1]
-    return anchors[starts].view(np.int64), starts, edges[1:] - starts
-
-
-def _stretch_batch(held: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
-    columns = [np.concatenate(column) for column in zip(*held, strict=True)]
-    return pa.record_batch(columns, names=["doc_id", "anchor", "start", "windows"])
-
-
-def _excerpts(
-    document: int, text_hash: int, text: bytes, starts: list, counts: list, homes: list, window: int
-) -> Iterator[tuple]:
-    """The words of each run of stretches with one home."""
-    words, runs = text.split(), []
-    for start, count, home in zip(starts, counts, homes, strict=True):
-        # The stretch may be that of a longer text with the same id.
-        stop = min(start + count, len(words) - window + 1)
-        if runs and runs[-1][0] == home and runs[-1][2] == start:
-            runs[-1][2] = stop
-        elif start < stop:
-            runs.append([home, start, stop])
-    for home, start, stop in runs:
-        yield document, text_hash, home, start, b" ".join(words[start : stop + window - 1])
-
-
 def _spread(excerpts: DataFrame, window: int, shard_bytes: int) -> DataFrame:
-    """Split each home that has more distinct text than a shard: by anchor, and if that is not enough, by window.
+    """Anchor the excerpts of each home that has more distinct text than a shard again, by whole windows.
 
-    Copies do not count, since they are merged before they are confirmed. A very common passage does,
-    because the words around it differ from one document to the next.
+    Copies do not count, since they are merged before they are confirmed. Near copies and very common
+    passages do, because the words in and around them differ from one document to the next. Whole
+    windows leave those words behind, and what the documents have in common stays in one piece.
     """
+    distinct = excerpts.select("home", F.xxhash64("text"), F.length("text").alias("size")).distinct()
+    crowded = store(distinct.groupBy("home").agg((F.sum("size") > shard_bytes).alias("crowded")).filter("crowded"))
+    if crowded.isEmpty():
+        return excerpts
+    marked = salted_lookup(excerpts, crowded, ["home"], "doc_id")
+    moved = recurring_excerpts(marked.filter("crowded"), window, window, _SHARDS_PER_BUNDLE * shard_bytes)
+    return marked.filter(F.isnull("crowded")).drop("crowded").unionByName(moved)
+
+
+def _numbered_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """The words of space-joined texts, equal ones under one number, and the offsets of the texts among them."""
+    words = pc.split_pattern(texts, " ")
+    return words.flatten().dictionary_encode(), words.offsets.to_numpy().astype(np.int64)
 
-    def split(phrase_words: int, document: int, text_hash: int, start: int, text: bytes) -> Iterator[tuple]:
-        words = text.split()
-        for home, first, count in zip(*(column.tolist() for column in _stretches(words, window, phrase_words))):
-            yield document, text_hash, home, start + first, b" ".join(words[first : first + count + window - 1])
 
-    for phrase_words in (_half(window), window):
-        distinct = excerpts.select("home", F.xxhash64("text"), F.length("text").alias("size")).distinct()
-        crowded = store(distinct.groupBy("home").agg((F.sum("size") > shard_bytes).alias("crowded")).filter("crowded"))
-        if crowded.isEmpty():
-            break
-        marked = salted_lookup(excerpts, crowded, ["home"], "doc_id")
-        moving = marked.filter("crowded").select(*ROW_KEY, "start", "text")
-        moved = store(flat_map(moving, partial(split, phrase_words), _EXCERPTS))
-        excerpts = marked.filter(F.isnull("crowded")).drop("crowded").unionByName(moved)
-    return excerpts
+def _numbered_rows(rows: np.ndarray) -> np.ndarray:
+    """Numbers from 0 that are equal exactly where the rows of the matrix are."""
+    packed = pa.Array.from_buffers(pa.binary(rows[0].nbytes), len(rows), [None, pa.py_buffer(rows.ravel())])
+    return packed.dictionary_encode().indices.to_numpy().astype(np.int64)
 
 
 def _confirm(excerpts: pa.Table, window: int) -> Iterator[tuple]:
@@ -185,15 +116,15 @@ def _confirm(excerpts: pa.Table, window: int) -> Iterator[tuple]:
     A passage is a longest chain of windows that only ever occur together, so wherever one of its windows
     occurs, all of it does.
     """
-    texts, numbers = [text.split() for text in each(excerpts["text"])], {}
-    phrases = (phrase for words in texts for phrase in zip(*(islice(words, skip, None) for skip in range(window))))
-    windows = np.array([numbers.setdefault(phrase, len(numbers)) for phrase in phrases])
-    sizes = np.array([len(words) - window + 1 for words in texts])
-    owner, offsets = np.repeat(np.arange(len(texts)), sizes), sizes.cumsum() - sizes
+    words, firsts = _numbered_words(excerpts["text"].combine_chunks())
+    sizes = np.diff(firsts) - window + 1
+    owner, offsets = np.repeat(np.arange(len(sizes)), sizes), sizes.cumsum() - sizes
+    first_words = np.arange(len(owner)) + owner * (window - 1)
+    windows = _numbered_rows(sliding_window_view(words.indices.to_numpy(), window)[first_words])
 
     def extreme(pick: np.ufunc, values: np.ndarray) -> np.ndarray:
         """For each occurrence, the least or greatest of ``values`` over all occurrences of its window."""
-        found = np.empty(len(numbers), np.int64)
+        found = np.empty(len(windows), np.int64)
         found[windows] = values
         pick.at(found, windows, values)
         return found[windows]
@@ -207,42 +138,49 @@ def _confirm(excerpts: pa.Table, window: int) -> Iterator[tuple]:
     first_ids = extreme(np.minimum, excerpts["first_id"].to_numpy()[owner])
     recurs = first_ids < extreme(np.maximum, excerpts["last_id"].to_numpy()[owner])
     chains, shard = np.unique(windows[starts], return_index=True)[1], excerpts["shard"][0].as_py()
+    text = b" ".join(excerpts["text"].to_pylist())
+    word_bytes = np.append(0, np.cumsum(pc.binary_length(words.dictionary).take(words.indices).to_numpy() + 1))
     for chain in chains[recurs[starts[chains]]]:
-        place = starts[chain]
-        skip = place - offsets[owner[place]]
-        yield shard, first_ids[place], b" ".join(texts[owner[place]][skip : skip + lengths[chain]])
+        word = first_words[starts[chain]]
+        yield shard, first_ids[starts[chain]], text[word_bytes[word] : word_bytes[word + lengths[chain]] - 1]
 
 
 def _locate(passages: pa.Table, excerpts: pa.Table) -> Iterator[tuple]:
-    """Every span of the excerpts that the passage of an earlier document covers."""
-    places = list(zip(*(excerpts[name].to_numpy().tolist() for name in (*ROW_KEY, "start")), strict=True))
-    for automaton in _automata(passages):
-        for (document, text_hash, word), text in zip(places, map(_framed, each(excerpts["text"])), strict=True):
-            spans, counted = [], 0
-            for end, (first_id, length) in automaton.iter(text):
-                if first_id < document:
-                    word, counted = word + text.count(" ", counted, end), end
-                    spans.append((word - length, word))
-            for start, stop in _merged(sorted(spans)):
-                yield document, text_hash, start, stop
-
-
-def _automata(passages: pa.Table) -> Iterator:
-    """Automata of bounded size that together find all passages, reporting their first document and words."""
+    """Every span of the excerpts that the passage of an earlier document covers. Equal excerpts are scanned once."""
+    if not len(passages):
+        return
+    places = {}
+    for text, *place in zip(*(excerpts[name].to_numpy().tolist() for name in ("text", *ROW_KEY, "start")), strict=True):
+        places.setdefault(text, []).append(place)
+    spelled = _spelled([*passages["passage"].to_pylist(), *places])
+    for automaton in _automata(spelled[: len(passages)], passages["first_id"].to_pylist()):
+        for text, copies in zip(spelled[len(passages) :], places.values(), strict=True):
+            found = sorted((end // 2 + 1 - words, end // 2 + 1, first) for end, (first, words) in automaton.iter(text))
+            for document, text_hash, word in copies:
+                for start, stop in _merged([(start, stop) for start, stop, first in found if first < document]):
+                    yield document, text_hash, word + start, word + stop
+
+
+def _automata(passages: list[str], first_ids: list[int]) -> Iterator:
+    """Automata of bounded size that together find all spelled passages, reporting their first document and words."""
     automaton, size = ahocorasick.Automaton(), 0
-    for number, (first_id, passage) in enumerate(zip(each(passages["first_id"]), each(passages["passage"])), start=1):
-        automaton.add_word(_framed(passage), (first_id, passage.count(b" ") + 1))
+    for number, (first_id, passage) in enumerate(zip(first_ids, passages, strict=True), start=1):
+        automaton.add_word(passage, (first_id, len(passage) // 2))
         size += len(passage)
-        if size >= _AUTOMATON_BYTES or number == len(passages):
+        if size >= _AUTOMATON_LETTERS or number == len(passages):
             automaton.make_automaton()
             yield automaton
             automaton.clear()
             size = 0
 
 
-def _framed(words: bytes) -> str:
-    """One character for each byte, with a space at both ends so that only whole words match."""
-    return f" {words.decode('latin-1')} "
+def _spelled(texts: list[bytes]) -> list[str]:
+    """The texts with each distinct word as its own two letters, from two alphabets so that only whole words match."""
+    words, firsts = _numbered_words(pa.array(texts, pa.binary()))
+    alphabet = math.isqrt(len(words.dictionary)) + 1
+    high, low = np.divmod(words.indices.to_numpy(), alphabet)
+    letters = np.stack([1 + low, 1 + alphabet + high], axis=1).astype("<u4").tobytes().decode("utf-32-le")
+    return [letters[2 * start : 2 * stop] for start, stop in pairwise(firsts.tolist())]
 
 
 def _merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:

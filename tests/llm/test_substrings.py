@@ -1,9 +1,11 @@
 import re
+from pathlib import Path
 from random import Random
 
 import pytest
 
-from freehold.llm.substrings import remove_repeated_passages
+from freehold.llm.substrings import remove_repeated_passages, repeated_spans
+from freehold.operators.execution import shared_folder
 from tests.compare import assert_same_rows
 from tests.llm.corpora import documents, odd_rows, prose
 from tests.rows import values
@@ -52,3 +54,36 @@ def test_windows_are_judged_on_the_input_and_only_across_documents(spark):
         ("x d e", [{"start": 1, "stop": 4}]),
         ("y aa b c", [{"start": 0, "stop": 3}]),
     ]
+
+
+def test_words_of_any_length_are_told_apart_by_any_byte(spark):
+    random = Random(3)
+    # Made-up words that differ in a single byte, between all kinds of white space.
+    words = ["a" * before + mark + "a" * after for before in (0, 7, 8, 20) for mark in "b\0é" for after in (0, 7, 8)]
+    rows = [
+        (key, "".join(word + random.choice(" \t\n\x0b\x0c\r") for word in random.choices(words, k=30)))
+        for key in [-(2**63), *range(0, 2**63, 2**58), 2**63 - 1]
+    ]
+    cleaned = remove_repeated_passages(documents(spark, rows), window=2, shard_bytes=700)
+    assert_same_rows(cleaned.drop("removed"), by_brute_force(rows, 2))
+
+
+def test_a_crowd_of_near_copies_is_located_in_long_spans(spark):
+    random = Random(4)
+    words, places = prose(random, 200).split(), random.choices(range(200), k=150)
+    rows = [(key, " ".join([*words[:place], f"own{key}", *words[place + 1 :]])) for key, place in enumerate(places)]
+    spans = repeated_spans(documents(spark, rows), shard_bytes=1000).collect()
+    covered = {(span.doc_id, word) for span in spans for word in range(span.start, span.stop)}
+    assert len(covered) == sum(removed for _, _, removed, _ in by_brute_force(rows, 13))
+    assert len(spans) <= 5 * len(rows)
+
+
+def test_text_that_does_not_recur_is_not_stored(spark):
+    random, passage = Random(5), prose(Random(6), 40)
+    rows = [(key, f"{prose(random, 1000, 10**6)} {passage}") for key in range(30)]
+    shared_folder(spark)
+    folder = Path(shared_folder(spark).removeprefix("file:"))
+    earlier = set(folder.glob("step-*"))
+    assert repeated_spans(documents(spark, rows)).select("doc_id").distinct().count() == len(rows) - 1
+    stored = sum(spark.read.parquet(str(step)).count() for step in set(folder.glob("step-*")) - earlier)
+    assert 0 < stored <= 3 * len(rows)
