@@ -48,7 +48,8 @@ def top_k(queries: DataFrame, vectors: DataFrame, k: int, shard_numbers: int = 1
                 yield from _search_shard(block.values, shard.values, part, k)
 
     visits = blocks.select(F.col("rows").alias("block"), F.explode(F.sequence(F.lit(0), F.lit(shard_count - 1))))
-    meetings = visits.toDF("block", "part").join(shards, "part")
+    # Spark sizes the visits as if each block made only one, and would broadcast all of them through the driver.
+    meetings = visits.toDF("block", "part").hint("merge").join(shards, "part")
     hits = f"array<struct<cost: {number}, vec_id: bigint>>"
     lists = meetings.mapInArrow(search, f"query_id bigint, draw bigint, part bigint, hits {hits}")
     while shard_count > 1:

@@ -88,3 +88,11 @@ def test_doubles_are_searched_without_the_non_finite_ones(spark):
 def test_nothing_to_search_gives_no_rows(spark):
     one, none = table(spark, [(1, [1])]), table(spark, [])
     assert [top_k(*tables, 5).count() for tables in ((one, one), (none, one), (one, none))] == [0] * 3
+
+
+def test_few_queries_meet_many_shards_without_passing_the_driver(spark):
+    random = Random(4)
+    rows = [(key, random.choices(range(-9, 10), k=3)) for key in range(300)]
+    found = top_k(table(spark, rows[::50]), table(spark, rows), 5, shard_numbers=60)
+    assert sorted(map(tuple, found.collect())) == sorted(by_brute_force(rows[::50], rows, 5))
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
