@@ -1,21 +1,25 @@
 """Dashboard totals for every choice of the region, year and property type slicers."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from freehold.functions.dates import date_of_key, year_number
 
 SLICERS = ("region", "year_number", "property_type")
 
+# Every subset of the three slicers is the beginning of one of these orders.
+_ROTATIONS = [SLICERS[turn:] + SLICERS[:turn] for turn in range(len(SLICERS))]
+
 
 def slicer_totals(converted_facts: DataFrame, locations: DataFrame) -> DataFrame:
     """Totals and exact distinct counts per combination of slicers. ``slice_level`` has a bit per slicer left out.
 
     The facts must carry their ``property_type``. Each is counted once under its property and once
-    under its agent, and those members are totalled before the cube. The cube then multiplies members
-    rather than facts, and a single distinct count per cell is left to do.
+    under its agent. One row of such a member is marked in every cell that it belongs to, which turns
+    distinct counts into sums. The cube then multiplies only the finest cells, never facts or members.
     """
-    members = F.create_map(F.lit(True), "property_id", F.lit(False), "agent_id")
+    members, is_property = F.create_map(F.lit(True), "property_id", F.lit(False), "agent_id"), F.col("is_property")
+    measures = {"facts": F.lit(1), "value": F.col("sale_price_usd"), "days": F.col("days_on_market")}
     per_member = (
         converted_facts.join(locations.select("location_key", "region"), "location_key")
         .select(
@@ -27,25 +31,42 @@ def slicer_totals(converted_facts: DataFrame, locations: DataFrame) -> DataFrame
             F.explode(members).alias("is_property", "member"),
         )
         .groupBy(*SLICERS, "is_property", "member")
-        .agg(F.count("*").alias("facts"), F.sum("sale_price_usd").alias("value"), F.sum("days_on_market").alias("days"))
+        .agg(*(F.sum(F.when(is_property, value)).alias(name) for name, value in measures.items()))
     )
     levels = range(2 ** len(SLICERS))
+    finest = (
+        _mark_firsts(per_member)
+        .groupBy(*SLICERS, "is_property")
+        .agg(
+            *(F.sum(name).alias(name) for name in measures),
+            F.array(*(F.count_if(f"first_at_{level}") for level in levels)).alias("firsts"),
+        )
+    )
     shown = {
         name: F.when(F.bit_get("slice_level", F.lit(bit)) == 0, F.col(name))
         for bit, name in enumerate(reversed(SLICERS))
     }
-    per_cell_member = (
-        # With each member's few rows in one task, the eightfold copies need no shuffle.
-        per_member.repartition("is_property", "member")
-        .withColumn("slice_level", F.explode(F.lit(list(levels))))
-        .withColumns(shown)
-        .groupBy("slice_level", *SLICERS, "is_property", "member")
-        .agg(*(F.sum(F.when(F.col("is_property"), F.col(name))).alias(name) for name in ("facts", "value", "days")))
-    )
-    return per_cell_member.groupBy("slice_level", *SLICERS).agg(
+    cube = finest.select("*", F.posexplode("firsts").alias("slice_level", "members")).withColumns(shown)
+    return cube.groupBy("slice_level", *SLICERS).agg(
         F.sum("facts").alias("total_transactions"),
-        F.count_if("is_property").alias("properties"),
-        F.count_if(~F.col("is_property")).alias("agents"),
+        F.zeroifnull(F.sum(F.when(is_property, F.col("members")))).alias("properties"),
+        F.zeroifnull(F.sum(F.when(~is_property, F.col("members")))).alias("agents"),
         F.sum("value").alias("total_value_usd"),
         (F.sum("days") / F.sum("facts")).alias("mean_days_on_market"),
     )
+
+
+def _mark_firsts(per_member: DataFrame) -> DataFrame:
+    """Add ``first_at_<level>``, true for one of a member's rows in each cell of that level.
+
+    A member has at most one row per finest cell, so even the busiest agent's window is small.
+    """
+    marks = {"first_at_0": F.lit(True)}
+    for order in _ROTATIONS:
+        rows = Window.partitionBy("member", "is_property").orderBy(*order)
+        is_first, level = F.row_number().over(rows) == 1, 2 ** len(SLICERS) - 1
+        for name in order:
+            marks.setdefault(f"first_at_{level}", is_first)
+            is_first |= ~F.col(name).eqNullSafe(F.lag(name).over(rows))
+            level -= 2 ** SLICERS[::-1].index(name)
+    return per_member.withColumns(marks)

@@ -1,4 +1,7 @@
 from datetime import date
+from random import Random
+
+from pyspark.sql import functions as F
 
 from freehold import schemas
 from freehold.functions.dates import Calendar
@@ -7,6 +10,7 @@ from freehold.star import marts
 from freehold.star.build import StarBuild
 from freehold.star.currency import daily_rates, dollar_rates, facts_in_usd
 from freehold.star.legacy import fact_differences, legacy_tables
+from freehold.star.slicers import SLICERS, slicer_totals
 from tests.compare import assert_same_rows
 from tests.rows import RUN_TIME, agent, frame, listing, staging, transaction, values
 
@@ -148,3 +152,34 @@ def test_counted_differences_explain_the_size_of_the_legacy_fact(spark, messy_di
     staged = Staging.from_folder(spark, messy_dir)
     surplus = sum(old - new for old, new in values(fact_differences(staged), "legacy_rows", "current_rows"))
     assert legacy_tables(staged)["fact_sales"].count() == StarBuild(staged).rows(schemas.FACT_SALES).count() + surplus
+
+
+def rows_made(plan) -> list[int]:
+    """How many rows each step of an executed plan gave."""
+    counter, children = plan.metrics().get("numOutputRows"), plan.children()
+    below = [rows for place in range(children.size()) for rows in rows_made(children.apply(place))]
+    return [counter.get().value(), *below] if counter.isDefined() else below
+
+
+def test_slicer_totals_equal_a_cube_without_multiplying_the_members(spark, configure):
+    configure("spark.sql.adaptive.enabled", False)
+    random = Random(1)
+    choices = (range(3), (20230101, 20240101), ("Loft", "loft", None), range(300), range(40), (2.5, None), range(9))
+    facts = spark.createDataFrame(
+        [tuple(map(random.choice, choices)) for _ in range(1000)],
+        "location_key long, date_key int, property_type string, property_id long, agent_id long, "
+        "sale_price_usd double, days_on_market int",
+    )
+    places = spark.createDataFrame([(0, "Europe"), (1, "Unknown"), (2, None)], "location_key long, region string")
+    sliced = facts.join(places, "location_key").withColumn("year_number", F.expr("smallint(date_key DIV 10000)"))
+    expected = sliced.cube(*SLICERS).agg(
+        F.grouping_id().cast("int").alias("slice_level"),
+        F.count("*").alias("total_transactions"),
+        F.count_distinct("property_id").alias("properties"),
+        F.count_distinct("agent_id").alias("agents"),
+        F.sum("sale_price_usd").alias("total_value_usd"),
+        F.avg("days_on_market").alias("mean_days_on_market"),
+    )
+    totals = slicer_totals(facts, places)
+    assert sorted(totals.collect(), key=str) == sorted(expected.select(*totals.columns).collect(), key=str)
+    assert max(rows_made(totals._jdf.queryExecution().executedPlan())) == 2 * facts.count()
