@@ -6,10 +6,10 @@ one count per range is collected. The result is durable and cheap to read many t
 """
 
 import math
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from freehold.operators.execution import materialize, shuffle_tasks, small_task_rows
@@ -43,7 +43,39 @@ def number_accepted(
     ``range_bounds`` of the first column of ``order``, even the input is evaluated only once.
     """
     screened = screen(rows.repartitionByRange(*order) if bounds is None else _within_bounds(rows, order[0], bounds))
-    return _number(screened.sortWithinPartitions(F.isnotnull("reason"), *order), F.isnull("reason"), name, start)
+    return _number_screened(screened, order, name, start)
+
+
+def number_joined(
+    rows: DataFrame,
+    keys: Mapping[str, Column],
+    look_up: Callable[[DataFrame], DataFrame],
+    screen: Callable[[DataFrame], DataFrame],
+    order: Sequence[str],
+    name: str,
+    bounds: Sequence[int],
+    start: int = 1,
+) -> DataFrame:
+    """``number_accepted`` for wide rows that must first be looked up in other tables, by the derived ``keys``.
+
+    The rows are shuffled once, to their range. Only their keys and the first column of ``order`` pass
+    through the joins of ``look_up``, which must keep every row and add the same columns to equal keys.
+    """
+    if not bounds:
+        return number_accepted(look_up(rows.withColumns(keys)), screen, order, name, start, bounds)
+    ranges, identity = len(bounds) + 1, [order[0], *keys]
+    placed = _with_range(rows, order[0], bounds)
+    found = look_up(placed.withColumns(keys).select(*identity, "_range")).repartitionById(ranges, "_range")
+    copy = F.row_number().over(Window.partitionBy(*identity, "_range").orderBy("_range"))
+    aliases = {key: f"_found_{key}" for key in (*identity, "_range")}
+    found = found.withColumn("_copy", copy).filter("_copy = 1").drop("_copy").withColumnsRenamed(aliases)
+
+    same = [F.col(key).eqNullSafe(F.col(aliases[key])) for key in identity]
+    same.append(F.col("_range") == F.col(aliases["_range"]))
+    joined = placed.repartitionById(ranges, "_range").withColumns(keys).join(found.hint("merge"), same, "left")
+    # Both sides are dealt alike, so the join moves no row. The numbers would be wrong if it did.
+    in_range = F.isnull(F.assert_true(F.spark_partition_id() == F.col("_range"), "A row has left its range."))
+    return _number_screened(screen(joined.filter(in_range).drop("_range", *aliases.values())), order, name, start)
 
 
 def range_bounds(rows: DataFrame, name: str) -> list[int]:
@@ -57,19 +89,28 @@ def range_bounds(rows: DataFrame, name: str) -> list[int]:
 
 
 def _within_bounds(rows: DataFrame, name: str, bounds: Sequence[int]) -> DataFrame:
-    """Shuffle each row to its range, which a binary search finds."""
+    """Shuffle each row to its range."""
+    return _with_range(rows, name, bounds).repartitionById(len(bounds) + 1, "_range").drop("_range")
+
+
+def _with_range(rows: DataFrame, name: str, bounds: Sequence[int]) -> DataFrame:
+    """Add each row's ``_range``, which a binary search finds."""
     edges, found = _literal_array(bounds), F.col("_range")
     rows = rows.withColumn("_range", F.lit(0))
     for step in (1 << bit for bit in reversed(range(len(bounds).bit_length()))):
         is_beyond = F.get(edges, found + step - 1) < F.col(name)
         rows = rows.withColumn("_range", F.when(is_beyond, found + step).otherwise(found))
-    return rows.repartitionById(len(bounds) + 1, found).drop("_range")
+    return rows
 
 
 def _literal_array(numbers: Iterable[int]) -> Column:
     return F.expr(f"array({', '.join(f'{number}L' for number in numbers)})")
 
 
+def _number_screened(screened: DataFrame, order: Sequence[str], name: str, start: int) -> DataFrame:
+    return _number(screened.sortWithinPartitions(F.isnotnull("reason"), *order), F.isnull("reason"), name, start)
+
+
 def _number(ranged: DataFrame, counted: Column, name: str, start: int) -> DataFrame:
     """Number the ``counted`` rows of sorted ranges in which they come first."""
     placed = materialize(ranged.withColumn(name, F.monotonically_increasing_id()))

@@ -14,7 +14,7 @@ from freehold.operators.dedup import first_per_key
 from freehold.operators.execution import in_parallel, materialize
 from freehold.operators.frames import conform, union_all
 from freehold.operators.joins import narrowed
-from freehold.operators.numbering import next_number, number_accepted, number_rows
+from freehold.operators.numbering import next_number, number_rows, range_bounds
 from freehold.operators.upsert import Type1Dimension
 from freehold.operators.validation import accepted
 from freehold.plans.staging import load_feeds
@@ -25,7 +25,7 @@ from freehold.sources.run_log import logged_run
 from freehold.sources.tables import Staging
 from freehold.sources.warehouse import Batch, Release, Warehouse
 from freehold.star import dimensions
-from freehold.star.fact import FactLookups, fact_rows, find_dimensions, screen_transactions
+from freehold.star.fact import FactLookups, fact_rows, hot_references, number_transactions
 from freehold.star.records import with_id
 from freehold.star.screening import rejects_as_delivered
 
@@ -147,14 +147,20 @@ def _append_facts(
     transactions: DataFrame, properties: DataFrame, release: Release, run_time: datetime
 ) -> tuple[DataFrame, int]:
     """Append and check the facts of a batch. Returns its screened transactions and the number of new facts."""
-    calendar = stored_calendar(release)
     agents = release.read(DIM_AGENT).groupBy("agent_id").agg(F.min("agent_key").alias("agent_key"))
     places = release.read(DIM_LOCATION).select("city", "country_code", "location_key")
     named = FactLookups(properties, agents, places).for_batch(transactions)
-    best = first_per_key(materialize(named.properties), ["property_id"], [F.asc_nulls_last("property_key")])
-    found = find_dimensions(transactions, named._replace(properties=best.withColumn("is_listed", F.lit(True))))
+    known, calendar, hot, bounds, start = in_parallel(
+        release.warehouse.spark,
+        partial(materialize, named.properties),
+        partial(stored_calendar, release),
+        partial(hot_references, transactions),
+        partial(range_bounds, transactions, "stg_id"),
+        partial(next_number, release.read(STORED_FACT), "fact_id"),
+    )
+    best = first_per_key(known, ["property_id"], [F.asc_nulls_last("property_key")])
+    lookups = named._replace(properties=best.withColumn("is_listed", F.lit(True)))
 
-    screen, start = partial(screen_transactions, calendar=calendar), next_number(release.read(STORED_FACT), "fact_id")
-    screened = number_accepted(found, screen, ["stg_id", "load_date"], "fact_id", start)
+    screened = number_transactions(transactions, lookups, calendar, hot, bounds, ["load_date"], start)
     facts = storable_facts(conform(fact_rows(screened), FACT_SALES, run_time), release, calendar)
     return screened, check_star(release, release.append(STORED_FACT, facts)).rows[FACT_SALES.name]

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Collection, Sequence
 from datetime import datetime
-from functools import cached_property, partial
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,7 +18,14 @@ from freehold.schemas import DIM_AGENT, DIM_LOCATION, DIM_PROPERTY, FACT_SALES,
 from freehold.sources.run_log import now
 from freehold.sources.tables import Staging
 from freehold.star import dimensions
-from freehold.star.fact import FactLookups, fact_rows, find_dimensions, hot_references, screen_transactions
+from freehold.star.fact import (
+    FactLookups,
+    fact_rows,
+    find_dimensions,
+    hot_references,
+    number_transactions,
+    screen_transactions,
+)
 from freehold.star.screening import rejects_as_delivered
 
 
@@ -112,14 +119,16 @@ class StarBuild:
     @cached_property
     def transactions(self) -> DataFrame:
         """Screened transactions; the accepted ones have a ``fact_id``."""
-        staged, screen = self.staging.transactions, partial(screen_transactions, calendar=self.calendar)
+        staged = self.staging.transactions
         lookups, hot, bounds = in_parallel(
             self.spark,
             lambda: self.lookups,
             lambda: hot_references(staged),
             lambda: range_bounds(staged, "stg_id") if FACT_SALES in self.dense else None,
         )
-        return self._keyed(FACT_SALES, find_dimensions(staged, lookups, hot), screen, ["stg_id"], bounds)
+        if FACT_SALES in self.dense:
+            return number_transactions(staged, lookups, self.calendar, hot, bounds)
+        return _keyed_by_arrival(screen_transactions(find_dimensions(staged, lookups, hot), self.calendar), FACT_SALES)
 
     @cached_property
     def facts(self) -> DataFrame:
@@ -136,10 +145,9 @@ class StarBuild:
         rows: DataFrame,
         screen: Callable[[DataFrame], DataFrame],
         order: Sequence[str],
-        bounds: Sequence[int] | None = None,
     ) -> DataFrame:
         if table in self.dense:
-            return number_accepted(rows, screen, order, table.key, bounds=bounds)
+            return number_accepted(rows, screen, order, table.key)
         return _keyed_by_arrival(screen(rows), table)
 
 

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from freehold.feeds import TRANSACTIONS
@@ -14,6 +15,7 @@ from freehold.functions.measures import days_on_market, price_per_area
 from freehold.functions.parsing import as_id
 from freehold.operators.execution import in_parallel, store
 from freehold.operators.joins import HotKeys, find_hot_keys_each, lookup, narrowed
+from freehold.operators.numbering import number_joined
 from freehold.operators.validation import accepted
 from freehold.star.records import TRANSACTION_READERS
 from freehold.star.screening import judged, packed
@@ -51,10 +53,35 @@ def hot_references(transactions: DataFrame) -> list[HotKeys]:
 
 def find_dimensions(transactions: DataFrame, lookups: FactLookups, hot: list[HotKeys] | None = None) -> DataFrame:
     """Every staged transaction with what its natural keys find. Its other fields stay raw, to keep the joins narrow."""
-    keyed = packed(transactions, TRANSACTIONS).withColumns(
-        {name: TRANSACTION_READERS[name](f"raw.{name}") for name in _NATURAL_KEYS}
-    )
-    hot_properties, hot_agents = hot or hot_references(transactions)
+    keyed = packed(transactions, TRANSACTIONS).withColumns(_natural_keys())
+    return _look_up(keyed, lookups, hot or hot_references(transactions))
+
+
+def number_transactions(
+    transactions: DataFrame,
+    lookups: FactLookups,
+    calendar: Calendar,
+    hot: list[HotKeys],
+    bounds: Sequence[int],
+    ties: Sequence[str] = (),
+    start: int = 1,
+) -> DataFrame:
+    """Find the dimensions of staged transactions, screen them, and give the accepted ones a ``fact_id`` from ``start``.
+
+    They are numbered by ``stg_id``, whose ``range_bounds`` are given, and then by ``ties``. Their text
+    is shuffled once, however many of the dimensions are too large to broadcast.
+    """
+    look_up, screen = partial(_look_up, lookups=lookups, hot=hot), partial(screen_transactions, calendar=calendar)
+    rows, order = packed(transactions, TRANSACTIONS), ["stg_id", *ties]
+    return number_joined(rows, _natural_keys(), look_up, screen, order, "fact_id", bounds, start)
+
+
+def _natural_keys() -> dict[str, Column]:
+    return {name: TRANSACTION_READERS[name](f"raw.{name}") for name in _NATURAL_KEYS}
+
+
+def _look_up(keyed: DataFrame, lookups: FactLookups, hot: list[HotKeys]) -> DataFrame:
+    hot_properties, hot_agents = hot
     with_property = lookup(keyed, lookups.properties, ["property_id"], hot=hot_properties)
     with_agent = lookup(with_property, lookups.agents, ["agent_id"], hot=hot_agents)
     return lookup(with_agent, lookups.locations, ["city", "country_code"])

@@ -15,6 +15,7 @@ from freehold import schemas
 from freehold.crosscheck import statement
 from freehold.feeds import AGENTS, LISTINGS, TRANSACTIONS
 from freehold.operators.constraints import ConstraintError
+from freehold.operators.execution import SMALL_TASK_SETTING
 from freehold.plans import increments, layout, queries, star_load, stored_star, views
 from freehold.plans.drill_through import Selection, drill_through
 from freehold.plans.rates_load import RateSources, load_currency
@@ -298,3 +299,27 @@ def test_the_returned_log_has_its_order_and_times(spark, messy_dir):
     assert_matches_sql(counts, statement("logged_counts"), messy_dir)
     times = [ended or started for started, ended in values(log, "run_start", "run_end", by="log_id")]
     assert times == sorted(set(times))
+
+
+@pytest.fixture
+def checkpointed(spark, monkeypatch) -> list:
+    """The DataFrames that are checkpointed during the test."""
+    frame_class, seen = type(spark.range(0)), []
+    checkpoint = frame_class.checkpoint
+    monkeypatch.setattr(frame_class, "checkpoint", lambda rows: seen.append(rows) or checkpoint(rows))
+    return seen
+
+
+def test_the_text_of_transactions_is_shuffled_once_on_the_way_to_their_ids(spark, as_if_large, configure, checkpointed):
+    configure(SMALL_TASK_SETTING, 10)
+    configure("spark.sql.adaptive.enabled", False)
+    deals = [transaction(stg_id=key // 2, property_id=str(1 + key % 2 * 8)) for key in range(60)]
+    deals += [deals[10], transaction(stg_id=None), transaction(stg_id=7, agent_id=None)]
+    screened = StarBuild(staging(spark, transactions=deals)).transactions
+    arrivals = [None, *sorted([5, *range(30)])]
+    assert values(screened.filter("reason IS NULL"), "fact_id", "stg_id") == list(enumerate(arrivals, start=1))
+    refused = values(screened.filter("reason IS NOT NULL").select("reason", "raw.*"), "reason", "property_id")
+    assert refused == [("orphan", "9")] * 30 + [("unknown_agent", "1")]
+
+    plan = spark._jvm.PythonSQLUtils.explainString(checkpointed[-1]._jdf.queryExecution(), "formatted")
+    assert len(re.findall(r"\) Exchange\nInput .*\braw#", plan)) == 1
