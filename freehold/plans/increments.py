@@ -13,7 +13,7 @@ from freehold import schemas
 from freehold.operators.dedup import first_per_key
 from freehold.operators.execution import in_parallel, materialize
 from freehold.operators.frames import conform, union_all
-from freehold.operators.joins import narrowed
+from freehold.operators.joins import narrowed, salted_lookup
 from freehold.operators.numbering import next_number, number_rows, range_bounds
 from freehold.operators.upsert import Type1Dimension
 from freehold.operators.validation import accepted
@@ -125,14 +125,19 @@ def _known_properties(release: Release) -> DataFrame:
 
 
 def _repair_properties(listings: DataFrame, release: Release, run_time: datetime) -> DataFrame:
-    """Insert the repairs with their locations, and return the fact's property lookup.
+    """Insert the repairs with their locations, and return the property lookup for the quarantined transactions.
 
     The earliest valid row of a property that was loaded or repaired before is the one that it came from,
-    so its listing date is read as it was then and a second recovery finds nothing new.
+    so its listing date is read as it was then and a second recovery finds nothing new. Most properties
+    are loaded and have no quarantined transaction; their listings cannot matter and are not screened again.
     """
-    screened = dimensions.screen_listings(dimensions.identify_listings(listings))
+    members = release.read(DIM_PROPERTY).select("property_id")
+    awaited = with_id(release.read(schemas.REJECTED_TRANSACTIONS), "property_id").select("property_id").distinct()
+    settled = members.join(awaited, "property_id", "left_anti")
+    unsettled = salted_lookup(dimensions.identify_listings(listings), settled, ["property_id"], "stg_id", "left_anti")
+    screened = dimensions.screen_listings(unsettled)
     earliest = materialize(first_per_key(accepted(screened).drop("raw"), ["property_id"], ["arrival"]))
-    repairs = earliest.join(release.read(DIM_PROPERTY), "property_id", "left_anti")
+    repairs = materialize(earliest.join(members, "property_id", "left_anti"))
     in_parallel(
         release.warehouse.spark,
         partial(_insert, repairs, DIM_PROPERTY, release, run_time, order="property_id"),

@@ -323,3 +323,14 @@ def test_the_text_of_transactions_is_shuffled_once_on_the_way_to_their_ids(spark
 
     plan = spark._jvm.PythonSQLUtils.explainString(checkpointed[-1]._jdf.queryExecution(), "formatted")
     assert len(re.findall(r"\) Exchange\nInput .*\braw#", plan)) == 1
+
+
+def test_a_recovery_screens_only_the_listings_of_missing_or_awaited_properties(spark, warehouse, checkpointed):
+    listings = [listing(property_id=str(key)) for key in range(3, 50)]
+    listings += [listing(size_sqm=None), listing(), listing(property_id="2", listing_date="2024.01.10")]
+    staged = staging(spark, listings, [transaction(property_id=key) for key in "123"])
+    star_load.load_star(staged, warehouse, RUN_TIME)
+    checkpointed.clear()
+    retried = increments.recover_sales(warehouse, RUN_TIME, staged.listings)
+    assert values(retried, "stg_id", "new_reason", "property_key") == [(1, None, 49), (2, "bad_listing_date", None)]
+    assert max(rows.count() for rows in checkpointed if "amenities" in rows.columns) == 2
