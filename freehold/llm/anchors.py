@@ -10,16 +10,17 @@ one parcel of those that recur. However common an anchor is, a bundle lists it a
 """
 
 import math
+from collections.abc import Iterator
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from freehold.llm.corpus import ROW_KEY, settle
+from freehold.llm.corpus import ROW_KEY, settle, table_maker
 from freehold.operators.dedup import first_per_key
 
 # An origin is a document's id followed by this many bits for a word's number.
@@ -31,18 +32,19 @@ _FOLD = 0x9E3779B97F4A7C15
 
 # The entries of a parcel are pairs of 64-bit numbers: an anchor and its origin.
 _PARCELS = "bundle bigint, hash_range bigint, entries binary"
-_EXCERPTS = "doc_id bigint, text_hash bigint, home bigint, start int, text binary"
+_EXCERPTS = "doc_id bigint, text_hash bigint, home bigint, text binary, starts array<int>"
 
 
 def recurring_excerpts(texts: DataFrame, window: int, phrase_words: int, bundle_bytes: int) -> DataFrame:
     """The runs of windows whose anchors recur, stored, each with its ``home``. Equal windows have equal homes.
 
-    Both ``texts`` and the result have the row key, a binary ``text`` and the word at which it ``start``s.
+    Both ``texts`` and the result have the row key, a binary ``text`` and the words at which it ``starts``.
+    A run that a document has many times is one row of the result.
     """
-    bundles, place = piece_count(texts, bundle_bytes), [*ROW_KEY, "start"]
+    bundles, place, as_excerpts = piece_count(texts, bundle_bytes), [*ROW_KEY, "starts"], table_maker(_EXCERPTS)
     # With n phrases in a window, about 2 in n + 1 windows bring a new anchor.
     ranges = math.ceil(bundles * 2 / (window - phrase_words + 2))
-    dealt = texts.select(F.pmod(F.xxhash64(*place), F.lit(bundles)).alias("bundle"), *place, "text")
+    dealt = texts.select(F.pmod(F.xxhash64(*ROW_KEY), F.lit(bundles)).alias("bundle"), *place, "text")
     # Identical rows share a bundle and would give identical excerpts.
     bundled = first_per_key(dealt.repartition("bundle"), ["bundle", *place], ["bundle"]).groupBy("bundle")
 
@@ -50,15 +52,20 @@ def recurring_excerpts(texts: DataFrame, window: int, phrase_words: int, bundle_
         return _Bundle(bundle, window, phrase_words).parcels(ranges)
 
     def cut(bundle: pa.Table, answers: pa.Table) -> pa.Table:
-        return _Bundle(bundle, window, phrase_words).excerpts(answers)
+        return as_excerpts(_Bundle(bundle, window, phrase_words).excerpts(answers))
 
     recurring = bundled.applyInArrow(ask, _PARCELS).groupBy("hash_range").applyInArrow(_answer, _PARCELS)
     return settle(bundled.cogroup(recurring.groupBy("bundle")).applyInArrow(cut, _EXCERPTS))
 
 
+def text_bytes() -> Column:
+    """How much of its document a row stands for: its ``text``, once for each of its ``starts``."""
+    return F.length("text").cast("bigint") * F.size("starts")
+
+
 def piece_count(texts: DataFrame, piece_bytes: int) -> int:
-    """How many pieces of about ``piece_bytes`` the binary column ``text`` fills; at least one."""
-    return max(1, math.ceil((texts.agg(F.sum(F.length("text"))).first()[0] or 0) / piece_bytes))
+    """How many pieces of about ``piece_bytes`` the ``text_bytes`` of all rows fill; at least one."""
+    return max(1, math.ceil((texts.agg(F.sum(text_bytes())).first()[0] or 0) / piece_bytes))
 
 
 class _Bundle:
@@ -82,7 +89,7 @@ class _Bundle:
         self.owners, self.begins, self.ends = owners[inside], edges[:-1][inside], edges[1:][inside]
         # Lowest hashes crowd the low end of the numbers until they are scattered again.
         self.anchors = _scattered(anchors[self.begins]).view(np.int64)
-        self.starts = self.begins + (rows["start"].to_numpy() - firsts)[self.owners]
+        self.offsets = self.begins - firsts[self.owners]
 
     def parcels(self, ranges: int) -> pa.Table:
         """Each anchor with its first origin here, listed twice if several of these documents have it."""
@@ -90,14 +97,15 @@ class _Bundle:
         anchors, ids = self.anchors[order], self.rows["doc_id"].to_numpy()[self.owners[order]]
         is_new = _changes(anchors)
         heads = np.flatnonzero(is_new)
-        origins = np.minimum.reduceat((ids << _WORD_BITS) + self.starts[order], heads)
+        starts = pc.list_element(self.rows["starts"], 0).to_numpy()[self.owners] + self.offsets
+        origins = np.minimum.reduceat((ids << _WORD_BITS) + starts[order], heads)
         times = 1 + np.logical_or.reduceat(_changes(ids) & ~is_new, heads)
         entries = np.stack([anchors[heads].repeat(times), origins.repeat(times)], axis=1)
         bundles = np.full(len(entries), self.rows["bundle"][0].as_py())
         return _packed(bundles, (((entries[:, 0] >> 32) + 2**31) * ranges) >> 32, entries)
 
-    def excerpts(self, answers: pa.Table) -> pa.Table:
-        """The words of each run of answered stretches with one home, joined by one space."""
+    def excerpts(self, answers: pa.Table) -> Iterator[tuple]:
+        """Each document's distinct runs of answered stretches with one home, their words joined by one space."""
         anchors, origins = _unpacked(answers).T
         found = pc.index_in(self.anchors, pa.array(anchors)).fill_null(-1).to_numpy()
         kept = np.flatnonzero(found >= 0)
@@ -108,11 +116,14 @@ class _Bundle:
             # A run then follows the text of its home, which has only so many different parts.
             opens |= origins != np.roll(origins, 1) + 1
         last_words = ends[np.roll(opens, -1)] + self.window - 2
-        bounds = zip(self.word_starts[begins[opens]].tolist(), self.word_stops[last_words].tolist(), strict=True)
-        texts = pa.array([b" ".join(self.text[start:stop].split()) for start, stop in bounds], pa.binary())
-        keys = {name: self.rows[name].take(owners[opens]) for name in ROW_KEY}
-        starts = self.starts[kept[opens]].astype(np.int32)
-        return pa.table({**keys, "home": homes[opens], "start": starts, "text": texts})
+        bounds = self.word_starts[begins[opens]], self.word_stops[last_words]
+        runs = (values.tolist() for values in (owners[opens], homes[opens], self.offsets[kept[opens]], *bounds))
+        ids, text_hashes, starts = (self.rows[name].to_pylist() for name in (*ROW_KEY, "starts"))
+        places = {}
+        for owner, home, offset, start, stop in zip(*runs, strict=True):
+            excerpt = ids[owner], text_hashes[owner], home, b" ".join(self.text[start:stop].split())
+            places.setdefault(excerpt, []).extend(word + offset for word in starts[owner])
+        return ((*excerpt, words) for excerpt, words in places.items())
 
 
 def _answer(parcels: pa.Table) -> pa.Table:

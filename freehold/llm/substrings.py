@@ -21,7 +21,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from freehold.llm.anchors import piece_count, recurring_excerpts
+from freehold.llm.anchors import piece_count, recurring_excerpts, text_bytes
 from freehold.llm.corpus import ROW_KEY, flat_map, row_key, settle, table_maker, utf8
 from freehold.operators.execution import store
 from freehold.operators.joins import salted_lookup
@@ -57,7 +57,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 13, shard_bytes: int
 
 def repeated_spans(docs: DataFrame, window: int = 13, shard_bytes: int = SHARD_BYTES) -> DataFrame:
     """The spans of words, which may overlap, that repeat a passage of a document with a smaller id."""
-    texts = docs.select(*row_key(), F.lit(0).alias("start"), utf8().alias("text")).filter(F.isnotnull("doc_id"))
+    texts = docs.select(*row_key(), F.lit([0]).alias("starts"), utf8().alias("text")).filter(F.isnotnull("doc_id"))
     excerpts = recurring_excerpts(texts, window, (window + 1) // 2, _SHARDS_PER_BUNDLE * shard_bytes)
     excerpts = _spread(excerpts, window, shard_bytes)
 
@@ -72,12 +72,12 @@ def repeated_spans(docs: DataFrame, window: int = 13, shard_bytes: int = SHARD_B
     )
 
     # A very common passage overloads its shard, which is then scanned in parts, each with its own automata.
-    loads = excerpts.groupBy("shard").agg(F.floor(F.sum(F.length("text")) / shard_bytes).alias("parts"))
+    loads = excerpts.groupBy("shard").agg(F.floor(F.sum(text_bytes()) / shard_bytes).alias("parts"))
     overloaded = store(loads.filter(F.col("parts") > 1))
     parts = F.coalesce("parts", F.lit(1))
     copied = passages.join(overloaded, "shard", "left").withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1)))
     dealt = salted_lookup(excerpts, overloaded, ["shard"], "doc_id")
-    dealt = dealt.withColumn("part", F.pmod(F.xxhash64("doc_id", "start"), parts))
+    dealt = dealt.withColumn("part", F.pmod(F.xxhash64(*ROW_KEY), parts))
     meetings = copied.drop("parts").groupBy("shard", "part").cogroup(dealt.drop("parts").groupBy("shard", "part"))
     return meetings.applyInArrow(lambda patterns, stream: as_spans(_locate(patterns, stream)), _SPANS)
 
@@ -146,19 +146,25 @@ def _confirm(excerpts: pa.Table, window: int) -> Iterator[tuple]:
 
 
 def _locate(passages: pa.Table, excerpts: pa.Table) -> Iterator[tuple]:
-    """Every span of the excerpts that the passage of an earlier document covers. Equal excerpts are scanned once."""
+    """Every span of the excerpts that the passage of an earlier document covers. Equal excerpts are scanned once.
+
+    A document's spans are joined across its excerpts, so a phrase that it repeats over and over gives one span.
+    """
     if not len(passages):
         return
-    places = {}
-    for text, *place in zip(*(excerpts[name].to_numpy().tolist() for name in ("text", *ROW_KEY, "start")), strict=True):
+    places, covered = {}, {}
+    for text, *place in zip(*(excerpts[name].to_pylist() for name in ("text", *ROW_KEY, "starts")), strict=True):
         places.setdefault(text, []).append(place)
     spelled = _spelled([*passages["passage"].to_pylist(), *places])
     for automaton in _automata(spelled[: len(passages)], passages["first_id"].to_pylist()):
         for text, copies in zip(spelled[len(passages) :], places.values(), strict=True):
             found = sorted((end // 2 + 1 - words, end // 2 + 1, first) for end, (first, words) in automaton.iter(text))
-            for document, text_hash, word in copies:
+            for document, text_hash, starts in copies:
                 for start, stop in _merged([(start, stop) for start, stop, first in found if first < document]):
-                    yield document, text_hash, word + start, word + stop
+                    covered.setdefault((document, text_hash), []).append((starts, start, stop))
+    for key, spans in covered.items():
+        for span in _merged(sorted((word + start, word + stop) for starts, start, stop in spans for word in starts)):
+            yield *key, *span
 
 
 def _automata(passages: list[str], first_ids: list[int]) -> Iterator:

@@ -7,7 +7,7 @@ import pytest
 from freehold.llm.substrings import remove_repeated_passages, repeated_spans
 from freehold.operators.execution import shared_folder
 from tests.compare import assert_same_rows
-from tests.llm.corpora import documents, odd_rows, prose
+from tests.llm.corpora import documents, edited, odd_rows, prose
 from tests.rows import values
 
 
@@ -78,6 +78,32 @@ def test_a_crowd_of_near_copies_is_located_in_long_spans(spark):
     assert len(spans) <= 5 * len(rows)
 
 
+@pytest.mark.parametrize("period", [2, 5])
+def test_a_crowd_that_repeats_one_phrase_gives_few_spans_and_stored_rows(spark, period):
+    words, places = [f"w{place % period}" for place in range(600)], Random(8).choices(range(600), k=60)
+    rows = [(key, " ".join([*words[:place], f"own{key}", *words[place + 1 :]])) for key, place in enumerate(places)]
+    shared_folder(spark)
+    folder = Path(shared_folder(spark).removeprefix("file:"))
+    earlier = set(folder.glob("step-*"))
+    spans = repeated_spans(documents(spark, rows), shard_bytes=20_000).collect()
+    covered = {(span.doc_id, word) for span in spans for word in range(span.start, span.stop)}
+    assert len(covered) == sum(removed for _, _, removed, _ in by_brute_force(rows, 13))
+    assert len(spans) <= 2 * len(rows)
+    stored = sum(spark.read.parquet(str(step)).count() for step in set(folder.glob("step-*")) - earlier)
+    # The two sides of a document's own word, then one whole period and three broken ones.
+    assert 0 < stored <= 6 * len(rows)
+
+
+@pytest.mark.parametrize("shard_bytes", [1500, 1 << 20])
+def test_a_passage_is_removed_wherever_a_document_repeats_it(spark, shard_bytes):
+    random = Random(9)
+    blocks = [*(prose(random, 20) for _ in range(4)), *(" ".join([prose(random, size)] * 12) for size in (2, 3, 7))]
+    texts = [*blocks, *(edited(random, " ".join(random.choices(blocks, k=3) * 5), 3) for _ in range(60))]
+    rows = [*enumerate(texts), (20, texts[20]), (20, texts[21])]
+    cleaned = remove_repeated_passages(documents(spark, rows), shard_bytes=shard_bytes)
+    assert_same_rows(cleaned.drop("removed"), by_brute_force(rows, 13))
+
+
 def test_text_that_does_not_recur_is_not_stored(spark):
     random, passage = Random(5), prose(Random(6), 40)
     rows = [(key, f"{prose(random, 1000, 10**6)} {passage}") for key in range(30)]
